@@ -27,7 +27,8 @@ def contribution_mix(contributions: DataFrame) -> DataFrame:
 def assign_roles(contributions: DataFrame, *, roles: int = 5, starts: int = 3) -> DataFrame:
     """Each member's shares and k-means ``role``. The best of several ``starts`` avoids a poor local optimum."""
     mix = checkpoint(contribution_mix(contributions))
-    if mix.isEmpty():
+    roles = mix.select(*SHARES).distinct().limit(roles).count()
+    if roles < 2:
         return mix.withColumn("role", F.lit(0))
     points = mix.withColumn("features", array_to_vector(F.array(*SHARES)))
 

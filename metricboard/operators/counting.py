@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricboard.columns import IDENTITY, PERIOD, SCOPE
@@ -18,7 +18,7 @@ from metricboard.operators.calendar import Period, period_table
 from metricboard.operators.periods import PeriodIndex, PeriodMask
 from metricboard.session import checkpoint
 
-_ONE_PER_KEY = "IF(contribution_key IS NULL, 0L, 1L)"
+_KEY_LOOKS_LIKE_ID = "(octet_length(contribution_key) = 36 AND substr(contribution_key, 9, 1) = '-')"
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,7 @@ def count_keys(contributions: DataFrame, periods: Sequence[Period], by: Sequence
     """The distinct non-null keys, as ``contributions``, of each ``by`` group in each period it has rows in."""
 
     def count(mask: PeriodMask) -> DataFrame:
-        keys = mask.tag(contributions).groupBy(*by, "contribution_key").agg(F.bit_or("mask").alias("mask"))
-        counts = keys.groupBy(*by).agg(mask.sums(_ONE_PER_KEY).alias("counts"))
+        counts = _counts_per_window(contributions, mask, by, with_identities=False)
         return mask.unfold(counts).selectExpr(*by, *PERIOD, "counts[slot] AS contributions")
 
     periods, size = list(dict.fromkeys(periods)), PeriodMask.MAX_PERIODS
@@ -63,10 +62,7 @@ def tally_periods(contributions: DataFrame, periods: Sequence[Period], by: Seque
         table = period_table(contributions.sparkSession, dict.fromkeys(periods))
         return _tally_by_day(contributions, PeriodIndex(table, slices=64), by, on=())
     mask = PeriodMask(periods, compare=True)
-    keys = _per_identity_and_total(mask.tag(contributions), [*by, "contribution_key"])
-    keys = keys.agg(_is_total(), F.bit_or("mask").alias("mask"))
-    counts = checkpoint(keys.groupBy(*by, "is_total", *IDENTITY).agg(mask.sums(_ONE_PER_KEY).alias("counts")))
-    rows = mask.unfold(counts).selectExpr(
+    rows = mask.unfold(_counts_per_window(contributions, mask, by, with_identities=True)).selectExpr(
         *by, *PERIOD, "is_total", *IDENTITY, "counts[slot] AS contributions", "counts[prev_slot] AS prev_contributions"
     )
     return Tally((*by, *PERIOD), rows.where("contributions IS NOT NULL"))
@@ -86,18 +82,49 @@ def with_previous_day(item_days: DataFrame, item: Sequence[str]) -> DataFrame:
     return item_days.withColumn("previous_day", F.lag("day").over(Window.partitionBy(*item).orderBy("day")))
 
 
+def _counts_per_window(
+    contributions: DataFrame, mask: PeriodMask, by: Sequence[str], *, with_identities: bool
+) -> DataFrame:
+    """Checkpointed ``counts``: each group's distinct keys by the mask's slot, null where it has no row.
+
+    Most keys are the activity's own UUID. No two rows share one, so these rows are simply counted before
+    the first shuffle, which halves it. That would be wrong if another row's key, say a commit hash, were
+    such an id; so if the scan meets a key that even looks like one, every key is compared after all.
+    """
+    counted = (*by, "is_total", *IDENTITY) if with_identities else by
+
+    def count(is_own_id: str, is_lookalike: str) -> DataFrame:
+        rows = mask.tag(contributions).selectExpr(
+            *(name for name in counted if name != "is_total"),
+            "mask",
+            f"IF({is_own_id}, NULL, contribution_key) AS shared_key",
+            f"IF({is_own_id}, mask, NULL) AS own_mask",
+            f"{is_lookalike} AS lookalike",
+        )
+        lookalike = F.expr("bool_or(lookalike) AS lookalike")
+        totals = [F.expr("bit_or(mask) AS mask"), F.expr("count(own_mask) AS own_ids"), lookalike]
+        key = [*by, "shared_key", "own_mask"]
+        keys = _per_identity_and_total(rows, key, *totals) if with_identities else rows.groupBy(*key).agg(*totals)
+        keys = keys.withColumn("keys", F.expr("IF(shared_key IS NULL, own_ids, 1L)"))
+        return checkpoint(keys.groupBy(*counted).agg(mask.sums("keys").alias("counts"), lookalike))
+
+    if "id" in contributions.columns:
+        counts = count(*(f"contribution_key {test} id AND {_KEY_LOOKS_LIKE_ID}" for test in ("=", "!=")))
+        if not counts.where("lookalike").count():
+            return counts
+    return count("false", "false")
+
+
 def _tally_by_day(contributions: DataFrame, index: PeriodIndex, by: Sequence[str], on: Sequence[str]) -> Tally:
     counted = (*by, "is_total", *IDENTITY)
     days = index.narrow(contributions).withColumn("day", F.to_date("ts"))
-    key_days = _per_identity_and_total(days, [*by, "contribution_key", "day"]).agg(_is_total())
-    daily = (
-        with_previous_day(key_days, [*counted, "contribution_key"])
-        .groupBy(*counted, "day", "previous_day")
-        .agg(F.count("contribution_key").alias("keys"))
+    key_days = _per_identity_and_total(days, [*by, "contribution_key", "day"])
+    sightings = with_previous_day(key_days, [*counted, "contribution_key"]).selectExpr(
+        *counted, "day", "previous_day", "IF(contribution_key IS NULL, 0L, 1L) AS keys"
     )
     new_keys = "IF(previous_day >= IF(is_current, date_from, prev_from), 0L, keys)"
     counts = (
-        index.join(daily, on)
+        index.join(sightings, on, together=by)
         .groupBy(*counted, *PERIOD)
         .agg(
             F.expr(f"sum(IF(is_current, {new_keys}, NULL)) AS contributions"),
@@ -107,9 +134,7 @@ def _tally_by_day(contributions: DataFrame, index: PeriodIndex, by: Sequence[str
     return Tally((*by, *PERIOD), checkpoint(counts.where("contributions IS NOT NULL")))
 
 
-def _per_identity_and_total(rows: DataFrame, by: Sequence[str]) -> GroupedData:
-    return rows.groupingSets([[*by, *IDENTITY], [*by]], *by, *IDENTITY)
-
-
-def _is_total() -> Column:
-    return F.expr("grouping(member_id) = 1 AS is_total")
+def _per_identity_and_total(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by ``by`` both with and without the identity; ``is_total`` marks the groups without."""
+    grouped = rows.groupingSets([[*by, *IDENTITY], [*by]], *by, *IDENTITY)
+    return grouped.agg(F.expr("grouping(member_id) = 1 AS is_total"), *aggregates)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from metricboard.functions.literals import literal_rows
 from metricboard.operators.calendar import ALL_TIME_START, PERIOD_FIELDS, Period, each_period, with_comparison_window
 from metricboard.operators.filters import filter_period
+from metricboard.session import with_known_size
 
 
 class PeriodMask:
@@ -103,15 +104,20 @@ class PeriodIndex:
         """Drop the rows whose ``ts`` is outside all periods and comparison windows, at the scan."""
         return filter_period(rows, *self._span)
 
-    def join(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+    def join(self, rows: DataFrame, on: Sequence[str] = (), *, together: Sequence[str] = ()) -> DataFrame:
         """Pair each row with the periods that share its ``on`` columns and hold its ``day``.
 
-        ``is_current`` is true inside the period and false inside its comparison window.
+        ``is_current`` is true inside the period and false inside its comparison window. Rows of one slice
+        that agree in ``on``, or else in ``together``, are paired in one task unless they are too many, so
+        that a following aggregation shrinks the pairs where they arise.
         """
         rows = rows.withColumn("time_slice", self._slice_of("day"))
-        # Shuffling brings the rows of one period together, so that a following aggregation can shrink
-        # the pairs where they arise. It also keeps Spark from broadcasting a listing it underestimates.
-        pairs = rows.join(self._listed.hint("shuffle_hash"), [*on, "time_slice"])
+        if on:
+            # Periods that belong to a key grow with the data, and Spark underestimates their listing.
+            pairs = rows.join(self._listed.hint("shuffle_hash"), [*on, "time_slice"])
+        else:
+            rows = rows.hint("rebalance", *together, "time_slice") if together else rows
+            pairs = rows.join(with_known_size(self._listed), "time_slice")
         pairs = pairs.where("day >= prev_from AND day < date_to").drop("time_slice")
         return pairs.withColumn("is_current", F.expr("day >= date_from"))
 

@@ -56,7 +56,7 @@ class ProjectSelector:
 
     def select(self, selector: str | None) -> DataFrame:
         """The distinct slugs for ``all``, ``top:N``, ``sql:<query>`` or a comma list."""
-        if selector is None:
+        if not setting_items(selector):
             raise SettingError("no projects are selected")
         if selector not in self._resolved:
             self._resolved[selector] = self._resolve(selector)

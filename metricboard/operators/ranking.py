@@ -1,4 +1,4 @@
-"""Number rows within groups without ever sending a whole group to one task."""
+"""Number rows within groups without ever sending a large group to one task."""
 
 from __future__ import annotations
 
@@ -12,23 +12,38 @@ from metricboard.session import checkpoint
 # Up to this many places, Spark keeps each task's best rows before it shuffles a ranking window.
 SHALLOW_DEPTH = 1000
 
+# The largest group that one task ranks in full.
+ROWS_PER_TASK = 100_000
+
 # monotonically_increasing_id() keeps the partition number above this many bits.
 _POSITION_BITS = 33
 
 
 def number_rows(
-    rows: DataFrame, group_by: Sequence[str], order_by: Sequence[Column | str], *, depth: int | None = None
+    rows: DataFrame,
+    group_by: Sequence[str],
+    order_by: Sequence[Column | str],
+    *,
+    depth: int | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Add ``row_number``, from 1 in each group, and keep the first ``depth`` rows; None keeps all.
 
-    A shallow ranking shuffles at most ``depth`` rows per group and task. A deeper one sorts all rows
-    across the cluster, so a large group spans as many tasks as it needs. Group columns must not be null.
+    A shallow ranking shuffles at most ``depth`` rows per group and task. A deeper one measures the groups
+    first, which reads ``rows`` once more, and sorts those above ``rows_per_task`` across the cluster.
+    Group columns must not be null.
     """
-    if depth is not None and depth <= SHALLOW_DEPTH:
-        numbered = rows.withColumn("row_number", F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by)))
-    else:
-        in_order = rows.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
-        numbered = number_positions(checkpoint(with_position(in_order)), group_by)
+    group_by = list(group_by)
+    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
+    numbered = rows.withColumn("row_number", place)
+    if depth is None or depth > SHALLOW_DEPTH:
+        large = rows.groupBy(*group_by).agg(F.count("*").alias("_size")).where(F.col("_size") > rows_per_task)
+        if large.count():
+            large = checkpoint(large)
+            in_small, in_large = (rows.join(large, group_by or None, how) for how in ("left_anti", "left_semi"))
+            in_order = in_large.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
+            spread = number_positions(checkpoint(with_position(in_order)), group_by)
+            numbered = in_small.withColumn("row_number", place).unionByName(spread)
     return numbered if depth is None else numbered.where(F.col("row_number") <= depth)
 
 
@@ -62,4 +77,5 @@ def page_depth(limit: int | None, offset: int = 0) -> int | None:
 def take_page(numbered: DataFrame, limit: Column | int | None, offset: Column | int = 0) -> DataFrame:
     """Skip ``offset`` places, keep ``limit`` (null keeps the rest) and number them from 1 again."""
     place, limit = F.col("row_number") - offset, F.lit(limit)
-    return numbered.where((place >= 1) & (limit.isNull() | (place <= limit))).withColumn("row_number", place.cast("int"))
+    page = numbered.where((place >= 1) & (limit.isNull() | (place <= limit)))
+    return page.withColumn("row_number", place.cast("int"))

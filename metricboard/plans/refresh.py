@@ -84,7 +84,7 @@ class Refresh:
         read_only: bool = False,
     ) -> None:
         self._sources, self._warehouse, self._workloads = sources, warehouse, workloads
-        self._now, self._rebuild = now, rebuild
+        self._now, self._rebuild, self._narrowed = now, rebuild, only is not None
         self._stored: list[DataFrame] = []
         self.failures: dict[str, Exception] = {}
 
@@ -115,8 +115,11 @@ class Refresh:
 
         def calculate(loads: list[Workload]) -> None:
             with self._noting_failure(*(load.entry for load in loads)):
-                method = _calculate_sql if loads[0].entry.output is Output.SQL else _calculate_counts
-                rows.update(method(self._sources, {load: pending(load.entry) for load in loads}, todo))
+                work = {load: pending(load.entry) for load in loads}
+                if loads[0].entry.output is Output.SQL:
+                    rows.update(_calculate_sql(self._sources, work, todo))
+                else:
+                    rows.update(_calculate_counts(self._sources, work, todo, self._narrowed))
 
         def store(entries: list[Entry]) -> None:
             replace_table = self._rebuild
@@ -217,7 +220,7 @@ def _scan_key(load: Workload) -> tuple:
 
 
 def _calculate_counts(
-    sources: Sources, pending: Mapping[Workload, DataFrame], todo: Mapping[str, set[tuple[str, str]]]
+    sources: Sources, pending: Mapping[Workload, DataFrame], todo: Mapping[str, set[tuple[str, str]]], narrowed: bool
 ) -> dict[str, DataFrame]:
     """The checkpointed rows of each entry, from one scan for the metrics and periods that any has pending."""
     metrics, periods, pages, depths = {}, set(), [], []
@@ -232,6 +235,8 @@ def _calculate_counts(
 
     first = next(iter(pending)).entry
     audience, projects = Audience(first.tenant_id, first.bots), tasks.select("project_slug").distinct()
+    if not narrowed and any(load.entry.projects == "all" for load in pending):
+        projects = None
     facts = contributions(sources, list(metrics.values()), audience, projects=projects)
     if first.output is Output.LEADERBOARD:
         rows = board_columns(rank_tally(tally_periods(facts, periods), depth=depth, contexts=tasks), sources.members)

@@ -29,9 +29,6 @@ from metricboard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_OUTCOME_LAYOUT = Layout(
-    key=("synced_at", *TASK), partition_by=("sync_day",), derived={"sync_day": lambda: F.to_date("synced_at")}
-)
 _SIZES = ("n_metrics", "n_projects", "n_ranges", "n_tasks", "n_due", "n_pending")
 
 
@@ -85,7 +82,7 @@ def sync(
     step = metrics_per_pass or len(names) or 1
     for start in range(0, len(names), step):
         run.execute(names[start : start + step])
-        _record(ledger, run, names[start : start + step], now)
+        _record(ledger, workloads, run, names[start : start + step], now)
     outcome_log(warehouse).append(run.outcomes().withColumn("synced_at", time_literal(now)))
     if run.failures:
         raise SyncError(f"these entries failed: {', '.join(sorted(run.failures))}") from run.failures[min(run.failures)]
@@ -100,7 +97,7 @@ def replay(sources: Sources, warehouse: Warehouse, entries: Sequence[Entry], clo
 
 def outcome_log(warehouse: Warehouse) -> Table:
     """The table to which every sync adds its tasks' outcomes, with its clock as ``synced_at``."""
-    return warehouse.table("sync_outcomes", _OUTCOME_LAYOUT)
+    return warehouse.table("sync_outcomes", Layout(key=("synced_at", *TASK)))
 
 
 def selected_projects(
@@ -158,14 +155,19 @@ def _due_metrics(
     return due
 
 
-def _record(ledger: Table, run: Refresh, metric_names: Collection[str], now: datetime) -> None:
+def _record(
+    ledger: Table, workloads: Sequence[Workload], run: Refresh, metric_names: Collection[str], now: datetime
+) -> None:
     """Set the ledger rows of the due metrics whose tasks have all been stored or skipped."""
-    done = run.tasks.where(
-        (F.col("state") != "not_due")
-        & F.col("metric").isin(list(metric_names))
-        & ~F.col("entry_name").isin(list(run.failures))
-    )
-    ledger.upsert(done.select(ledger_name().alias("metric_name"), time_literal(now).alias("last_synced_at")).distinct())
+    ran = {(row.entry_name, row.metric) for row in run.task_counts if row.state != "not_due"}
+    done = [
+        {"entry_name": load.entry.name, "result_table": load.entry.table, "metric": metric}
+        for load in workloads
+        for metric in metric_names
+        if (load.entry.name, metric) in ran and load.entry.name not in run.failures
+    ]
+    rows = literal_table(ledger.spark, done, "entry_name string, result_table string, metric string")
+    ledger.upsert(rows.select(ledger_name().alias("metric_name"), time_literal(now).alias("last_synced_at")))
 
 
 def _sizes(spark: SparkSession, workloads: Sequence[Workload], run: Refresh) -> DataFrame:

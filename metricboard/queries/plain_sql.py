@@ -54,7 +54,10 @@ STORED = BOARD.replace("row_number,", "row_number, last_calculated_at,")
 STORED_NOW = BOARD.replace("row_number,", f"row_number, {NOW_SQL} AS last_calculated_at,")
 
 IS_COMMIT = "type IN ('authored-commit', 'committed-commit', 'co-authored-commit')"
-MAIN_BRANCH = "coalesce(IF(json_valid(attributes), attributes, '{}') ->> '$.isMainBranch', '') = 'true'"
+# DuckDB's json_valid allows a trailing comma, which JSON does not.
+IS_JSON = r"""json_valid(attributes)
+    AND NOT regexp_matches(regexp_replace(attributes, '"([^"\\]|\\.)*"', '0', 'g'), ',\s*[\]}]')"""
+MAIN_BRANCH = f"coalesce(IF({IS_JSON}, attributes, 'null') ->> '$.isMainBranch', '') = 'true'"
 COMMIT_KEY = "IF(type = 'authored-commit', source_id, source_parent_id)"
 URL_KEY = "regexp_extract(url, '^[^#]*')"
 

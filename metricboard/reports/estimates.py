@@ -19,7 +19,7 @@ from metricboard.sources.table import Layout
 # 2^14 buckets: at most 8 KB per sketch, with a standard error of about 0.8 percent.
 SKETCH_BITS = 14
 
-SKETCH_LAYOUT = Layout(key=("project_slug", "day"), partition_by=("year",), derived={"year": lambda: F.year("day")})
+SKETCH_LAYOUT = Layout(("project_slug", "day"), ("quarter",), derived={"quarter": lambda: F.trunc("day", "quarter")})
 
 
 def daily_sketches(contributions: DataFrame) -> DataFrame:

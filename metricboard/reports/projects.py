@@ -115,8 +115,9 @@ def merge_times(contributions: DataFrame, periods: Sequence[Period]) -> DataFram
         .agg(F.expr("min(IF(merged_at >= ts, merged_at, NULL)) AS merged_at"))
         .withColumn("hours", seconds_between(F.col("ts"), F.col("merged_at")).cast("double") / 3600)
     )
-    ranked = number_rows(assign_periods(waits, periods).select(*board, "hours"), board, [F.asc_nulls_last("hours")])
-    counts = ranked.groupBy(*board).agg(F.expr("count(*) AS n_opened"), F.expr("count(hours) AS n_merged"))
+    waits = checkpoint(assign_periods(waits, periods).select(*board, "hours"))
+    ranked = number_rows(waits.where("hours IS NOT NULL"), board, ["hours"])
+    counts = waits.groupBy(*board).agg(F.expr("count(*) AS n_opened"), F.expr("count(hours) AS n_merged"))
     wanted = "stack(2, 'median', (n_merged + 1) DIV 2, 'p90', (9 * n_merged + 9) DIV 10) AS (quantile, row_number)"
     return (
         counts.selectExpr("*", wanted)

@@ -63,21 +63,17 @@ class Table:
 
     def read(self, *, with_derived: bool = False) -> DataFrame:
         """The stored rows. Ask for the derived columns to prune folders by them."""
-        description = self._folder.read_text(_SCHEMA_FILE)
-        if description is None:
-            raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        rows = self._scan(json.loads(description))
+        rows = self._scan(self._description())
         return rows if with_derived else rows.drop(*self.layout.derived)
 
     def read_for_update(self) -> DataFrame | None:
         """The rows that the next write starts from, or None if there is no table yet."""
-        self._restore_backups()
-        return self.read() if self.exists() else None
+        return self.read() if self._is_ready() else None
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, whatever rows, columns and layout it had."""
         self._check_layout(rows)
-        if self.read_for_update() is None:
+        if not self._is_ready():
             self._create(rows)
         else:
             complete = checkpoint(rows)
@@ -89,16 +85,16 @@ class Table:
         if stored is None:
             self._create(rows)
         else:
-            self._check_fit(stored, rows)
+            self._check_fit(rows)
             self._writer(rows.select(*map(_quoted, stored.columns))).mode("append").parquet(self.data_path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of stored rows with the same key. A key must stay in its folder."""
-        if self.read_for_update() is None:
+        if not self._is_ready():
             self._create(rows)
         else:
             rows = checkpoint(rows)
-            self.update(insert=rows, delete=rows)
+            self._exchange(rows, self._derive(rows))
 
     def update(self, *, insert: DataFrame | None = None, delete: DataFrame | None = None) -> None:
         """Remove the rows of ``delete``, by key, and add those of ``insert``, in one write.
@@ -111,19 +107,21 @@ class Table:
             if insert is not None:
                 self._create(insert)
             return
-        insert = stored.limit(0) if insert is None else insert
-        self._check_fit(stored, insert)
-        key, partition_by = self.layout.key, self.layout.partition_by
         doomed = self._derive(stored.limit(0) if delete is None else delete)
-        doomed = checkpoint(doomed.select(*dict.fromkeys((*key, *partition_by))))
-        partitions = self._partitions_of(doomed, self._derive(insert))
+        doomed = checkpoint(doomed.select(*dict.fromkeys((*self.layout.key, *self.layout.partition_by))))
+        self._exchange(stored.limit(0) if insert is None else insert, doomed)
+
+    def _exchange(self, insert: DataFrame, doomed: DataFrame) -> None:
+        self._check_fit(insert)
+        same_key = F.expr(" AND ".join(f"old.{name} <=> doomed.{name}" for name in map(_quoted, self.layout.key)))
 
         def change(old: DataFrame) -> DataFrame:
-            same_key = F.expr(" AND ".join(f"old.{name} <=> doomed.{name}" for name in map(_quoted, key)))
             return old.alias("old").join(doomed.alias("doomed"), same_key, "left_anti").unionByName(insert)
 
-        if partitions:
-            self._replace(partitions if partition_by else None, change)
+        if not self.layout.partition_by:
+            self._replace(None, change)
+        elif partitions := self._partitions_of(doomed, self._derive(insert)):
+            self._replace(partitions, change)
 
     def _create(self, rows: DataFrame) -> None:
         self._check_layout(rows)
@@ -131,7 +129,7 @@ class Table:
 
     def _replace(self, partitions: Collection[Partition] | None, change: Callable[[DataFrame], DataFrame]) -> None:
         """Back some folders up, or all for None, and overwrite them with ``change`` of their rows."""
-        description = json.loads(self._folder.read_text(_SCHEMA_FILE))
+        description = self._description()
         old = self._scan(description)
         if partitions is not None:
             old = old.where(F.concat_ws("\0", *self.layout.partition_by).isin(list(map("\0".join, partitions))))
@@ -141,6 +139,10 @@ class Table:
             new = change(self.spark.read.schema(old.schema).parquet(f"{backup.path}/rows").drop(*self.layout.derived))
             self._write(self._writer(new), self._describe(new), partitions)
 
+    def _is_ready(self) -> bool:
+        self._restore_backups()
+        return self.exists()
+
     def _restore_backups(self) -> None:
         """Undo a write that did not finish. Its backup is marked as restored and left for an operator."""
         for backup in self._folder.subfolders(f"{_BACKUP_PREFIX}*"):
@@ -187,6 +189,12 @@ class Table:
         columns = (f"coalesce({name}, '') AS {name}" if name in texts else name for name in map(_quoted, schema.names))
         return self.spark.read.schema(schema).parquet(self.data_path).selectExpr(*columns)
 
+    def _description(self) -> dict:
+        text = self._folder.read_text(_SCHEMA_FILE)
+        if text is None:
+            raise FileNotFoundError(f"there is no table at {self._folder.path}")
+        return json.loads(text)
+
     def _describe(self, rows: DataFrame) -> dict:
         return {"schema": self._derive(rows).schema.jsonValue(), "partition_by": list(self.layout.partition_by)}
 
@@ -205,10 +213,12 @@ class Table:
         if missing:
             raise SchemaError(f"the table has no column {', '.join(sorted(missing))} to be laid out by")
 
-    def _check_fit(self, stored: DataFrame, rows: DataFrame) -> None:
-        if json.loads(self._folder.read_text(_SCHEMA_FILE))["partition_by"] != list(self.layout.partition_by):
+    def _check_fit(self, rows: DataFrame) -> None:
+        description = self._description()
+        if description["partition_by"] != list(self.layout.partition_by):
             raise SchemaError(f"{self._folder.path} has another layout; rebuild it to change that")
-        different = sorted({name for name, _ in set(stored.dtypes) ^ set(rows.dtypes)})
+        stored = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(description["schema"])}
+        different = sorted({name for name, _ in stored ^ set(self._derive(rows).dtypes)})
         if different:
             raise SchemaError(f"{self._folder.path} differs in {', '.join(different)}; rebuild it to change that")
 

@@ -18,7 +18,8 @@ from metricboard.streaming.runner import catch_up_in_batches
 _TABLE = "rolling_totals"
 _SIGHTING = ("project_slug", "day", *IDENTITY, "contribution_key")
 _SIGHTING_LAYOUT = Layout(_SIGHTING, ("quarter",), derived={"quarter": lambda: F.trunc("day", "quarter")})
-_TOTAL_LAYOUT = Layout(("project_slug", "date_from"), ("year",), derived={"year": lambda: F.year("date_from")})
+_WINDOW = ("project_slug", "date_from")
+_TOTAL_LAYOUT = Layout(_WINDOW, ("year",), sort_by=_WINDOW, derived={"year": lambda: F.year("date_from")})
 
 
 def rolling_totals(warehouse: Warehouse) -> Table:

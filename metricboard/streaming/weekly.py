@@ -44,13 +44,15 @@ def closed_week_counts(facts: DataFrame, clock: DataFrame, grace: timedelta = GR
         .where(F.col("created_at") < close)
         .withColumn("closes_at", utc_to_instant(close))
         .select(*week, "contribution_key")
-        .withWatermark("closes_at", "0 seconds")
     )
-    # The clock's rows have done their work once they have moved its watermark.
-    ticks = clock.select(utc_to_instant(F.col("reached")).alias("closes_at")).withWatermark("closes_at", "0 seconds")
-    ticks = ticks.where("closes_at IS NULL")
+    ticks = clock.select(utc_to_instant(F.col("reached")).alias("closes_at"))
+    # The facts' watermark also sees the ticks, so that it does not hold a quiet feed's weeks open.
+    with_ticks = on_time.unionByName(ticks, allowMissingColumns=True).withWatermark("closes_at", "0 seconds")
+    # Naming the event time, which is never null, keeps Spark from dropping the ticks before the watermarks.
+    is_fact = F.expr("project_slug IS NOT NULL OR closes_at IS NULL")
     return (
-        on_time.unionByName(ticks, allowMissingColumns=True)
+        with_ticks.unionByName(ticks.withWatermark("closes_at", "0 seconds"), allowMissingColumns=True)
+        .where(is_fact)
         .dropDuplicates([*week, "contribution_key"])
         .groupBy(*week)
         .agg(F.count("contribution_key").alias("contributions"))
