@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,11 +32,11 @@ def train(examples: DataFrame, features: Sequence[str], label: str) -> LogisticR
 
 
 def score(model: LogisticRegressionModel | None, rows: DataFrame, features: Sequence[str], name: str) -> DataFrame:
-    """Add the probability of a yes as column ``name``."""
+    """Add the probability of a yes as column ``name``, as a plain expression that needs no model on executors."""
     if model is None:
         return rows.withColumn(name, F.lit(UNDECIDED))
-    predicted = model.transform(_with_vector(rows, features))
-    return predicted.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    terms = (F.col(feature) * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    return rows.withColumn(name, 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
 
 
 def area_under_roc(scored: DataFrame, label: str, name: str) -> float | None:

@@ -22,21 +22,24 @@ def expand_contexts(metric_names: Iterable[str], projects: DataFrame, periods: S
     return contexts.select(*CONTEXT).hint("merge")
 
 
-def stored_contexts(results: DataFrame) -> DataFrame:
+def stored_contexts(results: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The contexts of a result table, each with its latest ``last_calculated_at``."""
-    return results.groupBy(*CONTEXT).agg(F.max("last_calculated_at").alias("last_calculated_at"))
+    return results.groupBy(*within, *CONTEXT).agg(F.max("last_calculated_at").alias("last_calculated_at"))
 
 
-def judge_contexts(contexts: DataFrame, results: DataFrame | None, now: datetime, *, force: bool = False) -> DataFrame:
+def judge_contexts(
+    contexts: DataFrame, results: DataFrame | None, now: datetime, *, force: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
     """Add the ``reason`` to calculate each context, null if there is none, and its ``last_calculated_at``.
 
     A context is ``missing`` without a stored row. The all-time period never moves, so it is ``outdated``
     once the day of its calculation is over. Any other is ``forced`` on request. None is a missing table.
+    ``within`` names more columns that must match, such as the table when several are judged at once.
     """
     if results is None:
         known = contexts.withColumn("last_calculated_at", F.lit(None).cast("timestamp_ntz"))
     else:
-        known = contexts.join(stored_contexts(results), list(CONTEXT), "left")
+        known = contexts.join(stored_contexts(results, within), [*within, *CONTEXT], "left")
     calculated_at = F.col("last_calculated_at")
     reason = (
         F.when(calculated_at.isNull(), "missing")

@@ -6,10 +6,12 @@ so neither a hub nor a lost executor stalls them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, with_known_size
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -49,21 +51,23 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
     """``node`` and ``score`` for every node of (``source``, ``target``, ``weight``) edges; scores sum to 1.
 
     Each iteration passes a node's score along its edges in proportion to their weights. What is damped
-    away, and the score of nodes without an outgoing edge, is spread evenly.
+    away, and the score of nodes without an outgoing edge, is spread evenly over all nodes.
+
+    Every even spread travels on in the same way, only later. So one unit per node is followed through all
+    iterations, and these waves are weighted at the end; no iteration waits for a total.
     """
-    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
-    shares = edges.join(out_weights, "source").selectExpr("source AS node", "target", "weight / out_weight AS share")
-    # A loop without weight keeps a node that receives nothing among the scores.
-    shares = checkpoint(shares.union(nodes.selectExpr("node", "node AS target", "0D AS share")))
-    received = checkpoint(nodes.withColumn("received", F.lit(0.0)))
-
-    def scores() -> DataFrame:
-        count, passed_on = received.agg(F.count("*"), F.sum("received")).first()
-        spread = (1 - damping * passed_on) / count if count else 0.0
-        return received.select("node", (F.col("received") * damping + spread).alias("score"))
-
-    for _ in range(iterations):
-        flows = shares.join(scores(), "node").groupBy(F.col("target").alias("node"))
-        received = checkpoint(flows.agg(F.expr("sum(score * share) AS received")))
-    return scores()
+    share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
+    shares = with_known_size(edges.join(out_weights, "source").select(F.col("source").alias("node"), "target", share))
+    waves = [checkpoint(edges.selectExpr("explode(array(source, target)) AS node", "1D AS amount", "0 AS age").distinct())]
+    for age in range(1, iterations + 1):
+        arrivals = shares.join(waves[-1], "node").groupBy(F.expr("target AS node"))
+        waves.append(checkpoint(arrivals.agg(F.expr("sum(amount * share) AS amount"), F.expr(f"{age} AS age"))))
+    waves = reduce(DataFrame.union, waves)
+
+    # Each spread is what the earlier ones, by what is left of them, lack to a total of 1. Newest first.
+    left, spreads = dict(waves.groupBy("age").sum("amount").collect()), []
+    for _ in range(iterations + 1):
+        on_the_way = sum(spread * left.get(age, 0) for age, spread in enumerate(spreads, 1))
+        spreads.insert(0, (1 - on_the_way) / left.get(0, 1))
+    return waves.groupBy("node").agg(F.sum(F.col("amount") * F.lit(spreads)[F.col("age")]).alias("score"))

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricboard.columns import SCOPE
 from metricboard.functions.literals import literal_rows
 from metricboard.operators.calendar import ALL_TIME_START, PERIOD_FIELDS, Period, each_period, with_comparison_window
 from metricboard.operators.filters import filter_period
@@ -81,6 +82,16 @@ def assign_periods(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return filter_period(rows, start, end).select("*", each_period(periods)).where("ts >= date_from AND ts < date_to")
 
 
+def within_reach(rows: DataFrame, contexts: DataFrame, by: Sequence[str] = SCOPE) -> DataFrame:
+    """Drop the rows that lie before or after everything that their metric's and project's contexts need.
+
+    A row is repeated for each value of any further ``by`` column of ``contexts``.
+    """
+    reach = with_comparison_window(contexts.where("date_from < date_to")).groupBy(*by)
+    reach = with_known_size(reach.agg(F.min("prev_from").alias("_start"), F.max("date_to").alias("_end")))
+    return rows.join(reach, list(SCOPE)).where("ts >= _start AND ts < _end").drop("_start", "_end")
+
+
 class PeriodIndex:
     """A table of periods of any size, prepared for a range join.
 

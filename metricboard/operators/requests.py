@@ -15,6 +15,7 @@ from metricboard.operators.calendar import CUSTOM_RANGE, KNOWN_RANGES, with_comp
 from metricboard.operators.counting import Tally, tally_contexts
 from metricboard.operators.facts import Audience, contributions
 from metricboard.operators.filters import Bots
+from metricboard.operators.periods import within_reach
 from metricboard.operators.ranking import number_rows, take_page
 from metricboard.operators.results import DELETE_KEYS
 from metricboard.session import checkpoint
@@ -68,7 +69,7 @@ def answer_requests(sources: Sources, resolved: DataFrame, tenant_id: str) -> Da
     # A person's activity goes on the boards with and without bots, if both are asked for.
     projects = wanted.select("project_slug").distinct()
     facts = contributions(sources, STANDARD_METRICS, Audience(tenant_id, Bots.WITH), projects=projects)
-    facts = facts.join(wanted.select(*scope).distinct(), list(SCOPE)).where("with_bots OR NOT is_bot")
+    facts = within_reach(facts, wanted, scope).where("with_bots OR NOT is_bot")
     tally = tally_contexts(facts, wanted.select("with_bots", *CONTEXT).distinct(), scope)
     return board_columns(_cut_pages(tally, wanted), sources.members).select("request_id", *RESULT_KEY, *BOARD_VALUES)
 

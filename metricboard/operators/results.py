@@ -74,15 +74,13 @@ def delete_columns(keys: str | Iterable[str]) -> list[str]:
     return [DELETE_KEYS[key] for key in keys]
 
 
-def matching_rows(
-    results: DataFrame, contexts: DataFrame, keys: str | Iterable[str] = tuple(DELETE_KEYS), how: str = "left_semi"
-) -> DataFrame:
+def matching_rows(results: DataFrame, contexts: DataFrame, keys: str | Iterable[str] = tuple(DELETE_KEYS)) -> DataFrame:
     """The stored rows that equal some context in the metric and the columns that ``keys`` name.
 
-    By default these are the contexts' own rows. ``how="left_anti"`` gives all the other rows.
+    By default these are the contexts' own rows.
     """
     on = ["metric", *delete_columns(keys)]
-    return results.join(contexts.select(*on).distinct(), on, how)
+    return results.join(contexts.select(*on).distinct(), on, "left_semi")
 
 
 def superseded_rows(results: DataFrame, contexts: DataFrame, now: datetime) -> DataFrame:

@@ -112,6 +112,7 @@ class Workload:
     """An entry's usable ``metrics``, ``projects`` and ``periods`` at ``now``, and the ``problems`` with the rest."""
 
     def __init__(self, sources: Sources, entry: Entry, now: datetime, selector: ProjectSelector | None = None) -> None:
+        self.spark = sources.spark
         self.entry = entry
         self.problems: list[Problem] = []
         self.metrics: dict[str, Metric | SqlMetric] = {}

@@ -1,29 +1,23 @@
-"""Bring result tables up to date: find the pending contexts, calculate them together and store them.
+"""Bring result tables up to date: find the pending tasks, calculate them together and store them.
 
-A task is one context of one entry. Tasks are rows of a DataFrame, not jobs: all that count the same
-people's activities share one scan of the fact table, whatever their entry, metric, project or range.
+Tasks are rows of a DataFrame, not jobs. However many there are, a run is the same few Spark jobs.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricboard.columns import CONTEXT
+from metricboard.columns import CONTEXT, RESULT_KEY
 from metricboard.functions.literals import as_utc
 from metricboard.functions.ratios import or_zero
-from metricboard.metrics import STANDARD_METRICS
-from metricboard.operators.boards import board_columns, contribution_totals, contributor_counts, rank_tally
-from metricboard.operators.contexts import expand_contexts, judge_contexts
-from metricboard.operators.counting import tally_periods
-from metricboard.operators.facts import Audience, contributions
-from metricboard.operators.ranking import page_depth, take_page
+from metricboard.operators.projects import ALL_PROJECTS
 from metricboard.operators.results import (
     keep_first_calculation_time,
     matching_rows,
@@ -31,16 +25,16 @@ from metricboard.operators.results import (
     superseded_rows,
     union_results,
 )
+from metricboard.plans.calculation import PendingWork, calculate, group_by_scan
 from metricboard.plans.entry import Entry, Output, Workload
-from metricboard.plans.sql_metric import page_parameters, run_sql_metric
+from metricboard.plans.tasks import TASK, plan_tasks
 from metricboard.session import checkpoint, run_together
 from metricboard.sources.inputs import Sources
+from metricboard.sources.table import Table
 from metricboard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TASK = ("entry_name", *CONTEXT)
-
 
 def refresh(
     sources: Sources,
@@ -65,11 +59,7 @@ def refresh(
 
 
 class Refresh:
-    """The tasks of some entries, judged against their tables as they are when this object is made.
-
-    ``tasks`` gives each a ``state``: ``not_due``, ``skipped`` or ``pending``. ``due`` names each entry's
-    due metrics; by default all are. With ``read_only``, not even an unfinished write is undone.
-    """
+    """A run over some entries' tasks, which are judged against the tables as they are when it is made."""
 
     def __init__(
         self,
@@ -78,187 +68,125 @@ class Refresh:
         workloads: Sequence[Workload],
         now: datetime,
         *,
-        due: Mapping[str, Collection[str]] | None = None,
+        due: Collection[tuple[str, str]] | None = None,
         rebuild: bool = False,
         only: DataFrame | None = None,
-        read_only: bool = False,
     ) -> None:
-        self._sources, self._warehouse, self._workloads = sources, warehouse, workloads
-        self._now, self._rebuild, self._narrowed = now, rebuild, only is not None
+        self._sources, self._warehouse, self._workloads, self._now = sources, warehouse, workloads, now
+        self._rebuild, self._narrowed = rebuild, only is not None
+        self._calculated: dict[str, DataFrame] = {}
         self._stored: list[DataFrame] = []
         self.failures: dict[str, Exception] = {}
 
-        tasks = (self._tasks_of(load, due, only, read_only) for load in workloads)
-        self.tasks = checkpoint(union_results(tasks))
-        # One row per entry, metric, range and state: as many as the settings allow, whatever the data.
-        self.task_counts = self.tasks.groupBy("entry_name", "metric", "time_range", "state").count().collect()
+        tables = {load.entry.table: load.entry.table_in(warehouse) for load in workloads if load.metrics}
+        results = {} if rebuild else {name: table.read_for_update() for name, table in tables.items()}
+        tasks = plan_tasks(workloads, results, now, due)
+        self._tasks = checkpoint(tasks if only is None else tasks.join(only, list(CONTEXT), "left_semi"))
+        # At most three rows per entry, metric and range, whatever the size of the data.
+        self._states = self._tasks.select("entry_name", "metric", "time_range", "state").distinct().collect()
+
+    def due_with_tasks(self) -> set[tuple[str, str]]:
+        """The (entry name, metric) pairs that are due and have at least one task."""
+        return {(row.entry_name, row.metric) for row in self._states if row.state != "not_due"}
 
     def execute(self, metric_names: Collection[str] | None = None) -> None:
         """Calculate and store the pending tasks, or those of some metrics.
 
         An entry that fails is noted in ``failures`` and does not stop the others.
         """
-        todo: dict[str, set[tuple[str, str]]] = defaultdict(set)
-        for entry_name, metric, time_range, state, _ in self.task_counts:
-            if state == "pending" and entry_name not in self.failures and metric in (metric_names or [metric]):
-                todo[entry_name].add((metric, time_range))
-        by_scan, by_table, rows = defaultdict(list), defaultdict(list), {}
-        for load in self._workloads:
-            if load.entry.name in todo:
-                by_scan[_scan_key(load)].append(load)
-                by_table[load.entry.table].append(load.entry)
-
-        def pending(entry: Entry) -> DataFrame:
-            metrics = [metric for metric, _ in todo[entry.name]]
-            mine = (F.col("entry_name") == entry.name) & F.col("metric").isin(*set(metrics))
-            return self.tasks.where(mine & (F.col("state") == "pending")).select(*TASK)
-
-        def calculate(loads: list[Workload]) -> None:
-            with self._noting_failure(*(load.entry for load in loads)):
-                work = {load: pending(load.entry) for load in loads}
-                if loads[0].entry.output is Output.SQL:
-                    rows.update(_calculate_sql(self._sources, work, todo))
-                else:
-                    rows.update(_calculate_counts(self._sources, work, todo, self._narrowed))
-
-        def store(entries: list[Entry]) -> None:
-            replace_table = self._rebuild
-            for entry in entries:
-                with self._noting_failure(entry):
-                    if replace_table and any(other.name not in rows for other in entries):
-                        raise RuntimeError(f"{entry.table} was not rebuilt, because one of its entries failed")
-                    if entry.name in rows:
-                        self._store(entry, stamp(rows[entry.name], self._now), pending(entry), replace_table)
-                        replace_table = False
-
-        run_together(self._sources.spark, calculate, by_scan.values())
-        run_together(self._sources.spark, store, by_table.values())
+        works = [self._pending_work(load, metric_names) for load in self._workloads]
+        works = [work for work in works if work is not None and work.entry.name not in self.failures]
+        by_table = defaultdict(list)
+        for work in works:
+            by_table[work.entry.table].append(work)
+        run_together(self._sources.spark, self._calculate, group_by_scan(works))
+        run_together(self._sources.spark, self._store, by_table.values())
 
     def outcomes(self) -> DataFrame:
         """Each task's ``outcome``, with its ``rows_written`` and their ``contributions_written``.
 
         The outcome is ``not_due``, ``skipped``, ``calculated``, ``empty`` or ``failed``.
         """
-        nothing = self.tasks.limit(0).selectExpr(*TASK, "0L AS contributions")
+        nothing = self._tasks.limit(0).selectExpr(*TASK, "0L AS contributions")
         written = union_results([nothing, *self._stored]).groupBy(*TASK)
-        written = written.agg(F.count("*").alias("rows"), F.sum("contributions").alias("contributions"))
+        written = written.agg(F.expr("count(*) AS n_rows"), F.expr("sum(contributions) AS contributions"))
         outcome = (
             F.when(F.col("state") != "pending", F.col("state"))
-            .when(F.col("rows") > 0, "calculated")
+            .when(F.col("n_rows") > 0, "calculated")
             .when(F.col("entry_name").isin(list(self.failures)), "failed")
             .otherwise("empty")
         )
-        return self.tasks.join(written, list(TASK), "left").select(
+        return self._tasks.join(written, list(TASK), "left").select(
             "entry_name",
             "result_table",
             *CONTEXT,
             outcome.alias("outcome"),
-            or_zero("rows").alias("rows_written"),
+            or_zero("n_rows").alias("rows_written"),
             or_zero("contributions").alias("contributions_written"),
         )
 
-    def _tasks_of(
-        self, load: Workload, due: Mapping[str, Collection[str]] | None, only: DataFrame | None, read_only: bool
-    ) -> DataFrame:
+    def _pending_work(self, load: Workload, metric_names: Collection[str] | None) -> PendingWork | None:
         entry = load.entry
-        contexts = expand_contexts(load.metrics, load.projects, load.periods)
-        if only is not None:
-            contexts = contexts.join(only, list(CONTEXT), "left_semi")
-
-        # A deletion always takes the context's own rows too, so afterwards every context is pending.
-        stored = None
-        if load.metrics and not (entry.force or self._rebuild or entry.delete_keys):
-            table = entry.table_in(self._warehouse)
-            stored = (table.read() if table.exists() else None) if read_only else table.read_for_update()
-        is_due = F.lit(True) if due is None else F.col("metric").isin(list(due.get(entry.name, ())))
-        state = F.when(~is_due, "not_due").when(F.col("reason").isNull(), "skipped").otherwise("pending")
-        return judge_contexts(contexts, stored, self._now).select(
-            F.lit(entry.name).alias("entry_name"),
-            F.lit(entry.table).cast("string").alias("result_table"),
-            *CONTEXT,
-            state.alias("state"),
+        pending = [row for row in self._states if (row.entry_name, row.state) == (entry.name, "pending")]
+        pending = [row for row in pending if metric_names is None or row.metric in metric_names]
+        if not pending:
+            return None
+        names, codes = sorted({row.metric for row in pending}), {row.time_range for row in pending}
+        tasks = self._tasks.where("state = 'pending'").where(F.col("entry_name") == entry.name)
+        return PendingWork(
+            entry,
+            tasks.where(F.col("metric").isin(names)).select(*TASK),
+            metrics=[load.metrics[name] for name in names],
+            periods=[period for period in load.periods if period.time_range in codes],
+            spans_all_projects=entry.projects == ALL_PROJECTS and not self._narrowed,
         )
 
-    def _store(self, entry: Entry, rows: DataFrame, contexts: DataFrame, replace_table: bool) -> None:
-        """Store ``rows`` and remove what they replace in one write, so nothing goes before they are in."""
-        table = entry.table_in(self._warehouse)
-        stored = table.read_for_update()
-        if stored is None or replace_table:
-            table.overwrite(rows)
-        else:
-            doomed, kept = [], stored
-            if entry.delete_keys:
-                doomed.append(matching_rows(stored, contexts, entry.delete_keys))
-                kept = matching_rows(stored, contexts, entry.delete_keys, "left_anti")
-            if entry.merge:
-                rows = checkpoint(keep_first_calculation_time(rows, kept))
-                doomed.append(rows)
-            elif not entry.delete_keys:
-                doomed.append(matching_rows(stored, contexts))
-            if entry.cleanup:
-                doomed.append(superseded_rows(stored, contexts, self._now))
-            table.update(insert=rows, delete=union_results(part.select(*table.layout.key) for part in doomed))
-        amount = F.lit(0) if entry.output is Output.SQL else F.col("contributions")
-        self._stored.append(rows.select(F.lit(entry.name).alias("entry_name"), *CONTEXT, amount.alias("contributions")))
-        log.info("entry %s: stored its pending contexts in %s", entry.name, entry.table)
+    def _calculate(self, group: Sequence[PendingWork]) -> None:
+        with self._noting_failure(group):
+            self._calculated.update(calculate(self._sources, group))
+
+    def _store(self, works: Sequence[PendingWork]) -> None:
+        """Store the entries of one table, one after the other. In a rebuild the first replaces the table."""
+        for work in works:
+            entry = work.entry
+            if entry.name in self.failures:
+                continue
+            with self._noting_failure([work]):
+                if self._rebuild and any(other.entry.name in self.failures for other in works):
+                    raise RuntimeError(f"another entry of {entry.table} failed during its rebuild")
+                table, rows = entry.table_in(self._warehouse), stamp(self._calculated[entry.name], self._now)
+                if self._rebuild and work is works[0]:
+                    table.overwrite(rows)
+                else:
+                    _store_rows(table, entry, rows, work.tasks, self._now)
+                amount = "0L" if entry.output is Output.SQL else "contributions"
+                written = rows.selectExpr(*CONTEXT, f"{amount} AS contributions")
+                self._stored.append(written.withColumn("entry_name", F.lit(entry.name)))
+                log.info("entry %s: %s is up to date", entry.name, entry.table)
 
     @contextmanager
-    def _noting_failure(self, *entries: Entry) -> Iterator[None]:
+    def _noting_failure(self, works: Sequence[PendingWork]) -> Iterator[None]:
         try:
             yield
         except Exception as error:
-            for entry in entries:
-                log.error("entry %s failed: %s", entry.name, error)
-                self.failures.setdefault(entry.name, error)
-
-
-def _scan_key(load: Workload) -> tuple:
-    """Entries with equal keys can be calculated together. A user's own metrics never share a scan."""
-    entry = load.entry
-    standard = all(metric in STANDARD_METRICS for metric in load.metrics.values())
-    return (entry.output, entry.tenant_id, entry.bots) if standard else (entry.name,)
-
-
-def _calculate_counts(
-    sources: Sources, pending: Mapping[Workload, DataFrame], todo: Mapping[str, set[tuple[str, str]]], narrowed: bool
-) -> dict[str, DataFrame]:
-    """The checkpointed rows of each entry, from one scan for the metrics and periods that any has pending."""
-    metrics, periods, pages, depths = {}, set(), [], []
-    for load, tasks in pending.items():
-        entry = load.entry
-        names, codes = map(set, zip(*todo[entry.name]))
-        metrics.update({name: metric for name, metric in load.metrics.items() if name in names})
-        periods.update(period for period in load.periods if period.time_range in codes)
-        pages.append(tasks.withColumns({"row_limit": F.lit(entry.limit).cast("int"), "row_offset": F.lit(entry.offset)}))
-        depths.append(page_depth(entry.limit, entry.offset))
-    tasks, periods, depth = union_results(pages), sorted(periods), None if None in depths else max(depths)
-
-    first = next(iter(pending)).entry
-    audience, projects = Audience(first.tenant_id, first.bots), tasks.select("project_slug").distinct()
-    if not narrowed and any(load.entry.projects == "all" for load in pending):
-        projects = None
-    facts = contributions(sources, list(metrics.values()), audience, projects=projects)
-    if first.output is Output.LEADERBOARD:
-        rows = board_columns(rank_tally(tally_periods(facts, periods), depth=depth, contexts=tasks), sources.members)
-    elif first.output is Output.COUNTS:
-        rows = contributor_counts(facts, sources.members, periods, depth=depth).join(tasks, list(CONTEXT))
+            for work in works:
+                log.error("entry %s failed: %s", work.entry.name, error)
+                self.failures[work.entry.name] = error
+
+
+def _store_rows(table: Table, entry: Entry, rows: DataFrame, contexts: DataFrame, now: datetime) -> None:
+    """Add the rows of ``contexts`` and remove what they replace in one write, so nothing goes before they are in."""
+    stored = table.read_for_update()
+    if stored is None:
+        table.overwrite(rows)
+        return
+    if entry.delete_keys:
+        doomed = matching_rows(stored, contexts, entry.delete_keys)
+    elif entry.merge:
+        doomed = rows = checkpoint(keep_first_calculation_time(rows, stored))
     else:
-        rows = contribution_totals(facts, periods, tasks)
-    rows = checkpoint(take_page(rows, F.col("row_limit"), F.col("row_offset")).drop("row_limit", "row_offset"))
-    names = (load.entry.name for load in pending)
-    return {name: rows.where(F.col("entry_name") == name).drop("entry_name") for name in names}
-
-
-def _calculate_sql(
-    sources: Sources, pending: Mapping[Workload, DataFrame], todo: Mapping[str, set[tuple[str, str]]]
-) -> dict[str, DataFrame]:
-    """The checkpointed rows of one entry with SQL metrics."""
-    ((load, tasks),) = pending.items()
-    entry = load.entry
-    tenant = {} if entry.tenant_id is None else {"tenant_id": entry.tenant_id}
-    parameters = {**entry.parameters, **tenant, **page_parameters(entry.limit, entry.offset)}
-    results = []
-    for name in sorted({name for name, _ in todo[entry.name]}):
-        contexts = tasks.where(F.col("metric") == name)
-        results.append(run_sql_metric(sources, load.metrics[name], contexts, parameters, guess_types=entry.guess_types))
-    return {entry.name: checkpoint(union_results(results))}
+        doomed = matching_rows(stored, contexts)
+    doomed = doomed.select(*RESULT_KEY)
+    if entry.cleanup:
+        doomed = doomed.union(superseded_rows(stored, contexts, now).select(*RESULT_KEY))
+    table.update(insert=rows, delete=doomed)

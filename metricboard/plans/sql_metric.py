@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import islice
+from itertools import batched
 from pathlib import Path
 from typing import Any
 
@@ -88,9 +88,8 @@ def run_sql_metric(
         rows = sources.query(metric.sql, {**parameters, **values})
         return with_position(normalize_result(rows, guess_types=guess_types, reserved=RESULT_HEADER)).withColumns(values)
 
-    waiting, parts = contexts.toLocalIterator(), []
-    while batch := list(islice(waiting, _STATEMENTS_PER_JOB)):
-        parts.append(checkpoint(union_results(map(rows_of, batch))))
+    batches = batched(contexts.toLocalIterator(), _STATEMENTS_PER_JOB)
+    parts = [checkpoint(union_results(map(rows_of, batch))) for batch in batches]
     if not parts:
         raise SettingError(f"metric {metric.name} has no context to run for")
     return number_positions(union_results(parts), CONTEXT)

@@ -1,48 +1,43 @@
 """The scheduled sync: run every entry whose metrics are due, then record them in the ledger.
 
-The ledger is written last, and a stored context is never calculated twice. So after any failure the
-same command finishes the job, going only by the result tables and the ledger.
+The ledger is written after the results, and a stored context is never calculated twice. So after any
+failure the same command finishes the job, going only by the result tables and the ledger.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricboard.errors import SettingError, SyncError
 from metricboard.functions.literals import as_utc, literal_table, time_literal
 from metricboard.operators.calendar import KNOWN_RANGES, range_codes
-from metricboard.operators.ledger import ledger_name, metric_freshness
+from metricboard.operators.ledger import ledger_name
 from metricboard.operators.projects import ProjectSelector
 from metricboard.operators.results import union_results
 from metricboard.plans.entry import Entry, Problem, Workload
-from metricboard.plans.refresh import TASK, Refresh
+from metricboard.plans.refresh import Refresh
+from metricboard.plans.tasks import TASK, count_tasks, due_metrics, plan_tasks
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
 from metricboard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-_SIZES = ("n_metrics", "n_projects", "n_ranges", "n_tasks", "n_due", "n_pending")
-
 
 @dataclass(frozen=True)
 class SyncReport:
-    """What a sync found and did.
-
-    ``sizes`` has one row per entry: its numbers of metrics, projects, ranges and tasks, and how many
-    tasks were due and pending. ``outcomes`` has one row per task, and is None after a dry run.
-    """
+    """The unusable settings that a sync met, and its ``outcomes`` per task or, for a dry run, its ``sizes``."""
 
-    sizes: DataFrame
-    outcomes: DataFrame | None
     problems: list[Problem]
+    outcomes: DataFrame | None = None
+    sizes: DataFrame | None = None
 
 
 def sync(
@@ -64,35 +59,44 @@ def sync(
     that many metrics at a time, by name: more scans, but less work lost when a run is stopped.
     """
     now = as_utc(now)
-    if len({entry.name for entry in entries}) != len(entries) or not entries:
-        raise SettingError("give one or more entries, each with a name of its own")
     if metrics_per_pass is not None and (rebuild or metrics_per_pass < 1):
         raise SettingError("metrics_per_pass must be positive, and a rebuild takes a single pass")
-    workloads = _workloads(sources, entries, now, projects, time_ranges)
-    problems = _reported(problem for load in workloads for problem in load.problems)
-
-    ledger = warehouse.ledger()
-    last_syncs = (ledger.read() if ledger.exists() else None) if dry_run else ledger.read_for_update()
-    due = None if rebuild else _due_metrics(sources.spark, workloads, last_syncs, now)
-    run = Refresh(sources, warehouse, workloads, now, due=due, rebuild=rebuild, read_only=dry_run)
+    workloads, ledger = resolve_entries(sources, entries, now, projects, time_ranges), warehouse.ledger()
+    problems = [problem for load in workloads for problem in load.problems]
     if dry_run:
-        return SyncReport(_sizes(sources.spark, workloads, run), None, problems)
-
-    names = sorted({row.metric for row in run.task_counts if row.state != "not_due"})
-    step = metrics_per_pass or len(names) or 1
-    for start in range(0, len(names), step):
-        run.execute(names[start : start + step])
-        _record(ledger, workloads, run, names[start : start + step], now)
+        results = {load.entry.table: _peek(load.entry.table_in(warehouse)) for load in workloads if load.metrics}
+        sizes = size_up(workloads, {}, None, now) if rebuild else size_up(workloads, results, _peek(ledger), now)
+        return SyncReport(problems, sizes=sizes)
+
+    due = due_metrics(workloads, None if rebuild else ledger.read_for_update(), now)
+    run = Refresh(sources, warehouse, workloads, now, due=due, rebuild=rebuild)
+    names = sorted({metric for _, metric in run.due_with_tasks()})
+    for one_pass in batched(names, metrics_per_pass or len(names) or 1):
+        run.execute(one_pass)
+        _record(ledger, entries, run, one_pass, now)
     outcome_log(warehouse).append(run.outcomes().withColumn("synced_at", time_literal(now)))
     if run.failures:
-        raise SyncError(f"these entries failed: {', '.join(sorted(run.failures))}") from run.failures[min(run.failures)]
-    return SyncReport(_sizes(sources.spark, workloads, run), run.outcomes(), problems)
+        failed = sorted(run.failures)
+        raise SyncError(f"these entries failed: {', '.join(failed)}") from run.failures[failed[0]]
+    return SyncReport(problems, outcomes=run.outcomes())
+
+
+def size_up(
+    workloads: Sequence[Workload], results: Mapping[str, DataFrame | None], ledger: DataFrame | None, now: datetime
+) -> DataFrame:
+    """Per entry: how many tasks a sync would have, and how many are due and pending in these tables."""
+    return count_tasks(workloads, plan_tasks(workloads, results, now, due_metrics(workloads, ledger, now)))
 
 
 def replay(sources: Sources, warehouse: Warehouse, entries: Sequence[Entry], clocks: Iterable[datetime]) -> None:
-    """Catch up on scheduled syncs of the past, each seeing the activities as they were at its clock."""
-    for clock in sorted(clocks):
-        sync(sources.as_of(clock), warehouse, entries, clock)
+    """Catch up on scheduled syncs of the past, each seeing the activities as they were at its clock.
+
+    A clock at which no metric is due is passed over.
+    """
+    for clock in sorted(map(as_utc, clocks)):
+        then = sources.as_of(clock)
+        if due_metrics(resolve_entries(then, entries, clock), warehouse.ledger().read_for_update(), clock):
+            sync(then, warehouse, entries, clock)
 
 
 def outcome_log(warehouse: Warehouse) -> Table:
@@ -100,6 +104,29 @@ def outcome_log(warehouse: Warehouse) -> Table:
     return warehouse.table("sync_outcomes", Layout(key=("synced_at", *TASK)))
 
 
+def resolve_entries(
+    sources: Sources,
+    entries: Sequence[Entry],
+    now: datetime,
+    projects: str | None = None,
+    time_ranges: str | None = None,
+) -> list[Workload]:
+    """What each entry comes to at ``now``. Problems are logged; an unusable override is an error."""
+    if len({entry.name for entry in entries}) != len(entries) or not entries:
+        raise SettingError("give one or more entries, each with a name of its own")
+    selector = ProjectSelector(sources, now)
+    if projects:
+        selector.select(projects)
+        entries = [replace(entry, projects=projects) for entry in entries]
+    if time_ranges:
+        if not set(range_codes(time_ranges)) <= set(KNOWN_RANGES):
+            raise SettingError(f"unknown time range in {time_ranges!r}")
+        entries = [replace(entry, time_ranges=time_ranges) for entry in entries]
+    workloads = [Workload(sources, entry, now, selector) for entry in entries]
+    _log_problems(problem for load in workloads for problem in load.problems)
+    return workloads
+
+
 def selected_projects(
     sources: Sources, entries: Sequence[Entry], now: datetime, *, projects: str | None = None
 ) -> tuple[DataFrame, list[Problem]]:
@@ -111,75 +138,28 @@ def selected_projects(
             selections.append(selector.select(projects or entry.projects).withColumn("entry_name", F.lit(entry.name)))
         except SettingError as error:
             problems.append(Problem(entry.name, "projects", str(error)))
-    return union_results(selections), _reported(problems)
+    _log_problems(problems)
+    return union_results(selections), problems
 
 
-def _workloads(
-    sources: Sources, entries: Sequence[Entry], now: datetime, projects: str | None, time_ranges: str | None
-) -> list[Workload]:
-    """An unusable override would spoil every entry, so it is an error rather than a problem."""
-    selector = ProjectSelector(sources, now)
-    if projects:
-        selector.select(projects)
-        entries = [replace(entry, projects=projects) for entry in entries]
-    if time_ranges:
-        if not set(range_codes(time_ranges)) <= set(KNOWN_RANGES):
-            raise SettingError(f"unknown time range in {time_ranges!r}")
-        entries = [replace(entry, time_ranges=time_ranges) for entry in entries]
-    return [Workload(sources, entry, now, selector) for entry in entries]
+def _peek(table: Table) -> DataFrame | None:
+    """A table's rows, if it has any, without even undoing an unfinished write."""
+    return table.read() if table.exists() else None
 
 
-def _reported(problems: Iterable[Problem]) -> list[Problem]:
-    problems = list(problems)
+def _log_problems(problems: Iterable[Problem]) -> None:
     for problem in problems:
         log.warning("%s", problem)
-    return problems
-
-
-def _due_metrics(
-    spark: SparkSession, workloads: Sequence[Workload], ledger: DataFrame | None, now: datetime
-) -> dict[str, set[str]]:
-    settings = (
-        {
-            "entry_name": load.entry.name,
-            "result_table": load.entry.table,
-            "metrics": list(load.metrics),
-            "max_frequency": load.entry.max_frequency,
-        }
-        for load in workloads
-    )
-    fields = "entry_name string, result_table string, metrics array<string>, max_frequency string"
-    due = defaultdict(set)
-    for row in metric_freshness(literal_table(spark, settings, fields), ledger, now).where("due").collect():
-        due[row.entry_name].add(row.metric)
-    return due
 
 
-def _record(
-    ledger: Table, workloads: Sequence[Workload], run: Refresh, metric_names: Collection[str], now: datetime
-) -> None:
+def _record(ledger: Table, entries: Sequence[Entry], run: Refresh, metrics: Collection[str], now: datetime) -> None:
     """Set the ledger rows of the due metrics whose tasks have all been stored or skipped."""
-    ran = {(row.entry_name, row.metric) for row in run.task_counts if row.state != "not_due"}
-    done = [
-        {"entry_name": load.entry.name, "result_table": load.entry.table, "metric": metric}
-        for load in workloads
-        for metric in metric_names
-        if (load.entry.name, metric) in ran and load.entry.name not in run.failures
-    ]
+    ran = run.due_with_tasks()
+    done = (
+        {"entry_name": entry.name, "result_table": entry.table, "metric": metric}
+        for entry in entries
+        for metric in metrics
+        if (entry.name, metric) in ran and entry.name not in run.failures
+    )
     rows = literal_table(ledger.spark, done, "entry_name string, result_table string, metric string")
     ledger.upsert(rows.select(ledger_name().alias("metric_name"), time_literal(now).alias("last_synced_at")))
-
-
-def _sizes(spark: SparkSession, workloads: Sequence[Workload], run: Refresh) -> DataFrame:
-    tasks = defaultdict(Counter)
-    for entry_name, _, _, state, count in run.task_counts:
-        tasks[entry_name].update(n_tasks=count, n_due=count * (state != "not_due"), n_pending=count * (state == "pending"))
-    known = (
-        {"entry_name": load.entry.name, "n_metrics": len(load.metrics), "n_ranges": len(load.periods), **tasks[load.entry.name]}
-        for load in workloads
-    )
-    fields = "entry_name string, " + ", ".join(f"{name} bigint" for name in _SIZES if name != "n_projects")
-    selections = union_results(load.projects.select(F.lit(load.entry.name).alias("entry_name")) for load in workloads)
-    projects = selections.groupBy("entry_name").agg(F.count("*").alias("n_projects"))
-    sizes = literal_table(spark, known, fields).join(projects, "entry_name", "left")
-    return sizes.select("entry_name", *_SIZES).fillna(0)

@@ -12,7 +12,7 @@ from metricboard.operators import contexts, projects
 from metricboard.operators.ledger import metric_freshness
 from metricboard.plans.entry import Entry, entries_from_table
 from metricboard.plans.maintenance import record_task_log
-from metricboard.plans.sync import replay, selected_projects, sync
+from metricboard.plans.sync import replay, resolve_entries, selected_projects, size_up, sync
 from metricboard.queries import plain_sql as sql
 from metricboard.queries.deployment import (
     MAIN_TENANT,
@@ -126,10 +126,10 @@ SYNC_ALL_ENTRIES_SQL = sql.statement(
 
 
 def sync_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many tasks each entry has, and how many are due and pending, without running any."""
+    """What ``sync(dry_run=True)`` reports, for the given tables in place: each entry's tasks, due and pending."""
     sources = open_sources(spark, data_dir)
-    entries = entries_from_table(sources.table("calc_entries"))
-    return sync(sources, _warehouse_as_stored(sources), entries, NOW, dry_run=True).sizes
+    workloads = resolve_entries(sources, entries_from_table(sources.table("calc_entries")), NOW)
+    return size_up(workloads, {RESULT_TABLE: sources.table(RESULT_TABLE)}, sources.table("sync_ledger"), NOW)
 
 
 SYNC_DRY_RUN_SQL = sql.statement(

@@ -14,7 +14,7 @@ from metricboard.operators.boards import rank_tally
 from metricboard.operators.contexts import stored_contexts
 from metricboard.operators.counting import tally_contexts
 from metricboard.operators.facts import Audience, contributions
-from metricboard.operators.periods import PeriodIndex
+from metricboard.operators.periods import PeriodIndex, within_reach
 from metricboard.session import checkpoint
 from metricboard.sources.inputs import Sources
 
@@ -80,7 +80,8 @@ def drift(
     An identity that is stored twice is judged by its first row. Nothing is written.
     """
     contexts = checkpoint(results.select(*CONTEXT).distinct())
-    fresh = rank_tally(tally_contexts(contributions(sources, metrics, audience), contexts), depth=limit)
+    facts = within_reach(contributions(sources, metrics, audience), contexts)
+    fresh = rank_tally(tally_contexts(facts, contexts), depth=limit)
     compared = (*CONTEXT, *IDENTITY, "row_number", "contributions", "all_contributions")
     both = results.selectExpr(*compared, "true AS stored").union(fresh.selectExpr(*compared, "false AS stored"))
     identities = both.groupBy(*CONTEXT, *IDENTITY).agg(

@@ -34,6 +34,18 @@ SESSION_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Settings of a session that this library starts itself.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A sync plans many short stages. These settings cut what each costs before it starts.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 _folder_lock = threading.Lock()
@@ -41,15 +53,7 @@ _folder_lock = threading.Lock()
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` out under spark-submit."""
-    builder = (
-        SparkSession.builder.appName("metricboard")
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config(map=dict(settings or {}))
-    )
+    builder = SparkSession.builder.appName("metricboard").config(map={**STARTUP_SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())
