@@ -84,6 +84,9 @@ class Refresh:
         self._tasks = checkpoint(tasks if only is None else tasks.join(only, list(CONTEXT), "left_semi"))
         # At most three rows per entry, metric and range, whatever the size of the data.
         self._states = self._tasks.select("entry_name", "metric", "time_range", "state").distinct().collect()
+        has_tasks = {row.entry_name for row in self._states}
+        self._new_and_empty = {name for name in tables if results.get(name) is None}
+        self._new_and_empty -= {load.entry.table for load in workloads if load.entry.name in has_tasks}
 
     def due_with_tasks(self) -> set[tuple[str, str]]:
         """The (entry name, metric) pairs that are due and have at least one task."""
@@ -129,16 +132,19 @@ class Refresh:
         entry = load.entry
         pending = [row for row in self._states if (row.entry_name, row.state) == (entry.name, "pending")]
         pending = [row for row in pending if metric_names is None or row.metric in metric_names]
-        if not pending:
-            return None
         names, codes = sorted({row.metric for row in pending}), {row.time_range for row in pending}
+        if not pending:
+            if load.problems or entry.table not in self._new_and_empty:
+                return None
+            # With no project to calculate, the table still has to exist, with its columns.
+            names = list(load.metrics)[:1]
         tasks = self._tasks.where("state = 'pending'").where(F.col("entry_name") == entry.name)
         return PendingWork(
             entry,
             tasks.where(F.col("metric").isin(names)).select(*TASK),
             metrics=[load.metrics[name] for name in names],
             periods=[period for period in load.periods if period.time_range in codes],
-            spans_all_projects=entry.projects == ALL_PROJECTS and not self._narrowed,
+            spans_all_projects=bool(pending) and entry.projects == ALL_PROJECTS and not self._narrowed,
         )
 
     def _calculate(self, group: Sequence[PendingWork]) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 from itertools import batched
 from pathlib import Path
 from typing import Any
@@ -69,7 +70,7 @@ def run_sql_metric(
     *,
     guess_types: bool = False,
 ) -> DataFrame:
-    """The statement's rows for one or more ``contexts``, in storage types, with context and ``row_number``.
+    """The statement's rows for ``contexts``, in storage types, with context and ``row_number``.
 
     Parameters are bound as values, so they cannot change the statement; a missing one is an error.
     """
@@ -91,5 +92,6 @@ def run_sql_metric(
     batches = batched(contexts.toLocalIterator(), _STATEMENTS_PER_JOB)
     parts = [checkpoint(union_results(map(rows_of, batch))) for batch in batches]
     if not parts:
-        raise SettingError(f"metric {metric.name} has no context to run for")
+        placeholder = Row(metric=metric.name, project_slug="", time_range="", date_from=date.min, date_to=date.min)
+        parts = [rows_of(placeholder).limit(0)]
     return number_positions(union_results(parts), CONTEXT)

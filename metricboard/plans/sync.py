@@ -70,7 +70,7 @@ def sync(
 
     due = due_metrics(workloads, None if rebuild else ledger.read_for_update(), now)
     run = Refresh(sources, warehouse, workloads, now, due=due, rebuild=rebuild)
-    names = sorted({metric for _, metric in run.due_with_tasks()})
+    names = sorted({metric for _, metric in due})
     for one_pass in batched(names, metrics_per_pass or len(names) or 1):
         run.execute(one_pass)
         _record(ledger, entries, run, one_pass, now)
