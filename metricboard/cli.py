@@ -26,7 +26,7 @@ from metricboard.reports.progress import recent_progress
 from metricboard.session import build_session
 from metricboard.sources.inputs import Sources
 from metricboard.sources.jdbc import Database
-from metricboard.sources.warehouse import Warehouse
+from metricboard.sources.warehouse import PROJECT_FOLDER, Warehouse
 from metricboard.streaming.boards import follow_changes
 
 
@@ -44,8 +44,8 @@ class _Run:
         return Entry(**{name: value for name, value in settings.items() if value is not None})
 
     def results(self) -> DataFrame:
-        """The result table that the options name."""
-        return self.warehouse.results(self.options.table, per_project=True).read()
+        """The rows of the result table that the options name, whichever way it is laid out."""
+        return self.warehouse.results(self.options.table).read().drop(PROJECT_FOLDER)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -39,7 +39,8 @@ FEATURES = {
 
 def member_features(sources: Sources) -> DataFrame:
     """The ``FEATURES``, ``is_bot`` and ``split`` of every member that has an activity."""
-    features = sources.activities.groupBy("member_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in FEATURES.items()))
+    aggregates = (F.expr(sql).alias(name) for name, sql in FEATURES.items())
+    features = sources.activities.groupBy("member_id").agg(*aggregates)
     split = (
         F.when(F.col("is_bot").isNull(), "unlabelled")
         .when(F.substring("member_id", -1, 1).isin(*TEST_ID_ENDINGS), "test")

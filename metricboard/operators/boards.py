@@ -76,7 +76,7 @@ def contributor_counts(
 def contribution_totals(contributions: DataFrame, periods: Sequence[Period], contexts: DataFrame) -> DataFrame:
     """Each row of ``contexts`` with its distinct keys as ``contributions``: 0 where nothing matches."""
     totals = contexts.join(count_keys(contributions, periods, SCOPE), list(CONTEXT), "left")
-    return totals.select(*contexts.columns, F.lit(1).alias("row_number"), or_zero("contributions").alias("contributions"))
+    return totals.selectExpr(*contexts.columns, "1 AS row_number", "coalesce(contributions, 0) AS contributions")
 
 
 def has_full_identity() -> Column:

@@ -59,7 +59,8 @@ def page_rank(edges: DataFrame, *, iterations: int = 20, damping: float = 0.85)
     out_weights = edges.groupBy("source").agg(F.sum("weight").alias("out_weight"))
     share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
     shares = with_known_size(edges.join(out_weights, "source").select(F.col("source").alias("node"), "target", share))
-    waves = [checkpoint(edges.selectExpr("explode(array(source, target)) AS node", "1D AS amount", "0 AS age").distinct())]
+    nodes = edges.selectExpr("explode(array(source, target)) AS node").distinct()
+    waves = [checkpoint(nodes.selectExpr("node", "1D AS amount", "0 AS age"))]
     for age in range(1, iterations + 1):
         arrivals = shares.join(waves[-1], "node").groupBy(F.expr("target AS node"))
         waves.append(checkpoint(arrivals.agg(F.expr("sum(amount * share) AS amount"), F.expr(f"{age} AS age"))))

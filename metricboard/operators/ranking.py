@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, with_known_size
 
 # Up to this many places, Spark keeps each task's best rows before it shuffles a ranking window.
 SHALLOW_DEPTH = 1000
@@ -34,16 +34,23 @@ def number_rows(
     Group columns must not be null.
     """
     group_by = list(group_by)
-    place = F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by))
-    numbered = rows.withColumn("row_number", place)
-    if depth is None or depth > SHALLOW_DEPTH:
-        large = rows.groupBy(*group_by).agg(F.count("*").alias("_size")).where(F.col("_size") > rows_per_task)
-        if large.count():
-            large = checkpoint(large)
-            in_small, in_large = (rows.join(large, group_by or None, how) for how in ("left_anti", "left_semi"))
-            in_order = in_large.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
-            spread = number_positions(checkpoint(with_position(in_order)), group_by)
-            numbered = in_small.withColumn("row_number", place).unionByName(spread)
+
+    def by_window(part: DataFrame) -> DataFrame:
+        return part.withColumn("row_number", F.row_number().over(Window.partitionBy(*group_by).orderBy(*order_by)))
+
+    def by_sort(part: DataFrame) -> DataFrame:
+        in_order = part.repartitionByRange(*group_by, *order_by).sortWithinPartitions(*group_by, *order_by)
+        return number_positions(checkpoint(with_position(in_order)), group_by)
+
+    large = rows.groupBy(*group_by).agg(F.expr("count(*) AS _size")).where(f"_size > {rows_per_task}")
+    if (depth is not None and depth <= SHALLOW_DEPTH) or not large.count():
+        numbered = by_window(rows)
+    elif group_by:
+        large = with_known_size(large)
+        in_small, in_large = (rows.join(large, group_by, how) for how in ("left_anti", "left_semi"))
+        numbered = by_window(in_small).unionByName(by_sort(in_large))
+    else:
+        numbered = by_sort(rows)
     return numbered if depth is None else numbered.where(F.col("row_number") <= depth)
 
 

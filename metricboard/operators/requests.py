@@ -48,7 +48,8 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     rows = rows.withColumn("status", status)
-    return with_comparison_window(rows.withColumns({day: F.when(F.col("status") == "ok", F.col(day)) for day in bounds}))
+    rows = rows.withColumns({day: F.when(F.col("status") == "ok", F.col(day)) for day in bounds})
+    return with_comparison_window(rows)
 
 
 def answer_requests(sources: Sources, resolved: DataFrame, tenant_id: str) -> DataFrame:

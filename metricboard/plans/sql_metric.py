@@ -87,7 +87,8 @@ def run_sql_metric(
         values = {name: F.lit(context[name]) for name in ("metric", *_CONTEXT_NAME)}
         values.update({name: date_literal(context[name]) for name in ("date_from", "date_to")})
         rows = sources.query(metric.sql, {**parameters, **values})
-        return with_position(normalize_result(rows, guess_types=guess_types, reserved=RESULT_HEADER)).withColumns(values)
+        rows = normalize_result(rows, guess_types=guess_types, reserved=RESULT_HEADER)
+        return with_position(rows).withColumns(values)
 
     batches = batched(contexts.toLocalIterator(), _STATEMENTS_PER_JOB)
     parts = [checkpoint(union_results(map(rows_of, batch))) for batch in batches]

@@ -53,14 +53,16 @@ def plan_tasks(
     for load in workloads:
         entry = load.entry
         # A deletion always takes a context's own rows too, so it leaves every context pending.
-        common = {"entry_name": entry.name, "result_table": entry.table, "forced": entry.force or bool(entry.delete_keys)}
+        forced = entry.force or bool(entry.delete_keys)
+        common = {"entry_name": entry.name, "result_table": entry.table, "forced": forced}
         choices[load.projects] += [
             {**common, "metric": metric, **asdict(period), "due": due is None or (entry.name, metric) in due}
             for metric in load.metrics
             for period in load.periods
         ]
     tasks = union_results(
-        projects.select("project_slug", F.inline(literal_rows(rows, _CHOICE_FIELDS))) for projects, rows in choices.items()
+        projects.select("project_slug", F.inline(literal_rows(rows, _CHOICE_FIELDS)))
+        for projects, rows in choices.items()
     )
     stored = [
         rows.select(F.lit(name).alias("result_table"), *CONTEXT, "last_calculated_at")
@@ -81,7 +83,9 @@ def count_tasks(workloads: Sequence[Workload], tasks: DataFrame) -> DataFrame:
     names = defaultdict(list)
     for load in workloads:
         names[load.projects].append(load.entry.name)
-    selections = union_results(projects.select(F.explode(F.lit(own)).alias("entry_name")) for projects, own in names.items())
+    selections = union_results(
+        projects.select(F.explode(F.lit(selecting)).alias("entry_name")) for projects, selecting in names.items()
+    )
     states = tasks.groupBy("entry_name").agg(
         F.expr("count(*) AS n_tasks"),
         F.expr("count_if(state != 'not_due') AS n_due"),

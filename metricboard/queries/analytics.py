@@ -123,11 +123,14 @@ CONTRIBUTOR_TURNOVER_SQL = sql.statement(
     sql.periods(_COMPARABLE),
     sql.contexts(),
     f"""people AS (
-        SELECT project_slug, time_range, member_id, bool_or({_IN_PERIOD}) AS active, bool_or({_IN_COMPARISON}) AS recent,
+        SELECT project_slug, time_range, member_id,
+            bool_or({_IN_PERIOD}) AS active, bool_or({_IN_COMPARISON}) AS recent,
             bool_or(ts < date_from) AS ever
         FROM contexts LEFT JOIN counted USING (metric, project_slug) GROUP BY ALL)""",
-    """SELECT project_slug, time_range, count(*) FILTER (active) AS n_active, count(*) FILTER (active AND NOT ever) AS n_new,
-        count(*) FILTER (active AND recent) AS n_retained, count(*) FILTER (active AND ever AND NOT recent) AS n_returning,
+    """SELECT project_slug, time_range, count(*) FILTER (active) AS n_active,
+        count(*) FILTER (active AND NOT ever) AS n_new,
+        count(*) FILTER (active AND recent) AS n_retained,
+        count(*) FILTER (active AND ever AND NOT recent) AS n_returning,
         count(*) FILTER (recent AND NOT active) AS n_lapsed
     FROM people GROUP BY ALL""",
 )
@@ -201,7 +204,8 @@ DAILY_ROLLING_TOTALS_SQL = sql.statement(
     sql.counted(),
     """spread AS (
         SELECT *, ts::DATE + unnest(range(1, coalesce(days, make_date(year(ts), 12, 31) - ts::DATE) + 1))::INT AS as_of
-        FROM counted, (VALUES ('7d', 7), ('30d', 30), ('ty', NULL)) windows(time_range, days) WHERE metric = 'activities')""",
+        FROM counted, (VALUES ('7d', 7), ('30d', 30), ('ty', NULL)) windows(time_range, days)
+        WHERE metric = 'activities')""",
     f"""SELECT project_slug, time_range, as_of, {_KEYS} AS contributions, {_IDENTITIES} AS contributors
     FROM spread WHERE as_of BETWEEN DATE '2018-01-01' AND {sql.TODAY_SQL} GROUP BY ALL""",
 )

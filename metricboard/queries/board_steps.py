@@ -84,7 +84,8 @@ def previous_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PREVIOUS_COUNTS_SQL = sql.statement(
-    sql.counted(), f"SELECT {_WHO}, count(DISTINCT contribution_key) AS contributions FROM {_WINDOW_BEFORE} GROUP BY ALL"
+    sql.counted(),
+    f"SELECT {_WHO}, count(DISTINCT contribution_key) AS contributions FROM {_WINDOW_BEFORE} GROUP BY ALL",
 )
 
 

@@ -136,7 +136,8 @@ LEADERBOARD_CUSTOM_METRIC_SQL = sql.statement(
         SELECT *, IF({sql.IS_COMMIT}, 'branch-commits', 'issues-discussed') AS metric,
             IF({sql.IS_COMMIT}, {sql.COMMIT_KEY}, {sql.URL_KEY}) AS contribution_key
         FROM activities JOIN {sql.MEMBERS} USING (member_id) JOIN {sql.SEGMENTS} USING (segment_id)
-        WHERE {sql.LIVE_MAIN} AND NOT is_bot AND (type = 'issue-comment' OR {sql.IS_COMMIT} AND NOT {sql.MAIN_BRANCH}))""",
+        WHERE {sql.LIVE_MAIN} AND NOT is_bot
+            AND (type = 'issue-comment' OR {sql.IS_COMMIT} AND NOT {sql.MAIN_BRANCH}))""",
     sql.periods(),
     sql.contexts(["issues-discussed", "branch-commits"]),
     sql.boards(),

@@ -28,8 +28,11 @@ def linked_members(spark: SparkSession, data_dir: str) -> DataFrame:
 LINKED_MEMBERS_SQL = sql.statement(
     f"""RECURSIVE uses AS (
         SELECT DISTINCT {sql.IDENTITY} FROM activities JOIN {sql.MEMBERS} USING (member_id)
-        WHERE {sql.LIVE_MAIN} AND trim(platform, ' ') <> '' AND trim(username, ' ') <> '' AND username <> 'former-user')""",
-    "links AS (SELECT DISTINCT a.member_id AS here, b.member_id AS there FROM uses a JOIN uses b USING (platform, username))",
+        WHERE {sql.LIVE_MAIN} AND trim(platform, ' ') <> '' AND trim(username, ' ') <> ''
+            AND username <> 'former-user')""",
+    """links AS (
+        SELECT DISTINCT a.member_id AS here, b.member_id AS there
+        FROM uses a JOIN uses b USING (platform, username))""",
     """reach(member_id, reached) AS (
         SELECT id, id FROM members UNION SELECT member_id, there FROM reach JOIN links ON here = reached)""",
     "SELECT member_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY member_id",
@@ -52,10 +55,12 @@ REVIEW_INFLUENCE_SQL = sql.statement(
             FROM counted JOIN authors USING (project_slug, contribution_key)
             WHERE metric = 'pr-reviews' AND member_id <> author GROUP BY ALL))""",
     """scores0 AS MATERIALIZED (
-        SELECT node, 1 / count(*) OVER () AS score FROM (SELECT author AS node FROM edges UNION SELECT member_id FROM edges))""",
+        SELECT node, 1 / count(*) OVER () AS score
+        FROM (SELECT author AS node FROM edges UNION SELECT member_id FROM edges))""",
     *(
         f"""scores{step + 1} AS MATERIALIZED (
-            SELECT node, 0.85 * coalesce(received, 0) + (0.15 + 0.85 * sum(IF(node IN (SELECT author FROM edges), 0, score))
+            SELECT node, 0.85 * coalesce(received, 0)
+                + (0.15 + 0.85 * sum(IF(node IN (SELECT author FROM edges), 0, score))
                 OVER ()) / count(*) OVER () AS score
             FROM scores{step} LEFT JOIN (
                 SELECT member_id AS node, sum(score * share) AS received

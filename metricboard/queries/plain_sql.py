@@ -172,7 +172,8 @@ def dated(rows: str) -> str:
             IF(time_range = family, edge1, edge2) AS period_from, IF(time_range = family, edge0, edge1) AS period_to
         FROM (
             SELECT *, IF(time_range IN ({quoted(CALENDAR)}), rtrim(time_range, 'p'), NULL) AS family,
-                CASE family WHEN '30d' THEN 1 WHEN 'q' THEN 3 WHEN 'y' THEN 12 WHEN '2y' THEN 24 ELSE 1560 END AS months,
+                CASE family WHEN '30d' THEN 1 WHEN 'q' THEN 3 WHEN 'y' THEN 12 WHEN '2y' THEN 24 ELSE 1560
+                END AS months,
                 CASE WHEN family = '7d' THEN 7 WHEN family = '30d' AND rolling THEN 30
                     WHEN family = 'ty' THEN dayofyear(as_of) - 1 END::INT AS days,
                 CASE WHEN family IS NULL THEN NULL WHEN family = 'a' THEN DATE '2100-01-01'

@@ -46,7 +46,8 @@ def read_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 READ_LEADERBOARD_SQL = f"""
     SELECT {sql.STORED}
     FROM (SELECT *, max(last_calculated_at) OVER (PARTITION BY {sql.CONTEXT}) AS latest FROM stored_boards)
-    QUALIFY rank() OVER (PARTITION BY metric, project_slug, time_range ORDER BY date_to DESC, latest DESC, date_from DESC) = 1
+    QUALIFY rank() OVER (PARTITION BY metric, project_slug, time_range
+        ORDER BY date_to DESC, latest DESC, date_from DESC) = 1
 """
 
 
@@ -133,7 +134,8 @@ AUDIT_RESULTS_SQL = f"""
         list_sort(list(row_number::BIGINT)) <> range(1, count(*) + 1) AS has_gaps,
         count(*) < least(200, coalesce(max(all_contributors), 0)) AS cut_short,
         coalesce(list(contributions ORDER BY row_number) FILTER (contributions IS NOT NULL)
-            <> list(contributions ORDER BY contributions DESC) FILTER (contributions IS NOT NULL), false) AS out_of_order,
+            <> list(contributions ORDER BY contributions DESC) FILTER (contributions IS NOT NULL), false)
+                AS out_of_order,
         count(DISTINCT all_contributions) > 1 OR count(DISTINCT all_contributors) > 1 AS mixed_totals,
         count(DISTINCT [{sql.IDENTITY}]) < count(*) AS repeated_identity,
         NOT (has_gaps OR cut_short OR out_of_order OR mixed_totals OR repeated_identity) AS sound
@@ -188,7 +190,8 @@ def stored_board_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 STORED_BOARD_DRIFT_SQL = sql.statement(
     sql.counted(),
     f"""contexts AS (
-        SELECT {sql.CONTEXT}, count(*) AS n_stored, max(all_contributions) AS stored_total FROM stored_boards GROUP BY ALL)""",
+        SELECT {sql.CONTEXT}, count(*) AS n_stored, max(all_contributions) AS stored_total
+        FROM stored_boards GROUP BY ALL)""",
     sql.boards(),
     f"""fresh AS (
         SELECT {sql.CONTEXT}, to_json([{sql.IDENTITY}])::TEXT AS who, contributions AS now_count, all_contributions

@@ -131,7 +131,8 @@ CONTRIBUTION_TOTALS_ROLLING_SQL = sql.statement(
 
 def contribution_totals_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's total contributions in October 2023, a custom period given by its months alone."""
-    entry = _activities_entry("custom_totals", output=Output.TOTALS, time_ranges="c", date_from="2023-10", date_to="2023-11")
+    bounds = {"date_from": "2023-10", "date_to": "2023-11"}
+    entry = _activities_entry("custom_totals", output=Output.TOTALS, time_ranges="c", **bounds)
     return _into_new_table(spark, data_dir, entry).drop("metric")
 
 
@@ -165,13 +166,16 @@ SQL_METRIC_SQL = sql.statement(
         FROM activities JOIN {sql.SEGMENTS} USING (segment_id) JOIN periods ON ts >= date_from AND ts < date_to
         WHERE {sql.LIVE_MAIN} AND project_slug IN (SELECT project_slug FROM {sql.BUSIEST} b WHERE b.row_number <= 3)
         GROUP BY project_slug, time_range, date_from, date_to, type)""",
-    f"SELECT 'activity-types' AS metric, {_HEADER}, type, n_activities, n_members, last_ts FROM kinds WHERE row_number <= 20",
+    f"""SELECT 'activity-types' AS metric, {_HEADER}, type, n_activities, n_members, last_ts
+    FROM kinds WHERE row_number <= 20""",
 )
 
 
 def sql_metric_all_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's SQL file, run once for all contexts: every project's activities by platform."""
-    entry = Entry("platforms", "platforms", ["platform-mix"], MAIN_TENANT, output=Output.SQL, sql_folder=METRIC_SQL_FOLDER)
+    entry = Entry(
+        "platforms", "platforms", ["platform-mix"], MAIN_TENANT, output=Output.SQL, sql_folder=METRIC_SQL_FOLDER
+    )
     return _into_new_table(spark, data_dir, entry)
 
 
@@ -180,7 +184,8 @@ SQL_METRIC_ALL_PROJECTS_SQL = sql.statement(
     f"""mix AS (
         SELECT project_slug, time_range, date_from, date_to, platform, count(*) AS n_activities,
             count(DISTINCT member_id) AS n_members,
-            row_number() OVER (PARTITION BY project_slug, time_range ORDER BY count(*) DESC, platform)::INT AS row_number
+            row_number() OVER (PARTITION BY project_slug, time_range ORDER BY count(*) DESC, platform)::INT
+                AS row_number
         FROM activities JOIN {sql.SEGMENTS} USING (segment_id) JOIN periods ON ts >= date_from AND ts < date_to
         WHERE {sql.LIVE_MAIN} GROUP BY project_slug, time_range, date_from, date_to, platform)""",
     f"SELECT 'platform-mix' AS metric, {_HEADER}, platform, n_activities, n_members FROM mix",

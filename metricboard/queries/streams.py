@@ -28,7 +28,8 @@ STREAM_WEEKLY_COUNTS_SQL = sql.statement(
     sql.counted(),
     f"""SELECT project_slug, date_trunc('week', ts)::DATE AS date_from, date_from + 7 AS date_to, {sql.IDENTITY},
         count(DISTINCT contribution_key) AS contributions
-    FROM counted WHERE metric = 'activities' AND created_at < date_to + 2 AND date_to + 2 <= {sql.NOW_SQL} GROUP BY ALL""",
+    FROM counted WHERE metric = 'activities' AND created_at < date_to + 2 AND date_to + 2 <= {sql.NOW_SQL}
+    GROUP BY ALL""",
 )
 
 
@@ -95,7 +96,8 @@ STREAM_RETRY_BACKLOG_SQL = sql.statement(
         SELECT *, row_number() OVER newest_first AS age,
             count(*) FILTER (exit_code IN (0, 66)) OVER newest_first AS successes_since
         FROM (SELECT DISTINCT * FROM task_runs)
-        WINDOW newest_first AS (PARTITION BY metric_name, project_slug, time_range ORDER BY run_id DESC, attempt DESC))""",
+        WINDOW newest_first AS (
+            PARTITION BY metric_name, project_slug, time_range ORDER BY run_id DESC, attempt DESC))""",
     """SELECT metric_name, project_slug, time_range, run_id, attempt, started_at,
         IF(exit_code IS NULL, 'unfinished', 'failed') AS result,
         count(*) OVER (PARTITION BY metric_name, project_slug, time_range) AS n_bad_attempts

@@ -41,7 +41,8 @@ _FRESHNESS = f"""freshness AS (
             trim(coalesce(max_frequency, ''), ' ') AS frequency,
             CASE WHEN frequency = '0' THEN 0 WHEN regexp_full_match(frequency, '({_DURATION_PART})+') THEN list_sum([
                 regexp_extract(part, '[0-9.]+')::DOUBLE
-                    * (MAP {{'h': 3600, 'm': 60, 's': 1, 'ms': 1e-3, 'us': 1e-6, 'ns': 1e-9}})[regexp_extract(part, '[a-z]+')]
+                    * (MAP {{'h': 3600, 'm': 60, 's': 1, 'ms': 1e-3, 'us': 1e-6, 'ns': 1e-9}})
+                        [regexp_extract(part, '[a-z]+')]
                 FOR part IN regexp_extract_all(frequency, '{_DURATION_PART}')]) END AS seconds
         FROM (SELECT *, {sql.items("metrics")} AS metric FROM calc_entries)
     ) LEFT JOIN sync_ledger USING (metric_name))"""
@@ -51,8 +52,10 @@ _KIT_PROJECTS = "select project_slug from subprojects where project_slug like '%
 _SELECTED = f"""selected AS (
     SELECT entry_name, project_slug FROM calc_entries JOIN {sql.PROJECTS} ON project_slugs = 'all'
     UNION SELECT entry_name, project_slug FROM calc_entries JOIN {sql.BUSIEST}
-        ON regexp_full_match(project_slugs, 'top:[-+]?[0-9]+') AND row_number <= greatest(TRY_CAST(project_slugs[5:] AS BIGINT), 1)
-    UNION SELECT entry_name, project_slug FROM calc_entries JOIN ({_KIT_PROJECTS}) ON project_slugs = $$sql:{_KIT_PROJECTS}$$
+        ON regexp_full_match(project_slugs, 'top:[-+]?[0-9]+')
+            AND row_number <= greatest(TRY_CAST(project_slugs[5:] AS BIGINT), 1)
+    UNION SELECT entry_name, project_slug FROM calc_entries JOIN ({_KIT_PROJECTS})
+        ON project_slugs = $$sql:{_KIT_PROJECTS}$$
     UNION SELECT entry_name, {sql.items("string_split(project_slugs, ',')")} FROM calc_entries
         WHERE NOT regexp_matches(project_slugs, '^(all$|top:|sql:)'))"""
 
@@ -74,7 +77,8 @@ _TASKS = f"""{_FRESHNESS}, {_SELECTED}, codes AS (
 ), tasks AS (
     SELECT *, due AND (result_table <> 'stored_boards' OR {sql.IS_PENDING}) AS pending FROM (
         SELECT * FROM (SELECT entry_name, result_table, tenant_id, with_bots, row_limit FROM calc_entries)
-        JOIN entry_metrics USING (entry_name) JOIN selected USING (entry_name) JOIN entry_periods USING (entry_name)) c)"""
+        JOIN entry_metrics USING (entry_name) JOIN selected USING (entry_name)
+        JOIN entry_periods USING (entry_name)) c)"""
 
 
 def _warehouse_as_stored(sources: Sources) -> Warehouse:
@@ -155,11 +159,13 @@ def sync_successive_nights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _night(day: str, before: str, after: str) -> str:
     return f"""{after}_work AS (
-        SELECT * FROM contexts ANTI JOIN (FROM {before} WHERE time_range <> 'a') USING ({sql.CONTEXT}) WHERE as_of = '{day}'
+        SELECT * FROM contexts ANTI JOIN (FROM {before} WHERE time_range <> 'a') USING ({sql.CONTEXT})
+        WHERE as_of = '{day}'
     ), {after} AS (
         SELECT {sql.STORED} FROM {before} s ANTI JOIN {after}_work USING ({sql.CONTEXT})
         WHERE NOT {sql.superseded(f"{after}_work", f"DATE '{day}'")}
-        UNION ALL SELECT {sql.STORED} FROM boards SEMI JOIN {after}_work USING ({sql.CONTEXT}, as_of) WHERE row_number <= 200)"""
+        UNION ALL SELECT {sql.STORED} FROM boards SEMI JOIN {after}_work USING ({sql.CONTEXT}, as_of)
+        WHERE row_number <= 200)"""
 
 
 SYNC_SUCCESSIVE_NIGHTS_SQL = sql.statement(
@@ -241,7 +247,8 @@ PENDING_CONTEXTS_SQL = sql.statement(
     sql.contexts(sql.NINE),
     f"""SELECT {sql.CONTEXT}, IF(count(row_number) = 0, 'missing', 'outdated') AS reason,
         max(last_calculated_at) AS last_calculated_at
-    FROM (FROM contexts c WHERE {sql.IS_PENDING}) LEFT JOIN stored_boards USING ({sql.CONTEXT}) GROUP BY {sql.CONTEXT}""",
+    FROM (FROM contexts c WHERE {sql.IS_PENDING}) LEFT JOIN stored_boards USING ({sql.CONTEXT})
+    GROUP BY {sql.CONTEXT}""",
 )
 
 

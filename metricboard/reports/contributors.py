@@ -24,7 +24,8 @@ def rank_changes(contributions: DataFrame, periods: Sequence[Period]) -> DataFra
     """
     counts = count_keys(contributions, periods, ["project_slug", *IDENTITY]).drop("date_from", "date_to")
     ranked = number_rows(counts, ["project_slug", "time_range"], board_order())
-    ranked = ranked.withColumns({"earlier": F.expr("time_range LIKE '%p'"), "time_range": F.rtrim("time_range", F.lit("p"))})
+    code = F.col("time_range")
+    ranked = ranked.withColumns({"earlier": code.endswith("p"), "time_range": F.rtrim(code, F.lit("p"))})
     kept_apart = F.when(~has_full_identity(), F.col("earlier"))
     pairs = ranked.groupBy("project_slug", "time_range", *IDENTITY, kept_apart).agg(
         F.expr("max(IF(earlier, NULL, row_number)) AS place"),
@@ -67,7 +68,8 @@ def top_members(contributions: DataFrame, periods: Sequence[Period], limit: int
         F.expr("max(IF(member_id IS NULL, contributions, NULL)) AS all_contributions"),
         F.expr("count(member_id) AS all_members"),
     )
-    ranked = number_rows(rows.where("member_id IS NOT NULL"), board, [F.desc("contributions"), "member_id"], depth=limit)
+    members = rows.where("member_id IS NOT NULL")
+    ranked = number_rows(members, board, [F.desc("contributions"), "member_id"], depth=limit)
     return (
         ranked.select(*board, "row_number", "member_id", *counted)
         .join(totals, board)

@@ -79,4 +79,5 @@ def heavy_members(activities: DataFrame, members: DataFrame, share: float = 0.00
     )
     frequent = tenants.selectExpr("tenant_id", "tenant_rows", "inline(frequent) AS (member_id, approx_rows)")
     frequent = frequent.where(F.col("approx_rows") >= F.col("tenant_rows") * (0.75 * share))
-    return join_members(frequent, members, "left").select("tenant_id", "member_id", "is_bot", "tenant_rows", "approx_rows")
+    flagged = join_members(frequent, members, "left")
+    return flagged.select("tenant_id", "member_id", "is_bot", "tenant_rows", "approx_rows")

@@ -45,7 +45,8 @@ def audit(results: DataFrame, limit: int, *, block_rows: int = 4096) -> DataFram
     boards = blocks.groupBy(*CONTEXT).agg(
         F.expr("sum(n_rows) AS n_rows"), *(F.expr(f"coalesce({test}, false) AS {flag}") for flag, test in flags.items())
     )
-    identities = results.select(*CONTEXT, *IDENTITY).distinct().groupBy(*CONTEXT).agg(F.expr("count(*) AS n_identities"))
+    identities = results.select(*CONTEXT, *IDENTITY).distinct()
+    identities = identities.groupBy(*CONTEXT).agg(F.expr("count(*) AS n_identities"))
     boards = boards.join(identities, list(CONTEXT)).withColumn("repeated_identity", F.expr("n_identities < n_rows"))
     return boards.drop("n_identities").withColumn("sound", F.expr(f"NOT ({' OR '.join(flags)} OR repeated_identity)"))
 

@@ -29,7 +29,8 @@ def member_groups(
     account, ids = ["platform", "username"], members.selectExpr("id AS member_id")
     is_account = has_text("platform") & has_text("username") & ~F.col("username").isin(list(placeholders))
     uses = checkpoint(activities.where(is_account).select(*IDENTITY).distinct().join(ids, "member_id", "left_semi"))
-    shared = uses.groupBy(*account).agg(F.min("member_id").alias("least"), F.count("*").alias("users")).where("users > 1")
+    accounts = uses.groupBy(*account).agg(F.min("member_id").alias("least"), F.count("*").alias("users"))
+    shared = accounts.where("users > 1")
     roots = connected_groups(uses.join(shared, account).select("member_id", "least")).toDF("member_id", "group_id")
     sizes = roots.groupBy("group_id").agg(F.count("*").alias("others"))
     return (

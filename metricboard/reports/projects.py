@@ -108,7 +108,8 @@ def merge_times(contributions: DataFrame, periods: Sequence[Period]) -> DataFram
     events = contributions.where((F.col("contribution_key") != "") & (is_merge | (F.col("metric") == PRS_OPENED.name)))
     events = events.groupBy(*request, F.when(is_merge, F.col("ts")).alias("merged_at")).agg(F.min("ts").alias("ts"))
     events = checkpoint(events)
-    opened, merged = events.where("merged_at IS NULL").drop("merged_at"), events.where("merged_at IS NOT NULL").drop("ts")
+    opened = events.where("merged_at IS NULL").drop("merged_at")
+    merged = events.where("merged_at IS NOT NULL").drop("ts")
     waits = (
         opened.join(merged, request, "left")
         .groupBy(*request, "ts")

@@ -15,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from metricboard.errors import SettingError
+from metricboard.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -24,6 +25,8 @@ SESSION_DEFAULTS = {
     # One segment or member can hold a third of all activities. Split such join partitions even
     # where that costs the next step a shuffle.
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Many stages fan a small input out into periods or table folders, so keep them parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
@@ -38,7 +41,6 @@ SESSION_DEFAULTS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A sync plans many short stages. These settings cut what each costs before it starts.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -64,6 +66,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     for name, value in SESSION_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    # Let Spark remove a checkpoint once nothing refers to it. This is a setting of the context.
+    spark.sparkContext._conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     return spark
 
 
@@ -102,9 +106,10 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     Spark cannot estimate how much a join leaves of a large table. Once it knows, it broadcasts the
     rows if they are under its threshold and shuffles them otherwise.
     """
-    path = scratch_folder(rows.sparkSession, "sized")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = Folder(spark, shared_folder(spark)).session_subfolder("sized-")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def run_together(

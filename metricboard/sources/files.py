@@ -45,6 +45,13 @@ class Folder:
         finally:
             stream.close()
 
+    def session_subfolder(self, prefix: str) -> str:
+        """The path of a new, empty folder that is removed when the application ends."""
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._system.mkdirs(self._resolve(name))
+        self._system.deleteOnExit(self._resolve(name))
+        return f"{self.path}/{name}"
+
     @contextmanager
     def temporary_subfolder(self, prefix: str, marker: str) -> Iterator[Folder]:
         """A new folder that is removed, ``marker`` file first, if the block succeeds, and kept if not."""

@@ -124,7 +124,11 @@ class Table:
             self._replace(partitions, change)
 
     def _create(self, rows: DataFrame) -> None:
+        """An empty description claims the folder, so that only an unfinished table is ever written over."""
         self._check_layout(rows)
+        if self._folder.has("data") and not self._folder.has(_SCHEMA_FILE):
+            raise SchemaError(f"{self.data_path} holds files that are not a table's")
+        self._folder.write_text(_SCHEMA_FILE, "")
         self._write(self._writer(rows), self._describe(rows), None)
 
     def _replace(self, partitions: Collection[Partition] | None, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -217,7 +221,8 @@ class Table:
         description = self._description()
         if description["partition_by"] != list(self.layout.partition_by):
             raise SchemaError(f"{self._folder.path} has another layout; rebuild it to change that")
-        stored = {(column.name, column.dataType.simpleString()) for column in StructType.fromJson(description["schema"])}
+        schema = StructType.fromJson(description["schema"])
+        stored = {(column.name, column.dataType.simpleString()) for column in schema}
         different = sorted({name for name, _ in stored ^ set(self._derive(rows).dtypes)})
         if different:
             raise SchemaError(f"{self._folder.path} differs in {', '.join(different)}; rebuild it to change that")

@@ -26,7 +26,8 @@ def since_last_success(attempts: DataFrame) -> DataFrame:
     """Each calculation's last success and the attempts after it, once each. No other can matter again."""
     order = F.struct(*_ORDER)
     successes = attempts.where(attempt_succeeded()).groupBy(*_CALCULATION).agg(F.max(order).alias("success"))
-    recent = attempts.join(successes, _CALCULATION, "left").where(F.col("success").isNull() | (order >= F.col("success")))
+    is_recent = F.col("success").isNull() | (order >= F.col("success"))
+    recent = attempts.join(successes, _CALCULATION, "left").where(is_recent)
     return recent.drop("success").distinct()
 
 

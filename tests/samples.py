@@ -33,7 +33,8 @@ _ARROW_TYPES = {
 def arrow_table(rows: list, fields: str) -> pa.Table:
     """Rows given as tuples, or as dicts in which a missing column is null."""
     schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in re.findall(r"(\w+) ([\w<>]+)", fields))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, rows: list, fields: str) -> DataFrame:
@@ -102,7 +103,10 @@ _ODD_ATTRIBUTES = [
     *['{"isMainBranch": "true"}', '{"isMainBranch":"True"}', '{"a":{"isMainBranch":true}}', "[]", "null", None],
     *["", '{"isMainBranch":true', '{"isMainBranch":true} x', "{'isMainBranch':true}", '{"isMainBranch":true,}'],
 ]
-_ODD_BOUNDS = ["2024", "2025-03", "2025-05-20 7", "2025-05-30T23:59:59.5Z", "2023-02-29", "2024-1-5", "2024\n", "", None]
+_ODD_BOUNDS = [
+    *["2024", "2025-03", "2025-05-20 7", "2025-05-30T23:59:59.5Z"],
+    *["2023-02-29", "2024-1-5", "2024\n", "", None],
+]
 
 
 def odd_tables(seed: int = 7) -> dict[str, list]:
@@ -140,7 +144,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         return {**row, pick(list(row)[2:]): None}
 
     def board(metric: str, slug: str, code: str, age: int) -> list[tuple]:
-        period = [date.fromisoformat(day) - timedelta(age) for day in CALENDAR.get(code, pick(list(CALENDAR.values()))[::-1])]
+        backwards = pick(list(CALENDAR.values()))[::-1]
+        period = [date.fromisoformat(day) - timedelta(age) for day in CALENDAR.get(code, backwards)]
         times = [NOW - timedelta(hours=pick([0, 6, 7, 400])) for _ in range(2)]
         return [
             (metric, slug, code, *period, place, pick(times), pick(["", None]), pick(["m1", "m2", "m3", None]))
@@ -165,7 +170,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
     changing = [*ids[:60], "new1", "new2", "new3"]
     changes = [change(change_id) for change_id in range(150)]
     codes = [*CALENDAR, "c"]
-    contexts = {(pick(METRIC_NAMES[:3]), pick([*ODD_SLUGS, "retired", ""]), pick(codes), pick([0, 0, 7])) for _ in range(250)}
+    slugs = [*ODD_SLUGS, "retired", ""]
+    contexts = {(pick(METRIC_NAMES[:3]), pick(slugs), pick(codes), pick([0, 0, 7])) for _ in range(250)}
     log = [row for run in range(4) for name in "abcde" for slug in ODD_SLUGS[:2] for row in attempts(run, name, slug)]
     nightly = ("nightly", "stored_boards", list(METRIC_NAMES[:3]), "all", "all-current", "48h", MAIN_TENANT)
     return {
@@ -180,7 +186,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
         "calc_entries": [
             (*nightly, None, None, None, None, 5, True),
             ("same table", "stored_boards", ["activities"], "top:+2", "y,yp", "1.5h30m", MAIN_TENANT, False, [" y "]),
-            ("", "../up", ["commits", None, " commits"], " 007,,x", "c,q,7D", " ", "other", True, [], "2024", "2026", 0),
+            ("", "../up", ["commits", None, " commits"], " 007,,x", "c,q,7D", " ", "other", True, [], "2024", "2026"),
+            ("no rows", "empty", ["commits"], "007", "a", None, MAIN_TENANT, None, None, None, None, 0),
             ("no tenant", "empty", ["activities"], "top:-1", "c", "0", None, None, None, "2025", "2024", -1),
             ("bad query", "empty", ["activities"], "sql:select nothing", "all", None, MAIN_TENANT),
             ("bad frequency", "empty", ["activities"], "all", "a", "-1h", MAIN_TENANT),

@@ -1,26 +1,28 @@
 """Leaderboards, against hand-worked rows and a brute-force version."""
 
+from dataclasses import astuple
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from metricboard import STANDARD_METRICS, Audience, Bots, Metric, Period, SettingError, Sources
-from metricboard import contributions, leaderboard, resolve_periods
+from metricboard import Audience, Bots, Period, SettingError, Sources, contributions, leaderboard, resolve_periods
 from metricboard.columns import SCOPE
-from metricboard.metrics import ACTIVITIES
+from metricboard.metrics import ACTIVITIES, STANDARD_METRICS, Metric
 from metricboard.operators.counting import count_keys
 from metricboard.queries.deployment import MAIN_TENANT, TODAY
 from tests import brute_force, samples
 from tests.comparison import assert_same_rows
 
 LAST_WEEK = [Period("7d", date(2023, 11, 6), date(2023, 11, 13))]
-MANY_PERIODS = [Period("c", TODAY - timedelta(7 * back + 10 * (back % 9)), TODAY - timedelta(7 * back)) for back in range(45)]
+MANY_PERIODS = [
+    Period("c", TODAY - timedelta(7 * back + 10 * (back % 9)), TODAY - timedelta(7 * back)) for back in range(45)
+]
 
 
 def expected_boards(periods):
     tables = samples.odd_tables()
-    return [row for p in periods for row in brute_force.boards(tables, MAIN_TENANT, p.time_range, p.date_from, p.date_to)]
+    return [row for period in periods for row in brute_force.boards(tables, MAIN_TENANT, *astuple(period))]
 
 
 def test_hand_worked_week(week):
@@ -96,8 +98,9 @@ def test_audiences(week, audience, members):
 
 def test_a_metric_can_be_made_of_columns_and_cover_any_type(week):
     active_days = Metric("active-days", key=F.to_date("ts"), where=F.col("username") == "ann")
-    boards = leaderboard(contributions(week, [active_days], Audience("t1"), projects=["alpha"]), week.members, LAST_WEEK)
-    assert [(row.metric, row.contributions, row.prev_contributions) for row in boards.collect()] == [("active-days", 2, 2)]
+    facts = contributions(week, [active_days], Audience("t1"), projects=["alpha"])
+    (row,) = leaderboard(facts, week.members, LAST_WEEK).collect()
+    assert (row.metric, row.contributions, row.prev_contributions) == ("active-days", 2, 2)
 
 
 @pytest.mark.parametrize("metrics", [[], [ACTIVITIES, Metric("activities", "id")]])

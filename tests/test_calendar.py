@@ -77,14 +77,18 @@ def test_custom_bounds(spark):
     fifth = ["", " 8", " 08", " 23:59", " 8:00:59", " 08:00:00.250", "T08:00:00Z", "T8:00:00.123456789Z"]
     readable = {"2024": date(2024, 1, 1), "2024-10": date(2024, 10, 1), "2024-02-29": date(2024, 2, 29)}
     readable.update({f"2024-10-05{time}": date(2024, 10, 5) for time in fifth})
-    unreadable = [None, "", "24", "0000", "20241005", "2024-13", "2024-1-5", "2023-02-29", " 2024", "2024\n", "２０２４"]
-    unreadable += [f"2024-10-05{time}" for time in (" ", " 24", " 8:5", " 08:60", "T08:00:00", "T08:00:00+02:00", " junk")]
+    unreadable = [None, "", "24", "0000", "20241005", "2024-13", "2024-1-5", "2023-02-29"]
+    unreadable += [" 2024", "2024\n", "２０２４"]
+    bad_times = [" ", " 24", " 8:5", " 08:60", "T08:00:00", "T08:00:00+02:00", " junk"]
+    unreadable += [f"2024-10-05{time}" for time in bad_times]
     texts = frame(spark, [(text,) for text in [*readable, *unreadable]], "text string")
-    assert dict(texts.select("text", dates.read_bound(F.col("text"))).collect()) == {**readable, **dict.fromkeys(unreadable)}
+    days = dict(texts.select("text", dates.read_bound(F.col("text"))).collect())
+    assert days == {**readable, **dict.fromkeys(unreadable)}
 
 
 def test_durations(spark):
-    readable = {"0": 0, " 48h ": 172800, "1h30m": 5400, "23.5h": 84600, ".5m1.s": 31, "1ms2us3ns": Decimal("0.001002003")}
+    readable = {"0": 0, " 48h ": 172800, "1h30m": 5400, "23.5h": 84600, ".5m1.s": 31}
+    readable["1ms2us3ns"] = Decimal("0.001002003")
     unreadable = [None, "", "2d", "48", "-1h", "1h 30m", "h", "1H", "00"]
     texts = frame(spark, [(text,) for text in [*readable, *unreadable]], "text string")
     seconds = dict(texts.select("text", dates.duration_seconds(F.col("text"))).collect())

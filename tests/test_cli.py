@@ -29,7 +29,8 @@ def test_load_calculate_look_up_and_publish(spark, run, tmp_path):
     assert run("load")[0] == 0
     assert "|boards|calculated|2|4|" in run(f"--stored-activities {CALCULATE} 7d --limit 2")[1]
     assert "|boards|skipped|2|0|" in run(f"{CALCULATE} 7d")[1]
-    assert "|m1|forge|ann|false|3|2|6|" in run("board --table boards --metric activities --project alpha --time-range 7d")[1]
+    board = run("board --table boards --metric activities --project alpha --time-range 7d")[1]
+    assert "|m1|forge|ann|false|3|2|6|" in board
     assert "|alpha|7d|commits|" in run("progress --table boards")[1]
     assert "alpha" not in run("audit --table boards --limit 2")[1]
     assert "|activities|alpha|" in run("audit --table boards --limit 200")[1]
@@ -58,7 +59,9 @@ def test_the_example_settings_fill_every_table(run, warehouse, test_data):
     assert warehouse.ledger().read().count() == sum(len(entry.metrics) for entry in entries)
 
 
-@pytest.mark.parametrize("text", ["[entries.a", '[entries.a]\ntable = "t"', '[entries.a]\ntable = "t"\ntenant_id = ""\nlimt = 3'])
+@pytest.mark.parametrize(
+    "text", ["[entries.a", '[entries.a]\ntable = "t"', '[entries.a]\ntable = "t"\ntenant_id = ""\nlimt = 3']
+)
 def test_unusable_settings_files_are_rejected(tmp_path, text):
     (tmp_path / "entries.toml").write_text(text)
     with pytest.raises(SettingError):

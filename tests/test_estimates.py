@@ -16,8 +16,10 @@ def data_dir(request, test_data, odd_dir):
 
 
 def test_range_totals(spark, data_dir):
-    totals = "SELECT DISTINCT project_slug, time_range, date_from, date_to, all_contributions, all_contributors FROM boards"
-    exact = {row[:4]: row[4:] for row in run_sql(data_dir, sql.statement(sql.board_parts(codes=sql.CALENDAR), totals))[1]}
+    totals = """SELECT DISTINCT project_slug, time_range, date_from, date_to, all_contributions, all_contributors
+        FROM boards"""
+    _, rows = run_sql(data_dir, sql.statement(sql.board_parts(codes=sql.CALENDAR), totals))
+    exact = {row[:4]: row[4:] for row in rows}
     estimated = {row[:4]: row[4:] for row in estimates.approx_range_totals(spark, data_dir).collect()}
     assert estimated.keys() == exact.keys()
     for column in (0, 1):

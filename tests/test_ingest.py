@@ -38,7 +38,8 @@ def test_jobs_on_the_copy_read_only_their_tenant_and_months(week, warehouse):
         (file,) = Path(warehouse.activities().data_path).glob(f"{folder}/*.parquet")
         file.write_bytes(b"corrupted for the test")
     sources, days = ingest.with_stored_activities(week, warehouse), (date(2023, 11, 6), date(2023, 11, 9))
-    boards = leaderboard(contributions(sources, STANDARD_METRICS, Audience("t1")), sources.members, [Period("c", *days)])
+    facts = contributions(sources, STANDARD_METRICS, Audience("t1"))
+    boards = leaderboard(facts, sources.members, [Period("c", *days)])
     assert_same_rows(boards.collect(), brute_force.boards(ONE_WEEK, "t1", "c", *days))
 
 
@@ -60,7 +61,8 @@ def test_changes_move_add_and_restore_rows_and_can_be_applied_twice(spark, week,
     for _ in range(2):
         ingest.apply_changes(week, warehouse, frame(spark, changes, schemas.ACTIVITY_CHANGES))
         assert_same_rows(warehouse.activities().read().collect(), expected)
-    assert ingest.rejected_changes(warehouse).read().select("change_id", "reason").collect() == [(5, "missing type, ts")]
+    rejected = ingest.rejected_changes(warehouse).read()
+    assert rejected.select("change_id", "reason").collect() == [(5, "missing type, ts")]
     assert files_of(f"{warehouse.activities().data_path}/tenant_id=t2") == other_tenant
 
 

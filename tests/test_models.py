@@ -35,7 +35,8 @@ def test_bots_outscore_people_among_held_out_members(spark, data_dir):
         scored.where("bot_score BETWEEN 0 AND 1").drop("bot_score"),
         data_dir,
         """SELECT id AS member_id, is_bot,
-            CASE WHEN is_bot IS NULL THEN 'unlabelled' WHEN regexp_matches(id, '[0-3]$') THEN 'test' ELSE 'train' END AS split
+            CASE WHEN is_bot IS NULL THEN 'unlabelled' WHEN regexp_matches(id, '[0-3]$') THEN 'test'
+                ELSE 'train' END AS split
         FROM members WHERE id IN (SELECT member_id FROM activities)""",
     )
     assert chance_that_yes_outscores_no(scored.where("split = 'test'").select("is_bot", "bot_score").collect()) >= 0.82
@@ -70,7 +71,8 @@ def test_later_activities_do_not_affect_lapse_scores(spark, test_data):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_roles_explain_most_of_the_spread(spark, test_data, scale):
     assigned = people.contributor_roles(spark, str(test_data / scale))
-    shares = f"""SELECT member_id, avg(({sql.IS_COMMIT})::INT) AS commit_share, avg((type LIKE 'issue%')::INT) AS issue_share,
+    shares = f"""SELECT member_id, avg(({sql.IS_COMMIT})::INT) AS commit_share,
+            avg((type LIKE 'issue%')::INT) AS issue_share,
             avg((type SIMILAR TO 'pull_request-(opened|closed|merged)')::INT) AS pr_share,
             avg((type SIMILAR TO 'pull_request-(review.*|comment)')::INT) AS review_share
         FROM counted WHERE metric = 'activities' GROUP BY member_id"""
@@ -90,4 +92,5 @@ def test_models_cope_with_too_little_to_learn_from(week, tmp_path, tenant_id, n_
     assert assign_roles(facts).where("role BETWEEN 0 AND 4").count() == n_members
     assert [row.lapse_score for row in predict_lapses(facts, date(2023, 11, 1)).rows.collect()] == [0.5] * n_members
     only_people = week.replace(activities=facts.drop("is_bot"))
-    assert [row.bot_score for row in classify_members(only_people, str(tmp_path / "model")).rows.collect()] == [0.5] * n_members
+    scored = classify_members(only_people, str(tmp_path / "model"))
+    assert [row.bot_score for row in scored.rows.collect()] == [0.5] * n_members

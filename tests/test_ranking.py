@@ -10,7 +10,9 @@ from tests.comparison import assert_same_rows
 from tests.samples import frame
 
 _RNG = random.Random(1)
-ROWS = [(_RNG.choice(["hot"] * 6 + ["warm"] * 2 + [f"g{n % 40}", ""]), _RNG.choice([None, 1, 2, n]), n) for n in range(2500)]
+ROWS = [
+    (_RNG.choice(["hot"] * 6 + ["warm"] * 2 + [f"g{n % 40}", ""]), _RNG.choice([None, 1, 2, n]), n) for n in range(2500)
+]
 
 
 def numbered_by_hand(grouped: bool, depth: int | None) -> list[tuple]:

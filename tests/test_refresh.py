@@ -90,10 +90,17 @@ def test_another_schema_needs_a_rebuild(week, warehouse):
     with pytest.raises(SchemaError):
         refresh(week, warehouse, totals, LATER)
     refresh(week, warehouse, totals, LATER, rebuild=True)
-    assert stored(warehouse, "project_slug", "time_range", "contributions") == [("Beta-X", "30d", 0), ("alpha", "30d", 1)]
+    rows = stored(warehouse, "project_slug", "time_range", "contributions")
+    assert rows == [("Beta-X", "30d", 0), ("alpha", "30d", 1)]
     assert "member_id" not in totals.table_in(warehouse).read().columns
 
 
+def test_without_any_project_a_rebuild_leaves_an_empty_table(week, warehouse):
+    refresh(week, warehouse, ENTRY, WEDNESDAY)
+    assert refresh(week.replace(subprojects=week.subprojects.limit(0)), warehouse, ENTRY, LATER, rebuild=True).isEmpty()
+    assert stored(warehouse, "all_contributors") == []
+
+
 @pytest.mark.parametrize(
     "settings",
     [

@@ -85,7 +85,8 @@ def test_bad_requests_are_set_aside_and_a_request_served_again_gets_a_new_answer
     first = [request(1), request(2, with_bots=True, row_offset=3), request(3, metric="stars"), request(4, row_limit=-1)]
     requests.serve_requests(week, warehouse, frame(spark, first, schemas.CALC_REQUESTS), "t1")
     requests.serve_requests(week, warehouse, frame(spark, [request(1, row_limit=1)], schemas.CALC_REQUESTS), "t1")
-    answers = requests.request_answers(warehouse).read().select("request_id", "row_number", "member_id", "all_contributors")
+    answers = requests.request_answers(warehouse).read()
+    answers = answers.select("request_id", "row_number", "member_id", "all_contributors")
     assert sorted(answers.collect()) == [(1, 1, "m1", 3), (2, 1, "mb", 4)]
     rejected = requests.rejected_requests(warehouse).read().select("request_id", "status")
     assert sorted(rejected.collect()) == [(3, "bad_metric"), (4, "bad_page")]

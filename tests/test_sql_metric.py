@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from metricboard import SchemaError, SettingError
+from metricboard.operators.calendar import PERIOD_FIELDS
 from metricboard.plans.sql_metric import SqlMetric, page_parameters, run_sql_metric
 from tests.samples import frame
 
@@ -14,7 +15,7 @@ from tests.samples import frame
 def run(spark, week):
     def run(sql, slugs=("alpha",), guess_types=False, **parameters):
         contexts = [("own", slug, "7d", date(2023, 11, 6), date(2023, 11, 13)) for slug in slugs]
-        contexts = frame(spark, contexts, "metric string, project_slug string, time_range string, date_from date, date_to date")
+        contexts = frame(spark, contexts, f"metric string, project_slug string, {PERIOD_FIELDS}")
         return run_sql_metric(week, SqlMetric("own", sql), contexts, parameters, guess_types=guess_types)
 
     return run
@@ -32,7 +33,8 @@ def test_numbers_start_at_one_after_an_offset_and_no_limit_means_all(run):
 
 def test_more_contexts_than_fit_one_job(run):
     slugs = [f"p{number}" for number in range(40)]
-    rows = run("SELECT :project_slug AS echo, :date_to AS day", slugs).select("project_slug", "echo", "day", "row_number")
+    rows = run("SELECT :project_slug AS echo, :date_to AS day", slugs)
+    rows = rows.select("project_slug", "echo", "day", "row_number")
     assert sorted(rows.collect()) == [(slug, slug, date(2023, 11, 13), 1) for slug in sorted(slugs)]
 
 

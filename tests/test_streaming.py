@@ -31,7 +31,8 @@ class Feed:
     """A data folder in which one table is a folder that files arrive in."""
 
     def __init__(self, spark, folder: Path, name: str, tables=TABLES):
-        self.data_dir = write_tables(folder / "data", **{other: rows for other, rows in tables.items() if other != name})
+        static = {other: rows for other, rows in tables.items() if other != name}
+        self.data_dir = write_tables(folder / "data", **static)
         self.sources = Sources(spark, self.data_dir)
         self._fields, self._folder, self._files = schemas.BY_TABLE[name], Path(self.data_dir) / f"{name}.parquet", 0
         self._folder.mkdir()
@@ -76,14 +77,16 @@ def test_weekly_counts_over_several_batches_and_runs(spark, warehouse, tmp_path)
 
 def test_a_week_closes_by_the_clock_alone_and_leaves_no_state(spark, warehouse, tmp_path):
     feed, close = Feed(spark, tmp_path, "activities", ONE_WEEK), datetime(2023, 11, 15)
-    feed.deliver([activity(1, "m1", "ann", "issue-comment"), activity(2, "m2", "bob", "issue-comment", ts=datetime(2037, 1, 5))])
+    far_ahead = activity(2, "m2", "bob", "issue-comment", ts=datetime(2037, 1, 5))
+    feed.deliver([activity(1, "m1", "ann", "issue-comment"), far_ahead])
     emit_weekly_counts(feed.sources, warehouse, ACTIVITIES, Audience("t1"), close - timedelta(seconds=1))
     assert read_weekly_counts(warehouse).isEmpty()
 
     emit_weekly_counts(feed.sources, warehouse, ACTIVITIES, Audience("t1"), close)
     assert read_weekly_counts(warehouse).select("member_id", "contributions").collect() == [("m1", 1)]
     for operator in (0, 1):
-        state = spark.read.format("statestore").option("operatorId", operator).load(warehouse.path("weekly_counts_position"))
+        reader = spark.read.format("statestore").option("operatorId", operator)
+        state = reader.load(warehouse.path("weekly_counts_position"))
         assert state.select("key.date_from").collect() == [(date(2037, 1, 5),)]
 
 
@@ -135,7 +138,8 @@ def test_only_touched_boards_are_recalculated_and_a_repeated_change_touches_none
 
     # One deleted row lies in a comparison window, the other is the only one of its board.
     deleted = [row for row in ONE_WEEK["activities"] if row["id"] in ("a10", "a19")]
-    changes = [{**row, "change_id": number, "changed_at": later, "deleted_at": later} for number, row in enumerate(deleted)]
+    deletion = {"changed_at": later, "deleted_at": later}
+    changes = [{**row, **deletion, "change_id": number} for number, row in enumerate(deleted)]
     feed.deliver(changes)
     follow_changes(feed.sources, warehouse, entry, later)
     stored = table.read().where("row_number = 1").select("metric", "prev_contributions", "last_calculated_at")

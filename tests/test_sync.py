@@ -44,10 +44,12 @@ def test_a_metric_is_due_again_only_after_its_whole_frequency(week, warehouse):
 
 
 def test_a_dry_run_counts_tasks_reports_problems_and_creates_nothing(week, warehouse):
-    sloppy = replace(ENTRY, metrics=["commits", " commits ", "stars", None], time_ranges="7d,ap,c,y", max_frequency="2d")
+    metrics = ["commits", " commits ", "stars", None]
+    sloppy = replace(ENTRY, metrics=metrics, time_ranges="7d,ap,c,y", max_frequency="2d")
     report = sync(week, warehouse, [ENTRY, replace(sloppy, name="sloppy")], WEDNESDAY, dry_run=True)
     assert sorted(report.sizes.collect()) == [("sloppy", 1, 2, 2, 4, 0, 0), ("weekly", 1, 2, 1, 2, 2, 2)]
-    assert [problem.setting for problem in report.problems] == ["metrics", "time_ranges", "time_ranges", "max_frequency"]
+    settings = [problem.setting for problem in report.problems]
+    assert settings == ["metrics", "time_ranges", "time_ranges", "max_frequency"]
     assert not Path(warehouse.location).exists()
 
 

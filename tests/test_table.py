@@ -89,6 +89,15 @@ def test_the_next_writer_undoes_a_stopped_write_once(spark, table, stopping_midw
     assert_same_rows(table.read_for_update().collect(), [*ROWS, ("7d", 2, "new")])
 
 
+def test_files_that_are_no_table_are_never_written_over(spark, warehouse):
+    table = warehouse.table("rows", LAYOUT)
+    frame(spark, ROWS, FIELDS).write.parquet(table.data_path)
+    before = files_of(table.data_path)
+    with pytest.raises(SchemaError):
+        table.overwrite(frame(spark, [], FIELDS))
+    assert files_of(table.data_path) == before
+
+
 def test_no_name_leads_out_of_the_warehouse(warehouse):
     paths = [Path(warehouse.path(name)) for name in ("..", "../up", "/root", "a b", "a_b", "*")]
     assert len(set(paths)) == len(paths)
