@@ -63,11 +63,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give a session that was started elsewhere the defaults it does not set itself."""
-    for name, value in SESSION_DEFAULTS.items():
+    context, defaults = spark.sparkContext, dict(SESSION_DEFAULTS)
+    if context.master.startswith("local"):
+        # A stream keeps one state store per partition and never merges them; 200 are too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(max(context.defaultParallelism, 8))
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     # Let Spark remove a checkpoint once nothing refers to it. This is a setting of the context.
-    spark.sparkContext._conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    context._conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     return spark
 
 

@@ -2,6 +2,8 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -31,14 +33,21 @@ SENSITIVE = """
 """.split()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, test_data, name):
-    query, statement = STATED[name]
-    data_dir = str(test_data / "sf0.01")
-    assert assert_matches_sql(query(spark, data_dir), data_dir, statement) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, test_data, odd_dir):
+    """The selected comparisons, started four at a time, since one small query leaves most cores idle."""
 
+    def compare(name: str, rows: str) -> int:
+        query, statement = STATED[name]
+        data_dir = odd_dir if rows == "odd" else str(test_data / rows)
+        return assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
-@pytest.mark.parametrize("name", SENSITIVE)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    query, statement = STATED[name]
-    assert assert_matches_sql(query(spark, odd_dir), odd_dir, statement) > 0
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["rows"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("name", "rows"), [*product(STATED, ["sf0.01"]), *product(SENSITIVE, ["odd"])])
+def test_query_matches_its_sql(comparisons, name, rows):
+    assert comparisons[name, rows].result() > 0
