@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from metricboard.columns import CONTEXT
 from metricboard.functions.literals import literal_rows, time_literal
 from metricboard.operators.calendar import ALL_TIME, PERIOD_FIELDS, Period
+from metricboard.session import never_broadcast
 
 
 def expand_contexts(metric_names: Iterable[str], projects: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """Every combination of a metric, a project and a period."""
     choices = ({"metric": name, **asdict(period)} for name in metric_names for period in periods)
     contexts = projects.select("project_slug", F.inline(literal_rows(choices, f"metric string, {PERIOD_FIELDS}")))
-    # Spark takes these rows to be as few as the projects, and would broadcast them on that estimate.
-    return contexts.select(*CONTEXT).hint("merge")
+    return never_broadcast(contexts.select(*CONTEXT))
 
 
 def stored_contexts(results: DataFrame, within: Sequence[str] = ()) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 from enum import Enum
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricboard.functions.literals import time_literal
-from metricboard.sources.warehouse import MONTH_FOLDER
+from metricboard.sources.warehouse import TIME_FOLDERS
 
 
 class Bots(Enum):
@@ -36,17 +37,15 @@ def filter_live(activities: DataFrame) -> DataFrame:
 
 
 def filter_period(activities: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    """Keep ``start <= ts < end``; None leaves a side open. Month folders outside it stay unread."""
-    by_month = MONTH_FOLDER in activities.columns
+    """Keep ``start <= ts < end``; None leaves a side open. Month or year folders outside it stay unread."""
+    folders = {name: unit for name, unit in TIME_FOLDERS.items() if name in activities.columns}
+    conditions = []
     if start is not None:
-        activities = activities.where(F.col("ts") >= time_literal(start))
-        if by_month:
-            activities = activities.where(F.col(MONTH_FOLDER) >= F.trunc(time_literal(start), "month"))
+        conditions.append(F.col("ts") >= time_literal(start))
+        conditions += [F.col(name) >= F.trunc(time_literal(start), unit) for name, unit in folders.items()]
     if end is not None:
-        activities = activities.where(F.col("ts") < time_literal(end))
-        if by_month:
-            activities = activities.where(F.col(MONTH_FOLDER) < time_literal(end))
-    return activities
+        conditions += [F.col(name) < time_literal(end) for name in ("ts", *folders)]
+    return reduce(lambda rows, condition: rows.where(condition), conditions, activities)
 
 
 def filter_bots(rows: DataFrame, bots: Bots | Column) -> DataFrame:

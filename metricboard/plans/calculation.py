@@ -19,9 +19,11 @@ from metricboard.operators.ranking import page_depth, take_page
 from metricboard.operators.results import union_results
 from metricboard.plans.entry import Entry, Output
 from metricboard.plans.sql_metric import SqlMetric, page_parameters, run_sql_metric
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, never_broadcast
 from metricboard.sources.inputs import Sources
 
+OWNER = "_entry_name"
+
 
 @dataclass(frozen=True, eq=False)
 class PendingWork:
@@ -44,12 +46,11 @@ def group_by_scan(works: Iterable[PendingWork]) -> list[list[PendingWork]]:
     return list(groups.values())
 
 
-def calculate(sources: Sources, group: Sequence[PendingWork]) -> dict[str, DataFrame]:
-    """The checkpointed rows of one group from ``group_by_scan``, by entry name."""
+def calculate(sources: Sources, group: Sequence[PendingWork]) -> DataFrame:
+    """The checkpointed rows of one group from ``group_by_scan``, each with its entry's name in ``OWNER``."""
     if group[0].entry.output is Output.SQL:
-        return {work.entry.name: checkpoint(_sql_rows(sources, work)) for work in group}
-    rows = checkpoint(_counted_rows(sources, group))
-    return {work.entry.name: rows.where(F.col("entry_name") == work.entry.name).drop("entry_name") for work in group}
+        return checkpoint(union_results(_sql_rows(sources, work) for work in group))
+    return checkpoint(_counted_rows(sources, group).withColumnRenamed("entry_name", OWNER))
 
 
 def _counted_rows(sources: Sources, group: Sequence[PendingWork]) -> DataFrame:
@@ -63,6 +64,7 @@ def _counted_rows(sources: Sources, group: Sequence[PendingWork]) -> DataFrame:
     shared = group[0].entry
     projects = None if any(work.spans_all_projects for work in group) else tasks.select("project_slug").distinct()
     facts = contributions(sources, metrics, Audience(shared.tenant_id, shared.bots), projects=projects)
+    tasks = never_broadcast(tasks)
     if shared.output is Output.LEADERBOARD:
         rows = board_columns(rank_tally(tally_periods(facts, periods), depth=depth, contexts=tasks), sources.members)
     elif shared.output is Output.COUNTS:
@@ -85,4 +87,4 @@ def _sql_rows(sources: Sources, work: PendingWork) -> DataFrame:
     for metric in work.metrics:
         contexts = work.tasks.where(F.col("metric") == metric.name)
         results.append(run_sql_metric(sources, metric, contexts, parameters, guess_types=entry.guess_types))
-    return union_results(results)
+    return union_results(results).withColumn(OWNER, F.lit(entry.name))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metricboard.columns import IDENTITY, SCOPE
 from metricboard.metrics import Metric
@@ -14,11 +13,7 @@ from metricboard.operators.facts import Audience, contributions
 from metricboard.session import checkpoint
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
-from metricboard.sources.warehouse import Warehouse
-
-_FACT_LAYOUT = Layout(
-    key=("id", "metric"), partition_by=("metric", "ts_year"), derived={"ts_year": lambda: F.year("ts")}
-)
+from metricboard.sources.warehouse import CONTRIBUTION_LAYOUT, Warehouse
 
 
 def load_activities(sources: Sources, warehouse: Warehouse) -> None:
@@ -55,7 +50,7 @@ def apply_changes(sources: Sources, warehouse: Warehouse, changes: DataFrame) ->
 
 def contribution_table(warehouse: Warehouse) -> Table:
     """One row per counted activity and metric, in a folder per metric and ``ts_year``."""
-    return warehouse.table("contribution_facts", _FACT_LAYOUT)
+    return warehouse.table("contribution_facts", CONTRIBUTION_LAYOUT)
 
 
 def store_contributions(sources: Sources, warehouse: Warehouse, metrics: Sequence[Metric], audience: Audience) -> None:

@@ -25,10 +25,10 @@ from metricboard.operators.results import (
     superseded_rows,
     union_results,
 )
-from metricboard.plans.calculation import PendingWork, calculate, group_by_scan
+from metricboard.plans.calculation import OWNER, PendingWork, calculate, group_by_scan
 from metricboard.plans.entry import Entry, Output, Workload
 from metricboard.plans.tasks import TASK, plan_tasks
-from metricboard.session import checkpoint, run_together
+from metricboard.session import checkpoint, never_broadcast, run_together
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Table
 from metricboard.sources.warehouse import Warehouse
@@ -74,8 +74,8 @@ class Refresh:
     ) -> None:
         self._sources, self._warehouse, self._workloads, self._now = sources, warehouse, workloads, now
         self._rebuild, self._narrowed = rebuild, only is not None
-        self._calculated: dict[str, DataFrame] = {}
-        self._stored: list[DataFrame] = []
+        self._unstored: dict[str, DataFrame] = {}
+        self._written: list[DataFrame] = []
         self.failures: dict[str, Exception] = {}
 
         tables = {load.entry.table: load.entry.table_in(warehouse) for load in workloads if load.metrics}
@@ -102,8 +102,10 @@ class Refresh:
         by_table = defaultdict(list)
         for work in works:
             by_table[work.entry.table].append(work)
-        run_together(self._sources.spark, self._calculate, group_by_scan(works))
+        calculated = run_together(self._sources.spark, self._calculate, group_by_scan(works))
         run_together(self._sources.spark, self._store, by_table.values())
+        succeeded = ~F.col("entry_name").isin(list(self.failures))
+        self._written += [amounts.where(succeeded) for amounts in calculated if amounts is not None]
 
     def outcomes(self) -> DataFrame:
         """Each task's ``outcome``, with its ``rows_written`` and their ``contributions_written``.
@@ -111,7 +113,7 @@ class Refresh:
         The outcome is ``not_due``, ``skipped``, ``calculated``, ``empty`` or ``failed``.
         """
         nothing = self._tasks.limit(0).selectExpr(*TASK, "0L AS contributions")
-        written = union_results([nothing, *self._stored]).groupBy(*TASK)
+        written = union_results([nothing, *self._written]).groupBy(*TASK)
         written = written.agg(F.expr("count(*) AS n_rows"), F.expr("sum(contributions) AS contributions"))
         outcome = (
             F.when(F.col("state") != "pending", F.col("state"))
@@ -147,9 +149,15 @@ class Refresh:
             spans_all_projects=bool(pending) and entry.projects == ALL_PROJECTS and not self._narrowed,
         )
 
-    def _calculate(self, group: Sequence[PendingWork]) -> None:
+    def _calculate(self, group: Sequence[PendingWork]) -> DataFrame | None:
+        """Keep each entry's rows for storing, and return every row's task and contributions; None on failure."""
         with self._noting_failure(group):
-            self._calculated.update(calculate(self._sources, group))
+            rows = calculate(self._sources, group)
+            for work in group:
+                self._unstored[work.entry.name] = rows.where(F.col(OWNER) == work.entry.name).drop(OWNER)
+            amount = "0L" if group[0].entry.output is Output.SQL else "contributions"
+            return rows.selectExpr(f"{OWNER} AS entry_name", *CONTEXT, f"{amount} AS contributions")
+        return None
 
     def _store(self, works: Sequence[PendingWork]) -> None:
         """Store the entries of one table, one after the other. In a rebuild the first replaces the table."""
@@ -160,14 +168,11 @@ class Refresh:
             with self._noting_failure([work]):
                 if self._rebuild and any(other.entry.name in self.failures for other in works):
                     raise RuntimeError(f"another entry of {entry.table} failed during its rebuild")
-                table, rows = entry.table_in(self._warehouse), stamp(self._calculated[entry.name], self._now)
+                table, rows = entry.table_in(self._warehouse), stamp(self._unstored.pop(entry.name), self._now)
                 if self._rebuild and work is works[0]:
                     table.overwrite(rows)
                 else:
-                    _store_rows(table, entry, rows, work.tasks, self._now)
-                amount = "0L" if entry.output is Output.SQL else "contributions"
-                written = rows.selectExpr(*CONTEXT, f"{amount} AS contributions")
-                self._stored.append(written.withColumn("entry_name", F.lit(entry.name)))
+                    _store_rows(table, entry, rows, never_broadcast(work.tasks), self._now)
                 log.info("entry %s: %s is up to date", entry.name, entry.table)
 
     @contextmanager

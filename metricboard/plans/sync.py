@@ -24,6 +24,7 @@ from metricboard.operators.results import union_results
 from metricboard.plans.entry import Entry, Problem, Workload
 from metricboard.plans.refresh import Refresh
 from metricboard.plans.tasks import TASK, count_tasks, due_metrics, plan_tasks
+from metricboard.session import checkpoint
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
 from metricboard.sources.warehouse import Warehouse
@@ -74,11 +75,12 @@ def sync(
     for one_pass in batched(names, metrics_per_pass or len(names) or 1):
         run.execute(one_pass)
         _record(ledger, entries, run, one_pass, now)
-    outcome_log(warehouse).append(run.outcomes().withColumn("synced_at", time_literal(now)))
+    outcomes = checkpoint(run.outcomes())
+    outcome_log(warehouse).append(outcomes.withColumn("synced_at", time_literal(now)))
     if run.failures:
         failed = sorted(run.failures)
         raise SyncError(f"these entries failed: {', '.join(failed)}") from run.failures[failed[0]]
-    return SyncReport(problems, outcomes=run.outcomes())
+    return SyncReport(problems, outcomes=outcomes)
 
 
 def size_up(

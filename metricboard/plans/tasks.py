@@ -49,11 +49,13 @@ def plan_tasks(
 
     ``results`` holds the stored rows by table name. ``due`` comes from ``due_metrics``; by default all are.
     """
-    choices = defaultdict(list)
+    choices, consulted = defaultdict(list), {}
     for load in workloads:
         entry = load.entry
         # A deletion always takes a context's own rows too, so it leaves every context pending.
         forced = entry.force or bool(entry.delete_keys)
+        if not forced and results.get(entry.table) is not None:
+            consulted[entry.table] = results[entry.table]
         common = {"entry_name": entry.name, "result_table": entry.table, "forced": forced}
         choices[load.projects] += [
             {**common, "metric": metric, **asdict(period), "due": due is None or (entry.name, metric) in due}
@@ -66,8 +68,7 @@ def plan_tasks(
     )
     stored = [
         rows.select(F.lit(name).alias("result_table"), *CONTEXT, "last_calculated_at")
-        for name, rows in results.items()
-        if rows is not None
+        for name, rows in consulted.items()
     ]
     judged = judge_contexts(tasks, union_results(stored) if stored else None, now, within=["result_table"])
     state = "CASE WHEN NOT due THEN 'not_due' WHEN forced OR reason IS NOT NULL THEN 'pending' ELSE 'skipped' END"

@@ -116,6 +116,11 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join shuffle ``rows``. Spark takes exploded rows to be as few as those they came from."""
+    return rows.hint("merge")
+
+
 def run_together(
     spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item], *, at_once: int = 6
 ) -> list[_Result]:

@@ -39,13 +39,15 @@ class Layout:
 
     ``partition_by`` names the folders; these columns must not be null. Those among them that are in
     ``derived`` are computed from each row when it is written. ``sort_by`` clusters the rows across the
-    files of a folder, so that Parquet statistics let a lookup skip most of them.
+    files of a folder, so that Parquet statistics let a lookup skip most of them. Columns in ``indexed``
+    get Bloom filters, which do the same for a lookup by value without the leading sort columns.
     """
 
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
+    indexed: tuple[str, ...] = ()
 
 
 class Table:
@@ -184,7 +186,9 @@ class Table:
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         else:
             rows = rows.hint("rebalance", *layout.partition_by)
-        return rows.write.partitionBy(*layout.partition_by)
+        options = {f"parquet.bloom.filter.enabled#{name}": True for name in layout.indexed}
+        options["parquet.bloom.filter.adaptive.enabled"] = True
+        return rows.write.options(**options).partitionBy(*layout.partition_by)
 
     def _scan(self, description: dict) -> DataFrame:
         schema = StructType.fromJson(description["schema"])

@@ -13,16 +13,17 @@ from metricboard.errors import SettingError
 from metricboard.functions.text import folder_name, project_key
 from metricboard.sources.table import Layout, Table
 
-# The folder column of the stored fact table. Period filters prune by it wherever it is present.
-MONTH_FOLDER = "ts_month"
+# The folder columns that hold the first day of a unit of ts. Period filters prune by those they find.
+TIME_FOLDERS = {"ts_month": "month", "ts_year": "year"}
 
 # The folder column of a result table that is split by project.
 PROJECT_FOLDER = "project_table"
 
 ACTIVITY_LAYOUT = Layout(
-    key=("id",),
-    partition_by=("tenant_id", MONTH_FOLDER),
-    derived={MONTH_FOLDER: lambda: F.trunc("ts", "month")},
+    key=("id",), partition_by=("tenant_id", "ts_month"), derived={"ts_month": lambda: F.trunc("ts", "month")}
+)
+CONTRIBUTION_LAYOUT = Layout(
+    key=("id", "metric"), partition_by=("metric", "ts_year"), derived={"ts_year": lambda: F.trunc("ts", "year")}
 )
 LEDGER_LAYOUT = Layout(key=("metric_name",))
 
@@ -30,10 +31,9 @@ LEDGER_LAYOUT = Layout(key=("metric_name",))
 def result_layout(*, per_project: bool = False, indexed_columns: Sequence[str] = ()) -> Layout:
     """One folder per metric and range, or per project; inside it, rows by project and ``indexed_columns``."""
     order = ("metric", "time_range", "project_slug", *indexed_columns, "date_from", "date_to", "row_number")
-    if not per_project:
-        return Layout(RESULT_KEY, ("metric", "time_range"), order)
-    derived = {PROJECT_FOLDER: lambda: folder_name(project_key("project_slug"))}
-    return Layout(RESULT_KEY, (PROJECT_FOLDER,), order, derived)
+    derived = {PROJECT_FOLDER: lambda: folder_name(project_key("project_slug"))} if per_project else {}
+    folders = (PROJECT_FOLDER,) if per_project else ("metric", "time_range")
+    return Layout(RESULT_KEY, folders, order, derived, indexed=tuple(indexed_columns))
 
 
 class Warehouse:
