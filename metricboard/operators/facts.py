@@ -48,28 +48,42 @@ def contributions(
     """One row per eligible activity and per metric that counts it, from one scan of the fact table.
 
     The activity's columns come with ``project_slug``, ``is_bot``, ``metric`` and ``contribution_key``.
-    Rows with a null key stay: they put a contributor on a board without adding to a count. The fact
-    table may be a stream.
+    Rows with a null key stay: they put a contributor on a board without adding to a count.
+    """
+    keyed = key_activities(sources.activities, metrics, audience, keep_deleted=keep_deleted)
+    return credit_activities(keyed, sources, audience, projects=projects)
 
-    Both dimensions grow with the data, so neither carries a broadcast hint. Spark broadcasts one that
-    is small enough, and otherwise splits the join partition of a hot segment or member.
+
+def key_activities(
+    activities: DataFrame, metrics: Sequence[Metric], audience: Audience, *, keep_deleted: bool = False
+) -> DataFrame:
+    """The part of ``contributions`` that needs no join, and so also suits a stream: filter, and add ``hits``.
+
+    Keys are worked out this early so that no long text is shuffled.
     """
     if len({metric.name for metric in metrics}) != len(metrics) or not metrics:
         raise SettingError("give one or more metrics, each with a name of its own")
-    rows = sources.activities
     if not audience.every_tenant:
-        rows = filter_tenant(rows, audience.tenant_id)
+        activities = filter_tenant(activities, audience.tenant_id)
     if not keep_deleted:
-        rows = filter_live(rows)
+        activities = filter_live(activities)
+    return _with_hits(activities, metrics)
+
+
+def credit_activities(
+    keyed: DataFrame, sources: Sources, audience: Audience, *, projects: Iterable[str] | DataFrame | None = None
+) -> DataFrame:
+    """The rest of ``contributions``: join the dimensions, and only then repeat each row for its ``hits``.
+
+    Both dimensions grow with the data, so neither carries a broadcast hint. Spark broadcasts one that
+    is small enough, and otherwise splits the join partition of a hot segment or member.
+    """
     segments = sources.subprojects
     if projects is not None:
         segments = with_known_size(filter_projects(segments, projects))
-
-    # Keys are worked out before the joins, so that no long text is shuffled, and rows are repeated per
-    # metric after them. The outer form keeps Spark from copying the whole expression into a filter.
-    rows = join_projects(_with_hits(rows, metrics), segments)
-    rows = join_members(rows, filter_bots(sources.members, audience.bots))
-    return rows.select("*", F.inline_outer("hits")).drop("hits").where(F.col("metric").isNotNull())
+    rows = join_members(join_projects(keyed, segments), filter_bots(sources.members, audience.bots))
+    # The outer form keeps Spark from copying the whole expression behind ``hits`` into a filter.
+    return rows.select("*", F.inline_outer("hits")).drop("hits").where("metric IS NOT NULL")
 
 
 def filter_counted(activities: DataFrame, metric: Metric) -> DataFrame:

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricboard.functions.literals import literal_table
 from metricboard.metrics import PR_REVIEWS, PRS_OPENED
 from metricboard.models.bots import classify_members
+from metricboard.models.classifier import Scored
 from metricboard.models.lapse import predict_lapses
 from metricboard.models.roles import assign_roles, describe_roles
 from metricboard.operators.filters import filter_live, filter_tenant
 from metricboard.queries import plain_sql as sql
 from metricboard.queries.deployment import MAIN_TENANT, main_contributions, new_warehouse, open_sources
 from metricboard.reports import networks
+from metricboard.sources.table import Layout
+from metricboard.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
+
+def _keep_report(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    warehouse.table(name, Layout(key=())).overwrite(rows)
+
+
+def _with_quality_report(warehouse: Warehouse, scored: Scored) -> DataFrame:
+    quality = literal_table(warehouse.spark, [{"held_out_auc": scored.held_out_auc}], "held_out_auc double")
+    _keep_report(warehouse, "model_quality", quality)
+    return scored.rows
 
 
 def linked_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,17 +85,18 @@ REVIEW_INFLUENCE_SQL = sql.statement(
 
 def bot_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each active member is a bot, by a model learned from the flagged ones."""
-    return classify_members(open_sources(spark, data_dir), new_warehouse(spark).path("bot_model")).rows
+    warehouse = new_warehouse(spark)
+    return _with_quality_report(warehouse, classify_members(open_sources(spark, data_dir), warehouse.path("bot_model")))
 
 
 def contributor_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each contributor of the last quarter of 2024 was to lapse, next to whether they did."""
-    return predict_lapses(main_contributions(open_sources(spark, data_dir)), date(2024, 10, 1)).rows
+    scored = predict_lapses(main_contributions(open_sources(spark, data_dir)), date(2024, 10, 1))
+    return _with_quality_report(new_warehouse(spark), scored)
 
 
 def contributor_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contributor's mix of contributions and the one of five learned roles that it fits best."""
     assigned = assign_roles(main_contributions(open_sources(spark, data_dir)))
-    for role in sorted(describe_roles(assigned).collect()):
-        log.info("contributor role: %s", role.asDict())
+    _keep_report(new_warehouse(spark), "role_summary", describe_roles(assigned))
     return assigned

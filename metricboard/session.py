@@ -104,13 +104,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def with_known_size(rows: DataFrame) -> DataFrame:
+def with_known_size(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Keep ``rows`` as a table in the shared folder, so that Spark plans with their real size.
 
     Spark cannot estimate how much a join leaves of a large table. Once it knows, it broadcasts the
-    rows if they are under its threshold and shuffles them otherwise.
+    rows if they are under its threshold and shuffles them otherwise. ``reader`` moves them to another session.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = Folder(spark, shared_folder(spark)).session_subfolder("sized-")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ from metricboard.session import checkpoint
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
 from metricboard.sources.warehouse import Warehouse
-from metricboard.streaming.runner import catch_up_in_batches
+from metricboard.streaming.runner import catch_up
 
 _TABLE = "retry_backlog"
 _CALCULATION = ["metric_name", "project_slug", "time_range"]
@@ -42,7 +42,7 @@ def update_retry_backlog(sources: Sources, warehouse: Warehouse, *, files_per_ba
     """Read the new attempts, in any order, and add, update or clear their calculations in the backlog."""
     memory = warehouse.table(f"{_TABLE}_attempts", Layout((*_CALCULATION, *_ORDER), ("time_range",)))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         attempts = checkpoint(batch.select(*_CALCULATION, *_ORDER, "started_at", "exit_code"))
         known = memory.read_for_update()
         if known is not None:
@@ -53,4 +53,4 @@ def update_retry_backlog(sources: Sources, warehouse: Warehouse, *, files_per_ba
         retry_backlog(warehouse).update(insert=open_failures(recent), delete=touched)
         memory.update(insert=recent, delete=known)
 
-    catch_up_in_batches(sources.stream("task_runs", files_per_batch=files_per_batch), apply, warehouse, _TABLE)
+    catch_up(sources.stream("task_runs", files_per_batch=files_per_batch), apply, warehouse, _TABLE)

@@ -23,7 +23,7 @@ from metricboard.session import with_known_size
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout
 from metricboard.sources.warehouse import Warehouse
-from metricboard.streaming.runner import catch_up_in_batches
+from metricboard.streaming.runner import catch_up
 
 _CHANGED_LAYOUT = Layout(("id",), ("change_day",), derived={"change_day": lambda: F.to_date("changed_at")})
 
@@ -52,7 +52,7 @@ def follow_changes(
     def current(applied: DataFrame | None) -> DataFrame:
         return sources.activities if applied is None else overlay_activities(sources.activities, applied)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         rejected_changes(warehouse).upsert(invalid_changes(batch))
         applied, news = changed.read_for_update(), winning_changes(batch)
         if applied is not None:
@@ -72,4 +72,4 @@ def follow_changes(
 
     refresh(sources.replace(activities=current(changed.read_for_update())), warehouse, entry, now)
     feed = sources.stream("activity_changes", files_per_batch=files_per_batch)
-    catch_up_in_batches(feed, apply, warehouse, f"{entry.name}_changes")
+    catch_up(feed, apply, warehouse, f"{entry.name}_changes")

@@ -11,7 +11,7 @@ from metricboard.operators.facts import join_projects
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
 from metricboard.sources.warehouse import Warehouse
-from metricboard.streaming.runner import catch_up_in_batches
+from metricboard.streaming.runner import catch_up
 
 _TABLE = "late_arrivals"
 _LAYOUT = Layout(("hour_start", "project_slug"), ("day",), derived={"day": lambda: F.to_date("hour_start")})
@@ -44,4 +44,5 @@ def update_late_arrivals(sources: Sources, warehouse: Warehouse, *, files_per_ba
     """Read the new changes and store the counts of the hours and projects that they add to."""
     changes = sources.stream("activity_changes", files_per_batch=files_per_batch)
     counts = late_change_counts(changes, sources.subprojects)
-    catch_up_in_batches(counts, late_arrivals(warehouse).upsert, warehouse, _TABLE, mode="update")
+    table = late_arrivals(warehouse)
+    catch_up(counts, lambda batch, _: table.upsert(batch), warehouse, _TABLE, mode="update", stateful=True)

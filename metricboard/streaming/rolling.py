@@ -13,7 +13,7 @@ from metricboard.session import checkpoint, with_known_size
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
 from metricboard.sources.warehouse import Warehouse
-from metricboard.streaming.runner import catch_up_in_batches
+from metricboard.streaming.runner import catch_up
 
 _TABLE = "rolling_totals"
 _SIGHTING = ("project_slug", "day", *IDENTITY, "contribution_key")
@@ -38,7 +38,7 @@ def update_rolling_totals(
     """
     history = warehouse.table(f"{_TABLE}_sightings", _SIGHTING_LAYOUT)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         facts = contributions(sources.replace(activities=batch), [metric], audience)
         new = checkpoint(facts.withColumn("day", F.to_date("ts")).select(*_SIGHTING))
         if history.read_for_update() is None:
@@ -52,7 +52,7 @@ def update_rolling_totals(
         rolling_totals(warehouse).upsert(totals.selectExpr(*columns))
         history.append(new)
 
-    catch_up_in_batches(sources.stream("activities", files_per_batch=files_per_batch), apply, warehouse, _TABLE)
+    catch_up(sources.stream("activities", files_per_batch=files_per_batch), apply, warehouse, _TABLE)
 
 
 def _days_around(sightings: DataFrame, first: int, last: int) -> DataFrame:

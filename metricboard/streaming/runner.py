@@ -5,22 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
+from metricboard.session import with_known_size
 from metricboard.sources.warehouse import Warehouse
 
 
-def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
-    """Process all input that is there now, going on from where the stream called ``name`` last stopped."""
+def catch_up(
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    warehouse: Warehouse,
+    name: str,
+    *,
+    mode: str = "append",
+    stateful: bool = False,
+) -> None:
+    """Process all input that is there now, going on from where the stream called ``name`` last stopped.
+
+    ``apply`` gets each batch and its number, and after a failure may get the last one again. The batch of
+    a ``stateful`` stream is stored first, so that reading it twice, or in part, does not touch the state.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        apply(with_known_size(batch, warehouse.spark) if stateful else batch, batch_id)
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
     query = writer.option("checkpointLocation", warehouse.path(f"{name}_position")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def catch_up_in_batches(
-    stream: DataFrame, apply: Callable[[DataFrame], None], warehouse: Warehouse, name: str, mode: str = "append"
-) -> None:
-    """Catch up by passing each batch to ``apply``, which must not mind getting a batch twice."""
-    catch_up(stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch)), warehouse, name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 
 from metricboard.columns import IDENTITY
 from metricboard.functions.dates import utc_to_instant
-from metricboard.functions.literals import time_literal
+from metricboard.functions.literals import literal_table, time_literal
 from metricboard.metrics import Metric
-from metricboard.operators.facts import Audience, contributions
+from metricboard.operators.facts import Audience, credit_activities, key_activities
+from metricboard.operators.steps import distinct_by_identity
 from metricboard.sources.inputs import Sources
+from metricboard.sources.table import Layout, Table
 from metricboard.sources.warehouse import Warehouse
 from metricboard.streaming.runner import catch_up
 
@@ -20,44 +23,42 @@ from metricboard.streaming.runner import catch_up
 GRACE = timedelta(hours=48)
 
 _TABLE = "weekly_counts"
-_SCHEMA = """
+_WEEK = ("project_slug", "date_from", "date_to")
+_FIELDS = """
     project_slug string, date_from date, date_to date, member_id string, platform string, username string,
     contributions bigint
 """
 
+# Each batch adds a folder of its own, which a replay of that batch fills again.
+_LAYOUT = Layout(key=(*_WEEK, *IDENTITY), partition_by=("batch",), sort_by=_WEEK)
 
-def closed_week_counts(facts: DataFrame, clock: DataFrame, grace: timedelta = GRACE) -> DataFrame:
-    """An append stream of each identity's distinct keys per project and Monday week, from on-time rows.
 
-    ``facts`` is a stream of one metric's contributions in arrival order. ``clock`` is a stream of
-    ``reached`` times before which every row has arrived.
+def release_closed_weeks(
+    activities: DataFrame, columns: Sequence[str], clock: DataFrame, grace: timedelta = GRACE
+) -> DataFrame:
+    """An append stream of the distinct ``columns`` of each Monday week's on-time rows, once the week closes.
+
+    ``clock`` is a stream of ``reached`` times before which every activity has arrived.
 
     The event time is the week's close, not ``ts``, and the clock has a watermark of its own. Spark goes
     by the slower of the two, so weeks close by the clock, a row dated in the future just waits for its
-    week, and the state of a week is dropped when it is emitted.
+    week, and the state of a week is dropped when it is released.
     """
-    week = ("closes_at", "project_slug", "date_from", *IDENTITY)
-    date_to = F.date_add("date_from", 7)
-    close = date_to.cast("timestamp_ntz") + F.lit(grace)
+    kept = ("closes_at", "date_from", "date_to", *columns)
+    close = F.col("date_to").cast("timestamp_ntz") + F.lit(grace)
     on_time = (
-        facts.withColumn("date_from", F.trunc("ts", "week"))
+        activities.withColumn("date_from", F.trunc("ts", "week"))
+        .withColumn("date_to", F.date_add("date_from", 7))
         .where(F.col("created_at") < close)
         .withColumn("closes_at", utc_to_instant(close))
-        .select(*week, "contribution_key")
+        .select(*kept)
     )
     ticks = clock.select(utc_to_instant(F.col("reached")).alias("closes_at"))
-    # The facts' watermark also sees the ticks, so that it does not hold a quiet feed's weeks open.
+    # The activities' watermark also sees the ticks, so that it does not hold a quiet feed's weeks open.
     with_ticks = on_time.unionByName(ticks, allowMissingColumns=True).withWatermark("closes_at", "0 seconds")
+    rows = with_ticks.unionByName(ticks.withWatermark("closes_at", "0 seconds"), allowMissingColumns=True)
     # Naming the event time, which is never null, keeps Spark from dropping the ticks before the watermarks.
-    is_fact = F.expr("project_slug IS NOT NULL OR closes_at IS NULL")
-    return (
-        with_ticks.unionByName(ticks.withWatermark("closes_at", "0 seconds"), allowMissingColumns=True)
-        .where(is_fact)
-        .dropDuplicates([*week, "contribution_key"])
-        .groupBy(*week)
-        .agg(F.count("contribution_key").alias("contributions"))
-        .select("project_slug", "date_from", date_to.alias("date_to"), *IDENTITY, "contributions")
-    )
+    return rows.where("date_from IS NOT NULL OR closes_at IS NULL").groupBy(*kept).count().drop("closes_at", "count")
 
 
 def emit_weekly_counts(
@@ -71,18 +72,25 @@ def emit_weekly_counts(
 ) -> None:
     """Read the new activities and append the weeks that have closed by ``now`` to the weekly table.
 
-    The feed must hold every row that arrived before ``now``, in files that follow the order of arrival.
+    The feed must hold every row that arrived before ``now``; with ``files_per_batch``, in files that follow
+    the order of arrival. Members and projects are joined to a week when it is released, as a batch, because
+    only there can Spark split a hot key.
     """
     spark, runs_path = sources.spark, warehouse.path(f"{_TABLE}_runs")
     feed = sources.stream("activities", files_per_batch=files_per_batch)
     this_run = spark.range(1, numPartitions=1).select(time_literal(now).alias("reached"))
 
+    def append(released: DataFrame, batch_id: int) -> None:
+        if not released.isEmpty():
+            counts = distinct_by_identity(credit_activities(released, sources, audience), _WEEK)
+            _table(warehouse).upsert(counts.withColumn("batch", F.lit(batch_id).cast("bigint")))
+
     def advance(clock_rows: DataFrame) -> None:
         clock_rows.write.mode("append").parquet(runs_path)
         arrivals = feed.select(F.least("created_at", time_literal(now)).alias("reached"))
         clock = arrivals.union(spark.readStream.schema(this_run.schema).parquet(runs_path))
-        counts = closed_week_counts(contributions(sources.replace(activities=feed), [metric], audience), clock)
-        catch_up(counts.writeStream.format("parquet").option("path", warehouse.path(_TABLE)), warehouse, _TABLE)
+        weeks = release_closed_weeks(key_activities(feed, [metric], audience), ["segment_id", *IDENTITY, "hits"], clock)
+        catch_up(weeks, append, warehouse, _TABLE, stateful=True)
 
     if files_per_batch:
         # The clock may jump to now only in or after the batch that ends the backlog.
@@ -91,5 +99,10 @@ def emit_weekly_counts(
 
 
 def read_weekly_counts(warehouse: Warehouse) -> DataFrame:
-    """The weeks that have been emitted."""
-    return warehouse.spark.read.schema(_SCHEMA).parquet(warehouse.path(_TABLE))
+    """Each identity's distinct keys, per project, in the weeks that have been emitted."""
+    table = _table(warehouse)
+    return table.read().drop("batch") if table.exists() else literal_table(warehouse.spark, [], _FIELDS)
+
+
+def _table(warehouse: Warehouse) -> Table:
+    return warehouse.table(_TABLE, _LAYOUT)

@@ -84,10 +84,9 @@ def test_a_week_closes_by_the_clock_alone_and_leaves_no_state(spark, warehouse,
 
     emit_weekly_counts(feed.sources, warehouse, ACTIVITIES, Audience("t1"), close)
     assert read_weekly_counts(warehouse).select("member_id", "contributions").collect() == [("m1", 1)]
-    for operator in (0, 1):
-        reader = spark.read.format("statestore").option("operatorId", operator)
-        state = reader.load(warehouse.path("weekly_counts_position"))
-        assert state.select("key.date_from").collect() == [(date(2037, 1, 5),)]
+    position = warehouse.path("weekly_counts_position")
+    assert spark.read.format("state-metadata").load(position).count() == 1
+    assert spark.read.format("statestore").load(position).select("key.date_from").collect() == [(date(2037, 1, 5),)]
 
 
 def test_rolling_totals_with_late_rows_and_a_replayed_batch(spark, warehouse, tmp_path, fail_once_after):
