@@ -8,12 +8,14 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from metricboard.columns import RESULT_KEY
 from metricboard.errors import DataError, SchemaError, SettingError, SyncError
 from metricboard.functions.literals import as_utc
+from metricboard.metrics import METRICS_BY_NAME
 from metricboard.operators.facts import Audience
 from metricboard.operators.filters import Bots
 from metricboard.operators.results import lookup_board
@@ -27,7 +29,11 @@ from metricboard.session import build_session
 from metricboard.sources.inputs import Sources
 from metricboard.sources.jdbc import Database
 from metricboard.sources.warehouse import PROJECT_FOLDER, Warehouse
+from metricboard.streaming.backlog import update_retry_backlog
 from metricboard.streaming.boards import follow_changes
+from metricboard.streaming.late_arrivals import update_late_arrivals
+from metricboard.streaming.rolling import update_rolling_totals
+from metricboard.streaming.weekly import emit_weekly_counts
 
 
 @dataclass(frozen=True)
@@ -91,6 +97,21 @@ def _follow(run: _Run) -> None:
     follow_changes(run.sources, run.warehouse, run.entry(), run.now)
 
 
+def _stream(run: _Run) -> None:
+    """Let a streaming job catch up with its input."""
+    options, tables = run.options, (run.sources, run.warehouse)
+    if options.job in ("weekly", "rolling") and options.tenant_id is None:
+        raise SettingError(f"the {options.job} stream needs --tenant")
+    counted = (METRICS_BY_NAME[options.metric], Audience(options.tenant_id))
+    jobs = {
+        "weekly": partial(emit_weekly_counts, *tables, *counted, run.now),
+        "rolling": partial(update_rolling_totals, *tables, *counted),
+        "late-arrivals": partial(update_late_arrivals, *tables),
+        "backlog": partial(update_retry_backlog, *tables),
+    }
+    jobs[options.job](files_per_batch=options.files_per_batch)
+
+
 def _backfill(run: _Run) -> None:
     """Store the boards of every past week, month, quarter and year."""
     entry = run.entry()
@@ -191,6 +212,12 @@ def _parser() -> argparse.ArgumentParser:
     _add_metric_options(option)
     _add_entry_options(option)
 
+    option = command(_stream)
+    option("job", choices=["weekly", "rolling", "late-arrivals", "backlog"])
+    option("--metric", choices=list(METRICS_BY_NAME), default="activities")
+    option("--tenant", dest="tenant_id")
+    option("--files-per-batch", type=int, metavar="N", help="by default all new files make one batch")
+
     option = command(_backfill, table=True)
     _add_metric_options(option)
     option("--start", type=date.fromisoformat, required=True, help="the first day of the history")

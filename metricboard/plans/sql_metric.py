@@ -8,7 +8,7 @@ instead and return ``project_slug`` and ``time_range``: it then runs once, in a
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import batched
@@ -23,7 +23,7 @@ from metricboard.errors import SchemaError, SettingError
 from metricboard.functions.literals import date_literal
 from metricboard.operators.ranking import number_positions, number_rows, with_position
 from metricboard.operators.results import normalize_result, union_results
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, with_known_size
 from metricboard.sources.inputs import Sources
 
 # The per-context statements that run side by side as one Spark job.
@@ -73,22 +73,26 @@ def run_sql_metric(
     """The statement's rows for ``contexts``, in storage types, with context and ``row_number``.
 
     Parameters are bound as values, so they cannot change the statement; a missing one is an error.
+    ``metric`` is the metric's name, so a column of the statement by that name becomes ``metric_label``.
     """
     contexts = contexts.select(*CONTEXT)
+
+    def storable(rows: DataFrame, reserved: Sequence[str]) -> DataFrame:
+        rows = rows.withColumnRenamed("metric", "metric_label")
+        return with_position(normalize_result(rows, guess_types=guess_types, reserved=reserved))
+
     if metric.covers_all_contexts:
+        contexts = with_known_size(contexts)
         rows = sources.replace(contexts=contexts).query(metric.sql, parameters)
         if not set(_CONTEXT_NAME) <= set(rows.columns):
             raise SchemaError(f"metric {metric.name} reads contexts, so it must return {' and '.join(_CONTEXT_NAME)}")
-        reserved = [name for name in RESULT_HEADER if name not in _CONTEXT_NAME]
-        rows = checkpoint(with_position(normalize_result(rows, guess_types=guess_types, reserved=reserved)))
+        rows = checkpoint(storable(rows, [name for name in RESULT_HEADER if name not in _CONTEXT_NAME]))
         return number_rows(rows, _CONTEXT_NAME, ["_position"]).drop("_position").join(contexts, _CONTEXT_NAME)
 
     def rows_of(context: Row) -> DataFrame:
         values = {name: F.lit(context[name]) for name in ("metric", *_CONTEXT_NAME)}
         values.update({name: date_literal(context[name]) for name in ("date_from", "date_to")})
-        rows = sources.query(metric.sql, {**parameters, **values})
-        rows = normalize_result(rows, guess_types=guess_types, reserved=RESULT_HEADER)
-        return with_position(rows).withColumns(values)
+        return storable(sources.query(metric.sql, {**parameters, **values}), RESULT_HEADER).withColumns(values)
 
     batches = batched(contexts.toLocalIterator(), _STATEMENTS_PER_JOB)
     parts = [checkpoint(union_results(map(rows_of, batch))) for batch in batches]

@@ -7,8 +7,9 @@ import pytest
 from metricboard import SettingError
 from metricboard.cli import main
 from metricboard.plans.entry import entries_from_file
-from metricboard.queries.deployment import NOW
+from metricboard.queries.deployment import MAIN_TENANT, NOW
 from metricboard.sources.jdbc import embedded_database
+from metricboard.sources.table import Layout
 from tests.samples import WEDNESDAY
 
 EXAMPLE_SETTINGS = Path(__file__).parent.parent / "examples" / "entries.toml"
@@ -47,6 +48,21 @@ def test_a_repeated_backfill_leaves_no_row_twice(run, warehouse):
     assert sorted(rows) == [("Beta-X", "7d", 6), ("alpha", "30d", 1), ("alpha", "7d", 6), ("alpha", "7d", 30)]
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        (f"serve --tenant {MAIN_TENANT}", "request_answers"),
+        ("delete --table boards", "pending_after_deletion"),
+        ("apply-changes", "activities"),
+        ("stream backlog", "retry_backlog"),
+        (f"stream weekly --metric commits --tenant {MAIN_TENANT}", "weekly_counts"),
+    ],
+)
+def test_jobs_leave_their_table(run, odd_dir, warehouse, command, table):
+    assert run(command, odd_dir, NOW)[0] == 0
+    assert not warehouse.table(table, Layout(key=())).read().isEmpty()
+
+
 def test_a_bad_setting_ends_with_a_message_and_a_failure_code(run):
     code, printed = run(f"{CALCULATE} fortnight")
     assert code == 1 and "unknown time range 'fortnight'" in printed

@@ -1,8 +1,10 @@
 """Storage types, layouts, cleanup and request jobs on result tables."""
 
 from datetime import datetime, timedelta
+from itertools import pairwise
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +63,19 @@ def test_one_project_is_read_without_the_other_folders(odd, warehouse):
         table.read().collect()
 
 
+def test_files_hold_separate_runs_of_projects_and_bloom_filters_for_extra_columns(spark, warehouse):
+    context = ["'commits' AS metric", "'7d' AS time_range", "DATE '2024' AS date_from", "DATE '2025' AS date_to"]
+    rows = spark.range(40_000).selectExpr(
+        *context, "md5(string(id % 500)) AS project_slug", "id AS row_number", "md5(string(id)) AS member_id"
+    )
+    table = warehouse.results("boards", indexed_columns=["member_id"])
+    table.overwrite(rows)
+    chunks = f"parquet_metadata('{table.data_path}/**/*.parquet') WHERE path_in_schema ="
+    spans = sorted(duckdb.sql(f"SELECT stats_min_value, stats_max_value FROM {chunks} 'project_slug'").fetchall())
+    assert len(spans) > 1 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert all(offset for (offset,) in duckdb.sql(f"SELECT bloom_filter_offset FROM {chunks} 'member_id'").fetchall())
+
+
 def test_clustering_by_a_missing_column_is_rejected(odd, warehouse):
     with pytest.raises(SchemaError, match="colour"):
         warehouse.results("boards", indexed_columns=["colour"]).overwrite(odd.table("stored_boards"))

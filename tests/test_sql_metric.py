@@ -45,6 +45,10 @@ def test_a_value_never_changes_the_statement(run, value):
     assert run(sql, [value], note=value).select("note", "segments").collect() == [(value, 0)]
 
 
+def test_a_statement_may_label_its_own_rows(run):
+    assert run("SELECT 'label' AS metric").select("metric", "metric_label").collect() == [("own", "label")]
+
+
 def test_a_missing_parameter_is_an_error(run):
     with pytest.raises(AnalysisException, match="UNBOUND_SQL_PARAMETER"):
         run("SELECT :forgotten AS value")

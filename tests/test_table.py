@@ -1,4 +1,4 @@
-"""Writable Parquet tables: exact round trips, minimal rewrites and recovery from a stopped write."""
+"""Writable Parquet tables: rows kept exactly, minimal rewrites and recovery from a stopped write."""
 
 from pathlib import Path
 
