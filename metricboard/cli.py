@@ -10,6 +10,7 @@ from dataclasses import dataclass, fields
 from datetime import date, datetime, timezone
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from metricboard.columns import RESULT_KEY
@@ -69,7 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         report = options.command(_Run(options, sources, warehouse, as_utc(options.now or datetime.now(timezone.utc))))
         if report is not None:
             report.show(options.show, truncate=False)
-    except (SettingError, SchemaError, DataError, SyncError, FileNotFoundError) as error:
+    except (SettingError, SchemaError, DataError, SyncError, FileNotFoundError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -15,6 +15,7 @@ from metricboard.operators.boards import board_columns, contribution_totals, con
 from metricboard.operators.calendar import Period
 from metricboard.operators.counting import tally_periods
 from metricboard.operators.facts import Audience, contributions
+from metricboard.operators.periods import within_reach
 from metricboard.operators.ranking import page_depth, take_page
 from metricboard.operators.results import union_results
 from metricboard.plans.entry import Entry, Output
@@ -27,13 +28,18 @@ OWNER = "_entry_name"
 
 @dataclass(frozen=True, eq=False)
 class PendingWork:
-    """One entry's pending ``tasks``, and the metrics and periods that occur among them."""
+    """One entry's pending ``tasks``, and the metrics and periods that occur among them.
+
+    Unless the work ``spans_all_projects``, and where it ``is_sparse``, most activities belong to no pending
+    task, and an extra join that drops them before the counting pays off.
+    """
 
     entry: Entry
     tasks: DataFrame
     metrics: Sequence[Metric | SqlMetric]
     periods: Sequence[Period]
-    spans_all_projects: bool
+    spans_all_projects: bool = False
+    is_sparse: bool = False
 
 
 def group_by_scan(works: Iterable[PendingWork]) -> list[list[PendingWork]]:
@@ -64,6 +70,8 @@ def _counted_rows(sources: Sources, group: Sequence[PendingWork]) -> DataFrame:
     shared = group[0].entry
     projects = None if any(work.spans_all_projects for work in group) else tasks.select("project_slug").distinct()
     facts = contributions(sources, metrics, Audience(shared.tenant_id, shared.bots), projects=projects)
+    if all(work.is_sparse for work in group):
+        facts = within_reach(facts, tasks)
     tasks = never_broadcast(tasks)
     if shared.output is Output.LEADERBOARD:
         rows = board_columns(rank_tally(tally_periods(facts, periods), depth=depth, contexts=tasks), sources.members)

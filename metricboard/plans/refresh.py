@@ -6,7 +6,7 @@ Tasks are rows of a DataFrame, not jobs. However many there are, a run is the sa
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime
@@ -83,7 +83,7 @@ class Refresh:
         tasks = plan_tasks(workloads, results, now, due)
         self._tasks = checkpoint(tasks if only is None else tasks.join(only, list(CONTEXT), "left_semi"))
         # At most three rows per entry, metric and range, whatever the size of the data.
-        self._states = self._tasks.select("entry_name", "metric", "time_range", "state").distinct().collect()
+        self._states = self._tasks.groupBy("entry_name", "metric", "time_range", "state").count().collect()
         has_tasks = {row.entry_name for row in self._states}
         self._new_and_empty = {name for name in tables if results.get(name) is None}
         self._new_and_empty -= {load.entry.table for load in workloads if load.entry.name in has_tasks}
@@ -131,22 +131,27 @@ class Refresh:
         )
 
     def _pending_work(self, load: Workload, metric_names: Collection[str] | None) -> PendingWork | None:
-        entry = load.entry
-        pending = [row for row in self._states if (row.entry_name, row.state) == (entry.name, "pending")]
-        pending = [row for row in pending if metric_names is None or row.metric in metric_names]
-        names, codes = sorted({row.metric for row in pending}), {row.time_range for row in pending}
-        if not pending:
-            if load.problems or entry.table not in self._new_and_empty:
-                return None
-            # With no project to calculate, the table still has to exist, with its columns.
-            names = list(load.metrics)[:1]
+        entry, names, counts = load.entry, set(), Counter()
+        for entry_name, metric, time_range, state, n_tasks in self._states:
+            if entry_name == entry.name and (metric_names is None or metric in metric_names):
+                counts[time_range, state] += n_tasks
+                if state == "pending":
+                    names.add(metric)
         tasks = self._tasks.where("state = 'pending'").where(F.col("entry_name") == entry.name)
+        tasks = tasks.where(F.col("metric").isin(sorted(names))).select(*TASK)
+        if not names:
+            # With no project to calculate, a new table still has to exist, with its columns.
+            wanted = entry.table in self._new_and_empty and not load.problems
+            return PendingWork(entry, tasks, list(load.metrics.values()), periods=[]) if wanted else None
+        periods = [period for period in load.periods if counts[period.time_range, "pending"]]
+        longest = max(periods, key=lambda period: period.date_to - period.date_from).time_range
         return PendingWork(
             entry,
-            tasks.where(F.col("metric").isin(names)).select(*TASK),
-            metrics=[load.metrics[name] for name in names],
-            periods=[period for period in load.periods if period.time_range in codes],
-            spans_all_projects=bool(pending) and entry.projects == ALL_PROJECTS and not self._narrowed,
+            tasks,
+            metrics=[load.metrics[name] for name in sorted(names)],
+            periods=periods,
+            spans_all_projects=entry.projects == ALL_PROJECTS and not self._narrowed,
+            is_sparse=self._narrowed or counts[longest, "pending"] < counts[longest, "skipped"],
         )
 
     def _calculate(self, group: Sequence[PendingWork]) -> DataFrame | None:
