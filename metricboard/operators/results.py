@@ -83,15 +83,17 @@ def matching_rows(results: DataFrame, contexts: DataFrame, keys: str | Iterable[
     return results.join(contexts.select(*on).distinct(), on, "left_semi")
 
 
-def superseded_rows(results: DataFrame, contexts: DataFrame, now: datetime) -> DataFrame:
-    """The stored rows that newly calculated ``contexts`` make obsolete.
+def superseded_rows(results: DataFrame, contexts: DataFrame, now: datetime, *, with_own: bool = False) -> DataFrame:
+    """The stored rows that newly calculated ``contexts`` make obsolete; ``with_own`` adds the contexts' own.
 
     They have a context's metric, project and range, start and end before it, and are from before today.
     """
-    same_board = " AND ".join(f"old.{name} = new.{name}" for name in _BOARD)
-    earlier = F.expr(f"{same_board} AND old.date_from < new.date_from AND old.date_to < new.date_to")
-    old = results.where(F.col("last_calculated_at") < time_literal(now.date()))
-    return old.alias("old").join(contexts.alias("new"), earlier, "left_semi")
+    same_board = F.expr(" AND ".join(f"old.{name} = new.{name}" for name in _BOARD))
+    obsolete = F.expr("old.date_from < new.date_from AND old.date_to < new.date_to")
+    obsolete &= F.col("old.last_calculated_at") < time_literal(now.date())
+    if with_own:
+        obsolete |= F.expr("old.date_from = new.date_from AND old.date_to = new.date_to")
+    return results.alias("old").join(contexts.alias("new"), same_board & obsolete, "left_semi")
 
 
 def newest_boards(results: DataFrame) -> DataFrame:

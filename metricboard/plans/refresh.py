@@ -196,13 +196,15 @@ def _store_rows(table: Table, entry: Entry, rows: DataFrame, contexts: DataFrame
     if stored is None:
         table.overwrite(rows)
         return
+    doomed = []
     if entry.delete_keys:
-        doomed = matching_rows(stored, contexts, entry.delete_keys)
+        doomed.append(matching_rows(stored, contexts, entry.delete_keys))
     elif entry.merge:
-        doomed = rows = checkpoint(keep_first_calculation_time(rows, stored))
-    else:
-        doomed = matching_rows(stored, contexts)
-    doomed = doomed.select(*RESULT_KEY)
+        rows = checkpoint(keep_first_calculation_time(rows, stored))
+        doomed.append(rows)
+    replaces_contexts = not doomed
     if entry.cleanup:
-        doomed = doomed.union(superseded_rows(stored, contexts, now).select(*RESULT_KEY))
-    table.update(insert=rows, delete=doomed)
+        doomed.append(superseded_rows(stored, contexts, now, with_own=replaces_contexts))
+    elif replaces_contexts:
+        doomed.append(matching_rows(stored, contexts))
+    table.update(insert=rows, delete=union_results(part.select(*RESULT_KEY) for part in doomed))
