@@ -70,7 +70,7 @@ def number_positions(rows: DataFrame, group_by: Sequence[str]) -> DataFrame:
     earlier = F.sum("size").over(Window.partitionBy(*group_by).orderBy("_partition")) - F.col("size")
     shifts = pieces.select(*group_by, "_partition", (earlier + 1 - F.col("first")).alias("_shift"))
     return (
-        rows.join(shifts, [*group_by, "_partition"])
+        rows.join(with_known_size(shifts), [*group_by, "_partition"])
         .withColumn("row_number", (F.col("_position") + F.col("_shift")).cast("int"))
         .drop("_partition", "_position", "_shift")
     )

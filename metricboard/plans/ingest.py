@@ -37,6 +37,7 @@ def apply_changes(sources: Sources, warehouse: Warehouse, changes: DataFrame) ->
     """Merge the next part of the change feed into the warehouse's copy of the fact table.
 
     Only the tenant months that gain or lose a row are rewritten. A missing copy starts from ``sources``.
+    Changes may be in any order within a part, but parts must be applied oldest first.
     """
     rejected_changes(warehouse).upsert(invalid_changes(changes))
     table, winners = warehouse.activities(), checkpoint(winning_changes(changes))
