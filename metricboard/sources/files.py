@@ -39,9 +39,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a file, or give it a new text."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file, or give it new content."""
         stream = self._system.create(self._resolve(name), True)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
