@@ -8,15 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricboard.errors import SettingError
+from metricboard.llm.decontamination import find_contamination
 from metricboard.llm.fingerprints import changed_paragraphs, fingerprint_neighbours, likeness, merkle_tree
+from metricboard.llm.language import identify_languages, train_language_model
 from metricboard.llm.line_dedup import dedup_lines
+from metricboard.llm.near_dedup import near_duplicate_classes
 from metricboard.llm.pieces import encode_pieces
+from metricboard.llm.substring_dedup import dedup_substrings
 from metricboard.llm.token_counts import count_tokens
 from metricboard.llm.token_files import read_token_files, write_token_files
+from metricboard.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
 from metricboard.session import apply_defaults, shared_folder
 from metricboard.sources.files import Folder
 
@@ -58,12 +63,34 @@ GROUP BY doc_id
 """
 
 
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, verbatim or with other numbers, names and units."""
+    return find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 512 tokens."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(BYTE_TOKENIZER))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether it was held out from training."""
+    scores = score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the labels, apart from the quarter that is held out to measure it."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out())
+    return train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def merkle_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each document's fingerprint responds when the start of the next document replaces its last quarter.
 
@@ -93,6 +120,42 @@ def huffman_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each web page's language, with a text model that is trained on all documents."""
+    model = train_language_model(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 words or more that an earlier document has."""
+    kept = dedup_substrings(read_table(spark, data_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+SUBSTRING_DEDUP_SQL = r"""
+WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS parts FROM documents),
+words AS (SELECT doc_id, unnest(parts) AS word, generate_subscripts(parts, 1) AS position FROM split),
+windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 50 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY position ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
+judged AS (
+    SELECT doc_id, word, position, passage IS NOT NULL AND doc_id > min(doc_id) OVER (PARTITION BY passage) AS repeated
+    FROM windows),
+marked AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY position ROWS 49 PRECEDING) AS removed FROM judged)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def minhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles, and a similarity of 0.8 or more."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=5, threshold=0.8)
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's piece ids and of their decoded text, and the source bytes that the pieces span."""
     encoded = encode_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(PIECE_TOKENIZER), decode=True)
