@@ -49,18 +49,23 @@ class Normalizer:
 
     def normalize(self, texts: Ragged) -> tuple[Ragged, Ragged]:
         """The normalized bytes of each text, and its alignment: each byte's source offset, and then the end's."""
+        text, origins, is_blank = texts, _character_starts(texts.values), texts.values == _SPACE
         if self._map:
-            text, origins = self._map.apply(texts)
-        else:
-            text, origins = texts, _character_starts(texts.values)
+            places, sizes, replacements = self._map.matches(texts)
+            text, origins = _splice(text, origins, places, sizes, replacements)
+            is_one_space = (replacements.lengths() == 1) & (replacements.reduce(np.maximum) == _SPACE)
+            is_blank[Ragged.ranges(places, sizes).values] = np.repeat(is_one_space, sizes)
         if self._squeeze:
             keep = ~_extra_spaces(text, origins)
             text, origins = text.where(keep), origins[keep]
         if self._prefix:
             filled = text.lengths() > 0
-            firsts = text.bounds[:-1][filled]
+            firsts, starts = text.bounds[:-1][filled], texts.bounds[:-1][filled]
+            if self._squeeze:
+                others = np.flatnonzero(~is_blank)
+                starts = others[np.searchsorted(others, starts)]
             text = Ragged.of_lengths(np.insert(text.values, firsts, _SPACE), text.lengths() + filled)
-            origins = np.insert(origins, firsts, origins[firsts])
+            origins = np.insert(origins, firsts, starts)
 
         spaces = np.flatnonzero(text.values == _SPACE)
         marks = Ragged(np.tile(_MARK_BYTES, len(spaces)), np.arange(len(spaces) + 1) * len(_MARK_BYTES))
@@ -88,8 +93,8 @@ class CharacterMap:
         self._terminators = np.flatnonzero(self._strings == 0)
         self._protected = re.compile(b"|".join(map(re.escape, sorted(protected, key=len, reverse=True))))
 
-    def apply(self, texts: Ragged) -> tuple[Ragged, np.ndarray]:
-        """Replace the longest key at each place, from left to right. Also gives each new byte's place in ``texts``."""
+    def matches(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray, Ragged]:
+        """The places, sizes and replacements of the keys that a scan from the left takes, always the longest."""
         sizes, targets = self._longest_keys(texts)
         if self._protected.pattern:
             content = texts.values.tobytes()
@@ -100,8 +105,7 @@ class CharacterMap:
         places = places[targets[places] >= 0]
         starts = targets[places]
         spans = Ragged.ranges(starts, self._terminators[np.searchsorted(self._terminators, starts)] - starts)
-        replacements = spans.holding(self._strings[spans.values])
-        return _splice(texts, _character_starts(texts.values), places, sizes[places], replacements)
+        return places, sizes[places], spans.holding(self._strings[spans.values])
 
     def _longest_keys(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all characters at once: the size of each one's longest key, and where its value starts."""

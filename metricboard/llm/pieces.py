@@ -90,7 +90,9 @@ class _Model:
         return pa.array([self.library.decode(ids.values[start:end].tolist()) or "" for start, end in rows], pa.string())
 
 
-_load = lru_cache(maxsize=2)(_Model)
+@lru_cache(maxsize=2)
+def _load(model: bytes) -> _Model:
+    return _Model(model)
 
 
 class _Encoder:
