@@ -10,15 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricboard.llm.bloom import BloomFilter
 from metricboard.llm.corpus import keyed_rows, keyed_texts, staged
 from metricboard.llm.tasks import Columns, map_texts
 from metricboard.llm.templates import KIND_MASK, NAME, TemplateReader
 
 _WINDOWS = "n_tokens int, windows array<struct<position: int, template: long, slots: array<long>>>"
 
-# The Bloom filter has two probes and this many bits per benchmark window, but never more than 32 MB in all.
-_FILTER_BITS_EACH, _MOST_FILTER_BITS = 256, 1 << 28
-
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 8, min_tokens: int = 13) -> DataFrame:
     """For every row: ``doc_id``, whether it is ``contaminated``, and the item of ``benchmark`` that it matches best.
@@ -53,7 +51,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 8,
 def _screen(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> tuple[DataFrame, DataFrame]:
     """The ``doc_id`` and ``doc`` of all rows, and the matches that count. The texts are read once and stay put."""
     items = _item_windows(benchmark, window)
-    reader = partial(_window_reader, window, _bloom_filter(items))
+    reader = partial(_window_reader, window, BloomFilter(items.select("template"), bits_each=256))
     screened = staged(map_texts(keyed_texts(docs), reader, _WINDOWS, keep=["doc_id", "doc"]))
     hits = screened.select("doc", F.inline("windows")).join(items, "template")
     return screened.select("doc_id", "doc"), _consistent_matches(hits, window, min_tokens)
@@ -68,32 +66,14 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return staged(windows.withColumnsRenamed({"position": "item_position", "slots": "item_slots"}))
 
 
-def _bloom_filter(items: DataFrame) -> np.ndarray:
-    """A bitmap of the items' templates. It only spares the join most windows; a fuller one loses no match."""
-    bits = min(1 << (max(items.count(), 1) * _FILTER_BITS_EACH).bit_length(), _MOST_FILTER_BITS)
-    probes = items.selectExpr(f"explode(array(template & {bits - 1}, shiftright(template, 32) & {bits - 1})) AS bit")
-    words = probes.groupBy(F.expr("shiftright(bit, 6)")).agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))")).toArrow()
-    bitmap = np.zeros(bits // 64, "<i8")
-    bitmap[words[0].to_numpy()] = words[1].to_numpy()
-    return bitmap.view(np.uint8)
-
-
-def _window_reader(window: int, bitmap: np.ndarray | None) -> Callable[[pa.RecordBatch], Columns]:
-    """A function that lists the windows of a batch that pass the Bloom filter, or all if there is none."""
+def _window_reader(window: int, wanted: BloomFilter | None) -> Callable[[pa.RecordBatch], Columns]:
+    """A function that lists the windows of a batch that pass the filter, or all if there is none."""
     reader = TemplateReader(window)
 
-    def is_set(probes: np.ndarray) -> np.ndarray:
-        bit = probes & (8 * len(bitmap) - 1)
-        return bitmap[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
-
     def read(batch: pa.RecordBatch) -> Columns:
         windows = reader.windows(batch["text"])
         templates = windows.hashes.values.view(np.int64)
-        if bitmap is None:
-            places = np.arange(len(templates))
-        else:
-            places = np.flatnonzero(is_set(templates))
-            places = places[is_set(templates[places] >> 32)]
+        places = np.arange(len(templates)) if wanted is None else wanted.passing(templates)
         return [windows.tokens.lengths(), windows.to_arrow(places)]
 
     return read

@@ -22,6 +22,9 @@ _OPEN = 4
 # A window with fewer plain words, such as a row of figures, is no template: it matches only with its own values.
 _LEAST_WORDS = 3
 
+# A longer run of names or numbers is a heading or a table, and not one value.
+_MOST_SLOT_TOKENS = 3
+
 _TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+|[%$€£¥°]")
 
 # English numbers that are written out.
@@ -69,7 +72,7 @@ class Windows:
 class TemplateReader:
     """Turns one task's texts into template windows, ignoring case, spacing and punctuation.
 
-    A capitalized word is taken for a name. Adjacent names, like adjacent numbers, fill a single slot.
+    A capitalized word is taken for a name. A few adjacent names, or numbers, fill a single slot.
     """
 
     def __init__(self, size: int) -> None:
@@ -91,11 +94,8 @@ class TemplateReader:
 def _word_tokens(word: str) -> list[int]:
     if word.isalpha():
         return [_token(word) | _OPEN]
-    parts = _TOKEN.findall(word)
-    tokens = [_token(part) | (_OPEN if f"{part}-" in word[:64] else 0) for part in parts]
-    if parts and word.endswith(parts[-1]):
-        tokens[-1] |= _OPEN
-    return tokens
+    parts = _TOKEN.finditer(word)
+    return [_token(part[0]) | (_OPEN if word[part.end() : part.end() + 1] in ("", "-") else 0) for part in parts]
 
 
 def _token(text: str) -> int:
@@ -119,8 +119,11 @@ def _merge_slots(tokens: Ragged) -> Ragged:
     continues[1:-1] = (kinds[1:] == kinds[:-1]) & (kinds[1:] != WORD) & (flags[:-1] & _OPEN > 0)
     continues[tokens.bounds] = False
     later = np.flatnonzero(continues)
-    heads = np.maximum.accumulate(np.where(continues[later - 1], 0, later - 1))
-    np.add.at(values, heads, hash_pair(values[later], (later - heads).astype(np.uint64)) << 3)
+    runs = Ragged(later, np.append(np.flatnonzero(~continues[later - 1]), len(later)))
+    continues[later] = (runs.lengths() < _MOST_SLOT_TOKENS)[runs.owners()]
+    runs = runs.where(continues[later])
+    steps = runs.positions() + 1
+    np.add.at(values, runs.values - steps, hash_pair(values[runs.values], steps.astype(np.uint64)) << 3)
     return tokens.holding(values).where(~continues[:-1])
 
 
