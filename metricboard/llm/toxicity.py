@@ -7,8 +7,11 @@ each distinct word. The margins of a document's sentences are calibrated into on
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,9 @@ _SENTENCE_WORDS = 24
 # A word marks the sentences that make a document toxic if its G statistic and its rate ratio reach these.
 _CUE_SIGNIFICANCE, _CUE_RATIO = 15.0, 10.0
 
+# A cue of this significance is also taught in disguise, so many times, with one letter inserted.
+_CLEAR_CUE, _DISGUISES = 100.0, 24
+
 _SENTENCES_AT_ONCE = 2048
 
 # The space between two letters that each stand alone, as in "i d i o t".
@@ -53,9 +59,9 @@ def train_toxicity(
     *,
     max_documents: int = 4000,
     max_chars: int = 4_000_000,
-    max_sentences: int = 30_000,
+    max_sentences: int = 21_000,
     landmarks: int = 384,
-    cost: float = 1.0,
+    cost: float = 4.0,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` (``doc_id``, ``toxic``) marks with 1 or 0.
 
@@ -122,11 +128,15 @@ class _Sentences:
         return self.words.holding(per_word[self.words.values]).reduce(operation)
 
     def evidence(self, word_weights: np.ndarray, bias: float) -> np.ndarray:
-        """For each text: 1, how toxic its worst sentence is, and the number and the share of toxic sentences."""
-        degrees = self.texts.holding(np.clip(self.fold(word_weights, np.add) + bias + 0.5, 0, 1))
-        toxic = degrees.reduce(np.add)
-        share = toxic / np.maximum(self.texts.lengths(), 1)
-        return np.column_stack([np.ones(len(toxic)), degrees.reduce(np.maximum), np.log1p(toxic), np.sqrt(share)])
+        """For each text: 1, how toxic its worst sentence is, how toxic all are together, and its length if any is.
+
+        The last lets calibration allow for the chance hits that a long text has.
+        """
+        margins = self.texts.holding(self.fold(word_weights, np.add) + bias)
+        worst = sigmoid(4 * margins.reduce(np.maximum, empty=bias))
+        toxic = margins.holding(np.clip(margins.values + 0.5, 0, 3)).reduce(np.add)
+        length = np.log1p(self.texts.holding(self.words.lengths()).reduce(np.add) / 100)
+        return np.column_stack([np.ones(len(toxic)), worst, np.log1p(toxic), worst * length])
 
 
 class _Scorer:
@@ -179,8 +189,9 @@ def _fit(
     cues = _top(suspicion, landmarks // 2)
     closeness = _closeness(vocabulary, cues, in_clean > 0)
     # The other landmarks let the machine excuse clean words: those most like a cue, and the most frequent.
-    chosen = [cues, _top(closeness**2 * np.sqrt(in_clean), landmarks * 3 // 8), _top(in_clean, landmarks // 8)]
-    kernel = LandmarkKernel(vocabulary[np.unique(np.concatenate(chosen))])
+    near_misses = _top(closeness**2 * np.sqrt(in_clean), landmarks * 3 // 8)
+    harmless = vocabulary[np.setdiff1d(np.concatenate([near_misses, _top(in_clean, landmarks // 8)]), cues)]
+    kernel = LandmarkKernel([*vocabulary[cues], *harmless])
 
     worst = sentences.fold(suspicion, np.maximum)
     bar = np.minimum(sentences.texts.holding(worst).reduce(np.maximum), _CUE_SIGNIFICANCE)
@@ -188,16 +199,20 @@ def _fit(
     positives = np.flatnonzero(usable & toxic[owners] & (worst >= bar[owners]) & (worst > 0))[: max_sentences // 3]
     # Clean sentences far from every cue would not become support vectors, so the closest ones are taken.
     nearness = (usable & ~toxic[owners]) * (1 + sentences.fold(closeness, np.maximum))
-    training = np.concatenate([positives, _top(nearness, max_sentences - len(positives))])
-
-    whitening = kernel.whitening()
-    features = _sentence_features(sentences.words.take(training), vocabulary, kernel, whitening)
-    weights = fit_svm(features, np.arange(len(training)) < len(positives), cost)
+    training = sentences.words.take(np.concatenate([positives, _top(nearness, max_sentences - len(positives))]))
+
+    # Disguised cues and the clean landmarks follow as sentences of one word.
+    disguised = _disguised(vocabulary[cues[suspicion[cues] >= _CLEAR_CUE]])
+    alone, whitening = np.array([*disguised, *harmless, ""], object), kernel.whitening()
+    parts = ((training, vocabulary), (Ragged.singles(np.arange(len(alone))), alone))
+    features = np.vstack([_sentence_features(*part, kernel, whitening) for part in parts])
+    positive = np.concatenate([np.arange(len(training)) < len(positives), np.arange(len(alone)) < len(disguised)])
+    weights = fit_svm(features, positive, cost)
     coefficients, bias = whitening @ weights[1:], float(weights[0])
 
     evidence, labels = sentences.evidence(kernel.weigh(vocabulary, coefficients), bias)[is_original], toxic[is_original]
     shares = np.where(labels, toxic_share / labels.mean(), (1 - toxic_share) / (1 - labels.mean()))
-    calibration = fit_logistic(evidence, labels, shares, penalty=0.1)
+    calibration = fit_logistic(evidence, labels, shares, penalty=0.03)
     return ToxicityModel(tuple(kernel.landmarks), tuple(coefficients.tolist()), bias, tuple(calibration.tolist()))
 
 
@@ -233,6 +248,12 @@ def _closeness(vocabulary: np.ndarray, cues: np.ndarray, wanted: np.ndarray) ->
     return closeness
 
 
+def _disguised(words: Iterable[str]) -> list[str]:
+    letters = cycle(ascii_lowercase)
+    cuts = ((word, 1 + number * (len(word) - 1) // _DISGUISES) for word in words for number in range(_DISGUISES))
+    return [word[:at] + next(letters) + word[at:] for word, at in cuts]
+
+
 def _sentence_features(words: Ragged, vocabulary: np.ndarray, kernel: LandmarkKernel, whitening: np.ndarray) -> np.ndarray:
     """For each row of words: 1, and the sum of its words' Nyström features."""
     features = np.ones((len(words), 1 + whitening.shape[1]), np.float32)
