@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,16 @@ REVIEW_COMMENT_TYPES = ("pull_request-comment", "pull_request-review-thread-comm
 REVIEW_TYPES = ("pull_request-reviewed", *REVIEW_COMMENT_TYPES)
 CONTRIBUTION_TYPES = (*COMMIT_TYPES, *ISSUE_TYPES, *PULL_REQUEST_TYPES, *REVIEW_TYPES)
 
+# The parser options for standard JSON of any size.
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+
+# A value that no stored text can hold, because it is drawn anew for every run.
+_END_MARK = uuid.uuid4().hex
+
 
 def is_commit() -> Column:
     """Whether the activity is the authoring, committing or co-authoring of a commit."""
@@ -36,7 +48,9 @@ def url_key(url: Column | str = "url") -> Column:
 def on_main_branch(attributes: Column | str = "attributes") -> Column:
     """Whether ``attributes`` is a JSON object whose ``isMainBranch`` is ``true`` or ``"true"``. Never null.
 
-    The text is read as an array's element, because only then does the parser reject trailing junk.
+    The parser ignores whatever follows a complete value. So the text is read as the first element of an array,
+    and is a single valid value only if the next and last element is the end mark. Of repeated keys the last counts.
     """
-    document = F.try_parse_json(F.concat(F.lit("["), attributes, F.lit("]")))
-    return F.try_variant_get(document, "$[0].isMainBranch", "string").eqNullSafe("true")
+    marked = F.concat(F.lit("["), attributes, F.lit(f',{{"isMainBranch":"{_END_MARK}"}}]'))
+    flags = F.from_json(marked, "array<struct<isMainBranch: string>>", _STRICT_JSON)["isMainBranch"]
+    return flags.eqNullSafe(F.lit(["true", _END_MARK]))

@@ -58,6 +58,9 @@ def predict_lapses(contributions: DataFrame, day: date, *, training_quarters: in
     """Give the members active in the quarter of ``day`` a ``lapse_score``, learned from the quarters before.
 
     No activity after that quarter affects a score. Where the next quarter is over, ``lapsed`` is the truth.
+
+    The training rows are bounded: all members of the ``training_quarters`` quarters before that one, so that the
+    model follows recent behaviour. Their features still look back over the whole history.
     """
     target, quarter = 4 * day.year + (day.month - 1) // 3, F.col("quarter")
     history = checkpoint(member_quarters(contributions).where(quarter.between(target - training_quarters, target)))
