@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +15,13 @@ from pyspark.sql import functions as F
 from metricboard.columns import IDENTITY, PERIOD, SCOPE
 from metricboard.operators.calendar import Period, period_table
 from metricboard.operators.periods import PeriodIndex, PeriodMask
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, with_known_size
 
 _KEY_LOOKS_LIKE_ID = "(octet_length(contribution_key) = 36 AND substr(contribution_key, 9, 1) = '-')"
 
+# Beyond this many periods, each identity is active in few of them, and a range join is cheaper than a sum for each.
+_FEW_PERIODS = 64
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -46,19 +48,14 @@ class Tally:
 
 def count_keys(contributions: DataFrame, periods: Sequence[Period], by: Sequence[str]) -> DataFrame:
     """The distinct non-null keys, as ``contributions``, of each ``by`` group in each period it has rows in."""
-
-    def count(mask: PeriodMask) -> DataFrame:
-        counts = _counts_per_window(contributions, mask, by, with_identities=False)
-        return mask.unfold(counts).selectExpr(*by, *PERIOD, "counts[slot] AS contributions")
-
-    periods, size = list(dict.fromkeys(periods)), PeriodMask.MAX_PERIODS
-    masks = (PeriodMask(periods[start : start + size]) for start in range(0, len(periods) or 1, size))
-    return reduce(DataFrame.union, map(count, masks)).where("contributions IS NOT NULL")
+    mask = PeriodMask(periods)
+    counts = mask.unfold(_counts_per_window(contributions, mask, by, with_identities=False))
+    return counts.selectExpr(*by, *PERIOD, "counts[slot] AS contributions").where("contributions IS NOT NULL")
 
 
 def tally_periods(contributions: DataFrame, periods: Sequence[Period], by: Sequence[str] = SCOPE) -> Tally:
     """Tally the same periods for every ``by`` group, with one scan and, for a few periods, two shuffles."""
-    if len(periods) > PeriodMask.MAX_PERIODS:
+    if len(periods) > _FEW_PERIODS:
         table = period_table(contributions.sparkSession, dict.fromkeys(periods))
         return _tally_by_day(contributions, PeriodIndex(table, slices=64), by, on=())
     mask = PeriodMask(periods, compare=True)
@@ -89,39 +86,42 @@ def _counts_per_window(
 
     Most keys are the activity's own UUID. No two rows share one, so these rows are simply counted before
     the first shuffle, which halves it. That would be wrong if another row's key, say a commit hash, were
-    such an id; so if the scan meets a key that even looks like one, every key is compared after all.
+    such an id. So a group that has both own ids and other keys that look like them is counted again, key by key.
     """
     counted = (*by, "is_total", *IDENTITY) if with_identities else by
 
-    def count(is_own_id: str, is_lookalike: str) -> DataFrame:
-        rows = mask.tag(contributions).selectExpr(
+    def count(facts: DataFrame, is_own_id: str, is_lookalike: str) -> DataFrame:
+        rows = mask.tag(facts).selectExpr(
             *(name for name in counted if name != "is_total"),
             "mask",
             f"IF({is_own_id}, NULL, contribution_key) AS shared_key",
             f"IF({is_own_id}, mask, NULL) AS own_mask",
             f"{is_lookalike} AS lookalike",
         )
-        lookalike = F.expr("bool_or(lookalike) AS lookalike")
-        totals = [F.expr("bit_or(mask) AS mask"), F.expr("count(own_mask) AS own_ids"), lookalike]
+        totals = [mask.union().alias("mask"), *map(F.expr, ("count(own_mask) AS own_ids", "bool_or(lookalike) AS lookalike"))]
         key = [*by, "shared_key", "own_mask"]
         keys = _per_identity_and_total(rows, key, *totals) if with_identities else rows.groupBy(*key).agg(*totals)
         keys = keys.withColumn("keys", F.expr("IF(shared_key IS NULL, own_ids, 1L)"))
-        return checkpoint(keys.groupBy(*counted).agg(mask.sums("keys").alias("counts"), lookalike))
+        doubtful = F.expr("bool_or(lookalike) AND max(own_ids) > 0 AS doubtful")
+        return checkpoint(keys.groupBy(*counted).agg(mask.sums("keys").alias("counts"), doubtful))
 
-    if "id" in contributions.columns:
-        counts = count(*(f"contribution_key {test} id AND {_KEY_LOOKS_LIKE_ID}" for test in ("=", "!=")))
-        if not counts.where("lookalike").count():
-            return counts
-    return count("false", "false")
+    if "id" not in contributions.columns:
+        return count(contributions, "false", "false")
+    counts = count(contributions, *(f"contribution_key {test} id AND {_KEY_LOOKS_LIKE_ID}" for test in ("=", "!=")))
+    if not counts.where("doubtful").count():
+        return counts
+    groups = with_known_size(counts.where("doubtful").select(F.struct(*by).alias("group")).distinct())
+    in_doubt = F.struct(*by) == F.col("group")
+    recounted = count(contributions.join(groups, in_doubt, "left_semi"), "false", "false")
+    return counts.join(groups, in_doubt, "left_anti").unionByName(recounted)
 
 
 def _tally_by_day(contributions: DataFrame, index: PeriodIndex, by: Sequence[str], on: Sequence[str]) -> Tally:
     counted = (*by, "is_total", *IDENTITY)
     days = index.narrow(contributions).withColumn("day", F.to_date("ts"))
     key_days = _per_identity_and_total(days, [*by, "contribution_key", "day"])
-    sightings = with_previous_day(key_days, [*counted, "contribution_key"]).selectExpr(
-        *counted, "day", "previous_day", "IF(contribution_key IS NULL, 0L, 1L) AS keys"
-    )
+    sightings = with_previous_day(key_days, [*counted, "contribution_key"]).groupBy(*counted, "day", "previous_day")
+    sightings = sightings.agg(F.count("contribution_key").alias("keys"))
     new_keys = "IF(previous_day >= IF(is_current, date_from, prev_from), 0L, keys)"
     counts = (
         index.join(sightings, on, together=by)

@@ -13,6 +13,7 @@ from metricboard.functions.activity import activity_key, is_commit, on_main_bran
 from metricboard.functions.text import has_text
 from metricboard.metrics import Metric
 from metricboard.operators.filters import Bots, filter_bots, filter_live, filter_projects, filter_tenant, filter_types
+from metricboard.operators.periods import reach_of
 from metricboard.session import with_known_size
 from metricboard.sources.inputs import Sources
 
@@ -81,9 +82,18 @@ def credit_activities(
     segments = sources.subprojects
     if projects is not None:
         segments = with_known_size(filter_projects(segments, projects))
-    rows = join_members(join_projects(keyed, segments), filter_bots(sources.members, audience.bots))
-    # The outer form keeps Spark from copying the whole expression behind ``hits`` into a filter.
-    return rows.select("*", F.inline_outer("hits")).drop("hits").where("metric IS NOT NULL")
+    return _per_hit(join_members(join_projects(keyed, segments), filter_bots(sources.members, audience.bots)))
+
+
+def credit_within_reach(keyed: DataFrame, sources: Sources, audience: Audience, contexts: DataFrame) -> DataFrame:
+    """``credit_activities`` for only those rows whose metric, project and time one of ``contexts`` can need.
+
+    The first join both finds the project and drops all other rows, so few are left to meet the members.
+    """
+    segments = sources.subprojects.where(has_text("project_slug")).selectExpr("id AS segment_id", "project_slug")
+    reach = with_known_size(reach_of(contexts).join(segments, "project_slug"))
+    rows = _per_hit(keyed).join(reach, ["metric", "segment_id"]).where("ts >= _start AND ts < _end")
+    return join_members(rows.drop("_start", "_end"), filter_bots(sources.members, audience.bots))
 
 
 def filter_counted(activities: DataFrame, metric: Metric) -> DataFrame:
@@ -105,6 +115,11 @@ def _with_hits(activities: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     return activities.withColumns(helpers).withColumn("hits", hits).drop(*helpers)
 
 
+def _per_hit(keyed: DataFrame) -> DataFrame:
+    # The outer form keeps Spark from copying the whole expression behind ``hits`` into a filter.
+    return keyed.select("*", F.inline_outer("hits")).drop("hits").where("metric IS NOT NULL")
+
+
 def _hit(metric: Metric) -> Column:
     counted, key = (F.expr(part) if isinstance(part, str) else part for part in (metric.where, metric.key))
     if metric.types is not None:

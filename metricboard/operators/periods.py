@@ -13,23 +13,20 @@ from metricboard.columns import SCOPE
 from metricboard.functions.literals import literal_rows
 from metricboard.operators.calendar import ALL_TIME_START, PERIOD_FIELDS, Period, each_period, with_comparison_window
 from metricboard.operators.filters import filter_period
-from metricboard.session import with_known_size
+from metricboard.session import never_broadcast, with_known_size
 
 
 class PeriodMask:
-    """A few periods that all rows share, as the bits of one number.
+    """Periods that all rows share, as the bits of one number or, where they are many, of an array of numbers.
 
     Periods overlap, and distinct counts cannot be added up from smaller ones. Instead of repeating a row
-    for each period, give it a ``mask`` with one bit per window that holds it. ``bit_or`` over the rows
+    for each period, give it a ``mask`` with one bit per window that holds it. The ``union`` over the rows
     of a key then says in which windows the key occurs, and every row is shuffled only once.
     """
 
-    # A period and its comparison window take at most two of the 63 usable bits.
-    MAX_PERIODS = 31
+    WORD_BITS = 63
 
     def __init__(self, periods: Sequence[Period], *, compare: bool = False) -> None:
-        if len(periods) > self.MAX_PERIODS:
-            raise ValueError(f"a mask holds at most {self.MAX_PERIODS} periods")
         self._slots: dict[tuple[date, date], int] = {}
         self._periods = []
         for period in dict.fromkeys(periods):
@@ -38,41 +35,55 @@ class PeriodMask:
             self._periods.append({**asdict(period), "slot": slot, "prev_slot": prev_slot})
         self._edges = sorted({day for start, end in self._slots if start < end for day in (start, end)})
         self._edges = self._edges or [ALL_TIME_START]
+        self._words = range(max(len(self._slots) - 1, 0) // self.WORD_BITS + 1)
 
     def column(self) -> Column:
         """The mask of a row's ``ts``."""
-        cases = (f"WHEN ts >= TIMESTAMP_NTZ '{day}' THEN {self._mask_of(day)}L" for day in reversed(self._edges))
-        return F.expr(f"CASE {' '.join(cases)} ELSE 0L END")
+        cases = (f"WHEN ts >= TIMESTAMP_NTZ '{day}' THEN {self._mask_of(day)}" for day in reversed(self._edges))
+        return F.expr(f"CASE {' '.join(cases)} ELSE {self._mask_of(date.max)} END")
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``mask`` and drop the rows that no window holds."""
         rows = filter_period(rows, self._edges[0], self._edges[-1])
-        return rows.withColumn("mask", self.column()).where("mask != 0")
+        return rows.withColumn("mask", self.column()).where(f"mask != {self._mask_of(date.max)}")
+
+    def union(self, where: str = "true") -> Column:
+        """An aggregate: the mask of all windows that hold one of the rows which pass a SQL condition."""
+        return F.expr(self._packed([f"bit_or(IF({where}, {self._word('mask', word)}, 0L))" for word in self._words]))
 
     def sums(self, value: str) -> Column:
         """An aggregate: the sum of a SQL expression in each window, by slot; null where it has no row."""
-        sums = (f"sum(IF(mask & {1 << slot}L != 0, {value}, NULL))" for slot in self._slots.values())
+        sums = (f"sum(IF({self._has('mask', slot)}, {value}, NULL))" for slot in self._slots.values())
         return F.expr(f"CAST(array({', '.join(sums)}) AS array<bigint>)")
 
     def unfold(self, rows: DataFrame) -> DataFrame:
         """Repeat each row per period, with the period's columns, its ``slot`` and its ``prev_slot``."""
         return rows.select("*", F.inline(literal_rows(self._periods, f"{PERIOD_FIELDS}, slot int, prev_slot int")))
 
-    @staticmethod
-    def in_period(mask: str = "mask") -> Column:
+    def in_period(self, mask: str = "mask") -> Column:
         """After ``unfold``: whether the mask has the row's period."""
-        return F.expr(f"getbit({mask}, slot) = 1")
+        return F.expr(self._has(mask, "slot"))
 
-    @staticmethod
-    def in_comparison(mask: str = "mask") -> Column:
+    def in_comparison(self, mask: str = "mask") -> Column:
         """After ``unfold``: whether the mask has the comparison window of the row's period."""
-        return F.expr(f"getbit({mask}, prev_slot) = 1")
+        return F.expr(self._has(mask, "prev_slot"))
 
     def _slot(self, start: date, end: date) -> int:
         return self._slots.setdefault((start, end), len(self._slots))
 
-    def _mask_of(self, day: date) -> int:
-        return sum(1 << slot for (start, end), slot in self._slots.items() if start <= day < end)
+    def _mask_of(self, day: date) -> str:
+        bits = sum(1 << slot for (start, end), slot in self._slots.items() if start <= day < end)
+        return self._packed([f"{(bits >> word * self.WORD_BITS) % (1 << self.WORD_BITS)}L" for word in self._words])
+
+    def _has(self, mask: str, slot: int | str) -> str:
+        return f"getbit({self._word(mask, f'{slot} DIV {self.WORD_BITS}')}, {slot} % {self.WORD_BITS}) = 1"
+
+    def _word(self, mask: str, word: int | str) -> str:
+        return f"{mask}[{word}]" if len(self._words) > 1 else mask
+
+    @staticmethod
+    def _packed(words: Sequence[str]) -> str:
+        return f"array({', '.join(words)})" if len(words) > 1 else words[0]
 
 
 def assign_periods(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
@@ -82,13 +93,18 @@ def assign_periods(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return filter_period(rows, start, end).select("*", each_period(periods)).where("ts >= date_from AND ts < date_to")
 
 
+def reach_of(contexts: DataFrame, by: Sequence[str] = SCOPE) -> DataFrame:
+    """The ``_start`` and ``_end`` of all periods and comparison windows of each ``by`` group of contexts."""
+    windows = with_comparison_window(contexts.where("date_from < date_to"))
+    return windows.groupBy(*by).agg(F.min("prev_from").alias("_start"), F.max("date_to").alias("_end"))
+
+
 def within_reach(rows: DataFrame, contexts: DataFrame, by: Sequence[str] = SCOPE) -> DataFrame:
     """Drop the rows that lie before or after everything that their metric's and project's contexts need.
 
     A row is repeated for each value of any further ``by`` column of ``contexts``.
     """
-    reach = with_comparison_window(contexts.where("date_from < date_to")).groupBy(*by)
-    reach = with_known_size(reach.agg(F.min("prev_from").alias("_start"), F.max("date_to").alias("_end")))
+    reach = with_known_size(reach_of(contexts, by))
     return rows.join(reach, list(SCOPE)).where("ts >= _start AND ts < _end").drop("_start", "_end")
 
 
@@ -125,7 +141,7 @@ class PeriodIndex:
         rows = rows.withColumn("time_slice", self._slice_of("day"))
         if on:
             # Periods that belong to a key grow with the data, and Spark underestimates their listing.
-            pairs = rows.join(self._listed.hint("shuffle_hash"), [*on, "time_slice"])
+            pairs = rows.join(never_broadcast(self._listed), [*on, "time_slice"])
         else:
             rows = rows.hint("rebalance", *together, "time_slice") if together else rows
             pairs = rows.join(with_known_size(self._listed), "time_slice")

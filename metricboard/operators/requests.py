@@ -16,9 +16,9 @@ from metricboard.operators.counting import Tally, tally_contexts
 from metricboard.operators.facts import Audience, contributions
 from metricboard.operators.filters import Bots
 from metricboard.operators.periods import within_reach
-from metricboard.operators.ranking import number_rows, take_page
+from metricboard.operators.ranking import SHALLOW_DEPTH, number_rows, take_page
 from metricboard.operators.results import DELETE_KEYS
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, with_known_size
 from metricboard.sources.inputs import Sources
 
 # Pages are matched to a board in blocks of this many places.
@@ -78,15 +78,25 @@ def answer_requests(sources: Sources, resolved: DataFrame, tenant_id: str) -> Da
 def _cut_pages(tally: Tally, pages: DataFrame) -> DataFrame:
     """Join pages to ranked rows block by block, so that a short page never meets a whole long board."""
     context = list(tally.context)
-    pages = pages.join(tally.totals(), context).where("row_offset < all_contributors")
+    pages = checkpoint(pages.join(tally.totals(), context).where("row_offset < all_contributors"))
     last_place = "least(CAST(row_offset AS bigint) + row_limit, all_contributors)"
     blocks = F.expr(f"explode(sequence(row_offset DIV {_BLOCK_PLACES}, ({last_place} - 1) DIV {_BLOCK_PLACES}))")
-    ranked = number_rows(tally.identities(), context, board_order())
+    ranked = _rank(tally, deep=pages.where(f"{last_place} > {SHALLOW_DEPTH}").select(*context).distinct())
     ranked = ranked.withColumn("block", F.expr(f"(row_number - 1) DIV {_BLOCK_PLACES}"))
     rows = ranked.join(pages.withColumn("block", blocks), [*context, "block"])
     return take_page(rows, F.col("row_limit"), F.col("row_offset"))
 
 
+def _rank(tally: Tally, deep: DataFrame) -> DataFrame:
+    """Number the ``deep`` boards in full. The others are cut in every task, before they are shuffled."""
+    context, identities = list(tally.context), tally.identities()
+    if deep.isEmpty():
+        return number_rows(identities, context, board_order(), depth=SHALLOW_DEPTH)
+    deep = with_known_size(deep)
+    tops = number_rows(identities.join(deep, context, "left_anti"), context, board_order(), depth=SHALLOW_DEPTH)
+    return tops.unionByName(number_rows(checkpoint(identities.join(deep, context, "left_semi")), context, board_order()))
+
+
 def resolve_deletions(requests: DataFrame) -> DataFrame:
     """The resolved requests that have ``delete_keys``, with the keys as an array.
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricboard.columns import IDENTITY
+from metricboard.operators.counting import Tally
+from metricboard.session import checkpoint
 
 
 def count_by_identity(rows: DataFrame, context: Sequence[str]) -> DataFrame:
@@ -46,7 +48,12 @@ def join_previous(current: DataFrame, previous: DataFrame, context: Sequence[str
     return current.join(previous.select(*on, F.col("contributions").alias("prev_contributions")), on, "left")
 
 
-def join_totals(counts: DataFrame, rows: DataFrame, context: Sequence[str]) -> DataFrame:
-    """Add the ``all_contributions`` and ``all_contributors`` of ``rows`` to each of their identities' counts."""
-    totals = total_contributions(rows, context).join(total_contributors(rows, context), list(context))
-    return counts.join(totals, list(context))
+def join_totals(rows: DataFrame, context: Sequence[str], key: Column | str = "contribution_key") -> DataFrame:
+    """Each identity's ``contributions`` with its context's ``all_contributions`` and ``all_contributors``.
+
+    Identities and totals are counted in one pass over ``rows``.
+    """
+    grouped = rows.groupingSets([[*context, *IDENTITY], [*context]], *context, *IDENTITY)
+    counts = grouped.agg(F.expr("grouping(member_id) = 1 AS is_total"), F.count_distinct(key).alias("contributions"))
+    tally = Tally(tuple(context), checkpoint(counts))
+    return tally.identities().join(tally.totals(), list(context))

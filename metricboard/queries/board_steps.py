@@ -1,108 +1,111 @@
-"""Last year's activity boards of every project, built up step by step, with each step's result to look at."""
+"""Every project's activity boards of the seven current ranges, built up step by step, each from one scan."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricboard.columns import BOARD_VALUES, IDENTITY
+from metricboard.columns import BOARD_VALUES, IDENTITY, PERIOD
 from metricboard.functions.ratios import or_zero, percent_change, percent_of
 from metricboard.metrics import ACTIVITIES
 from metricboard.operators import ranking, steps
 from metricboard.operators.boards import board_columns, board_order
-from metricboard.operators.calendar import each_period
-from metricboard.operators.filters import filter_period
+from metricboard.operators.calendar import Period
+from metricboard.operators.periods import assign_periods
 from metricboard.operators.results import stamp, union_results
 from metricboard.queries import plain_sql as sql
 from metricboard.queries.deployment import BOARD_LIMIT, NOW, main_contributions, open_sources, periods_today
 from metricboard.queries.leaderboards import leaderboard_issues_closed, leaderboard_issues_opened
+from metricboard.session import checkpoint
 
-_PROJECT = ["project_slug"]
-_RANKED = ("project_slug", "row_number", *IDENTITY, "contributions")
+_BOARD = ["project_slug", "time_range"]
+_RANKED = (*_BOARD, "row_number", *IDENTITY, "contributions")
 
-_WHO = f"project_slug, {sql.IDENTITY}"
-_LAST_YEAR = "(FROM counted WHERE metric = 'activities' AND year(ts) = 2024)"
-_WINDOW_BEFORE = "(FROM counted WHERE metric = 'activities' AND ts >= '2022-12-31' AND ts < '2024-01-01')"
+_WHO = f"project_slug, time_range, {sql.IDENTITY}"
+_WINDOWS = f"""{sql.counted()}, {sql.periods()}, {sql.in_period()}, compared AS (
+    SELECT * FROM counted JOIN periods ON ts >= date_from - (date_to - date_from)::INT AND ts < date_from
+    WHERE metric = 'activities')"""
 
 
-def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    (year,) = periods_today(spark, "y")
-    return filter_period(main_contributions(open_sources(spark, data_dir)), year.date_from, year.date_to)
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    facts = main_contributions(open_sources(spark, data_dir))
+    return facts.select("id", "ts", "project_slug", *IDENTITY, "contribution_key")
 
 
-def _previous(spark: SparkSession, data_dir: str) -> DataFrame:
-    (year,) = periods_today(spark, "y")
-    return filter_period(main_contributions(open_sources(spark, data_dir)), year.prev_from, year.date_from)
+def _current(facts: DataFrame) -> DataFrame:
+    return assign_periods(facts, periods_today(facts.sparkSession))
+
+
+def _previous(facts: DataFrame) -> DataFrame:
+    periods = periods_today(facts.sparkSession)
+    return assign_periods(facts, [Period(period.time_range, period.prev_from, period.date_from) for period in periods])
 
 
 def _ranked(spark: SparkSession, data_dir: str, depth: int | None) -> DataFrame:
-    counts = distinct_by_identity(spark, data_dir)
-    return ranking.number_rows(counts, _PROJECT, board_order(), depth=depth).select(*_RANKED)
+    counts = steps.distinct_by_identity(_current(_facts(spark, data_dir)), ["project_slug", *PERIOD])
+    return ranking.number_rows(checkpoint(counts), _BOARD, board_order(), depth=depth)
 
 
 def _from_boards(columns: str, where: str = "true") -> str:
-    return sql.statement(sql.board_parts(codes=["y"]), f"SELECT {columns} FROM boards b WHERE {where}")
+    return sql.statement(sql.board_parts(), f"SELECT {columns} FROM boards b WHERE {where}")
 
 
 def count_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identity's number of counted rows."""
-    return steps.count_by_identity(_current(spark, data_dir), _PROJECT)
+    return steps.count_by_identity(_current(_facts(spark, data_dir)), _BOARD)
 
 
-COUNT_BY_IDENTITY_SQL = sql.statement(
-    sql.counted(), f"SELECT {_WHO}, count(*) AS contributions FROM {_LAST_YEAR} GROUP BY ALL"
-)
+COUNT_BY_IDENTITY_SQL = sql.statement(_WINDOWS, f"SELECT {_WHO}, count(*) AS contributions FROM dated GROUP BY ALL")
 
 
 def distinct_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identity's number of distinct contributions."""
-    return steps.distinct_by_identity(_current(spark, data_dir), _PROJECT)
+    return steps.distinct_by_identity(_current(_facts(spark, data_dir)), _BOARD)
 
 
 DISTINCT_BY_IDENTITY_SQL = _from_boards(f"{_WHO}, contributions")
 
 
 def total_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's number of distinct contributions, a shared commit counting once."""
-    return steps.total_contributions(_current(spark, data_dir), _PROJECT)
+    """Each board's number of distinct contributions, a shared commit counting once."""
+    return steps.total_contributions(_current(_facts(spark, data_dir)), _BOARD)
 
 
-TOTAL_CONTRIBUTIONS_SQL = _from_boards("DISTINCT project_slug, all_contributions")
+TOTAL_CONTRIBUTIONS_SQL = _from_boards("DISTINCT project_slug, time_range, all_contributions")
 
 
 def total_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each project's number of identities."""
-    return steps.total_contributors(_current(spark, data_dir), _PROJECT)
+    """Each board's number of identities."""
+    return steps.total_contributors(_current(_facts(spark, data_dir)), _BOARD)
 
 
-TOTAL_CONTRIBUTORS_SQL = _from_boards("DISTINCT project_slug, all_contributors")
+TOTAL_CONTRIBUTORS_SQL = _from_boards("DISTINCT project_slug, time_range, all_contributors")
 
 
 def previous_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each identity's distinct contributions in the comparison window, the 366 days before last year."""
-    return steps.distinct_by_identity(_previous(spark, data_dir), _PROJECT)
+    """Each identity's distinct contributions in the comparison window, the equally many days before the range."""
+    return steps.distinct_by_identity(_previous(_facts(spark, data_dir)), _BOARD)
 
 
 PREVIOUS_COUNTS_SQL = sql.statement(
-    sql.counted(),
-    f"SELECT {_WHO}, count(DISTINCT contribution_key) AS contributions FROM {_WINDOW_BEFORE} GROUP BY ALL",
+    _WINDOWS, f"SELECT {_WHO}, count(DISTINCT contribution_key) AS contributions FROM compared GROUP BY ALL"
 )
 
 
 def semi_join_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The comparison window's activities of those identities that were still active last year."""
-    earlier = steps.still_active(_previous(spark, data_dir), _current(spark, data_dir), _PROJECT)
-    return earlier.select("id", "ts", *_PROJECT, *IDENTITY)
+    """The comparison window's activities of those identities that are still active in the range."""
+    facts = checkpoint(_facts(spark, data_dir))
+    return steps.still_active(_previous(facts), _current(facts), _BOARD).select("id", "ts", *_BOARD, *IDENTITY)
 
 
-SEMI_JOIN_CURRENT_SQL = sql.statement(
-    sql.counted(), f"SELECT id, ts, {_WHO} FROM {_WINDOW_BEFORE} SEMI JOIN {_LAST_YEAR} USING ({_WHO})"
-)
+SEMI_JOIN_CURRENT_SQL = sql.statement(_WINDOWS, f"SELECT id, ts, {_WHO} FROM compared SEMI JOIN dated USING ({_WHO})")
 
 
 def join_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identity's count next to its earlier one, which is null if there is none."""
-    return steps.join_previous(distinct_by_identity(spark, data_dir), previous_counts(spark, data_dir), _PROJECT)
+    facts = checkpoint(_facts(spark, data_dir))
+    current, previous = (steps.distinct_by_identity(rows, _BOARD) for rows in (_current(facts), _previous(facts)))
+    return steps.join_previous(current, previous, _BOARD)
 
 
 JOIN_PREVIOUS_SQL = _from_boards(f"{_WHO}, contributions, IF(was_there, earlier, NULL) AS prev_contributions")
@@ -119,24 +122,24 @@ PREVIOUS_OR_ZERO_SQL = _from_boards(f"{_WHO}, contributions, prev_contributions"
 def change_from_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identity's change in percent; 100 for a newcomer."""
     change = percent_change(F.col("contributions"), F.col("prev_contributions"))
-    return join_previous(spark, data_dir).select(*_PROJECT, *IDENTITY, change.alias("change_from_previous"))
+    return join_previous(spark, data_dir).select(*_BOARD, *IDENTITY, change.alias("change_from_previous"))
 
 
 CHANGE_FROM_PREVIOUS_SQL = _from_boards(f"{_WHO}, change_from_previous")
 
 
 def join_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each identity's count next to its project's totals."""
-    return steps.join_totals(distinct_by_identity(spark, data_dir), _current(spark, data_dir), _PROJECT)
+    """Each identity's count next to its board's totals."""
+    return steps.join_totals(_current(_facts(spark, data_dir)), _BOARD)
 
 
 JOIN_TOTALS_SQL = _from_boards(f"{_WHO}, contributions, all_contributions, all_contributors")
 
 
 def percent_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each identity's share of its project's contributions. Shared commits can take the sum above 100."""
+    """Each identity's share of its board's contributions. Shared commits can take the sum above 100."""
     share = percent_of("contributions", "all_contributions").alias("percent_total")
-    return join_totals(spark, data_dir).select(*_PROJECT, *IDENTITY, share)
+    return join_totals(spark, data_dir).select(*_BOARD, *IDENTITY, share)
 
 
 PERCENT_TOTAL_SQL = _from_boards(f"{_WHO}, percent_total")
@@ -144,45 +147,48 @@ PERCENT_TOTAL_SQL = _from_boards(f"{_WHO}, percent_total")
 
 def project_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns of a board, before its rows are ranked."""
-    counts = steps.join_totals(join_previous(spark, data_dir), _current(spark, data_dir), _PROJECT)
+    facts = checkpoint(_facts(spark, data_dir))
+    earlier = steps.distinct_by_identity(_previous(facts), _BOARD)
+    counts = steps.join_previous(steps.join_totals(_current(facts), _BOARD), earlier, _BOARD)
     rows = board_columns(counts, open_sources(spark, data_dir).members)
-    return rows.select(F.lit(ACTIVITIES.name).alias("metric"), *_PROJECT, *BOARD_VALUES)
+    return rows.select(F.lit(ACTIVITIES.name).alias("metric"), *_BOARD, *BOARD_VALUES)
 
 
-PROJECT_LEADERBOARD_SQL = _from_boards(sql.BOARD.replace("time_range, date_from, date_to, row_number, ", ""))
+PROJECT_LEADERBOARD_SQL = _from_boards(sql.BOARD.replace("date_from, date_to, row_number, ", ""))
 
 
 def number_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every identity's place in its project."""
-    return _ranked(spark, data_dir, None)
+    """Every identity's place on its board."""
+    return _ranked(spark, data_dir, None).select(*_RANKED)
 
 
 NUMBER_ROWS_SQL = _from_boards(", ".join(_RANKED))
 
 
 def top_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 200 places of each project."""
-    return _ranked(spark, data_dir, BOARD_LIMIT)
+    """The first 200 places of each board."""
+    return _ranked(spark, data_dir, BOARD_LIMIT).select(*_RANKED)
 
 
 TOP_CONTRIBUTORS_SQL = _from_boards(", ".join(_RANKED), "row_number <= 200")
 
 
 def page_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places 6 to 15 of each project, numbered from 1."""
+    """Places 6 to 15 of each board, numbered from 1."""
     limit, offset = 10, 5
-    return ranking.take_page(_ranked(spark, data_dir, ranking.page_depth(limit, offset)), limit, offset)
+    ranked = _ranked(spark, data_dir, ranking.page_depth(limit, offset))
+    return ranking.take_page(ranked, limit, offset).select(*_RANKED)
 
 
 PAGE_CONTRIBUTORS_SQL = _from_boards(
-    f"project_slug, b.row_number - 5 AS row_number, {sql.IDENTITY}, contributions", "b.row_number BETWEEN 6 AND 15"
+    f"project_slug, time_range, b.row_number - 5 AS row_number, {sql.IDENTITY}, contributions",
+    "b.row_number BETWEEN 6 AND 15",
 )
 
 
 def stamp_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked rows with the context and calculation time that a result table starts with."""
-    ranked = number_rows(spark, data_dir).withColumn("metric", F.lit(ACTIVITIES.name))
-    return stamp(ranked.select("*", each_period(periods_today(spark, "y"))), NOW)
+    return stamp(_ranked(spark, data_dir, None).withColumn("metric", F.lit(ACTIVITIES.name)), NOW)
 
 
 STAMP_CONTEXT_SQL = _from_boards(

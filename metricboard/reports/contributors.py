@@ -52,7 +52,7 @@ def top_members(contributions: DataFrame, periods: Sequence[Period], limit: int
     details = (["contribution_key"], ["project_slug"], ["platform", "username"])
     sets = [["metric", "contribution_key"], *(["metric", "member_id", *detail] for detail in details)]
     items = mask.tag(contributions).groupingSets(sets, "metric", "contribution_key", "project_slug", *IDENTITY)
-    items = items.agg(F.expr("grouping(platform) = 0 AS is_identity"), F.bit_or("mask").alias("mask"))
+    items = items.agg(F.expr("grouping(platform) = 0 AS is_identity"), mask.union().alias("mask"))
     counted = {
         "contributions": "contribution_key IS NOT NULL",
         "n_projects": "project_slug IS NOT NULL",
@@ -96,7 +96,7 @@ def turnover(contributions: DataFrame, periods: Sequence[Period], projects: Data
     """
     mask, board = PeriodMask(periods, compare=True), ["project_slug", "time_range"]
     members = contributions.withColumn("mask", mask.column()).groupBy("project_slug", "member_id")
-    members = members.agg(F.bit_or("mask").alias("mask"), F.min("ts").alias("first_ts"))
+    members = members.agg(mask.union().alias("mask"), F.min("ts").alias("first_ts"))
     active, was_active, is_new = mask.in_period(), mask.in_comparison(), F.expr("first_ts >= date_from")
     kinds = {
         "n_active": active,

@@ -29,7 +29,7 @@ def period_totals(contributions: DataFrame, periods: Sequence[Period], contexts:
     items = (
         mask.tag(contributions)
         .groupingSets([[*SCOPE, "contribution_key"], [*SCOPE, *IDENTITY]], *SCOPE, "contribution_key", *IDENTITY)
-        .agg(F.expr("grouping(contribution_key) = 1 AS is_identity"), F.bit_or("mask").alias("mask"))
+        .agg(F.expr("grouping(contribution_key) = 1 AS is_identity"), mask.union().alias("mask"))
     )
     per_mask = items.groupBy(*SCOPE, "mask").agg(
         F.count("contribution_key").alias("contributions"), F.count_if("is_identity").alias("contributors")
@@ -57,12 +57,12 @@ def bot_shares(contributions: DataFrame, periods: Sequence[Period]) -> DataFrame
         "with_bots": "is_bot IS NOT NULL",
         "unclassified": "is_bot IS NULL",
     }
-    masks = (F.expr(f"bit_or(IF({test}, mask, 0L)) AS {name}") for name, test in members.items())
+    masks = (mask.union(test).alias(name) for name, test in members.items())
     per_mask = mask.tag(contributions).groupBy(*SCOPE, "contribution_key").agg(*masks)
     per_mask = per_mask.groupBy(*SCOPE, *members).agg(F.count("contribution_key").alias("keys"))
     counts = (
         mask.unfold(per_mask)
-        .where(mask.in_period("with_bots | unclassified"))
+        .where(mask.in_period("with_bots") | mask.in_period("unclassified"))
         .groupBy(*_BOARD)
         .agg(*(F.sum(F.when(mask.in_period(name), F.col("keys")).otherwise(0)).alias(name) for name in members))
     )
