@@ -22,14 +22,15 @@ from metricboard.operators.filters import Bots
 from metricboard.operators.results import lookup_board
 from metricboard.plans import history, ingest, requests
 from metricboard.plans.entry import Entry, Output, Workload, entries_from_file, entries_from_table
+from metricboard.plans.maintenance import read_project
 from metricboard.plans.refresh import refresh
-from metricboard.plans.sync import sync
+from metricboard.plans.sync import sync, task_log
 from metricboard.reports.health import audit
-from metricboard.reports.progress import recent_progress
+from metricboard.reports.progress import recent_progress, run_summary
 from metricboard.session import build_session
 from metricboard.sources.inputs import Sources
 from metricboard.sources.jdbc import Database
-from metricboard.sources.warehouse import PROJECT_FOLDER, Warehouse
+from metricboard.sources.warehouse import Warehouse
 from metricboard.streaming.backlog import update_retry_backlog
 from metricboard.streaming.boards import follow_changes
 from metricboard.streaming.late_arrivals import update_late_arrivals
@@ -52,7 +53,7 @@ class _Run:
 
     def results(self) -> DataFrame:
         """The rows of the result table that the options name, whichever way it is laid out."""
-        return self.warehouse.results(self.options.table).read().drop(PROJECT_FOLDER)
+        return self.warehouse.stored_results(self.options.table).read()
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -62,7 +63,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("metricboard").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     try:
-        sources, warehouse = Sources(spark, options.data), Warehouse(spark, options.warehouse)
+        sources, warehouse = Sources(spark, options.data), Warehouse(spark, options.warehouse, buckets=options.buckets)
         if options.source_database:
             sources = sources.replace(**Database.from_file(spark, options.source_database).core_tables())
         if options.stored_activities:
@@ -88,19 +89,21 @@ def _sync(run: _Run) -> DataFrame:
         entries = entries_from_file(options.settings)
     else:
         entries = entries_from_table(run.sources.table("calc_entries"))
-    choices = ("projects", "time_ranges", "dry_run", "rebuild", "metrics_per_pass")
+    choices = ("projects", "time_ranges", "dry_run", "rebuild", "metrics_per_pass", "retries", "run_id")
     report = sync(run.sources, run.warehouse, entries, run.now, **{name: getattr(options, name) for name in choices})
     return report.sizes.orderBy("entry_name") if options.dry_run else _by_outcome(report.outcomes)
 
 
 def _follow(run: _Run) -> None:
     """Calculate what a table lacks, then apply the new part of the change feed to it."""
-    follow_changes(run.sources, run.warehouse, run.entry(), run.now)
+    follow_changes(run.sources, run.warehouse, run.entry(), run.now, reload=run.options.reload)
 
 
 def _stream(run: _Run) -> None:
     """Let a streaming job catch up with its input."""
-    options, tables = run.options, (run.sources, run.warehouse)
+    options = run.options
+    sources = run.sources.replace(task_runs=task_log(run.warehouse).stream()) if options.own_log else run.sources
+    tables = (sources, run.warehouse)
     if options.job in ("weekly", "rolling") and options.tenant_id is None:
         raise SettingError(f"the {options.job} stream needs --tenant")
     counted = (METRICS_BY_NAME[options.metric], Audience(options.tenant_id))
@@ -150,7 +153,9 @@ def _publish(run: _Run) -> None:
 
 def _board(run: _Run) -> DataFrame:
     """Show the newest stored board of one metric, project and range."""
-    return lookup_board(run.results(), run.options.metric, run.options.project, run.options.time_range)
+    options = run.options
+    rows = read_project(run.warehouse.stored_results(options.table), options.project, [options.time_range])
+    return lookup_board(rows, options.metric, options.project, options.time_range)
 
 
 def _progress(run: _Run) -> DataFrame:
@@ -158,6 +163,11 @@ def _progress(run: _Run) -> DataFrame:
     return recent_progress(run.results(), run.options.show)
 
 
+def _runs(run: _Run) -> DataFrame:
+    """Show how the warehouse's own syncs went, newest first."""
+    return run_summary(task_log(run.warehouse).read()).orderBy("run_id", "metric_name", ascending=[False, True])
+
+
 def _audit(run: _Run) -> DataFrame:
     """Show the stored boards that are damaged."""
     return audit(run.results(), run.options.limit).where("NOT sound")
@@ -180,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="metricboard", description="Period metrics over activity data, on Spark.")
     parser.add_argument("--data", help="the folder with the input tables, as <name>.parquet")
     parser.add_argument("--warehouse", required=True, help="the folder with the tables that jobs write")
+    parser.add_argument("--buckets", type=int, metavar="N", help="the hash buckets of new and rebuilt tables")
     parser.add_argument("--source-database", metavar="TOML", help="read the three sources from this database")
     parser.add_argument("--stored-activities", action="store_true", help="read the warehouse's copy of the activities")
     parser.add_argument("--now", type=datetime.fromisoformat, help="the clock, in UTC; by default the real one")
@@ -208,16 +219,20 @@ def _parser() -> argparse.ArgumentParser:
     option("--dry-run", action="store_true", help="size the work up and write nothing")
     option("--rebuild", action="store_true", help="replace the entries' tables and their schemas")
     option("--metrics-per-pass", type=int, metavar="N", help="store and record N metrics at a time")
+    option("--retries", type=int, default=0, metavar="N", help="try a failing metric N more times")
+    option("--run-id", type=int, help="the run's number in the task log; by default the time in microseconds")
 
     option = command(_follow, table=True)
     _add_metric_options(option)
     _add_entry_options(option)
+    option("--reload", action="store_true", help="read the activities again, as they changed outside the feed")
 
     option = command(_stream)
     option("job", choices=["weekly", "rolling", "late-arrivals", "backlog"])
     option("--metric", choices=list(METRICS_BY_NAME), default="activities")
     option("--tenant", dest="tenant_id")
     option("--files-per-batch", type=int, metavar="N", help="by default all new files make one batch")
+    option("--own-log", action="store_true", help="take the backlog from the warehouse's syncs, not from task_runs")
 
     option = command(_backfill, table=True)
     _add_metric_options(option)
@@ -236,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     for name in ("--metric", "--project", "--time-range"):
         option(name, required=True)
     command(_progress, table=True)
+    command(_runs)
     command(_audit, table=True)("--limit", type=int, required=True, help="the limit the boards were stored with")
     return parser
 
@@ -261,6 +277,8 @@ def _add_entry_options(option: Callable[..., object]) -> None:
     option("--cleanup", action="store_true", help="remove older periods")
     option("--per-project", action="store_true", help="keep a folder per project")
     option("--indexed-columns", help="a comma list of more columns to cluster by")
+    option("--decimals", metavar="DIGITS,SCALE", help="store floating-point columns as decimals, such as 38,12")
+    option("--all-contexts", action="store_true", help="the SQL metrics join the table contexts and run only once")
     option("--sql-folder", help="where the SQL metrics are")
     option("--parameter", dest="parameters", type=_pair, action="append", metavar="NAME=VALUE", help="for SQL metrics")
     option("--guess-types", action="store_true", help="let SQL metrics store arrays, maps and structs")

@@ -14,4 +14,4 @@ class DataError(ValueError):
 
 
 class SyncError(RuntimeError):
-    """Some entries of a sync failed. The others were completed and recorded."""
+    """Some metrics of a sync failed. The others were completed and recorded."""

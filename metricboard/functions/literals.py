@@ -30,7 +30,8 @@ def date_literal(day: date) -> Column:
 
 def literal_rows(rows: Iterable[Mapping[str, Any]], fields: str) -> Column:
     """A constant array of structs with the given ``"name type, ..."`` fields, ready for ``inline``."""
-    return F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{fields}>>")
+    text = json.dumps(list(rows), default=lambda moment: moment.isoformat())
+    return F.from_json(F.lit(text), f"array<struct<{fields}>>")
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], fields: str) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_SQL_COMMENT_OR_QUOTE = re.compile(r"""(--[^\n]*|/\*.*?\*/)|'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`""", re.DOTALL)
+
 
 def has_text(text: Column | str) -> Column:
     """True unless ``text`` is null or blank. Never null."""
@@ -40,3 +43,8 @@ def folder_name(name: Column) -> Column:
     """``name`` if every file system accepts it, else a readable stand-in that no other name shares."""
     readable = F.substring(F.regexp_replace(name, "[^a-z0-9_]", "_"), 1, 60)
     return F.when(matches(name, "[a-z0-9_]{1,160}"), name).otherwise(F.concat_ws("-", readable, F.sha2(name, 256)))
+
+
+def sql_code(sql: str) -> str:
+    """A statement with spaces in place of its comments and quote marks in place of quoted text, at the same length."""
+    return _SQL_COMMENT_OR_QUOTE.sub(lambda part: (" " if part[1] else "'") * len(part[0]), sql)

@@ -11,8 +11,9 @@ from metricboard.functions.dates import duration_seconds, seconds_between
 from metricboard.functions.literals import time_literal
 from metricboard.functions.text import clean_items, has_text
 
-# The exit codes in the task log that mean success: rows were stored, or there was nothing to do.
+# The exit codes in the task log: rows were stored, the attempt failed, or there was nothing to do.
 EXIT_CALCULATED = 0
+EXIT_FAILED = 1
 EXIT_SKIPPED = 66
 
 LOGGED_TASK = ("run_id", "metric_name", "project_slug", "time_range")

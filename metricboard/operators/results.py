@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from datetime import datetime
@@ -33,6 +34,9 @@ _STORED_AS_IS = (
     T.YearMonthIntervalType,
 )
 
+# The numbers of significant digits that it can take to identify a value of each floating-point type.
+_FLOAT_DIGITS = {"float": range(6, 10), "double": range(15, 18)}
+
 
 def normalize_result(rows: DataFrame, *, guess_types: bool = False, reserved: Iterable[str] = ()) -> DataFrame:
     """Bring any result's columns to storage types, without changing a value.
@@ -48,6 +52,30 @@ def normalize_result(rows: DataFrame, *, guess_types: bool = False, reserved: It
     return rows.select(*stored)
 
 
+def decimal_type(decimals: str) -> T.DecimalType:
+    """The type that a setting such as ``38,12`` names: all digits, and those after the point."""
+    digits = re.fullmatch(r" *([0-9]{1,2}) *, *([0-9]{1,2}) *", str(decimals))
+    if not digits or not max(int(digits[2]), 1) <= int(digits[1]) <= 38:
+        raise SettingError(f"decimals need up to 38 digits and how many follow the point, as in 38,12, not {decimals!r}")
+    return T.DecimalType(int(digits[1]), int(digits[2]))
+
+
+def floats_as_decimals(rows: DataFrame, decimals: str) -> DataFrame:
+    """Give every floating-point column the ``decimal_type``, for readers that expect exact numbers.
+
+    A value becomes the shortest decimal that identifies it, rounded with halves away from zero. NaN,
+    infinities and values that are too large become null.
+    """
+    return rows.withColumns(_decimal_values(rows, decimals))
+
+
+def count_lost_decimals(rows: DataFrame, decimals: str) -> int:
+    """How many values ``floats_as_decimals`` turns into null."""
+    values = _decimal_values(rows, decimals)
+    losses = (F.count_if(_column(name).isNotNull() & value.isNull()) for name, value in values.items())
+    return sum(rows.agg(*losses).first()) if values else 0
+
+
 def stamp(rows: DataFrame, now: datetime) -> DataFrame:
     """Put the context and row number first, followed by the run's one ``last_calculated_at``."""
     values = (_column(name) for name in rows.columns if name not in RESULT_KEY)
@@ -107,7 +135,7 @@ def newest_boards(results: DataFrame) -> DataFrame:
 
 
 def lookup_board(results: DataFrame, metric: str, project_slug: str, time_range: str) -> DataFrame:
-    """One dashboard's newest board, in order. Only its folder and its project's files are read."""
+    """One dashboard's newest board, in order. Only its range's folders and its project's files are read."""
     wanted = (F.col("metric") == metric) & (F.col("project_slug") == project_slug) & (F.col("time_range") == time_range)
     return newest_boards(results.where(wanted)).orderBy("row_number")
 
@@ -116,6 +144,16 @@ def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def _decimal_values(rows: DataFrame, decimals: str) -> dict[str, Column]:
+    def shortest(value: Column, kind: str) -> Column:
+        # A plain cast is not enough: before Java 19 it gives some large numbers more digits than they need.
+        texts = (F.format_string(f"%.{digits - 1}e", value) for digits in _FLOAT_DIGITS[kind])
+        return F.coalesce(*(F.when(text.try_cast(kind) == value, text) for text in texts))
+
+    target, floats = decimal_type(decimals), ((name, kind) for name, kind in rows.dtypes if kind in _FLOAT_DIGITS)
+    return {name: shortest(_column(name), kind).try_cast(target) for name, kind in floats}
+
+
 def _as_stored(column: Column, field: T.StructField, guess_types: bool) -> Column:
     kind = field.dataType
     if isinstance(kind, (T.StringType, T.VarcharType, T.CharType)):

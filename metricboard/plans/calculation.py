@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,12 @@ from metricboard.metrics import STANDARD_METRICS, Metric
 from metricboard.operators.boards import board_columns, contribution_totals, contributor_counts, rank_tally
 from metricboard.operators.calendar import Period
 from metricboard.operators.counting import tally_periods
-from metricboard.operators.facts import Audience, contributions
-from metricboard.operators.periods import within_reach
+from metricboard.operators.facts import Audience, credit_activities, credit_within_reach, key_activities
+from metricboard.operators.filters import filter_bots
 from metricboard.operators.ranking import page_depth, take_page
 from metricboard.operators.results import union_results
 from metricboard.plans.entry import Entry, Output
-from metricboard.plans.sql_metric import SqlMetric, page_parameters, run_sql_metric
+from metricboard.plans.sql_metric import SqlMetric, run_sql_metric
 from metricboard.session import checkpoint, never_broadcast
 from metricboard.sources.inputs import Sources
 
@@ -31,7 +31,7 @@ class PendingWork:
     """One entry's pending ``tasks``, and the metrics and periods that occur among them.
 
     Unless the work ``spans_all_projects``, and where it ``is_sparse``, most activities belong to no pending
-    task, and an extra join that drops them before the counting pays off.
+    task, and it pays to drop them before they meet the members.
     """
 
     entry: Entry
@@ -41,6 +41,13 @@ class PendingWork:
     spans_all_projects: bool = False
     is_sparse: bool = False
 
+    def narrowed(self, metrics: Sequence[Metric | SqlMetric]) -> PendingWork:
+        """The part of the work that belongs to some of its metrics."""
+        if len(metrics) == len(self.metrics):
+            return self
+        tasks = self.tasks.where(F.col("metric").isin([metric.name for metric in metrics]))
+        return replace(self, tasks=tasks, metrics=metrics)
+
 
 def group_by_scan(works: Iterable[PendingWork]) -> list[list[PendingWork]]:
     """The groups that can be calculated together. A user's own metrics never share a scan."""
@@ -52,14 +59,17 @@ def group_by_scan(works: Iterable[PendingWork]) -> list[list[PendingWork]]:
     return list(groups.values())
 
 
-def calculate(sources: Sources, group: Sequence[PendingWork]) -> DataFrame:
-    """The checkpointed rows of one group from ``group_by_scan``, each with its entry's name in ``OWNER``."""
+def calculate(sources: Sources, group: Sequence[PendingWork], keyed: DataFrame | None = None) -> DataFrame:
+    """The checkpointed rows of one group from ``group_by_scan``, each with its entry's name in ``OWNER``.
+
+    ``keyed`` stands in for the ``key_activities`` of the source's activities.
+    """
     if group[0].entry.output is Output.SQL:
         return checkpoint(union_results(_sql_rows(sources, work) for work in group))
-    return checkpoint(_counted_rows(sources, group).withColumnRenamed("entry_name", OWNER))
+    return checkpoint(_counted_rows(sources, group, keyed).withColumnRenamed("entry_name", OWNER))
 
 
-def _counted_rows(sources: Sources, group: Sequence[PendingWork]) -> DataFrame:
+def _counted_rows(sources: Sources, group: Sequence[PendingWork], keyed: DataFrame | None) -> DataFrame:
     """Count once for all the group's metrics and periods, and give every task its own page of the result."""
     metrics = list(dict.fromkeys(metric for work in group for metric in work.metrics))
     periods = sorted({period for work in group for period in work.periods})
@@ -68,10 +78,13 @@ def _counted_rows(sources: Sources, group: Sequence[PendingWork]) -> DataFrame:
     tasks = union_results(map(_with_page, group))
 
     shared = group[0].entry
-    projects = None if any(work.spans_all_projects for work in group) else tasks.select("project_slug").distinct()
-    facts = contributions(sources, metrics, Audience(shared.tenant_id, shared.bots), projects=projects)
+    audience = Audience(shared.tenant_id, shared.bots)
+    keyed = key_activities(sources.activities, metrics, audience) if keyed is None else keyed
     if all(work.is_sparse for work in group):
-        facts = within_reach(facts, tasks)
+        facts = credit_within_reach(keyed, sources, audience, tasks)
+    else:
+        projects = None if any(work.spans_all_projects for work in group) else tasks.select("project_slug").distinct()
+        facts = credit_activities(keyed, sources, audience, projects=projects)
     tasks = never_broadcast(tasks)
     if shared.output is Output.LEADERBOARD:
         rows = board_columns(rank_tally(tally_periods(facts, periods), depth=depth, contexts=tasks), sources.members)
@@ -90,9 +103,12 @@ def _with_page(work: PendingWork) -> DataFrame:
 def _sql_rows(sources: Sources, work: PendingWork) -> DataFrame:
     entry = work.entry
     tenant = {} if entry.tenant_id is None else {"tenant_id": entry.tenant_id}
-    parameters = {**entry.parameters, **tenant, **page_parameters(entry.limit, entry.offset)}
+    parameters = {"bots": entry.bots.value, **entry.parameters, **tenant}
+    options = {name: getattr(entry, name) for name in ("all_contexts", "limit", "offset", "guess_types")}
+    if any("counted_members" in metric.sql.lower() for metric in work.metrics):
+        sources = sources.replace(counted_members=filter_bots(sources.members, entry.bots))
     results = []
     for metric in work.metrics:
         contexts = work.tasks.where(F.col("metric") == metric.name)
-        results.append(run_sql_metric(sources, metric, contexts, parameters, guess_types=entry.guess_types))
+        results.append(run_sql_metric(sources, metric, contexts, parameters, **options))
     return union_results(results).withColumn(OWNER, F.lit(entry.name))

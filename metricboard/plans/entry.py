@@ -22,7 +22,7 @@ from metricboard.metrics import METRICS_BY_NAME, Metric
 from metricboard.operators.calendar import CURRENT_RANGES, Period, range_codes, resolve_periods
 from metricboard.operators.filters import Bots
 from metricboard.operators.projects import ALL_PROJECTS, ProjectSelector
-from metricboard.operators.results import delete_columns
+from metricboard.operators.results import decimal_type, delete_columns
 from metricboard.plans.sql_metric import SqlMetric
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Table
@@ -61,6 +61,8 @@ class Entry:
         cleanup: Remove the older periods of the contexts that were calculated.
         per_project: Give every project a folder of its own.
         indexed_columns: More columns to cluster the table by.
+        decimals: Store floating-point columns as decimals with these digits, such as ``38,12``.
+        all_contexts: For SQL output: the statements join the table ``contexts`` and run once for all of them.
         sql_folder, parameters, guess_types: For SQL output: where the files are, the values of their
             extra markers, and whether arrays, maps and structs may be stored.
     """
@@ -85,10 +87,22 @@ class Entry:
     cleanup: bool = False
     per_project: bool = False
     indexed_columns: Sequence[str] = ()
+    decimals: str | None = None
+    all_contexts: bool = False
     sql_folder: str = "sql"
     parameters: Mapping[str, Any] = field(default_factory=dict)
     guess_types: bool = False
 
+    @property
+    def ignores_stored_rows(self) -> bool:
+        """Whether every context is pending. A deletion always takes a context's own rows too."""
+        return self.force or bool(self.delete_keys)
+
+    @property
+    def lacks_tenant(self) -> bool:
+        """Whether the entry needs a tenant and names none, so that it matches no activity."""
+        return self.tenant_id is None and self.output is not Output.SQL
+
     def table_in(self, warehouse: Warehouse) -> Table:
         """The entry's result table."""
         return warehouse.results(
@@ -131,6 +145,11 @@ class Workload:
             raise SettingError("; ".join(map(str, self.problems)))
         return self
 
+    def refuse(self, setting: str, message: str) -> None:
+        """Report a problem that leaves the entry without tasks."""
+        self._require(False, setting, message)
+        self.metrics = {}
+
     def _find_metrics(self) -> None:
         listed = self.entry.metrics or ()
         listed = listed.split(",") if isinstance(listed, str) else listed
@@ -161,18 +180,21 @@ class Workload:
     def _check_options(self) -> None:
         entry = self.entry
         frequency = (entry.max_frequency or "").strip(" ")
-        self._require(entry.tenant_id is not None or entry.output is Output.SQL, "tenant_id", "none is given")
-        self._require(entry.limit is None or entry.limit >= 0, "limit", "it is negative")
+        self._require(not entry.lacks_tenant, "tenant_id", "none is given")
         self._require(re.fullmatch(f"|{DURATION_PATTERN}", frequency), "max_frequency", f"cannot read {frequency!r}")
 
         # With one of the following wrong, running the entry could do harm, so it gets no tasks at all.
         harmless = len(self.problems)
         self._require(entry.table, "table", "none is given")
+        self._require(entry.limit is None or entry.limit >= 0, "limit", "it is negative")
         self._require(entry.offset >= 0, "offset", "it is negative")
         if entry.delete_keys is not None:
             with self._noting("delete_keys"):
                 delete_columns(entry.delete_keys)
-        if len(self.problems) > harmless:
+        if entry.decimals is not None:
+            with self._noting("decimals"):
+                decimal_type(entry.decimals)
+        if len(self.problems) > harmless or (entry.lacks_tenant and entry.output is Output.TOTALS):
             self.metrics = {}
 
     def _require(self, condition: object, setting: str, message: str) -> bool:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metricboard.columns import IDENTITY, SCOPE
 from metricboard.metrics import Metric
@@ -13,7 +15,7 @@ from metricboard.operators.facts import Audience, contributions
 from metricboard.session import checkpoint
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
-from metricboard.sources.warehouse import CONTRIBUTION_LAYOUT, Warehouse
+from metricboard.sources.warehouse import CHANGE_LAYOUT, CONTRIBUTION_LAYOUT, Warehouse
 
 
 def load_activities(sources: Sources, warehouse: Warehouse) -> None:
@@ -30,17 +32,24 @@ def with_stored_activities(sources: Sources, warehouse: Warehouse) -> Sources:
 
 def rejected_changes(warehouse: Warehouse) -> Table:
     """The invalid changes, each once and with the reason."""
-    return warehouse.table("rejected_changes", Layout(key=("change_id",)))
+    return warehouse.table("rejected_changes", replace(CHANGE_LAYOUT, key=("change_id",)))
 
 
 def apply_changes(sources: Sources, warehouse: Warehouse, changes: DataFrame) -> None:
     """Merge the next part of the change feed into the warehouse's copy of the fact table.
 
     Only the tenant months that gain or lose a row are rewritten. A missing copy starts from ``sources``.
-    Changes may be in any order within a part, but parts must be applied oldest first.
+    Parts may come in any order and more than once: each activity's highest ``change_id`` is kept in a table.
+    That is written first, so even after a stop no older change can win, and repeating the part completes it.
     """
     rejected_changes(warehouse).upsert(invalid_changes(changes))
     table, winners = warehouse.activities(), checkpoint(winning_changes(changes))
+    newest = warehouse.table("newest_changes", Layout(key=("id",), bucket_by="id"))
+    known = newest.read_for_update(near=winners)
+    if known is not None:
+        outdone = F.expr("new.id = old.id AND new.change_id < old.change_id")
+        winners = checkpoint(winners.alias("new").join(known.alias("old"), outdone, "left_anti"))
+    newest.upsert(winners.select("id", "change_id"))
     stored = table.read_for_update()
     if stored is None:
         table.overwrite(overlay_activities(sources.activities, winners))

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricboard.columns import RESULT_KEY
-from metricboard.functions.text import folder_name, project_key
+from metricboard.functions.literals import literal_table
+from metricboard.functions.text import project_key
+from metricboard.operators.calendar import KNOWN_RANGES
 from metricboard.operators.ledger import advance_ledger, completed_syncs
-from metricboard.operators.results import superseded_rows
+from metricboard.operators.results import count_lost_decimals, floats_as_decimals, superseded_rows
 from metricboard.session import checkpoint
 from metricboard.sources.table import Table
-from metricboard.sources.warehouse import PROJECT_FOLDER
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,14 @@ def expire(results: Table, contexts: DataFrame, now: datetime) -> int:
     return removed
 
 
+def store_as_decimals(results: Table, rows: DataFrame, decimals: str) -> int:
+    """Make ``rows``, with decimals for their floats, the whole table. Returns how many values became null."""
+    lost = count_lost_decimals(rows, decimals)
+    results.overwrite(floats_as_decimals(rows, decimals))
+    log.log(logging.WARNING if lost else logging.INFO, "%d values could not be stored as decimals", lost)
+    return lost
+
+
 def record_task_log(ledger: Table, task_runs: DataFrame) -> None:
     """Advance the ledger for every metric that some run in the task log has completed."""
     ledger.overwrite(advance_ledger(ledger.read_for_update(), completed_syncs(task_runs)))
@@ -41,8 +51,9 @@ def project_table_name(base: str) -> Column:
     return F.concat(F.lit(f"{base}_"), project_key("project_slug"))
 
 
-def read_project(results: Table, project_slug: str) -> DataFrame:
-    """One project's rows of a table that is split by project. No other project's folder is read."""
-    slug = F.lit(project_slug)
-    own = (F.col(PROJECT_FOLDER) == folder_name(project_key(slug))) & (F.col("project_slug") == slug)
-    return results.read(with_derived=True).where(own).drop(PROJECT_FOLDER)
+def read_project(results: Table, project_slug: str, time_ranges: Iterable[str] = KNOWN_RANGES) -> DataFrame:
+    """One project's rows in some ranges. Only the folders that can hold them are listed and read."""
+    wanted = [{"project_slug": project_slug, "time_range": code} for code in time_ranges]
+    rows = results.read(near=literal_table(results.spark, wanted, "project_slug string, time_range string"))
+    in_ranges = F.col("time_range").isin([row["time_range"] for row in wanted])
+    return rows.where((F.col("project_slug") == project_slug) & in_ranges)

@@ -7,18 +7,23 @@ from __future__ import annotations
 
 import logging
 from collections import Counter, defaultdict
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricboard.columns import CONTEXT, RESULT_KEY
-from metricboard.functions.literals import as_utc
+from metricboard.functions.literals import as_utc, literal_table, time_literal
 from metricboard.functions.ratios import or_zero
+from metricboard.operators.contexts import expand_contexts
+from metricboard.operators.ledger import EXIT_CALCULATED, EXIT_FAILED, EXIT_SKIPPED, ledger_name
 from metricboard.operators.projects import ALL_PROJECTS
 from metricboard.operators.results import (
+    count_lost_decimals,
+    delete_columns,
+    floats_as_decimals,
     keep_first_calculation_time,
     matching_rows,
     stamp,
@@ -35,6 +40,15 @@ from metricboard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Gets an entry, a metric's name and the attempt's number, and fails that attempt by raising.
+Precheck = Callable[[Entry, str, int], None]
+
+_ATTEMPT_FIELDS = """
+    entry_name string, metric string, attempt int, started_at timestamp_ntz, finished_at timestamp_ntz,
+    error_text string
+"""
+_ERROR_CHARS = 2000
+
 
 def refresh(
     sources: Sources,
@@ -44,22 +58,29 @@ def refresh(
     *,
     rebuild: bool = False,
     only: DataFrame | None = None,
+    keyed: DataFrame | None = None,
 ) -> DataFrame:
     """Calculate and store what one entry's table lacks at ``now``, and return each context's outcome.
 
     Any unusable setting is an error before anything is written. ``rebuild`` discards the table, schema
-    and all, once the new rows are complete. ``only`` narrows the run to a table of contexts.
+    and all, once the new rows are complete. ``only`` narrows the run to a table of contexts. ``keyed``
+    holds the entry's ``key_activities``, to be counted in place of the source's activities.
     """
     now = as_utc(now)
-    run = Refresh(sources, warehouse, [Workload(sources, entry, now).checked()], now, rebuild=rebuild, only=only)
+    workloads = [Workload(sources, entry, now).checked()]
+    run = Refresh(sources, warehouse, workloads, now, rebuild=rebuild, only=only, keyed=keyed)
     run.execute()
-    if run.failures:
-        raise run.failures[entry.name]
+    for error in run.failures.values():
+        raise error
     return run.outcomes()
 
 
 class Refresh:
-    """A run over some entries' tasks, which are judged against the tables as they are when it is made."""
+    """A run over some entries' tasks, which are judged against the tables as they are when it is made.
+
+    ``failures`` holds the last error of every (entry name, metric) that has not succeeded, and
+    ``lost_decimals`` the number of floats per entry that could not be stored as decimals.
+    """
 
     def __init__(
         self,
@@ -71,41 +92,42 @@ class Refresh:
         due: Collection[tuple[str, str]] | None = None,
         rebuild: bool = False,
         only: DataFrame | None = None,
+        keyed: DataFrame | None = None,
     ) -> None:
         self._sources, self._warehouse, self._workloads, self._now = sources, warehouse, workloads, now
-        self._rebuild, self._narrowed = rebuild, only is not None
-        self._unstored: dict[str, DataFrame] = {}
+        self._rebuild, self._narrowed, self._keyed = rebuild, only is not None, keyed
+        self._unstored: dict[str, list[DataFrame]] = {}
         self._written: list[DataFrame] = []
-        self.failures: dict[str, Exception] = {}
+        self._attempts: list[dict] = []
+        self.failures: dict[tuple[str, str], Exception] = {}
+        self.lost_decimals: Counter[str] = Counter()
 
-        tables = {load.entry.table: load.entry.table_in(warehouse) for load in workloads if load.metrics}
-        results = {} if rebuild else {name: table.read_for_update() for name, table in tables.items()}
+        began, by_table = _wall_clock(), _by_table(load for load in workloads if load.metrics)
+        results = {} if rebuild else {name: _consulted(warehouse, loads) for name, loads in by_table.items()}
         tasks = plan_tasks(workloads, results, now, due)
         self._tasks = checkpoint(tasks if only is None else tasks.join(only, list(CONTEXT), "left_semi"))
         # At most three rows per entry, metric and range, whatever the size of the data.
         self._states = self._tasks.groupBy("entry_name", "metric", "time_range", "state").count().collect()
         has_tasks = {row.entry_name for row in self._states}
-        self._new_and_empty = {name for name in tables if results.get(name) is None}
+        self._new_and_empty = {name for name in by_table if results.get(name) is None}
         self._new_and_empty -= {load.entry.table for load in workloads if load.entry.name in has_tasks}
+        self._judging = {"started_at": began, "finished_at": max(began, _wall_clock())}
 
-    def due_with_tasks(self) -> set[tuple[str, str]]:
-        """The (entry name, metric) pairs that are due and have at least one task."""
-        return {(row.entry_name, row.metric) for row in self._states if row.state != "not_due"}
+    def completed(self) -> set[tuple[str, str]]:
+        """The (entry name, metric) pairs that are due, have at least one task and have not failed."""
+        return {(row.entry_name, row.metric) for row in self._states if row.state != "not_due"} - set(self.failures)
 
-    def execute(self, metric_names: Collection[str] | None = None) -> None:
+    def execute(
+        self, metric_names: Collection[str] | None = None, *, retries: int = 0, precheck: Precheck | None = None
+    ) -> None:
         """Calculate and store the pending tasks, or those of some metrics.
 
-        An entry that fails is noted in ``failures`` and does not stop the others.
+        A metric that fails does not stop the others, and is tried again up to ``retries`` times.
         """
-        works = [self._pending_work(load, metric_names) for load in self._workloads]
-        works = [work for work in works if work is not None and work.entry.name not in self.failures]
-        by_table = defaultdict(list)
-        for work in works:
-            by_table[work.entry.table].append(work)
-        calculated = run_together(self._sources.spark, self._calculate, group_by_scan(works))
-        run_together(self._sources.spark, self._store, by_table.values())
-        succeeded = ~F.col("entry_name").isin(list(self.failures))
-        self._written += [amounts.where(succeeded) for amounts in calculated if amounts is not None]
+        works = [work for load in self._workloads if (work := self._pending_work(load, metric_names))]
+        for attempt in range(1, retries + 2):
+            self._attempt(works, attempt, precheck)
+            works = self._parts(works, failed=True)
 
     def outcomes(self) -> DataFrame:
         """Each task's ``outcome``, with its ``rows_written`` and their ``contributions_written``.
@@ -118,7 +140,7 @@ class Refresh:
         outcome = (
             F.when(F.col("state") != "pending", F.col("state"))
             .when(F.col("n_rows") > 0, "calculated")
-            .when(F.col("entry_name").isin(list(self.failures)), "failed")
+            .when(F.concat_ws("\0", "entry_name", "metric").isin(list(map("\0".join, self.failures))), "failed")
             .otherwise("empty")
         )
         return self._tasks.join(written, list(TASK), "left").select(
@@ -130,6 +152,25 @@ class Refresh:
             or_zero("contributions").alias("contributions_written"),
         )
 
+    def attempt_log(self, outcomes: DataFrame, run_id: int) -> DataFrame:
+        """One row per attempt at each due task of ``outcomes``: a task log's columns, ``rows_written`` and ``error_text``.
+
+        Tasks that ran together share their times. A skipped task has those of the search for stored rows.
+        """
+        attempts = literal_table(outcomes.sparkSession, self._attempts, _ATTEMPT_FIELDS)
+        ran = outcomes.where("outcome NOT IN ('not_due', 'skipped')").join(attempts, ["entry_name", "metric"])
+        times = {name: time_literal(moment) for name, moment in self._judging.items()}
+        skipped = outcomes.where("outcome = 'skipped'").withColumns({"attempt": F.lit(1), **times})
+        exit_code = f"IF(error_text IS NULL, IF(rows_written > 0, {EXIT_CALCULATED}, {EXIT_SKIPPED}), {EXIT_FAILED})"
+        return ran.unionByName(skipped, allowMissingColumns=True).select(
+            F.lit(run_id).cast("bigint").alias("run_id"),
+            ledger_name().alias("metric_name"),
+            *("project_slug", "time_range", "attempt", "started_at", "finished_at"),
+            F.expr(f"{exit_code} AS exit_code"),
+            F.expr("IF(error_text IS NULL, rows_written, 0) AS rows_written"),
+            "error_text",
+        )
+
     def _pending_work(self, load: Workload, metric_names: Collection[str] | None) -> PendingWork | None:
         entry, names, counts = load.entry, set(), Counter()
         for entry_name, metric, time_range, state, n_tasks in self._states:
@@ -154,45 +195,128 @@ class Refresh:
             is_sparse=self._narrowed or counts[longest, "pending"] < counts[longest, "skipped"],
         )
 
-    def _calculate(self, group: Sequence[PendingWork]) -> DataFrame | None:
-        """Keep each entry's rows for storing, and return every row's task and contributions; None on failure."""
-        with self._noting_failure(group):
-            rows = calculate(self._sources, group)
+    def _attempt(self, works: Sequence[PendingWork], number: int, precheck: Precheck | None) -> None:
+        began = _wall_clock()
+        self._unstored = {work.entry.name: [] for work in works}
+        for pair in _pairs(works):
+            self.failures.pop(pair, None)
+        for single in _single_metrics(works) if precheck else ():
+            with self._noting_failure([single]):
+                precheck(single.entry, single.metrics[0].name, number)
+        run_together(self._sources.spark, self._calculate, group_by_scan(self._parts(works, failed=False)))
+        run_together(self._sources.spark, self._store, _by_table(works).values())
+
+        timing = {"attempt": number, "started_at": began, "finished_at": max(began, _wall_clock())}
+        for entry_name, metric in _pairs(works):
+            error = self.failures.get((entry_name, metric))
+            text = None if error is None else f"{type(error).__name__}: {error}"[:_ERROR_CHARS]
+            self._attempts.append({"entry_name": entry_name, "metric": metric, **timing, "error_text": text})
+
+    def _parts(self, works: Iterable[PendingWork], *, failed: bool) -> list[PendingWork]:
+        """The works, narrowed to the metrics that have failed or to those that have not."""
+        parts = []
+        for work in works:
+            metrics = [metric for metric in work.metrics if ((work.entry.name, metric.name) in self.failures) == failed]
+            parts += [work.narrowed(metrics)] if metrics else []
+        return parts
+
+    def _calculate(self, group: Sequence[PendingWork]) -> None:
+        """Keep each entry's rows for storing. If a shared scan fails, every metric gets one of its own."""
+        try:
+            rows = calculate(self._sources, group, self._keyed)
+        except Exception as error:
+            if len(_pairs(group)) == 1:
+                self._fail(group, error)
+            else:
+                run_together(self._sources.spark, self._calculate, [[single] for single in _single_metrics(group)])
+        else:
             for work in group:
-                self._unstored[work.entry.name] = rows.where(F.col(OWNER) == work.entry.name).drop(OWNER)
-            amount = "0L" if group[0].entry.output is Output.SQL else "contributions"
-            return rows.selectExpr(f"{OWNER} AS entry_name", *CONTEXT, f"{amount} AS contributions")
-        return None
+                self._unstored[work.entry.name].append(rows.where(F.col(OWNER) == work.entry.name).drop(OWNER))
 
     def _store(self, works: Sequence[PendingWork]) -> None:
-        """Store the entries of one table, one after the other. In a rebuild the first replaces the table."""
-        for work in works:
-            entry = work.entry
-            if entry.name in self.failures:
-                continue
-            with self._noting_failure([work]):
-                if self._rebuild and any(other.entry.name in self.failures for other in works):
-                    raise RuntimeError(f"another entry of {entry.table} failed during its rebuild")
-                table, rows = entry.table_in(self._warehouse), stamp(self._unstored.pop(entry.name), self._now)
-                if self._rebuild and work is works[0]:
-                    table.overwrite(rows)
-                else:
-                    _store_rows(table, entry, rows, never_broadcast(work.tasks), self._now)
-                log.info("entry %s: %s is up to date", entry.name, entry.table)
+        """Store the entries of one table, one after the other. A rebuild stores all of them at once, or none."""
+        if not self._rebuild:
+            for work in self._parts(works, failed=False):
+                with self._noting_failure([work]):
+                    _store_rows(work.entry.table_in(self._warehouse), work, self._storable(work.entry), self._now)
+                    self._note_written(work.entry)
+            return
+        with self._noting_failure(self._parts(works, failed=False)):
+            if self._parts(works, failed=True):
+                raise RuntimeError(f"another metric of {works[0].entry.table} failed during its rebuild")
+            works[0].entry.table_in(self._warehouse).overwrite(self._rebuilt(works))
+            for work in works:
+                self._note_written(work.entry)
+
+    def _rebuilt(self, works: Sequence[PendingWork]) -> DataFrame:
+        """The rows of all entries of one table. Where two share a context, the later one's stay."""
+        rows = self._storable(works[0].entry)
+        for work in works[1:]:
+            rows = rows.join(work.tasks, list(CONTEXT), "left_anti").unionByName(self._storable(work.entry))
+        return rows
+
+    def _storable(self, entry: Entry) -> DataFrame:
+        rows = stamp(union_results(self._unstored[entry.name]), self._now)
+        return floats_as_decimals(rows, entry.decimals) if entry.decimals else rows
+
+    def _note_written(self, entry: Entry) -> None:
+        rows, amount = union_results(self._unstored[entry.name]), "0L" if entry.output is Output.SQL else "contributions"
+        named = F.lit(entry.name).alias("entry_name")
+        self._written.append(rows.select(named, *CONTEXT, F.expr(f"{amount} AS contributions")))
+        if entry.decimals and (lost := count_lost_decimals(rows, entry.decimals)):
+            self.lost_decimals[entry.name] += lost
+            log.warning("entry %s: %d values could not be stored as decimals and are null", entry.name, lost)
+        log.info("entry %s: %s is up to date", entry.name, entry.table)
 
     @contextmanager
     def _noting_failure(self, works: Sequence[PendingWork]) -> Iterator[None]:
         try:
             yield
         except Exception as error:
-            for work in works:
-                log.error("entry %s failed: %s", work.entry.name, error)
-                self.failures[work.entry.name] = error
+            self._fail(works, error)
+
+    def _fail(self, works: Sequence[PendingWork], error: Exception) -> None:
+        for entry_name, metric in _pairs(works):
+            log.error("entry %s, metric %s failed: %s", entry_name, metric, error)
+            self.failures[entry_name, metric] = error
+
+
+def _wall_clock() -> datetime:
+    return as_utc(datetime.now(timezone.utc))
+
+
+def _pairs(works: Iterable[PendingWork]) -> list[tuple[str, str]]:
+    return [(work.entry.name, metric.name) for work in works for metric in work.metrics]
+
+
+def _single_metrics(works: Iterable[PendingWork]) -> list[PendingWork]:
+    return [work.narrowed([metric]) for work in works for metric in work.metrics]
+
+
+def _by_table[Item: (Workload, PendingWork)](items: Iterable[Item]) -> dict[str, list[Item]]:
+    groups = defaultdict(list)
+    for item in items:
+        groups[item.entry.table].append(item)
+    return groups
+
+
+def _consulted(warehouse: Warehouse, loads: Sequence[Workload]) -> DataFrame | None:
+    """The rows of one table that say which tasks of its entries are pending; None if it does not exist."""
+    table, judged = loads[0].entry.table_in(warehouse), [load for load in loads if not load.entry.ignores_stored_rows]
+    if any(load.entry.projects == ALL_PROJECTS for load in judged) or not table.exists():
+        return table.read_for_update()
+    asked = (expand_contexts(load.metrics if load in judged else (), load.projects, load.periods) for load in loads)
+    return table.read_for_update(near=union_results(asked))
 
 
-def _store_rows(table: Table, entry: Entry, rows: DataFrame, contexts: DataFrame, now: datetime) -> None:
-    """Add the rows of ``contexts`` and remove what they replace in one write, so nothing goes before they are in."""
-    stored = table.read_for_update()
+def _store_rows(table: Table, work: PendingWork, rows: DataFrame, now: datetime) -> None:
+    """Add the rows of the work's contexts and remove what they replace in one write, so nothing goes before they are in."""
+    entry, contexts = work.entry, never_broadcast(work.tasks)
+    if entry.lacks_tenant:
+        # Its boards are empty for want of a setting and not of activities, so they replace nothing.
+        contexts = contexts.limit(0)
+    stays_near = not entry.delete_keys or {"time_range", "project_slug"} <= set(delete_columns(entry.delete_keys))
+    stored = table.read_for_update(near=work.tasks if stays_near else None)
     if stored is None:
         table.overwrite(rows)
         return

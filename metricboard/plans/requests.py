@@ -14,12 +14,12 @@ from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
 from metricboard.sources.warehouse import Warehouse
 
-_BY_REQUEST = Layout(key=("request_id",))
+_BY_REQUEST = Layout(key=("request_id",), bucket_by="request_id")
 
 
 def request_answers(warehouse: Warehouse) -> Table:
     """The rows that answer each request."""
-    return warehouse.table("request_answers", Layout(key=("request_id", "row_number")))
+    return warehouse.table("request_answers", Layout(key=("request_id", "row_number"), bucket_by="request_id"))
 
 
 def rejected_requests(warehouse: Warehouse) -> Table:
@@ -42,7 +42,7 @@ def serve_requests(sources: Sources, warehouse: Warehouse, requests: DataFrame,
     resolved = checkpoint(resolve_requests(requests))
     _set_aside(resolved, rejected_requests(warehouse))
     table, answers = request_answers(warehouse), answer_requests(sources, resolved, tenant_id)
-    stored = table.read_for_update()
+    stored = table.read_for_update(near=resolved)
     if stored is None:
         table.overwrite(answers)
     else:

@@ -1,8 +1,11 @@
 """Metrics that a user writes in Spark SQL.
 
-A statement is written for one context, with the markers ``:project_slug``, ``:date_from`` and
-``:date_to``, and then runs once per context. For many projects, write it against the table ``contexts``
-instead and return ``project_slug`` and ``time_range``: it then runs once, in a single scan.
+A statement is written for one context, with the markers ``:project_slug``, ``:date_from`` and ``:date_to``,
+and then runs once per context. For many projects, set ``all_contexts``, join the table ``contexts`` and return
+``project_slug`` and ``time_range``. The statement then runs once, in a single scan, and its ``:date_from`` and
+``:date_to`` enclose all periods.
+
+In both forms every context gets its own page, whether or not the statement says ``LIMIT :limit OFFSET :offset``.
 """
 
 from __future__ import annotations
@@ -15,15 +18,16 @@ from itertools import batched
 from pathlib import Path
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from metricboard.columns import CONTEXT, RESULT_HEADER
 from metricboard.errors import SchemaError, SettingError
 from metricboard.functions.literals import date_literal
-from metricboard.operators.ranking import number_positions, number_rows, with_position
+from metricboard.functions.text import sql_code
+from metricboard.operators.ranking import number_positions, number_rows, page_depth, take_page, with_position
 from metricboard.operators.results import normalize_result, union_results
-from metricboard.session import checkpoint, with_known_size
+from metricboard.session import checkpoint, stacked, with_known_size
 from metricboard.sources.inputs import Sources
 
 # The per-context statements that run side by side as one Spark job.
@@ -32,8 +36,8 @@ _STATEMENTS_PER_JOB = 32
 # What names a context among those of one metric and run.
 _CONTEXT_NAME = ["project_slug", "time_range"]
 
-# The most rows that LIMIT and OFFSET may cover together.
-_MAX_ROWS = 2**31 - 1
+# The value of :limit, outside a LIMIT clause, when there is no limit.
+_NO_LIMIT = 2**62
 
 
 @dataclass(frozen=True)
@@ -51,16 +55,6 @@ class SqlMetric:
             raise SettingError(f"unknown metric {name!r}: there is no such SQL file in {folder}")
         return cls(name, path.read_text(encoding="utf-8"))
 
-    @property
-    def covers_all_contexts(self) -> bool:
-        """Whether the statement reads the table ``contexts``."""
-        return re.search(r"\b(from|join)\s+contexts\b", re.sub("--.*", "", self.sql), re.IGNORECASE) is not None
-
-
-def page_parameters(limit: int | None, offset: int) -> dict[str, int]:
-    """The values of ``:limit`` and ``:offset``; no limit stands for all rows."""
-    return {"limit": _MAX_ROWS - offset if limit is None else limit, "offset": offset}
-
 
 def run_sql_metric(
     sources: Sources,
@@ -68,35 +62,54 @@ def run_sql_metric(
     contexts: DataFrame,
     parameters: Mapping[str, Any],
     *,
+    all_contexts: bool = False,
+    limit: int | None = None,
+    offset: int = 0,
     guess_types: bool = False,
 ) -> DataFrame:
-    """The statement's rows for ``contexts``, in storage types, with context and ``row_number``.
+    """One page of the statement's rows for each of ``contexts``, in storage types, with context and ``row_number``.
 
     Parameters are bound as values, so they cannot change the statement; a missing one is an error.
     ``metric`` is the metric's name, so a column of the statement by that name becomes ``metric_label``.
     """
+    sql = _without_page_clauses(metric.sql) if all_contexts or limit is None else metric.sql
+    still_to_skip = 0 if re.search(r":offset\b", sql_code(sql)) else offset
+    depth = page_depth(limit, still_to_skip)
+    parameters = {**parameters, "limit": _NO_LIMIT if depth is None else depth, "offset": offset}
     contexts = contexts.select(*CONTEXT)
 
     def storable(rows: DataFrame, reserved: Sequence[str]) -> DataFrame:
         rows = rows.withColumnRenamed("metric", "metric_label")
         return with_position(normalize_result(rows, guess_types=guess_types, reserved=reserved))
 
-    if metric.covers_all_contexts:
+    def rows_of(context: Row) -> DataFrame:
+        values = {name: F.lit(context[name]) for name in ("metric", *_CONTEXT_NAME)} | _bounds(context)
+        return storable(sources.query(sql, {**parameters, **values}), RESULT_HEADER).withColumns(values)
+
+    if all_contexts:
         contexts = with_known_size(contexts)
-        rows = sources.replace(contexts=contexts).query(metric.sql, parameters)
+        span = contexts.agg(F.min("date_from").alias("date_from"), F.max("date_to").alias("date_to")).first()
+        rows = sources.replace(contexts=contexts).query(sql, {**parameters, **_bounds(span)})
         if not set(_CONTEXT_NAME) <= set(rows.columns):
-            raise SchemaError(f"metric {metric.name} reads contexts, so it must return {' and '.join(_CONTEXT_NAME)}")
+            raise SchemaError(f"metric {metric.name} covers all contexts, so it must return {' and '.join(_CONTEXT_NAME)}")
         rows = checkpoint(storable(rows, [name for name in RESULT_HEADER if name not in _CONTEXT_NAME]))
-        return number_rows(rows, _CONTEXT_NAME, ["_position"]).drop("_position").join(contexts, _CONTEXT_NAME)
-
-    def rows_of(context: Row) -> DataFrame:
-        values = {name: F.lit(context[name]) for name in ("metric", *_CONTEXT_NAME)}
-        values.update({name: date_literal(context[name]) for name in ("date_from", "date_to")})
-        return storable(sources.query(metric.sql, {**parameters, **values}), RESULT_HEADER).withColumns(values)
-
-    batches = batched(contexts.toLocalIterator(), _STATEMENTS_PER_JOB)
-    parts = [checkpoint(union_results(map(rows_of, batch))) for batch in batches]
-    if not parts:
-        placeholder = Row(metric=metric.name, project_slug="", time_range="", date_from=date.min, date_to=date.min)
-        parts = [rows_of(placeholder).limit(0)]
-    return number_positions(union_results(parts), CONTEXT)
+        numbered = number_rows(rows, _CONTEXT_NAME, ["_position"], depth=depth)
+        numbered = numbered.drop("_position").join(contexts, _CONTEXT_NAME)
+    else:
+        batches = batched(contexts.toLocalIterator(), _STATEMENTS_PER_JOB)
+        numbered = stacked(number_positions(checkpoint(union_results(map(rows_of, some))), CONTEXT) for some in batches)
+        if numbered is None:
+            placeholder = Row(metric=metric.name, project_slug="", time_range="", date_from=None, date_to=None)
+            numbered = number_positions(rows_of(placeholder).limit(0), CONTEXT)
+    return take_page(numbered, limit, still_to_skip)
+
+
+def _without_page_clauses(sql: str) -> str:
+    """The statement without ``LIMIT :limit`` and ``OFFSET :offset``, which pass all its rows through one task."""
+    for clause in re.finditer(r"\b(?i:LIMIT)\s*:limit\b|\b(?i:OFFSET)\s*:offset\b", sql_code(sql)):
+        sql = sql[: clause.start()] + " " * len(clause[0]) + sql[clause.end() :]
+    return sql
+
+
+def _bounds(period: Row) -> dict[str, Column]:
+    return {name: date_literal(period[name] or date.min) for name in ("date_from", "date_to")}

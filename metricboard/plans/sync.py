@@ -7,8 +7,9 @@ failure the same command finishes the job, going only by the result tables and t
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from itertools import batched
 
@@ -18,13 +19,13 @@ from pyspark.sql import functions as F
 from metricboard.errors import SettingError, SyncError
 from metricboard.functions.literals import as_utc, literal_table, time_literal
 from metricboard.operators.calendar import KNOWN_RANGES, range_codes
-from metricboard.operators.ledger import ledger_name
+from metricboard.operators.ledger import LOGGED_TASK, ledger_name
 from metricboard.operators.projects import ProjectSelector
 from metricboard.operators.results import union_results
 from metricboard.plans.entry import Entry, Problem, Workload
-from metricboard.plans.refresh import Refresh
+from metricboard.plans.refresh import Precheck, Refresh
 from metricboard.plans.tasks import TASK, count_tasks, due_metrics, plan_tasks
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, run_together
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
 from metricboard.sources.warehouse import Warehouse
@@ -34,11 +35,15 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SyncReport:
-    """The unusable settings that a sync met, and its ``outcomes`` per task or, for a dry run, its ``sizes``."""
+    """The unusable settings that a sync met, and its ``outcomes`` per task or, for a dry run, its ``sizes``.
+
+    ``lost_decimals`` counts, by entry, the floats that could not be stored as decimals.
+    """
 
     problems: list[Problem]
     outcomes: DataFrame | None = None
     sizes: DataFrame | None = None
+    lost_decimals: Mapping[str, int] = field(default_factory=dict)
 
 
 def sync(
@@ -52,17 +57,30 @@ def sync(
     dry_run: bool = False,
     rebuild: bool = False,
     metrics_per_pass: int | None = None,
+    retries: int = 0,
+    precheck: Precheck | None = None,
+    run_id: int | None = None,
 ) -> SyncReport:
     """Run ``entries`` at ``now``. Unusable settings are reported, and the usable rest still runs.
 
     ``projects`` and ``time_ranges`` override every entry's own. ``dry_run`` sizes the work up and writes
-    nothing. ``rebuild`` replaces the entries' tables, due or not. ``metrics_per_pass`` stores and records
-    that many metrics at a time, by name: more scans, but less work lost when a run is stopped.
+    nothing. ``rebuild`` replaces the entries' tables, due or not, but none that has an entry with an unusable
+    setting. ``metrics_per_pass`` stores and records that many metrics at a time, by name: more scans, but less
+    work lost when a run is stopped.
+
+    A metric that fails is tried again up to ``retries`` times. The others are stored and recorded all the same,
+    and a ``SyncError`` ends the run. ``precheck`` can fail an attempt before it costs a scan, say while a feed
+    is late. Every attempt goes to the ``task_log`` under ``run_id``, by default the real time in microseconds.
     """
     now = as_utc(now)
     if metrics_per_pass is not None and (rebuild or metrics_per_pass < 1):
         raise SettingError("metrics_per_pass must be positive, and a rebuild takes a single pass")
+    if retries < 0:
+        raise SettingError("retries cannot be negative")
+    run_id = time.time_ns() // 1000 if run_id is None else run_id
     workloads, ledger = resolve_entries(sources, entries, now, projects, time_ranges), warehouse.ledger()
+    if rebuild:
+        _refuse_incomplete_rebuilds(workloads)
     problems = [problem for load in workloads for problem in load.problems]
     if dry_run:
         results = {load.entry.table: _peek(load.entry.table_in(warehouse)) for load in workloads if load.metrics}
@@ -73,14 +91,19 @@ def sync(
     run = Refresh(sources, warehouse, workloads, now, due=due, rebuild=rebuild)
     names = sorted({metric for _, metric in due})
     for one_pass in batched(names, metrics_per_pass or len(names) or 1):
-        run.execute(one_pass)
+        run.execute(one_pass, retries=retries, precheck=precheck)
         _record(ledger, entries, run, one_pass, now)
     outcomes = checkpoint(run.outcomes())
-    outcome_log(warehouse).append(outcomes.withColumn("synced_at", time_literal(now)))
+    logs = {
+        outcome_log(warehouse): outcomes.withColumn("synced_at", time_literal(now)),
+        task_log(warehouse): run.attempt_log(outcomes, run_id),
+    }
+    run_together(sources.spark, lambda table: table.append(logs[table]), logs)
     if run.failures:
         failed = sorted(run.failures)
-        raise SyncError(f"these entries failed: {', '.join(failed)}") from run.failures[failed[0]]
-    return SyncReport(problems, outcomes=outcomes)
+        names = ", ".join(f"{metric} of {entry_name}" for entry_name, metric in failed)
+        raise SyncError(f"these metrics failed: {names}") from run.failures[failed[0]]
+    return SyncReport(problems, outcomes=outcomes, lost_decimals=run.lost_decimals)
 
 
 def size_up(
@@ -106,6 +129,11 @@ def outcome_log(warehouse: Warehouse) -> Table:
     return warehouse.table("sync_outcomes", Layout(key=("synced_at", *TASK)))
 
 
+def task_log(warehouse: Warehouse) -> Table:
+    """The table to which every sync adds its attempts. It can stand in for the input table ``task_runs``."""
+    return warehouse.table("task_runs", Layout(key=(*LOGGED_TASK, "attempt")))
+
+
 def resolve_entries(
     sources: Sources,
     entries: Sequence[Entry],
@@ -144,6 +172,15 @@ def selected_projects(
     return union_results(selections), problems
 
 
+def _refuse_incomplete_rebuilds(workloads: Sequence[Workload]) -> None:
+    """A rebuild discards all rows of a table, so every one of its entries must be able to calculate its own anew."""
+    incomplete = {load.entry.table: load.entry.name for load in workloads if load.problems}
+    for load in workloads:
+        if load.entry.table in incomplete:
+            load.refuse("table", f"it is not rebuilt while entry {incomplete[load.entry.table]} has an unusable setting")
+            _log_problems(load.problems[-1:])
+
+
 def _peek(table: Table) -> DataFrame | None:
     """A table's rows, if it has any, without even undoing an unfinished write."""
     return table.read() if table.exists() else None
@@ -156,12 +193,12 @@ def _log_problems(problems: Iterable[Problem]) -> None:
 
 def _record(ledger: Table, entries: Sequence[Entry], run: Refresh, metrics: Collection[str], now: datetime) -> None:
     """Set the ledger rows of the due metrics whose tasks have all been stored or skipped."""
-    ran = run.due_with_tasks()
+    completed = run.completed()
     done = (
         {"entry_name": entry.name, "result_table": entry.table, "metric": metric}
         for entry in entries
         for metric in metrics
-        if (entry.name, metric) in ran and entry.name not in run.failures
+        if (entry.name, metric) in completed
     )
     rows = literal_table(ledger.spark, done, "entry_name string, result_table string, metric string")
     ledger.upsert(rows.select(ledger_name().alias("metric_name"), time_literal(now).alias("last_synced_at")))

@@ -51,9 +51,7 @@ def plan_tasks(
     """
     choices, consulted = defaultdict(list), {}
     for load in workloads:
-        entry = load.entry
-        # A deletion always takes a context's own rows too, so it leaves every context pending.
-        forced = entry.force or bool(entry.delete_keys)
+        entry, forced = load.entry, load.entry.ignores_stored_rows
         if not forced and results.get(entry.table) is not None:
             consulted[entry.table] = results[entry.table]
         common = {"entry_name": entry.name, "result_table": entry.table, "forced": forced}

@@ -174,7 +174,13 @@ SQL_METRIC_SQL = sql.statement(
 def sql_metric_all_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user's SQL file, run once for all contexts: every project's activities by platform."""
     entry = Entry(
-        "platforms", "platforms", ["platform-mix"], MAIN_TENANT, output=Output.SQL, sql_folder=METRIC_SQL_FOLDER
+        name="platforms",
+        table="platforms",
+        metrics=["platform-mix"],
+        tenant_id=MAIN_TENANT,
+        output=Output.SQL,
+        all_contexts=True,
+        sql_folder=METRIC_SQL_FOLDER,
     )
     return _into_new_table(spark, data_dir, entry)
 

@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import chain
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -67,6 +68,8 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     if context.master.startswith("local"):
         # A stream keeps one state store per partition and never merges them; 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(max(context.defaultParallelism, 8))
+        # A job that lists folders has no other machines to spread over.
+        defaults["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "10000"
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -116,6 +119,19 @@ def with_known_size(rows: DataFrame, reader: SparkSession | None = None) -> Data
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stacked(parts: Iterable[DataFrame]) -> DataFrame | None:
+    """The rows of all ``parts``, or None without any. Several are gathered in one table, so no plan grows with them."""
+    parts = iter(parts)
+    first, second = next(parts, None), next(parts, None)
+    if second is None:
+        return first
+    spark = first.sparkSession
+    path = Folder(spark, shared_folder(spark)).session_subfolder("stacked-")
+    for part in chain([first, second], parts):
+        part.write.mode("append").parquet(path)
+    return spark.read.schema(first.schema).parquet(path)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Have the next join shuffle ``rows``. Spark takes exploded rows to be as few as those they came from."""
     return rows.hint("merge")

@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
+from string import whitespace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from metricboard.errors import DataError, SchemaError, SettingError
 from metricboard.functions.literals import time_literal
+from metricboard.functions.text import sql_code
 from metricboard.sources import schemas
 
 # The fact table and its two dimensions.
@@ -50,7 +52,9 @@ class Sources:
         return self.spark.read.schema(schemas.BY_TABLE[name]).parquet(self._path(name))
 
     def stream(self, name: str, *, files_per_batch: int | None = None) -> DataFrame:
-        """An input table as a stream that picks up files as they are added."""
+        """An input table as a stream that picks up files as they are added, or the stream that was given for it."""
+        if name in self._given and self._given[name].isStreaming:
+            return self._given[name]
         reader = self.spark.readStream.schema(schemas.BY_TABLE[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -75,7 +79,7 @@ class Sources:
         """
         known = {*self._given, *(schemas.BY_TABLE if self._location else ())}
         tables = {name: self.table(name) for name in sorted(known & set(re.findall(r"\w+", sql.lower())))}
-        statement = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
+        statement = f"SELECT * FROM (\n{sql[: len(sql_code(sql).rstrip(f';{whitespace}'))]}\n)"
         if tables:
             views = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
             statement = f"WITH {views} " + statement.replace("{", "{{").replace("}", "}}")

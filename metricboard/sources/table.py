@@ -4,16 +4,16 @@ The rows are plain partitioned Parquet in ``<path>/data``. ``<path>/schema.json`
 because Spark would otherwise read a folder such as ``time_range=7d`` as a number.
 
 An overwrite is not atomic, so the folders about to change are copied first. If the job stops midway,
-the next writer puts the copy back. A table has one writer at a time.
+readers are served from the copy, and the next writer puts it back. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, field
-from functools import reduce
-from urllib.parse import unquote
+from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,17 @@ from metricboard.errors import SchemaError
 from metricboard.session import checkpoint, run_together
 from metricboard.sources.files import Folder
 
+BUCKET_FOLDER = "hash_bucket"
+DEFAULT_BUCKETS = 8
+
 _SCHEMA_FILE = "schema.json"
 _BACKUP_PREFIX = "backup-"
 _BACKUP_NOTE = "backup.json"
 _RESTORED_NOTE = "restored"
+
+# How Hive-style folders name an empty value, and the characters that they spell as %XX.
 _EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 # The values of the partition columns for one folder, as text.
 Partition = tuple[str, ...]
@@ -38,9 +44,12 @@ class Layout:
     """How a table is keyed and arranged.
 
     ``partition_by`` names the folders; these columns must not be null. Those among them that are in
-    ``derived`` are computed from each row when it is written. ``sort_by`` clusters the rows across the
-    files of a folder, so that Parquet statistics let a lookup skip most of them. Columns in ``indexed``
-    get Bloom filters, which do the same for a lookup by value without the leading sort columns.
+    ``derived`` are computed from each row when it is written. ``bucket_by`` adds a last level of folders
+    by the hash of a column, so that a change to a few of its values leaves most files alone.
+
+    ``sort_by`` clusters the rows across the files of a folder, so that Parquet statistics let a lookup skip
+    most of them. Columns in ``indexed`` get Bloom filters, which do the same for a lookup by value without
+    the leading sort columns.
     """
 
     key: tuple[str, ...]
@@ -48,29 +57,66 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     derived: Mapping[str, Callable[[], Column]] = field(default_factory=dict)
     indexed: tuple[str, ...] = ()
+    bucket_by: str | None = None
+
+
+@dataclass(frozen=True)
+class _Backup:
+    """What some ``partitions``, or all for None, held before a write that has not finished."""
+
+    folder: Folder
+    description: dict
+    partitions: set[Partition] | None
+    rows: DataFrame
 
 
 class Table:
-    """A table at ``path``, which comes into being on its first write."""
+    """A table at ``path``, which comes into being on its first write.
+
+    Unless ``buckets`` says otherwise, a table keeps its number of buckets, and a new one gets ``DEFAULT_BUCKETS``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, buckets: int | None = None) -> None:
         self.spark = spark
-        self.layout = layout
-        self._folder = Folder(spark, path)
+        self._folder, self._wanted_buckets = Folder(spark, path), buckets
         self.data_path = f"{self._folder.path}/data"
+        if layout.bucket_by:
+            derived = {**layout.derived, BUCKET_FOLDER: self._bucket}
+            layout = replace(layout, partition_by=(*layout.partition_by, BUCKET_FOLDER), derived=derived)
+        self.layout = layout
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
         return self._folder.read_text(_SCHEMA_FILE) is not None
 
-    def read(self, *, with_derived: bool = False) -> DataFrame:
-        """The stored rows. Ask for the derived columns to prune folders by them."""
-        rows = self._scan(self._description())
+    def has_layout(self) -> bool:
+        """Whether the stored table has the folders that the layout asks for."""
+        return self._fits(self._description())
+
+    def read(self, *, near: DataFrame | None = None, with_derived: bool = False) -> DataFrame:
+        """The rows as the last completed write left them. Ask for the derived columns to prune folders by them.
+
+        With ``near``, only the folders that its rows would fall in are listed and read.
+        """
+        backup = self._unfinished_write()
+        description = backup.description if backup else self._description()
+        if backup is None:
+            is_pruned = near is not None and self._fits(description)
+            rows = self._scan(description, _partitions_of(self._derive(near), description) if is_pruned else None)
+        elif backup.partitions is None:
+            rows = backup.rows
+        else:
+            damaged = F.concat_ws("\0", *description["partition_by"]).isin(list(map("\0".join, backup.partitions)))
+            rows = self._scan(description).where(~damaged).unionByName(backup.rows)
         return rows if with_derived else rows.drop(*self.layout.derived)
 
-    def read_for_update(self) -> DataFrame | None:
+    def read_for_update(self, *, near: DataFrame | None = None) -> DataFrame | None:
         """The rows that the next write starts from, or None if there is no table yet."""
-        return self.read() if self._is_ready() else None
+        return self.read(near=near) if self._is_ready() else None
+
+    def stream(self) -> DataFrame:
+        """The rows of a table that is only appended to, as a stream."""
+        return self.spark.readStream.schema(_schema(self._description())).parquet(self.data_path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, whatever rows, columns and layout it had."""
@@ -83,12 +129,11 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` without looking at their keys."""
-        stored = self.read_for_update()
-        if stored is None:
+        if not self._is_ready():
             self._create(rows)
         else:
             self._check_fit(rows)
-            self._writer(rows.select(*map(_quoted, stored.columns))).mode("append").parquet(self.data_path)
+            self._writer(rows.select(*map(_quoted, self._no_rows().columns))).mode("append").parquet(self.data_path)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of stored rows with the same key. A key must stay in its folder."""
@@ -101,17 +146,16 @@ class Table:
     def update(self, *, insert: DataFrame | None = None, delete: DataFrame | None = None) -> None:
         """Remove the rows of ``delete``, by key, and add those of ``insert``, in one write.
 
-        Only folders that lose or gain a row are rewritten. ``delete`` may be a query on this table.
+        Only folders that lose or gain a row are listed and rewritten. ``delete`` may be a query on this table.
         ``insert`` may not, and is read more than once, so checkpoint it unless it is a plain scan.
         """
-        stored = self.read_for_update()
-        if stored is None:
+        if not self._is_ready():
             if insert is not None:
                 self._create(insert)
             return
-        doomed = self._derive(stored.limit(0) if delete is None else delete)
+        doomed = self._derive(self._no_rows() if delete is None else delete)
         doomed = checkpoint(doomed.select(*dict.fromkeys((*self.layout.key, *self.layout.partition_by))))
-        self._exchange(stored.limit(0) if insert is None else insert, doomed)
+        self._exchange(self._no_rows() if insert is None else insert, doomed)
 
     def _exchange(self, insert: DataFrame, doomed: DataFrame) -> None:
         self._check_fit(insert)
@@ -120,10 +164,12 @@ class Table:
         def change(old: DataFrame) -> DataFrame:
             return old.alias("old").join(doomed.alias("doomed"), same_key, "left_anti").unionByName(insert)
 
-        if not self.layout.partition_by:
-            self._replace(None, change)
-        elif partitions := self._partitions_of(doomed, self._derive(insert)):
-            self._replace(partitions, change)
+        folder = _partition(self.layout.partition_by)
+        sides = doomed.select(folder, F.lit(False)).union(self._derive(insert).select(folder, F.lit(True)))
+        touched = [(tuple(values), gains) for values, gains in sides.distinct().collect()]
+        if touched:
+            partitions = {partition for partition, _ in touched} if self.layout.partition_by else None
+            self._replace(partitions, change, filled={partition for partition, gains in touched if gains})
 
     def _create(self, rows: DataFrame) -> None:
         """An empty description claims the folder, so that only an unfinished table is ever written over."""
@@ -133,50 +179,56 @@ class Table:
         self._folder.write_text(_SCHEMA_FILE, "")
         self._write(self._writer(rows), self._describe(rows), None)
 
-    def _replace(self, partitions: Collection[Partition] | None, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Back some folders up, or all for None, and overwrite them with ``change`` of their rows."""
+    def _replace(
+        self,
+        partitions: set[Partition] | None,
+        change: Callable[[DataFrame], DataFrame],
+        filled: Collection[Partition] = (),
+    ) -> None:
+        """Back some folders up, or all for None, and overwrite them with ``change`` of their rows.
+
+        Those known to be ``filled`` afterwards need no check whether they have lost all their rows.
+        """
         description = self._description()
-        old = self._scan(description)
-        if partitions is not None:
-            old = old.where(F.concat_ws("\0", *self.layout.partition_by).isin(list(map("\0".join, partitions))))
+        old = self._scan(description, partitions)
         with self._folder.temporary_subfolder(_BACKUP_PREFIX, _BACKUP_NOTE) as backup:
             old.write.parquet(f"{backup.path}/rows")
-            backup.write_text(_BACKUP_NOTE, json.dumps({"table": description, "partitions": partitions}))
+            note = {"table": description, "partitions": partitions and sorted(partitions)}
+            backup.write_text(_BACKUP_NOTE, json.dumps(note))
             new = change(self.spark.read.schema(old.schema).parquet(f"{backup.path}/rows").drop(*self.layout.derived))
-            self._write(self._writer(new), self._describe(new), partitions)
+            emptied = partitions and partitions.difference(filled)
+            if emptied:
+                emptied -= _partitions_of(self._derive(new), description)
+            self._write(self._writer(new), self._describe(new), emptied)
 
     def _is_ready(self) -> bool:
-        self._restore_backups()
+        """Undo a write that did not finish. Its backup is marked as restored and left for an operator."""
+        if backup := self._unfinished_write():
+            emptied = backup.partitions and backup.partitions - _partitions_of(backup.rows, backup.description)
+            self._write(backup.rows.write.partitionBy(*backup.description["partition_by"]), backup.description, emptied)
+            backup.folder.write_text(_RESTORED_NOTE, "This backup has been restored and can be removed.\n")
         return self.exists()
 
-    def _restore_backups(self) -> None:
-        """Undo a write that did not finish. Its backup is marked as restored and left for an operator."""
-        for backup in self._folder.subfolders(f"{_BACKUP_PREFIX}*"):
-            note = backup.read_text(_BACKUP_NOTE)
-            if note is None or backup.has(_RESTORED_NOTE):
-                continue
-            description, partitions = (json.loads(note)[part] for part in ("table", "partitions"))
-            old = self.spark.read.schema(StructType.fromJson(description["schema"])).parquet(f"{backup.path}/rows")
-            partitions = partitions and [tuple(partition) for partition in partitions]
-            self._write(old.write.partitionBy(*description["partition_by"]), description, partitions)
-            backup.write_text(_RESTORED_NOTE, "This backup has been restored and can be removed.\n")
-
-    def _write(self, writer: DataFrameWriter, description: dict, partitions: Collection[Partition] | None) -> None:
-        """Overwrite some folders, or for None the whole table and its description."""
+    def _unfinished_write(self) -> _Backup | None:
+        for folder in self._folder.subfolders(f"{_BACKUP_PREFIX}*"):
+            note = folder.read_text(_BACKUP_NOTE)
+            if note is not None and not folder.has(_RESTORED_NOTE):
+                description, partitions = (json.loads(note)[part] for part in ("table", "partitions"))
+                rows = self.spark.read.schema(_schema(description)).parquet(f"{folder.path}/rows")
+                return _Backup(folder, description, partitions and set(map(tuple, partitions)), rows)
+        return None
+
+    def _write(self, writer: DataFrameWriter, description: dict, emptied: Collection[Partition] | None) -> None:
+        """Overwrite the folders that get rows and clear the ``emptied``; for None, the table and its description."""
         writer = writer.mode("overwrite")
-        if partitions is None:
+        if emptied is None:
             writer.option("partitionOverwriteMode", "static").parquet(self.data_path)
             self._folder.write_text(_SCHEMA_FILE, json.dumps(description))
             return
-        before = set(self._scan(description).inputFiles())
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.data_path)
-
-        # Spark overwrites only folders that get rows. One that still has an old file has lost them all.
-        after, depth, wanted = self._scan(description), len(description["partition_by"]), set(partitions)
-        untouched = {unquote(file).rpartition("/")[0] for file in before.intersection(after.inputFiles())}
-        no_rows = after.drop(*description["partition_by"]).limit(0)
-        emptied = (folder for folder in untouched if _partition_of(folder, depth) in wanted)
-        run_together(self.spark, lambda folder: no_rows.write.mode("overwrite").parquet(folder), emptied)
+        if folders := self._existing_folders(description, emptied):
+            no_rows = self._scan(description, ()).drop(*description["partition_by"])
+            run_together(self.spark, lambda folder: no_rows.write.mode("overwrite").parquet(folder), folders)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Arrange ``rows`` so that small folders get one file and a large folder gets many tasks."""
@@ -190,12 +242,26 @@ class Table:
         options["parquet.bloom.filter.adaptive.enabled"] = True
         return rows.write.options(**options).partitionBy(*layout.partition_by)
 
-    def _scan(self, description: dict) -> DataFrame:
-        schema = StructType.fromJson(description["schema"])
+    def _scan(self, description: dict, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The rows of some folders, or of all for None."""
+        schema = _schema(description)
+        folders = [self.data_path] if partitions is None else self._existing_folders(description, partitions)
+        if not folders:
+            return self.spark.range(0).select(F.inline(F.array(F.lit(None).cast(schema))))
+        # A path is read as a pattern, and this is the one special character that folder names keep.
+        patterns = (folder.replace("}", r"\}") for folder in folders)
+        rows = self.spark.read.schema(schema).option("basePath", self.data_path).parquet(*patterns)
         # Spark moves the folder columns to the end, and reads the folder of an empty text back as null.
         texts = [_quoted(name) for name in description["partition_by"] if schema[name].dataType == StringType()]
         columns = (f"coalesce({name}, '') AS {name}" if name in texts else name for name in map(_quoted, schema.names))
-        return self.spark.read.schema(schema).parquet(self.data_path).selectExpr(*columns)
+        return rows.selectExpr(*columns)
+
+    def _no_rows(self) -> DataFrame:
+        return self._scan(self._description(), ()).drop(*self.layout.derived)
+
+    def _existing_folders(self, description: dict, partitions: Collection[Partition]) -> list[str]:
+        names = ("/".join(["data", *map(_folder_name, description["partition_by"], values)]) for values in partitions)
+        return [f"{self._folder.path}/{name}" for name in sorted(names) if self._folder.has(name)]
 
     def _description(self) -> dict:
         text = self._folder.read_text(_SCHEMA_FILE)
@@ -204,16 +270,24 @@ class Table:
         return json.loads(text)
 
     def _describe(self, rows: DataFrame) -> dict:
-        return {"schema": self._derive(rows).schema.jsonValue(), "partition_by": list(self.layout.partition_by)}
+        schema = self._derive(rows).schema.jsonValue()
+        return {"schema": schema, "partition_by": list(self.layout.partition_by), "buckets": self._buckets}
 
     def _derive(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({name: build() for name, build in self.layout.derived.items()})
 
-    def _partitions_of(self, *frames: DataFrame) -> list[Partition]:
-        """The folders that the rows fall in: one short tuple for each, however many rows it holds."""
-        folder = F.array(*(F.col(name).cast("string") for name in self.layout.partition_by)).alias("folder")
-        folders = reduce(DataFrame.union, (frame.select(folder) for frame in frames)).distinct()
-        return [tuple(value or "" for value in row.folder) for row in folders.collect()]
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod(xxhash64({_quoted(self.layout.bucket_by)}), {self._buckets})")
+
+    @cached_property
+    def _buckets(self) -> int | None:
+        if not self.layout.bucket_by:
+            return None
+        return self._wanted_buckets or (self.exists() and self._description().get("buckets")) or DEFAULT_BUCKETS
+
+    def _fits(self, description: dict) -> bool:
+        stored = (tuple(description["partition_by"]), description.get("buckets"))
+        return stored == (self.layout.partition_by, self._buckets)
 
     def _check_layout(self, rows: DataFrame) -> None:
         layout = self.layout
@@ -223,10 +297,9 @@ class Table:
 
     def _check_fit(self, rows: DataFrame) -> None:
         description = self._description()
-        if description["partition_by"] != list(self.layout.partition_by):
+        if not self._fits(description):
             raise SchemaError(f"{self._folder.path} has another layout; rebuild it to change that")
-        schema = StructType.fromJson(description["schema"])
-        stored = {(column.name, column.dataType.simpleString()) for column in schema}
+        stored = {(column.name, column.dataType.simpleString()) for column in _schema(description)}
         different = sorted({name for name, _ in stored ^ set(self._derive(rows).dtypes)})
         if different:
             raise SchemaError(f"{self._folder.path} differs in {', '.join(different)}; rebuild it to change that")
@@ -236,6 +309,18 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _partition_of(folder: str, depth: int) -> Partition:
-    values = (unquote(part.partition("=")[2]) for part in folder.split("/")[-depth:])
-    return tuple("" if value == _EMPTY_FOLDER_VALUE else value for value in values)
+def _schema(description: dict) -> StructType:
+    return StructType.fromJson(description["schema"])
+
+
+def _partition(names: Collection[str]) -> Column:
+    return F.array(*(F.expr(f"coalesce(CAST({_quoted(name)} AS string), '')") for name in names)).cast("array<string>")
+
+
+def _partitions_of(rows: DataFrame, description: dict) -> set[Partition]:
+    """The folders that the rows fall in: one short tuple for each, however many rows it holds."""
+    return {tuple(values) for (values,) in rows.select(_partition(description["partition_by"])).distinct().collect()}
+
+
+def _folder_name(column: str, value: str) -> str:
+    return f"{column}={_ESCAPED.sub(lambda odd: f'%{ord(odd[0]):02X}', value) or _EMPTY_FOLDER_VALUE}"

@@ -25,22 +25,33 @@ ACTIVITY_LAYOUT = Layout(
 CONTRIBUTION_LAYOUT = Layout(
     key=("id", "metric"), partition_by=("metric", "ts_year"), derived={"ts_year": lambda: F.trunc("ts", "year")}
 )
+CHANGE_LAYOUT = Layout(
+    key=("id",), partition_by=("change_day",), derived={"change_day": lambda: F.to_date("changed_at")}
+)
 LEDGER_LAYOUT = Layout(key=("metric_name",))
 
 
 def result_layout(*, per_project: bool = False, indexed_columns: Sequence[str] = ()) -> Layout:
-    """One folder per metric and range, or per project; inside it, rows by project and ``indexed_columns``."""
+    """One folder per range and bucket of projects, or per project; inside it, rows by metric and project."""
     order = ("metric", "time_range", "project_slug", *indexed_columns, "date_from", "date_to", "row_number")
-    derived = {PROJECT_FOLDER: lambda: folder_name(project_key("project_slug"))} if per_project else {}
-    folders = (PROJECT_FOLDER,) if per_project else ("metric", "time_range")
-    return Layout(RESULT_KEY, folders, order, derived, indexed=tuple(indexed_columns))
+    if per_project:
+        derived = {PROJECT_FOLDER: lambda: folder_name(project_key("project_slug"))}
+        return Layout(RESULT_KEY, (PROJECT_FOLDER,), order, derived, indexed=tuple(indexed_columns))
+    return Layout(RESULT_KEY, ("time_range",), order, indexed=tuple(indexed_columns), bucket_by="project_slug")
 
 
 class Warehouse:
-    """Writable tables by name, each in its own folder under ``location``."""
+    """Writable tables by name, each in its own folder under ``location``.
+
+    ``buckets`` is the number of hash buckets of new and rebuilt tables. Choose it so that a bucket of the
+    largest table holds a few gigabytes; without it, existing tables keep their own number.
+    """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, *, buckets: int | None = None) -> None:
+        if buckets is not None and buckets < 1:
+            raise SettingError("a table needs at least one bucket")
         self.spark = spark
+        self._buckets = buckets
         self.location = str(location).rstrip("/")
 
     def path(self, name: str) -> str:
@@ -51,12 +62,17 @@ class Warehouse:
 
     def table(self, name: str, layout: Layout) -> Table:
         """Any table."""
-        return Table(self.spark, self.path(name), layout)
+        return Table(self.spark, self.path(name), layout, self._buckets)
 
     def results(self, name: str, *, per_project: bool = False, indexed_columns: Sequence[str] = ()) -> Table:
         """A table of calculated rows, keyed by context and row number."""
         return self.table(name, result_layout(per_project=per_project, indexed_columns=indexed_columns))
 
+    def stored_results(self, name: str) -> Table:
+        """An existing table of calculated rows, whichever way it is laid out."""
+        per_project = self.results(name, per_project=True)
+        return per_project if per_project.has_layout() else self.results(name)
+
     def ledger(self) -> Table:
         """When each entry's metrics were last synced completely."""
         return self.table("sync_ledger", LEDGER_LAYOUT)

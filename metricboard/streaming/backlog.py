@@ -19,7 +19,7 @@ _ORDER = ["run_id", "attempt"]
 
 def retry_backlog(warehouse: Warehouse) -> Table:
     """One row per calculation whose last attempt did not succeed."""
-    return warehouse.table(_TABLE, Layout(tuple(_CALCULATION)))
+    return warehouse.table(_TABLE, Layout(tuple(_CALCULATION), bucket_by="project_slug"))
 
 
 def since_last_success(attempts: DataFrame) -> DataFrame:
@@ -40,11 +40,11 @@ def open_failures(recent: DataFrame) -> DataFrame:
 
 def update_retry_backlog(sources: Sources, warehouse: Warehouse, *, files_per_batch: int | None = None) -> None:
     """Read the new attempts, in any order, and add, update or clear their calculations in the backlog."""
-    memory = warehouse.table(f"{_TABLE}_attempts", Layout((*_CALCULATION, *_ORDER), ("time_range",)))
+    memory = warehouse.table(f"{_TABLE}_attempts", Layout((*_CALCULATION, *_ORDER), bucket_by="project_slug"))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         attempts = checkpoint(batch.select(*_CALCULATION, *_ORDER, "started_at", "exit_code"))
-        known = memory.read_for_update()
+        known = memory.read_for_update(near=attempts)
         if known is not None:
             known = known.join(attempts.select(*_CALCULATION).distinct(), _CALCULATION, "left_semi")
             attempts = attempts.unionByName(known)

@@ -5,52 +5,65 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricboard.columns import CONTEXT, SCOPE
+from metricboard.columns import CONTEXT, IDENTITY, SCOPE
 from metricboard.errors import SettingError
 from metricboard.functions.literals import as_utc
+from metricboard.metrics import Metric
 from metricboard.operators.calendar import Period
-from metricboard.operators.changes import invalid_changes, overlay_activities, winning_changes
-from metricboard.operators.facts import Audience, contributions
+from metricboard.operators.changes import invalid_changes, winning_changes
+from metricboard.operators.facts import Audience, credit_activities, key_activities
+from metricboard.operators.filters import filter_projects
 from metricboard.operators.periods import PeriodMask
 from metricboard.plans.entry import Entry, Output, Workload
 from metricboard.plans.ingest import rejected_changes
 from metricboard.plans.refresh import refresh
-from metricboard.session import with_known_size
+from metricboard.session import checkpoint, with_known_size
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout
-from metricboard.sources.warehouse import Warehouse
+from metricboard.sources.warehouse import CHANGE_LAYOUT, Warehouse
 from metricboard.streaming.runner import catch_up
 
-_CHANGED_LAYOUT = Layout(("id",), ("change_day",), derived={"change_day": lambda: F.to_date("changed_at")})
+_BY_SEGMENT = Layout(("id",), sort_by=("segment_id", "ts"), bucket_by="segment_id")
+_BY_ID = Layout(("id",), bucket_by="id")
 
 
 def touched_contexts(facts: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """The contexts whose period or comparison window holds one of the contributions."""
     mask = PeriodMask(periods, compare=True)
-    reached = mask.unfold(mask.tag(facts).groupBy(*SCOPE).agg(F.bit_or("mask").alias("mask")))
+    reached = mask.unfold(mask.tag(facts).groupBy(*SCOPE).agg(mask.union().alias("mask")))
     return reached.where(mask.in_period() | mask.in_comparison()).select(*CONTEXT)
 
 
 def follow_changes(
-    sources: Sources, warehouse: Warehouse, entry: Entry, now: datetime, *, files_per_batch: int | None = None
+    sources: Sources,
+    warehouse: Warehouse,
+    entry: Entry,
+    now: datetime,
+    *,
+    files_per_batch: int | None = None,
+    reload: bool = False,
 ) -> None:
     """Fill in what the entry's table lacks at ``now``, then apply the new part of the change feed to it.
 
-    The source's activities stay as they are; the latest change of each is kept in a table and laid over
-    them. That table is written after the boards, so a batch that fails midway is found new again, and a
-    batch that is replayed after its end holds nothing new.
+    The source's activities are read once, into a narrow copy, and from then on only the feed changes them;
+    ``reload`` reads them again. A batch opens only the buckets of the copy that hold its ids and its projects.
+
+    The copy is never rewritten: the latest change of each activity is kept in a table and laid over it. That
+    table is written after the boards, so a batch that fails midway is found new again, and a batch that is
+    replayed after its end holds nothing new.
     """
     if entry.output is Output.SQL:
         raise SettingError("there is no telling which contexts of a SQL metric a change touches")
-    load = Workload(sources, entry, as_utc(now)).checked()
-    changed = warehouse.table(f"{entry.name}_changed_activities", _CHANGED_LAYOUT)
-
-    def current(applied: DataFrame | None) -> DataFrame:
-        return sources.activities if applied is None else overlay_activities(sources.activities, applied)
+    load, audience = Workload(sources, entry, as_utc(now)).checked(), Audience(entry.tenant_id, entry.bots)
+    changed = warehouse.table(f"{entry.name}_changed_activities", CHANGE_LAYOUT)
+    copy = _KeyedCopy(warehouse, entry.name, list(load.metrics.values()), audience)
+    if reload or not copy.by_id.exists():
+        copy.load(sources.activities)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         rejected_changes(warehouse).upsert(invalid_changes(batch))
@@ -61,15 +74,44 @@ def follow_changes(
         news = with_known_size(news)
         if news.isEmpty():
             return
-        before, ids = current(applied), news.select("id")
-        versions = before.join(ids, "id", "left_semi").unionByName(overlay_activities(before.limit(0), news))
-        audience = Audience(entry.tenant_id, entry.bots)
-        facts = contributions(sources.replace(activities=versions), list(load.metrics.values()), audience)
-        after = sources.replace(activities=overlay_activities(before, news))
+        ids = news.select("id")
+        old_versions = copy.overlay(copy.by_id.read(near=ids), applied).join(ids, "id", "left_semi")
+        versions = credit_activities(old_versions.unionByName(copy.keyed(news)), sources, audience)
+        touched = checkpoint(touched_contexts(versions, load.periods))
+
+        segments = filter_projects(sources.subprojects, touched).selectExpr("id AS segment_id")
+        after = copy.overlay(copy.overlay(copy.by_segment.read(near=segments), applied), news)
         forced = replace(entry, force=True, merge=False, delete_keys=None)
-        refresh(after, warehouse, forced, now, only=touched_contexts(facts, load.periods))
+        refresh(sources, warehouse, forced, now, only=touched, keyed=after)
         changed.update(insert=news, delete=None if applied is None else applied.join(ids, "id", "left_semi"))
 
-    refresh(sources.replace(activities=current(changed.read_for_update())), warehouse, entry, now)
+    refresh(sources, warehouse, entry, now, keyed=copy.overlay(copy.by_segment.read(), changed.read_for_update()))
     feed = sources.stream("activity_changes", files_per_batch=files_per_batch)
     catch_up(feed, apply, warehouse, f"{entry.name}_changes")
+
+
+class _KeyedCopy:
+    """The little that an entry's boards need of its activities, in buckets ``by_segment`` and again ``by_id``.
+
+    The tables are named after the tenant and the metrics, so an entry that changes either gets a new copy.
+    """
+
+    def __init__(self, warehouse: Warehouse, entry_name: str, metrics: Sequence[Metric], audience: Audience) -> None:
+        self._metrics, self._audience = metrics, audience
+        name = f"{entry_name}_facts_{sha256(repr((audience.tenant_id, metrics)).encode()).hexdigest()[:12]}"
+        self.by_segment = warehouse.table(f"{name}_by_segment", _BY_SEGMENT)
+        self.by_id = warehouse.table(f"{name}_by_id", _BY_ID)
+
+    def load(self, activities: DataFrame) -> None:
+        self.by_segment.overwrite(checkpoint(self.keyed(activities)))
+        self.by_id.overwrite(self.by_segment.read())
+
+    def keyed(self, activities: DataFrame) -> DataFrame:
+        keyed = key_activities(activities.where("segment_id IS NOT NULL"), self._metrics, self._audience)
+        return keyed.select("id", "ts", "segment_id", *IDENTITY, F.array_compact("hits").alias("hits"))
+
+    def overlay(self, rows: DataFrame, changes: DataFrame | None) -> DataFrame:
+        """Rows of the copy with ``changes``, one per id, in their place. One that no longer counts just goes."""
+        if changes is None:
+            return rows
+        return rows.join(changes.select("id"), "id", "left_anti").unionByName(self.keyed(changes))

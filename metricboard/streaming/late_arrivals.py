@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricboard.functions.dates import hour_start
 from metricboard.operators.changes import is_valid_change
 from metricboard.operators.facts import join_projects
+from metricboard.session import checkpoint
 from metricboard.sources.inputs import Sources
 from metricboard.sources.table import Layout, Table
 from metricboard.sources.warehouse import Warehouse
@@ -18,19 +21,18 @@ _LAYOUT = Layout(("hour_start", "project_slug"), ("day",), derived={"day": lambd
 
 
 def late_arrivals(warehouse: Warehouse) -> Table:
-    """The stored ``late_change_counts``."""
+    """The stored ``late_change_counts``, by hour and project."""
     return warehouse.table(_TABLE, _LAYOUT)
 
 
-def late_change_counts(changes: DataFrame, subprojects: DataFrame) -> DataFrame:
-    """Per hour and project: the valid changes, the deletions, and those from before each calendar unit.
+def late_change_counts(changes: DataFrame) -> DataFrame:
+    """Per hour and segment: the valid changes, the deletions, and those from before each calendar unit.
 
     ``changes`` may be a stream or a table. A change can be repeated at any later time, so a stream keeps
-    every ``change_id`` in its state.
+    every ``change_id`` in its state. Each task adds its own rows up first, so a busy segment is no hot spot.
     """
     once = changes.where(is_valid_change()).select("change_id", "changed_at", "ts", "deleted_at", "segment_id")
-    once = join_projects(once, subprojects, "left").dropDuplicates(["change_id"])
-    return once.groupBy(hour_start("changed_at").alias("hour_start"), "project_slug").agg(
+    return once.dropDuplicates(["change_id"]).groupBy(hour_start("changed_at").alias("hour_start"), "segment_id").agg(
         F.count("*").alias("n_changes"),
         F.count("deleted_at").alias("n_deletions"),
         *(
@@ -40,9 +42,27 @@ def late_change_counts(changes: DataFrame, subprojects: DataFrame) -> DataFrame:
     )
 
 
+def by_project(counts: DataFrame, subprojects: DataFrame) -> DataFrame:
+    """``late_change_counts`` added up per hour and project. Segments without a project share a null one."""
+    sums = (F.sum(name).alias(name) for name in counts.columns if name.startswith("n_"))
+    return join_projects(counts, subprojects, "left").groupBy("hour_start", "project_slug").agg(*sums)
+
+
 def update_late_arrivals(sources: Sources, warehouse: Warehouse, *, files_per_batch: int | None = None) -> None:
-    """Read the new changes and store the counts of the hours and projects that they add to."""
-    changes = sources.stream("activity_changes", files_per_batch=files_per_batch)
-    counts = late_change_counts(changes, sources.subprojects)
+    """Read the new changes, and store anew the counts of the hours that they add to.
+
+    The stream itself joins nothing. Projects are joined to its counts, which have one row per hour and segment.
+    """
     table = late_arrivals(warehouse)
-    catch_up(counts, lambda batch, _: table.upsert(batch), warehouse, _TABLE, mode="update", stateful=True)
+    segments = warehouse.table(f"{_TABLE}_by_segment", replace(_LAYOUT, key=("hour_start", "segment_id")))
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        segments.upsert(batch)
+        hours = checkpoint(batch.select("hour_start").distinct())
+        counts = by_project(segments.read(near=hours).join(hours, "hour_start", "left_semi"), sources.subprojects)
+        stored = table.read_for_update(near=hours)
+        outdated = None if stored is None else stored.join(hours, "hour_start", "left_semi")
+        table.update(insert=checkpoint(counts), delete=outdated)
+
+    changes = sources.stream("activity_changes", files_per_batch=files_per_batch)
+    catch_up(late_change_counts(changes), apply, warehouse, _TABLE, mode="update", stateful=True)

@@ -22,6 +22,9 @@ from metricboard.streaming.runner import catch_up
 # How long after its end a week still takes rows.
 GRACE = timedelta(hours=48)
 
+# A watermark starts in 1970 and would drop the weeks before it, so all event times are moved on by this much.
+_EVENT_TIME_SHIFT = timedelta(days=730_000)
+
 _TABLE = "weekly_counts"
 _WEEK = ("project_slug", "date_from", "date_to")
 _FIELDS = """
@@ -50,10 +53,10 @@ def release_closed_weeks(
         activities.withColumn("date_from", F.trunc("ts", "week"))
         .withColumn("date_to", F.date_add("date_from", 7))
         .where(F.col("created_at") < close)
-        .withColumn("closes_at", utc_to_instant(close))
+        .withColumn("closes_at", utc_to_instant(close + F.lit(_EVENT_TIME_SHIFT)))
         .select(*kept)
     )
-    ticks = clock.select(utc_to_instant(F.col("reached")).alias("closes_at"))
+    ticks = clock.select(utc_to_instant(F.col("reached") + F.lit(_EVENT_TIME_SHIFT)).alias("closes_at"))
     # The activities' watermark also sees the ticks, so that it does not hold a quiet feed's weeks open.
     with_ticks = on_time.unionByName(ticks, allowMissingColumns=True).withWatermark("closes_at", "0 seconds")
     rows = with_ticks.unionByName(ticks.withWatermark("closes_at", "0 seconds"), allowMissingColumns=True)
