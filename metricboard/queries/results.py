@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from metricboard.columns import RESULT_KEY
-from metricboard.metrics import METRIC_NAMES
+from metricboard.metrics import ACTIVITIES, METRIC_NAMES, PR_COMMENTS
 from metricboard.operators.contexts import expand_contexts
 from metricboard.operators.facts import Audience
 from metricboard.operators.projects import all_projects
 from metricboard.operators.results import newest_boards
-from metricboard.plans.maintenance import expire, project_table_name
+from metricboard.plans.maintenance import expire, project_table_name, store_as_decimals
 from metricboard.plans.refresh import refresh
 from metricboard.queries import plain_sql as sql
 from metricboard.queries.deployment import (
@@ -29,7 +29,7 @@ from metricboard.queries.deployment import (
 from metricboard.reports import health
 from metricboard.reports.progress import recent_progress
 from metricboard.session import checkpoint
-from metricboard.sources.jdbc import embedded_database
+from metricboard.sources.jdbc import ROW_KEY, embedded_database
 
 _UNCHANGED = f"SELECT {sql.STORED} FROM stored_boards"
 
@@ -86,13 +86,28 @@ def cluster_results(spark: SparkSession, data_dir: str) -> DataFrame:
 CLUSTER_RESULTS_SQL = _UNCHANGED
 
 
+def store_decimal_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows in a new table that has decimals, with 12 of 38 digits after the point, for their floats."""
+    table = new_warehouse(spark).results("decimal_boards")
+    store_as_decimals(table, _stored(spark, data_dir), "38,12")
+    return table.read()
+
+
+STORE_DECIMAL_RESULTS_SQL = f"""
+    SELECT * REPLACE (
+        TRY_CAST(percent_total::TEXT AS DECIMAL(38, 12)) AS percent_total,
+        TRY_CAST(change_from_previous::TEXT AS DECIMAL(38, 12)) AS change_from_previous)
+    FROM ({_UNCHANGED})
+"""
+
+
 def publish_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rows as an embedded database holds them after a publication and a retry of it."""
     stored = _stored(spark, data_dir)
     with embedded_database(spark) as database:
         for _ in range(2):
             database.publish(stored, RESULT_TABLE, RESULT_KEY)
-        return checkpoint(database.read(RESULT_TABLE, slice_by="last_calculated_at"))
+        return checkpoint(database.read(RESULT_TABLE, slice_by=ROW_KEY))
 
 
 PUBLISH_JDBC_SQL = _UNCHANGED
@@ -205,3 +220,28 @@ STORED_BOARD_DRIFT_SQL = sql.statement(
         stored_total, coalesce(max(all_contributions), 0) AS fresh_total
     FROM (FROM old FULL JOIN fresh USING ({sql.CONTEXT}, who)) JOIN contexts USING ({sql.CONTEXT}) GROUP BY ALL""",
 )
+
+
+def reimport_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts and places on the current boards that are wrong because events were imported again."""
+    sources = open_sources(spark, data_dir)
+    return health.reimport_effects(sources, [ACTIVITIES, PR_COMMENTS], Audience(MAIN_TENANT), periods_today(spark))
+
+
+REIMPORT_INFLATION_SQL = sql.statement(
+    """marked AS (
+        SELECT *, coalesce(source_id, '') = '' OR id = min(id) OVER (
+            PARTITION BY type, ts, tenant_id, segment_id, member_id, platform, username, source_id, source_parent_id,
+                url, attributes, deleted_at) AS is_original
+        FROM activities)""",
+    sql.counted(activities="marked"),
+    sql.periods(),
+    sql.contexts(["activities", "pr-comments"], f"{sql.PROJECTS}, (VALUES (false), (true)) versions(corrected)"),
+    sql.boards("(is_original OR NOT corrected)"),
+    f"versions AS (SELECT *, to_json([{sql.IDENTITY}])::TEXT AS who FROM boards)",
+    f"""SELECT {sql.CONTEXT}, b.row_number, b.member_id, b.platform, b.username, b.contributions, b.all_contributions,
+        c.row_number AS corrected_row_number, c.contributions AS corrected_contributions,
+        c.all_contributions AS corrected_all_contributions
+    FROM (FROM versions WHERE NOT corrected) b JOIN (FROM versions WHERE corrected) c USING ({sql.CONTEXT}, who)
+    WHERE b.row_number <> c.row_number OR b.contributions <> c.contributions""",
+)

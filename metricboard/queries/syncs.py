@@ -6,12 +6,13 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricboard.metrics import METRIC_NAMES
 from metricboard.operators import contexts, projects
 from metricboard.operators.ledger import metric_freshness
 from metricboard.plans.entry import Entry, entries_from_table
-from metricboard.plans.maintenance import record_task_log
+from metricboard.plans.maintenance import project_table_name, record_task_log
 from metricboard.plans.sync import replay, resolve_entries, selected_projects, size_up, sync
 from metricboard.queries import plain_sql as sql
 from metricboard.queries.deployment import (
@@ -25,6 +26,7 @@ from metricboard.queries.deployment import (
     warehouse_with_results,
 )
 from metricboard.reports.progress import run_summary
+from metricboard.session import checkpoint
 from metricboard.sources.inputs import Sources
 from metricboard.sources.warehouse import Warehouse
 
@@ -73,7 +75,8 @@ _TASKS = f"""{_FRESHNESS}, {_SELECTED}, codes AS (
         IF(time_range = 'c', {sql.read_bound("to_text")}, period_to) AS date_to
     FROM {sql.dated("asked")} WHERE date_from IS NOT NULL AND date_to IS NOT NULL
 ), entry_metrics AS (
-    SELECT entry_name, metric, due FROM freshness WHERE metric IN ({sql.quoted(sql.NINE)})
+    SELECT entry_name, metric, due FROM freshness JOIN calc_entries USING (entry_name)
+    WHERE metric IN ({sql.quoted(sql.NINE)}) AND coalesce(row_limit, 0) >= 0
 ), tasks AS (
     SELECT *, due AND (result_table <> 'stored_boards' OR {sql.IS_PENDING}) AS pending FROM (
         SELECT * FROM (SELECT entry_name, result_table, tenant_id, with_bots, row_limit FROM calc_entries)
@@ -201,6 +204,30 @@ SYNC_TOP_PROJECTS_SQL = sql.statement(
 )
 
 
+def sync_per_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-project tables after two syncs a week apart. ``rewritten`` marks the rows in files of the second."""
+    entry = replace(NIGHTLY, table="boards", time_ranges="7d,30d,q,y,2y", per_project=True)
+    sources, warehouse = open_sources(spark, data_dir), new_warehouse(spark)
+    table = entry.table_in(warehouse)
+    sync(sources, warehouse, [entry], NOW - timedelta(days=7))
+    old_files = checkpoint(table.read().select(F.input_file_name().alias("old_file")).distinct())
+    sync(sources, warehouse, [entry], NOW)
+    rows = table.read().select(project_table_name(entry.table).alias("table_name"), "*")
+    filed = rows.withColumn("file", F.input_file_name()).join(old_files, F.expr("file = old_file"), "left")
+    return filed.select(*rows.columns, F.isnull("old_file").alias("rewritten"))
+
+
+SYNC_PER_PROJECT_SQL = sql.statement(
+    sql.board_parts(sql.NINE, ["7dp", "7d", "30d", "q", "y", "2y"]),
+    f"""synced AS (
+        SELECT *, 'boards_' || replace(lower(project_slug), '-', '_') AS table_name,
+            {sql.NOW_SQL} - to_days(IF(time_range = '7d', 0, 7)) AS last_calculated_at
+        FROM boards)""",
+    f"""SELECT table_name, {sql.STORED}, bool_or(time_range IN ('7dp', '7d')) OVER (PARTITION BY table_name) AS rewritten
+    FROM synced QUALIFY time_range <> '7dp'""",
+)
+
+
 def select_projects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slugs that each entry's selector stands for. Unusable selectors are logged and select nothing."""
     sources = open_sources(spark, data_dir)

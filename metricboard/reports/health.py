@@ -1,4 +1,4 @@
-"""Whether a result table can be trusted: damaged boards, outdated boards, and drift from the sources."""
+"""Whether a result table can be trusted: damaged, outdated and inflated boards, and drift from the sources."""
 
 from __future__ import annotations
 
@@ -11,13 +11,19 @@ from metricboard.columns import CONTEXT, IDENTITY, SCOPE
 from metricboard.functions.literals import time_literal
 from metricboard.metrics import STANDARD_METRICS, Metric
 from metricboard.operators.boards import rank_tally
+from metricboard.operators.calendar import Period
 from metricboard.operators.contexts import stored_contexts
-from metricboard.operators.counting import tally_contexts
+from metricboard.operators.counting import tally_contexts, tally_periods
 from metricboard.operators.facts import Audience, contributions
 from metricboard.operators.periods import PeriodIndex, within_reach
 from metricboard.session import checkpoint
 from metricboard.sources.inputs import Sources
 
+# The columns in which the copies of an event agree: all of an activity's but its id and its time of arrival.
+_EVENT_COLUMNS = """
+    type ts tenant_id segment_id member_id platform username source_id source_parent_id url attributes deleted_at
+""".split()
+
 
 def audit(results: DataFrame, limit: int, *, block_rows: int = 4096) -> DataFrame:
     """Flag each stored context's signs of an interrupted write or a shorter rerun; ``sound`` if it has none.
@@ -104,5 +110,32 @@ def drift(
     )
 
 
+def reimport_effects(
+    sources: Sources, metrics: Sequence[Metric], audience: Audience, periods: Sequence[Period]
+) -> DataFrame:
+    """The board rows whose count or place changes when, of the copies of an event, only the least id counts.
+
+    Activities with a ``source_id`` are copies if they differ in nothing but ``id`` and ``created_at``. They are
+    matched by a digest, so no long text is shuffled, and both versions of every board come from one scan.
+    """
+    content = F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in _EVENT_COLUMNS))), 256)
+    event = F.when(F.col("source_id") != "", content).otherwise(F.col("id"))
+    facts = contributions(sources.replace(activities=sources.activities.withColumn("event", event)), metrics, audience)
+    described = (*SCOPE, "ts", *IDENTITY)
+    facts = checkpoint(facts.select(*described, "id", "contribution_key", "event"))
+    originals = facts.groupBy("event", *described).agg(F.min(F.struct("id", "contribution_key")).alias("least"))
+    both = facts.selectExpr(*described, "id", "contribution_key", "false AS corrected").union(
+        originals.selectExpr(*described, "least.*", "true AS corrected")
+    )
+    values = ("row_number", "contributions", "all_contributions")
+    ranked = rank_tally(tally_periods(both, periods, ("corrected", *SCOPE)))
+    pairs = ranked.groupBy(*CONTEXT, *IDENTITY).agg(
+        *(F.expr(f"max(IF(corrected, NULL, {name})) AS {name}") for name in values),
+        *(F.expr(f"max(IF(corrected, {name}, NULL)) AS corrected_{name}") for name in values),
+    )
+    changed = pairs.where("row_number != corrected_row_number OR contributions != corrected_contributions")
+    return changed.select(*CONTEXT, values[0], *IDENTITY, *values[1:], *(f"corrected_{name}" for name in values))
+
+
 def _preceding(window):
     return window.rowsBetween(Window.unboundedPreceding, -1)
