@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import uuid
+from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -52,6 +53,11 @@ def files_of(folder: str | Path) -> set[str]:
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def corrupt(files: Iterable[Path]) -> int:
+    """Deliberately make files unreadable, to show that a job does not open them. Returns their number."""
+    return len([file.write_bytes(b"corrupted for the test") for file in files])
+
+
 def activity(number: int, member_id: str, username: str | None, kind: str, **others) -> dict:
     defaults = {
         "ts": datetime(2023, 11, 7),
@@ -188,7 +194,8 @@ def odd_tables(seed: int = 7) -> dict[str, list]:
             ("same table", "stored_boards", ["activities"], "top:+2", "y,yp", "1.5h30m", MAIN_TENANT, False, [" y "]),
             ("", "../up", ["commits", None, " commits"], " 007,,x", "c,q,7D", " ", "other", True, [], "2024", "2026"),
             ("no rows", "empty", ["commits"], "007", "a", None, MAIN_TENANT, None, None, None, None, 0),
-            ("no tenant", "empty", ["activities"], "top:-1", "c", "0", None, None, None, "2025", "2024", -1),
+            ("no tenant", "empty", ["activities"], "top:-1", "c", "0", None, None, None, "2025", "2024", 3),
+            ("bad limit", "empty", ["activities"], "all", "a", None, MAIN_TENANT, None, None, None, None, -1),
             ("bad query", "empty", ["activities"], "sql:select nothing", "all", None, MAIN_TENANT),
             ("bad frequency", "empty", ["activities"], "all", "a", "-1h", MAIN_TENANT),
             ("nothing", "empty"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metricboard import Audience, Bots, Period, SettingError, Sources, contributions, leaderboard, resolve_periods
 from metricboard.columns import SCOPE
+from metricboard.functions.activity import on_main_branch
 from metricboard.metrics import ACTIVITIES, STANDARD_METRICS, Metric
 from metricboard.operators.counting import count_keys
 from metricboard.queries.deployment import MAIN_TENANT, TODAY
@@ -16,7 +17,7 @@ from tests.comparison import assert_same_rows
 
 LAST_WEEK = [Period("7d", date(2023, 11, 6), date(2023, 11, 13))]
 MANY_PERIODS = [
-    Period("c", TODAY - timedelta(7 * back + 10 * (back % 9)), TODAY - timedelta(7 * back)) for back in range(45)
+    Period("c", TODAY - timedelta(7 * back + 10 * (back % 9)), TODAY - timedelta(7 * back)) for back in range(70)
 ]
 
 
@@ -50,10 +51,33 @@ def test_all_ranges_at_once_equal_single_calculations(spark, odd):
     assert_same_rows(boards.collect(), expected_boards(periods))
 
 
-def test_more_periods_than_a_mask_holds(odd):
-    facts, expected = contributions(odd, STANDARD_METRICS, Audience(MAIN_TENANT)), expected_boards(MANY_PERIODS)
-    assert_same_rows(leaderboard(facts, odd.members, MANY_PERIODS).collect(), expected)
-    assert_same_rows(count_keys(facts, MANY_PERIODS, SCOPE).collect(), list({(*row[:5], row[13]) for row in expected}))
+@pytest.mark.parametrize("periods", [MANY_PERIODS[:45], MANY_PERIODS])
+def test_more_periods_than_one_word_of_a_mask_holds(odd, periods):
+    facts, expected = contributions(odd, STANDARD_METRICS, Audience(MAIN_TENANT)), expected_boards(periods)
+    assert_same_rows(leaderboard(facts, odd.members, periods).collect(), expected)
+    assert_same_rows(count_keys(facts, periods, SCOPE).collect(), list({(*row[:5], row[13]) for row in expected}))
+
+
+def test_only_a_valid_object_with_the_flag_is_on_the_main_branch(spark):
+    flag = '"isMainBranch":true'
+    valid = [
+        f"{{{flag}}}",
+        ' {"isMainBranch" : "true"}\n',
+        f'{{{flag},"a":1,"a":2}}',
+        f'{{"isMainBranch":false,{flag}}}',
+        f'{{"n":{"7" * 1200},{flag}}}',
+        f'{{"deep":{"[" * 1100}{"]" * 1100},{flag}}}',
+    ]
+    # Most of these are deliberately corrupted.
+    others = [
+        *(f"{{{flag}}}{junk}" for junk in (",1", "] junk", " x", ',{"isMainBranch":"end"}]', ",", f"{{{flag}}}")),
+        *(f"{{{flag}{rest}" for rest in ("", ",}", ',"a":tru}', ',"a":NaN}', ',"a":01}', ',"a":"\t"}', ',"a":[1}}')),
+        *(f"[{{{flag}}}]", f'{{"a":{{{flag}}}}}', "{'isMainBranch':true}", '{"ismainbranch":true}'),
+        *('{"isMainBranch":"True"}', '{"isMainBranch":[true]}', '{"isMainBranch":1}', "true", "null", "", None),
+    ]
+    texts = samples.frame(spark, [(text,) for text in (*valid, *others)], "attributes string")
+    flags = dict(texts.select("attributes", on_main_branch()).collect())
+    assert flags == {**dict.fromkeys(valid, True), **dict.fromkeys(others, False)}
 
 
 def test_pages_join_up_to_the_whole_board(spark, odd):

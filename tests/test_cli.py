@@ -10,7 +10,7 @@ from metricboard.plans.entry import entries_from_file
 from metricboard.queries.deployment import MAIN_TENANT, NOW
 from metricboard.sources.jdbc import embedded_database
 from metricboard.sources.table import Layout
-from tests.samples import WEDNESDAY
+from tests.samples import WEDNESDAY, corrupt
 
 EXAMPLE_SETTINGS = Path(__file__).parent.parent / "examples" / "entries.toml"
 CALCULATE = "calculate --table boards --metrics activities,commits --tenant t1 --projects alpha --time-ranges"
@@ -41,6 +41,12 @@ def test_load_calculate_look_up_and_publish(spark, run, tmp_path):
         assert database.read("boards").count() == 4
 
 
+def test_a_board_is_looked_up_in_its_own_folder(run, warehouse):
+    assert run(f"{CALCULATE} 7d --projects all --per-project")[0] == 0
+    assert corrupt(Path(warehouse.path("boards")).glob("data/project_table=beta_x/*.parquet"))
+    assert "|m1|forge|ann|" in run("board --table boards --metric commits --project alpha --time-range 7d")[1]
+
+
 def test_a_repeated_backfill_leaves_no_row_twice(run, warehouse):
     for limit in (5, 1):
         assert run(f"backfill --table past --metrics activities --tenant t1 --start 2023-10-01 --limit {limit}")[0] == 0
@@ -73,6 +79,7 @@ def test_the_example_settings_fill_every_table(run, warehouse, test_data):
     entries = entries_from_file(EXAMPLE_SETTINGS)
     assert not any(entry.table_in(warehouse).read().isEmpty() for entry in entries)
     assert warehouse.ledger().read().count() == sum(len(entry.metrics) for entry in entries)
+    assert "|nightly:boards:commits|" in run("runs")[1]
 
 
 @pytest.mark.parametrize(

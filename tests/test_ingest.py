@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from metricboard import STANDARD_METRICS, Audience, DataError, Period, SchemaError, Sources, contributions, leaderboard
 from metricboard.plans import ingest
+from metricboard.queries.intake import APPLY_ACTIVITY_CHANGES_SQL
 from metricboard.sources import schemas
 from tests import brute_force
-from tests.comparison import assert_same_rows
-from tests.samples import ONE_WEEK, WEDNESDAY, activity, files_of, frame, write_tables
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.samples import ONE_WEEK, WEDNESDAY, activity, files_of, frame, odd_tables, write_tables
 
 
 @pytest.mark.parametrize("columns", [["id", "logo_url"], ["id", "logo_url", "CAST(is_bot AS string)"]])
@@ -66,6 +67,15 @@ def test_changes_move_add_and_restore_rows_and_can_be_applied_twice(spark, week,
     assert files_of(f"{warehouse.activities().data_path}/tenant_id=t2") == other_tenant
 
 
+def test_parts_of_the_feed_may_come_in_any_order_and_again(spark, week, warehouse, tmp_path):
+    feed = [{**change, "ts": change["ts"] and WEDNESDAY} for change in odd_tables()["activity_changes"]]
+    feed.sort(key=lambda change: change["change_id"])
+    for part in (feed[110:], feed[:50], feed[50:110], feed[:70]):
+        ingest.apply_changes(week, warehouse, frame(spark, part, schemas.ACTIVITY_CHANGES))
+    data_dir = write_tables(tmp_path / "data", activities=ONE_WEEK["activities"], activity_changes=feed)
+    assert assert_matches_sql(warehouse.activities().read(), data_dir, APPLY_ACTIVITY_CHANGES_SQL)
+
+
 def test_the_contribution_table_can_stand_in_for_the_sources(week, warehouse):
     ingest.store_contributions(week, warehouse, STANDARD_METRICS, Audience("t1"))
     days = (date(2023, 11, 6), date(2023, 11, 13))

@@ -5,8 +5,12 @@ from dataclasses import replace
 
 import pytest
 
-from metricboard import Entry, sync
-from metricboard.queries import analytics, leaderboards, requests, results, syncs
+from metricboard import Audience, Entry, Metric, Output, Sources, contributions, leaderboard, refresh, sync
+from metricboard.metrics import ACTIVITIES
+from metricboard.operators.requests import answer_requests, resolve_requests
+from metricboard.queries import analytics, board_steps, leaderboards, requests, results, runs, syncs
+from metricboard.queries.deployment import MAIN_TENANT, periods_today
+from metricboard.streaming.late_arrivals import late_change_counts
 from tests.samples import WEDNESDAY
 
 
@@ -38,7 +42,7 @@ def test_nine_metrics_and_ten_ranges_take_one_pruned_scan_and_a_partial_top_k(sp
     for pushed in ("EqualTo(tenant_id", "IsNull(deleted_at)", "In(type", "GreaterThanOrEqual(ts", "LessThan(ts"):
         assert pushed in scan
     assert "created_at" not in scan
-    assert plans.count("parseJson") == 1
+    assert plans.count("from_json(ArrayType(StructType(StructField(isMainBranch") == 1
     assert "row_number(), 200, Partial" in plans
 
 
@@ -63,10 +67,46 @@ def test_entries_for_the_same_people_share_one_scan(week, warehouse, plans_of):
         analytics.project_period_totals,
         analytics.daily_rolling_totals,
         analytics.pull_request_merge_times,
+        results.reimport_inflation,
+        board_steps.semi_join_current,
+        board_steps.change_from_previous,
+        board_steps.percent_total,
+        board_steps.project_leaderboard,
+        board_steps.stamp_context,
     ],
 )
 def test_no_second_scan_no_nested_loop_and_no_python(spark, odd_dir, plans_of, query):
     plans = plans_of(query, spark, odd_dir)
     assert len(fact_scans(plans)) <= 1
-    # from_json would mean that a table of settings is parsed for every row instead of once.
-    assert not re.search("CartesianProduct|NestedLoop|EvalPython|SinglePartition|from_json", plans)
+    # Any other from_json would mean that a table of settings is parsed for every row instead of once.
+    assert not re.search(r"CartesianProduct|NestedLoop|EvalPython|SinglePartition|from_json(?![\w(]+isMainB)", plans)
+
+
+def test_a_metric_keyed_on_other_uuids_takes_one_scan(spark, test_data, plans_of):
+    sources = Sources(spark, str(test_data / "sf0.001"))
+    facts = contributions(sources, [ACTIVITIES, Metric("segments", "segment_id")], Audience(MAIN_TENANT))
+    assert len(fact_scans(plans_of(leaderboard, facts, sources.members, periods_today(spark)))) == 1
+
+
+def test_requests_add_their_keys_up_before_the_range_join(odd, plans_of):
+    plans = plans_of(answer_requests, odd, resolve_requests(odd.table("calc_requests")), MAIN_TENANT)
+    summed = re.search(r"Keys .*previous_day.*\nFunctions .*count\(contribution_key", plans)
+    assert summed.start() < re.search("Left keys .*time_slice", plans).start()
+    assert "row_number(), 1000, Partial" in plans
+
+
+def test_a_statement_for_all_contexts_takes_one_scan_between_their_dates(spark, odd_dir, plans_of):
+    plans = plans_of(runs.sql_metric_all_projects, spark, odd_dir)
+    (scan,) = fact_scans(plans)
+    assert "GreaterThanOrEqual(ts" in scan and "SinglePartition" not in plans
+
+
+def test_a_statement_without_a_limit_has_none_in_its_plan(week, warehouse, plans_of):
+    options = {"output": Output.SQL, "sql_folder": runs.METRIC_SQL_FOLDER, "offset": 1}
+    entry = Entry("types", "types", ["activity-types"], "t1", "alpha", "7d", **options)
+    (plan,) = filter(fact_scans, plans_of(refresh, week, warehouse, entry, WEDNESDAY).split("== Physical Plan =="))
+    assert not re.search("Limit|TakeOrdered|SinglePartition", plan)
+
+
+def test_the_stream_of_late_changes_joins_nothing(odd, plans_of):
+    assert "Join" not in plans_of(late_change_counts, odd.stream("activity_changes"))

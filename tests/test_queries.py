@@ -29,9 +29,17 @@ SENSITIVE = """
     publish_jdbc audit_results outdated_contexts stored_board_drift exclusion_report calendar_buckets
     project_period_totals rank_movement member_leaderboard contributor_scorecard contributor_turnover
     contributor_cohorts contribution_concentration bot_share daily_rolling_totals pull_request_merge_times
-    linked_members
+    linked_members store_decimal_results
 """.split()
 
+# The queries that also run on the sample tables with nulls and repeats, in the folder "odd" beside the others.
+ON_DAMAGED_SAMPLES = """
+    leaderboard_activities leaderboard_custom_metric sync_dry_run exclusion_report resolve_requests audit_results
+    sync_run_report project_period_totals
+""".split()
+
+CASES = [*product(STATED, ["sf0.01"]), *product(SENSITIVE, ["generated"]), *product(ON_DAMAGED_SAMPLES, ["odd"])]
+
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, test_data, odd_dir):
@@ -39,7 +47,7 @@ def comparisons(request, spark, test_data, odd_dir):
 
     def compare(name: str, rows: str) -> int:
         query, statement = STATED[name]
-        data_dir = odd_dir if rows == "odd" else str(test_data / rows)
+        data_dir = odd_dir if rows == "generated" else str(test_data / rows)
         return assert_matches_sql(query(spark, data_dir), data_dir, statement)
 
     selected = [test.callspec.params for test in request.session.items if test.module is request.module]
@@ -48,6 +56,8 @@ def comparisons(request, spark, test_data, odd_dir):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(("name", "rows"), [*product(STATED, ["sf0.01"]), *product(SENSITIVE, ["odd"])])
-def test_query_matches_its_sql(comparisons, name, rows):
+@pytest.mark.parametrize(("name", "rows"), CASES)
+def test_query_matches_its_sql(comparisons, test_data, name, rows):
+    if rows == "odd" and not (test_data / rows).is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder odd")
     assert comparisons[name, rows].result() > 0

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,19 @@ def test_a_forced_run_replaces_its_contexts_whole_and_no_others(week, warehouse,
     ]
 
 
+def test_a_change_to_one_project_leaves_most_files_alone(week, warehouse):
+    entry = replace(ENTRY, output=Output.TOTALS, projects=",".join(f"p{number}" for number in range(60)))
+    refresh(week, warehouse, entry, WEDNESDAY)
+    before = files_of(entry.table_in(warehouse).data_path)
+    refresh(week, warehouse, replace(entry, projects="p7", force=True), LATER)
+    assert 0 < len(before - files_of(entry.table_in(warehouse).data_path)) < len(before) / 6
+
+
+def test_a_run_can_store_its_shares_as_decimals(week, warehouse):
+    refresh(week, warehouse, replace(ENTRY, projects="alpha", decimals="5,2"), WEDNESDAY)
+    assert stored(warehouse, "percent_total") == [(Decimal("16.67"),), (Decimal("50.00"),)]
+
+
 def test_a_merge_keeps_first_times_and_tails_and_takes_new_nulls(week, warehouse):
     entry = replace(ENTRY, projects="alpha")
     refresh(week, warehouse, entry, WEDNESDAY)
@@ -119,6 +133,7 @@ def test_without_any_project_a_rebuild_leaves_an_empty_table(week, warehouse):
         {"rolling": ["week"]},
         {"limit": -1},
         {"offset": -1},
+        {"decimals": "39,2"},
         {"delete_keys": ""},
         {"delete_keys": "ps,all"},
     ],

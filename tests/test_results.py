@@ -1,6 +1,7 @@
 """Storage types, layouts, cleanup and request jobs on result tables."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 from itertools import pairwise
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from metricboard.columns import CONTEXT
 from metricboard.metrics import METRIC_NAMES
 from metricboard.operators.contexts import expand_contexts, pending_contexts
 from metricboard.operators.projects import all_projects
-from metricboard.operators.results import normalize_result
+from metricboard.operators.results import count_lost_decimals, floats_as_decimals, normalize_result
 from metricboard.plans import requests
 from metricboard.plans.maintenance import expire, read_project
 from metricboard.queries.deployment import NOW, TODAY
@@ -51,6 +52,16 @@ def test_other_types_need_guessing(spark, value):
     assert normalize_result(result, guess_types=True).dtypes == result.dtypes
 
 
+def test_floats_become_their_shortest_decimal_rounded_away_from_zero(spark):
+    expected = {0.1: "0.1", -66.66666666666666: "-66.666666666667", -5e-13: "-1e-12", 1e-300: "0", 2e23: "2e23", -0.0: "0"}
+    lost = [float("nan"), float("inf"), -1e26]
+    rows = frame(spark, [(value,) for value in (*expected, *lost, None)], "value double").selectExpr("*", "0.1F AS `a.b`")
+    stored = floats_as_decimals(rows, "38,12")
+    assert stored.dtypes == [("value", "decimal(38,12)"), ("a.b", "decimal(38,12)")]
+    assert stored.collect() == [(value, Decimal("0.1")) for value in (*map(Decimal, expected.values()), *[None] * 4)]
+    assert count_lost_decimals(rows, "38,12") == len(lost)
+
+
 def test_one_project_is_read_without_the_other_folders(odd, warehouse):
     table, boards = warehouse.results("boards", per_project=True), odd.table("stored_boards")
     table.overwrite(boards)
@@ -71,8 +82,10 @@ def test_files_hold_separate_runs_of_projects_and_bloom_filters_for_extra_column
     table = warehouse.results("boards", indexed_columns=["member_id"])
     table.overwrite(rows)
     chunks = f"parquet_metadata('{table.data_path}/**/*.parquet') WHERE path_in_schema ="
-    spans = sorted(duckdb.sql(f"SELECT stats_min_value, stats_max_value FROM {chunks} 'project_slug'").fetchall())
-    assert len(spans) > 1 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    bucket = "regexp_extract(file_name, 'hash_bucket=.')"
+    spans = sorted(duckdb.sql(f"SELECT {bucket}, stats_min_value, stats_max_value FROM {chunks} 'project_slug'").fetchall())
+    neighbours = [(earlier, later) for earlier, later in pairwise(spans) if earlier[0] == later[0]]
+    assert neighbours and all(earlier[2] <= later[1] for earlier, later in neighbours)
     assert all(offset for (offset,) in duckdb.sql(f"SELECT bloom_filter_offset FROM {chunks} 'member_id'").fetchall())
 
 

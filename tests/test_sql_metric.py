@@ -5,18 +5,18 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from metricboard import SchemaError, SettingError
+from metricboard import Bots, Entry, Output, SchemaError, SettingError, refresh
 from metricboard.operators.calendar import PERIOD_FIELDS
-from metricboard.plans.sql_metric import SqlMetric, page_parameters, run_sql_metric
-from tests.samples import frame
+from metricboard.plans.sql_metric import SqlMetric, run_sql_metric
+from tests.samples import WEDNESDAY, frame
 
 
 @pytest.fixture
 def run(spark, week):
-    def run(sql, slugs=("alpha",), guess_types=False, **parameters):
+    def run(sql, slugs=("alpha",), parameters=None, **options):
         contexts = [("own", slug, "7d", date(2023, 11, 6), date(2023, 11, 13)) for slug in slugs]
         contexts = frame(spark, contexts, f"metric string, project_slug string, {PERIOD_FIELDS}")
-        return run_sql_metric(week, SqlMetric("own", sql), contexts, parameters, guess_types=guess_types)
+        return run_sql_metric(week, SqlMetric("own", sql), contexts, parameters or {}, **options)
 
     return run
 
@@ -27,10 +27,45 @@ def test_rows_are_numbered_in_the_order_of_the_statement_across_partitions(run):
 
 
 def test_numbers_start_at_one_after_an_offset_and_no_limit_means_all(run):
-    rows = run("SELECT id FROM members ORDER BY id LIMIT :limit OFFSET :offset", **page_parameters(None, 3))
+    rows = run("SELECT id FROM members ORDER BY id LIMIT :limit OFFSET :offset", offset=3)
     assert sorted(rows.select("row_number", "id").collect()) == [(1, "mb"), (2, "mn")]
 
 
+@pytest.mark.parametrize("clauses", ["", "LIMIT :limit OFFSET :offset", "LIMIT :limit"])
+@pytest.mark.parametrize("all_contexts", [False, True])
+def test_both_forms_give_every_context_its_own_page(run, clauses, all_contexts):
+    rows_from = "project_slug, time_range, id FROM members m, contexts c" if all_contexts else "id FROM members"
+    rows = run(f"SELECT {rows_from} ORDER BY id {clauses}", "xy", all_contexts=all_contexts, limit=2, offset=1)
+    expected = [(slug, *place) for slug in "xy" for place in ((1, "m2"), (2, "m3"))]
+    assert sorted(rows.select("project_slug", "row_number", "id").collect()) == expected
+
+
+@pytest.mark.parametrize(
+    "sql",
+    [
+        "WITH contexts AS (SELECT :project_slug AS echo) SELECT echo FROM contexts",
+        "/* not read from contexts */ SELECT :project_slug AS echo",
+        "SELECT :project_slug AS echo; -- done",
+        "SELECT :project_slug AS echo WHERE length('; -- LIMIT :limit') = 17 /* it's so; */ ;\n",
+    ],
+)
+def test_names_comments_and_quoted_text_do_not_change_how_a_statement_runs(run, sql):
+    assert run(sql).select("echo").collect() == [("alpha",)]
+
+
+def test_a_statement_for_all_contexts_must_name_each_rows_context(run):
+    with pytest.raises(SchemaError):
+        run("SELECT 1 AS n FROM contexts", all_contexts=True)
+
+
+@pytest.mark.parametrize(("bots", "members"), [(Bots.WITHOUT, 3), (Bots.WITH, 4)])
+def test_a_statement_gets_the_bot_mode(week, warehouse, tmp_path, bots, members):
+    (tmp_path / "people.sql").write_text("SELECT :bots AS mode, count(*) AS members FROM counted_members")
+    entry = Entry("own", "own", ["people"], "t1", "alpha", "7d", bots=bots, output=Output.SQL, sql_folder=str(tmp_path))
+    refresh(week, warehouse, entry, WEDNESDAY)
+    assert entry.table_in(warehouse).read().select("mode", "members").collect() == [(bots.value, members)]
+
+
 def test_more_contexts_than_fit_one_job(run):
     slugs = [f"p{number}" for number in range(40)]
     rows = run("SELECT :project_slug AS echo, :date_to AS day", slugs)
@@ -42,7 +77,7 @@ def test_more_contexts_than_fit_one_job(run):
 @pytest.mark.parametrize("value", ["x' OR '1' = '1", "\\' --", "{members} :note ${env:HOME}"])
 def test_a_value_never_changes_the_statement(run, value):
     sql = "SELECT :note AS note, count(*) AS segments FROM subprojects WHERE project_slug = :project_slug"
-    assert run(sql, [value], note=value).select("note", "segments").collect() == [(value, 0)]
+    assert run(sql, [value], {"note": value}).select("note", "segments").collect() == [(value, 0)]
 
 
 def test_a_statement_may_label_its_own_rows(run):
@@ -54,9 +89,7 @@ def test_a_missing_parameter_is_an_error(run):
         run("SELECT :forgotten AS value")
 
 
-@pytest.mark.parametrize(
-    "sql", ["SELECT 1 AS n, 2 AS N", "SELECT 1 AS row_number", "SELECT array(1) AS n", "SELECT 1 AS n FROM contexts"]
-)
+@pytest.mark.parametrize("sql", ["SELECT 1 AS n, 2 AS N", "SELECT 1 AS row_number", "SELECT array(1) AS n"])
 def test_results_that_cannot_be_stored_are_rejected(run, sql):
     with pytest.raises(SchemaError):
         run(sql)

@@ -21,7 +21,7 @@ from metricboard.streaming.late_arrivals import late_arrivals, update_late_arriv
 from metricboard.streaming.rolling import rolling_totals, update_rolling_totals
 from metricboard.streaming.weekly import emit_weekly_counts, read_weekly_counts
 from tests.comparison import assert_matches_sql
-from tests.samples import ONE_WEEK, WEDNESDAY, activity, arrow_table, files_of, odd_tables, write_tables
+from tests.samples import ONE_WEEK, WEDNESDAY, activity, arrow_table, corrupt, files_of, odd_tables, write_tables
 
 TABLES = odd_tables()
 AUDIENCE = Audience(MAIN_TENANT)
@@ -89,6 +89,13 @@ def test_a_week_closes_by_the_clock_alone_and_leaves_no_state(spark, warehouse,
     assert spark.read.format("statestore").load(position).select("key.date_from").collect() == [(date(2037, 1, 5),)]
 
 
+def test_a_week_before_1970_is_emitted_too(spark, warehouse, tmp_path):
+    feed, long_ago = Feed(spark, tmp_path, "activities", ONE_WEEK), datetime(1969, 12, 20)
+    feed.deliver([activity(1, "m1", "ann", "issue-comment", ts=long_ago, created_at=long_ago)])
+    emit_weekly_counts(feed.sources, warehouse, ACTIVITIES, Audience("t1"), WEDNESDAY)
+    assert read_weekly_counts(warehouse).select("date_from", "contributions").collect() == [(date(1969, 12, 15), 1)]
+
+
 def test_rolling_totals_with_late_rows_and_a_replayed_batch(spark, warehouse, tmp_path, fail_once_after):
     feed, rows = Feed(spark, tmp_path, "activities"), TABLES["activities"]
     feed.deliver(rows[:1000], rows[1000:1480], rows[1480:])
@@ -148,3 +155,16 @@ def test_only_touched_boards_are_recalculated_and_a_repeated_change_touches_none
     feed.deliver(changes)
     follow_changes(feed.sources, warehouse, entry, later + timedelta(hours=1))
     assert files_of(table.data_path) == files
+
+
+def test_a_batch_reads_neither_the_source_nor_untouched_buckets(spark, warehouse, tmp_path):
+    feed, entry = Feed(spark, tmp_path, "activity_changes", ONE_WEEK), Entry("live", "boards", ["activities"], "t1", "all", "7d")
+    follow_changes(feed.sources, warehouse, entry, WEDNESDAY)
+    copies = Path(warehouse.location).glob("live_facts_*/data/*/*.parquet")
+    assert corrupt([file for file in copies if "a19" not in pq.ParquetFile(file).read()["id"].to_pylist()]) > 3
+    assert corrupt([Path(feed.data_dir) / "activities.parquet"])
+
+    moved = activity(19, "m2", "bob", "pull_request-merged", segment_id="s3", change_id=1, changed_at=WEDNESDAY)
+    feed.deliver([moved])
+    follow_changes(feed.sources, warehouse, entry, WEDNESDAY)
+    assert entry.table_in(warehouse).read().where("project_slug = 'Beta-X'").select("username").collect() == [("bob",)]

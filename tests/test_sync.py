@@ -11,9 +11,12 @@ from metricboard import Entry, Metric, SettingError, SyncError, sync
 from metricboard.operators.ledger import metric_freshness
 from metricboard.operators.projects import ProjectSelector
 from metricboard.plans.maintenance import record_task_log
-from metricboard.plans.sync import outcome_log, selected_projects
+from metricboard.plans.sync import outcome_log, selected_projects, task_log
+from metricboard.reports.progress import run_summary
 from metricboard.sources import schemas
-from tests.samples import WEDNESDAY, frame
+from metricboard.sources.table import Table
+from metricboard.streaming.backlog import retry_backlog, update_retry_backlog
+from tests.samples import WEDNESDAY, files_of, frame
 
 ENTRY = Entry("weekly", "boards", ["activities"], "t1", time_ranges="7d", max_frequency="48h")
 
@@ -70,19 +73,80 @@ def test_a_restart_finishes_the_missing_metrics_and_leaves_the_rest(week, wareho
         sync(week, warehouse, [broken], WEDNESDAY, metrics_per_pass=1)
     report = sync(week, warehouse, [replace(broken, metrics=["activities", "commits", "pr-comments"])], later)
 
-    times = {"activities": WEDNESDAY, "commits": later, "pr-comments": later}
+    times = {"activities": WEDNESDAY, "commits": later, "pr-comments": WEDNESDAY}
     assert outcomes(report)["activities", "alpha"] == "not_due"
     assert dict(ENTRY.table_in(warehouse).read().select("metric", "last_calculated_at").collect()) == times
     assert ledger_of(warehouse) == {f"weekly:boards:{metric}": time for metric, time in times.items()}
 
 
+def test_a_stop_between_storing_and_recording_costs_no_second_calculation(week, warehouse, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "upsert", stop)
+        sync(week, warehouse, [ENTRY], WEDNESDAY)
+    files, later = files_of(ENTRY.table_in(warehouse).data_path), WEDNESDAY + timedelta(hours=1)
+    assert set(outcomes(sync(week, warehouse, [ENTRY], later)).values()) == {"skipped"}
+    assert ledger_of(warehouse) == {"weekly:boards:activities": later}
+    assert files_of(ENTRY.table_in(warehouse).data_path) == files
+
+
+def test_failing_metrics_are_retried_alone_and_the_log_feeds_report_and_backlog(week, warehouse):
+    def late_feed(_entry, metric, attempt):
+        if (metric, attempt) == ("commits", 1):
+            raise TimeoutError("made-up delay")
+
+    entry = replace(ENTRY, metrics=["activities", "commits", failing_metric("faulty")])
+    with pytest.raises(SyncError, match="faulty of weekly"):
+        sync(week, warehouse, [entry], WEDNESDAY, retries=1, precheck=late_feed, run_id=7)
+    assert set(ledger_of(warehouse)) == {"weekly:boards:activities", "weekly:boards:commits"}
+
+    log = task_log(warehouse).read()
+    columns = ("split_part(metric_name, ':', 3)", "attempt", "exit_code", "rows_written", "error_text LIKE '%made-up%'")
+    assert sorted(log.where("project_slug = 'alpha' AND started_at < finished_at").selectExpr(*columns).collect()) == [
+        ("activities", 1, 0, 3, None),
+        ("commits", 1, 1, 0, True),
+        ("commits", 2, 0, 2, None),
+        ("faulty", 1, 1, 0, True),
+        ("faulty", 2, 1, 0, True),
+    ]
+    report = run_summary(log).orderBy("metric_name").select("run_id", "n_calculated", "n_skipped", "n_failed", "n_retries")
+    assert report.collect() == [(7, 2, 0, 0, 0), (7, 1, 1, 0, 2), (7, 0, 0, 2, 2)]
+    update_retry_backlog(week.replace(task_runs=task_log(warehouse).stream()), warehouse)
+    backlog = retry_backlog(warehouse).read().select("metric_name", "n_bad_attempts")
+    assert backlog.collect() == [("weekly:boards:faulty", 2)] * 2
+
+
+@pytest.mark.parametrize(("settings", "rebuild"), [({"limit": -1}, False), ({"projects": "sql:SELECT nothing"}, True)])
+def test_an_unusable_setting_leaves_its_table_and_ledger_rows_alone(week, warehouse, settings, rebuild):
+    ever = replace(ENTRY, name="ever", time_ranges="a", max_frequency=None, cleanup=True)
+    sync(week, warehouse, [ENTRY, ever], WEDNESDAY)
+    files, recorded = files_of(ENTRY.table_in(warehouse).data_path), ledger_of(warehouse)
+
+    other, tomorrow = replace(ENTRY, name="other", table="other"), WEDNESDAY + timedelta(days=1)
+    assert sync(week, warehouse, [ENTRY, replace(ever, **settings), other], tomorrow, rebuild=rebuild).problems
+    assert files_of(ENTRY.table_in(warehouse).data_path) == files
+    assert ledger_of(warehouse) == {**recorded, "other:other:activities": tomorrow}
+    assert other.table_in(warehouse).read().count() == 4
+
+
+def test_an_entry_without_a_tenant_has_empty_boards_but_erases_none(week, warehouse):
+    entry = replace(ENTRY, force=True, max_frequency=None)
+    sync(week, warehouse, [entry], WEDNESDAY)
+    assert set(outcomes(sync(week, warehouse, [replace(entry, tenant_id=None)], WEDNESDAY)).values()) == {"empty"}
+    assert entry.table_in(warehouse).read().count() == 4
+
+
 def test_a_rebuild_replaces_a_shared_table_once(week, warehouse):
     sync(week, warehouse, [replace(ENTRY, time_ranges="ty")], WEDNESDAY)
     sync(week, warehouse, [ENTRY, replace(ENTRY, name="ever", time_ranges="a", limit=1)], WEDNESDAY, rebuild=True)
     assert dict(ENTRY.table_in(warehouse).read().groupBy("time_range").count().collect()) == {"7d": 4, "a": 2}
 
 
-@pytest.mark.parametrize("options", [{"projects": "top:ten"}, {"time_ranges": "7d,ap"}, {"metrics_per_pass": 0}])
+@pytest.mark.parametrize(
+    "options", [{"projects": "top:ten"}, {"time_ranges": "7d,ap"}, {"metrics_per_pass": 0}, {"retries": -1}]
+)
 def test_unusable_run_options_are_errors(week, warehouse, options):
     with pytest.raises(SettingError):
         sync(week, warehouse, [ENTRY], WEDNESDAY, **options)

@@ -5,14 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from metricboard import SchemaError, SettingError
+from metricboard import SchemaError, SettingError, Warehouse
 from metricboard.sources.table import Layout, Table
 from tests.comparison import assert_same_rows
-from tests.samples import files_of, frame
+from tests.samples import corrupt, files_of, frame
 
 FIELDS = "part string, id int, value string"
 LAYOUT = Layout(key=("part", "id"), partition_by=("part",), sort_by=("id",))
-ROWS = [("7d", 1, "a"), ("7d", None, ""), ("30d", 1, None), ("007", 1, "c"), ("", 1, "d"), (" a/b=c%41+:* ", 1, "e")]
+ROWS = [("7d", 1, "a"), ("7d", None, ""), ("30d", 1, None), ("007", 1, "c"), ("", 1, "d"), (" a/b=%41+:*{} ", 1, "e")]
 
 
 @pytest.fixture
@@ -26,7 +26,7 @@ def table(spark, warehouse) -> Table:
 def stopping_midway(monkeypatch):
     """Makes the next write lose a whole folder and then fail, as a job killed during its commit would."""
 
-    def stop(self, writer, description, partitions):
+    def stop(self, *_):
         monkeypatch.undo()
         self.read().limit(0).drop("part").write.mode("overwrite").parquet(f"{self.data_path}/part=7d")
         raise InterruptedError
@@ -56,6 +56,35 @@ def test_an_upsert_matches_null_keys_and_rewrites_only_its_folders(spark, table)
     assert not list(Path(table.data_path).parent.glob("backup-*"))
 
 
+def test_an_update_neither_lists_nor_opens_other_folders(spark, table):
+    assert corrupt(Path(table.data_path).glob("part=30d/*.parquet"))
+    # A listing of the whole table would reject this folder, which has one level too many.
+    frame(spark, ROWS, FIELDS).write.parquet(f"{table.data_path}/part=stray/deeper=1")
+    new = frame(spark, [("007", 2, "new")], FIELDS)
+    table.update(insert=new, delete=frame(spark, ROWS[3:4], FIELDS))
+    assert table.read(near=new).collect() == new.collect()
+
+
+@pytest.mark.parametrize("layout", [LAYOUT, Layout(key=("part", "id")), Layout(key=("part", "id"), bucket_by="id")])
+def test_an_empty_upsert_writes_nothing(spark, warehouse, layout):
+    table = warehouse.table("rows", layout)
+    table.overwrite(frame(spark, ROWS, FIELDS))
+    before = files_of(warehouse.location)
+    table.upsert(frame(spark, [], FIELDS))
+    assert files_of(warehouse.location) == before
+
+
+def test_a_table_keeps_its_number_of_buckets_until_it_is_overwritten(spark, warehouse):
+    layout, rows = Layout(key=("id",), bucket_by="id"), spark.range(100).withColumn("value", F.lit("old"))
+    Warehouse(spark, warehouse.location, buckets=3).table("rows", layout).overwrite(rows)
+    table = warehouse.table("rows", layout)
+    table.upsert(rows.where("id < 50").withColumn("value", F.lit("new")))
+    assert dict(table.read().groupBy("value").count().collect()) == {"old": 50, "new": 50}
+    assert len(list(Path(table.data_path).glob("hash_bucket=*"))) == 3
+    with pytest.raises(SchemaError, match="layout"):
+        Warehouse(spark, warehouse.location, buckets=5).table("rows", layout).upsert(rows)
+
+
 def test_folders_that_lose_all_their_rows_are_emptied(table):
     table.update(delete=table.read().where("part != '30d' AND id IS NOT NULL"))
     assert_same_rows(table.read().collect(), ROWS[1:3])
@@ -78,12 +107,12 @@ def test_a_failing_calculation_leaves_the_table_as_it_was(table):
 
 
 @pytest.mark.parametrize("write", [Table.upsert, Table.overwrite])
-def test_the_next_writer_undoes_a_stopped_write_once(spark, table, stopping_midway, write):
+def test_a_stopped_write_is_hidden_from_readers_and_undone_by_the_next_writer(spark, table, stopping_midway, write):
     new = frame(spark, [("7d", 2, "new")], FIELDS)
     stopping_midway()
     with pytest.raises(InterruptedError):
         write(table, new)
-    assert table.read().count() == len(ROWS) - 2
+    assert_same_rows(table.read().collect(), ROWS)
 
     table.upsert(new)
     assert_same_rows(table.read_for_update().collect(), [*ROWS, ("7d", 2, "new")])
