@@ -33,7 +33,8 @@ def read_definition(path: str) -> str:
         token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n,.")
         for token in definition["added_tokens"]
     )
-    if definition.get("normalizer") or splitter.get("add_prefix_space") or not (plain_model and plain_split and plain_specials):
+    changes_text = definition.get("normalizer") or splitter.get("add_prefix_space")
+    if changes_text or not (plain_model and plain_split and plain_specials):
         raise SettingError(f"{path} is not a plain byte-level BPE tokenizer")
     return text
 

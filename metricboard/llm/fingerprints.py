@@ -79,7 +79,8 @@ def likeness(tree: Column, other: Column) -> Column:
         return F.array_append(F.array_distinct(leaves), F.concat(of["root"], F.lit("1")))
 
     def chars(of: Column) -> Column:
-        return F.aggregate(of, F.lit(0.0), lambda sum, node: sum + F.substr(node, F.lit(_HASH_DIGITS + 1)).cast("int"))
+        sizes = F.transform(of, lambda node: F.substr(node, F.lit(_HASH_DIGITS + 1)).cast("int"))
+        return F.aggregate(sizes, F.lit(0.0), lambda total, size: total + size)
 
     shared = 2 * chars(F.array_intersect(nodes(tree), nodes(other))) / (chars(nodes(tree)) + chars(nodes(other)))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(shared)
@@ -99,12 +100,15 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
     def leaves(of: Column, positions: Column) -> Column:
         return F.transform(positions, lambda position: of["paragraphs"][position]["hash"])
 
-    def changed(mine: Column) -> Column:
-        missing = _positions_missing(leaves(tree, mine), leaves(other, opened(other, tree)))
-        return F.transform(missing, lambda place: mine[place])
+    def changed(one: Column, two: Column) -> Column:
+        def missing(mine: Column) -> Column:
+            places = _positions_missing(leaves(one, mine), leaves(two, opened(two, one)))
+            return F.transform(places, lambda place: mine[place])
 
-    nothing = F.array().cast("array<int>")
-    return F.when(tree["root"] == other["root"], nothing).otherwise(_let(opened(tree, other), changed))
+        nothing = F.array().cast("array<int>")
+        return F.when(one["root"] == two["root"], nothing).otherwise(_let(opened(one, two), missing))
+
+    return _let(tree, lambda one: _let(other, lambda two: changed(one, two)))
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -157,5 +161,8 @@ def _range_firsts(texts: DataFrame) -> list[dict[str, int]]:
 
 def _last_not_above(ascending: Column, count: int, key: Column) -> Column:
     """Binary search: the position of the last of ``count`` items that does not exceed ``key``."""
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(ascending, at + step) <= key, at + step).otherwise(at))
+
+    def advance(at: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, at + step) <= key, at + step).otherwise(at)
+
+    return F.aggregate(F.lit([1 << bit for bit in reversed(range(count.bit_length()))]), F.lit(0), advance)

@@ -110,7 +110,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel, *, smoothing: flo
     hosts = staged(_host_priors(scored, model.languages, overall, smoothing))
     prior = _smoothed("host_votes", "votes", F.col("domain_prior"), smoothing)
     declaration = _matrix(declaration_odds)[F.col("declared").cast("int")]
-    fused = scored.join(hosts, "host").withColumn("odds", _product(_product(prior, declaration), F.col("text_evidence")))
+    odds = _product(_product(prior, declaration), F.col("text_evidence"))
+    fused = scored.join(hosts, "host").withColumn("odds", odds)
 
     def likeliest(odds: str) -> Column:
         return F.element_at(languages, F.array_position(odds, F.array_max(odds)).cast("int"))

@@ -99,9 +99,9 @@ def merkle_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs = fingerprint_neighbours(read_table(spark, data_dir, "documents")).withColumn("n_chars", F.length("text"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    pairs = pairs.withColumn("edited", F.concat(F.left("text", F.col("n_chars") - quarter), F.left("next_text", quarter)))
+    edited = F.concat(F.left("text", F.col("n_chars") - quarter), F.left("next_text", quarter))
     tree, edited_tree = F.col("tree"), F.col("edited_tree")
-    return pairs.withColumn("edited_tree", merkle_tree(F.col("edited"))).select(
+    return pairs.withColumn("edited", edited).withColumn("edited_tree", merkle_tree(F.col("edited"))).select(
         "doc_id",
         F.col("n_chars").cast("long"),
         F.sha2("edited", 256).alias("edited_sha256"),

@@ -55,21 +55,18 @@ def dedup_substrings(docs: DataFrame, *, window: int = 50) -> DataFrame:
     walks = staged(_map(texts.join(stretches, "doc"), partial(_walk, window), _WALK, "doc", "text"))
 
     steps = walks.select("doc", F.inline("walk"))
-    cuts = steps.join(_unitig_ends(_repeated_edges(steps)), "edge").groupBy("doc")
-    cuts = cuts.agg(*(F.expr(f"sort_array(collect_set(IF(side = '{s}', position, NULL))) AS {s}") for s in ("first", "last")))
-    visitors = walks.select("doc", "text").join(staged(cuts), "doc")
+    visitors = walks.select("doc", "text").join(_crossings(steps, _unitig_ends(_repeated_edges(steps))), "doc")
     visits = staged(_map(visitors, partial(_read_visits, window), _VISITS, "doc").select("doc", F.inline("visits")))
 
-    spans = _later_visits(visits).union(copies).groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return _map(texts.join(staged(spans), "doc", "left").drop("doc"), _remove_spans, _RESULT, "doc_id")
+    spans = _spans_by_document(_later_visits(visits).union(copies))
+    return _map(texts.join(spans, "doc", "left").drop("doc"), _remove_spans, _RESULT, "doc_id")
 
 
 def _shared_stretches(sketches: DataFrame) -> DataFrame:
     """Each ``doc`` with the ``spans`` of its windows whose minimizer another document has; equal windows have one."""
     runs = staged(sketches).select("doc", F.inline("runs"))
     shared = runs.groupBy("minimizer").agg((F.min("doc.order") < F.max("doc.order")).alias("shared")).where("shared")
-    runs = runs.join(staged(shared.select("minimizer")), "minimizer", "semi")
-    return staged(runs.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    return _spans_by_document(runs.join(staged(shared.select("minimizer")), "minimizer", "semi"))
 
 
 def _repeated_edges(steps: DataFrame) -> DataFrame:
@@ -96,6 +93,16 @@ def _unitig_ends(edges: DataFrame) -> DataFrame:
     return staged(firsts.selectExpr("edge", "'first' AS side").union(lasts.selectExpr("edge", "'last' AS side")))
 
 
+def _crossings(steps: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each ``doc`` with the ascending positions at which it takes the ``first`` and the ``last`` edge of a unitig."""
+    sides = (f"sort_array(collect_set(IF(side = '{side}', position, NULL))) AS {side}" for side in ("first", "last"))
+    return staged(steps.join(ends, "edge").groupBy("doc").agg(*map(F.expr, sides)))
+
+
+def _spans_by_document(spans: DataFrame) -> DataFrame:
+    return staged(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+
+
 def _later_visits(visits: DataFrame) -> DataFrame:
     """``doc``, ``start`` and ``end`` of the visits whose ``digest`` a document with a smaller id has too."""
     origins = visits.groupBy("digest").agg(F.min("doc.order").alias("origin"), F.max("doc.order").alias("latest"))
@@ -116,7 +123,8 @@ def _sketch(window: int, batch: pa.RecordBatch) -> Columns:
     runs, firsts = least.where(is_first), np.flatnonzero(is_first)
     starts, sizes = positions[firsts], np.diff(firsts, append=len(positions))
     digests = pa.array(map(_digest, as_list(batch["text"].cast(pa.large_binary()))), pa.binary())
-    return [words.lengths(), digests, runs.to_structs(minimizer=runs.values.view(np.int64), start=starts, end=starts + sizes)]
+    described = runs.to_structs(minimizer=runs.values.view(np.int64), start=starts, end=starts + sizes)
+    return [words.lengths(), digests, described]
 
 
 def _walk(window: int, batch: pa.RecordBatch) -> Columns:
@@ -125,7 +133,8 @@ def _walk(window: int, batch: pa.RecordBatch) -> Columns:
     hashes, positions = edges.values.view(np.int64), edges.positions()
     successors = np.where(np.roll(positions, -1) > 0, np.roll(hashes, -1), ~hashes)
     wanted = _covered(edges, batch["spans"])
-    return [edges.where(wanted).to_structs(position=positions[wanted], edge=hashes[wanted], successor=successors[wanted])]
+    steps = edges.where(wanted)
+    return [steps.to_structs(position=positions[wanted], edge=hashes[wanted], successor=successors[wanted])]
 
 
 def _read_visits(window: int, batch: pa.RecordBatch) -> Columns:

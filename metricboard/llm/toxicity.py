@@ -254,7 +254,9 @@ def _disguised(words: Iterable[str]) -> list[str]:
     return [word[:at] + next(letters) + word[at:] for word, at in cuts]
 
 
-def _sentence_features(words: Ragged, vocabulary: np.ndarray, kernel: LandmarkKernel, whitening: np.ndarray) -> np.ndarray:
+def _sentence_features(
+    words: Ragged, vocabulary: np.ndarray, kernel: LandmarkKernel, whitening: np.ndarray
+) -> np.ndarray:
     """For each row of words: 1, and the sum of its words' Nyström features."""
     features = np.ones((len(words), 1 + whitening.shape[1]), np.float32)
     for rows in np.split(np.arange(len(words)), range(_SENTENCES_AT_ONCE, len(words), _SENTENCES_AT_ONCE)):

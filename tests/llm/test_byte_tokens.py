@@ -84,7 +84,8 @@ def test_files_give_back_every_document_in_the_order_of_the_ids(spark, stream, l
 
 def test_a_part_of_the_stream_is_read_alone(spark, stream):
     rows = read_token_files(spark, stream).orderBy("start").collect()
-    assert read_token_files(spark, stream, start=rows[5].start, end=rows[7].start + 1).orderBy("start").collect() == rows[5:8]
+    part = read_token_files(spark, stream, start=rows[5].start, end=rows[7].start + 1)
+    assert part.orderBy("start").collect() == rows[5:8]
     assert read_token_files(spark, stream, start=rows[4].start + 1, end=rows[5].start).isEmpty()
 
 
@@ -123,7 +124,9 @@ def test_codes_are_canonical():
     assert data == bytes([0b10_0_110_11, 0b1_0000000])
 
 
-@pytest.mark.parametrize(("size", "distinct", "max_bits"), [(1, 1, 1), (BLOCK_IDS, 2, 1), (5000, 1, 8), (90_000, 40_000, 14)])
+@pytest.mark.parametrize(
+    ("size", "distinct", "max_bits"), [(1, 1, 1), (BLOCK_IDS, 2, 1), (5000, 1, 8), (90_000, 40_000, 14)]
+)
 def test_blocks_decode_without_the_blocks_before_them(size, distinct, max_bits):
     ids = np.random.default_rng(size).zipf(1.2, size) % distinct
     code = CanonicalCode(code_lengths(np.bincount(ids), max_bits))

@@ -19,12 +19,13 @@ def among(text):
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    items = [(1, ITEM), (1, ITEM), (2, FIGURES), (3, SHORT_ITEM), (None, SAME_TEXT), (4, None), (5, ""), (6, "to school")]
+    too_short = [(4, None), (5, ""), (6, "to school")]
+    items = [(1, ITEM), (1, ITEM), (2, FIGURES), (3, SHORT_ITEM), (None, SAME_TEXT), *too_short]
     return documents(spark, items).withColumnRenamed("doc_id", "item_id")
 
 
 def test_copies_and_consistent_rewrites_are_caught_and_others_are_not(spark, benchmark):
-    rewritten = {"a": "Mary Ann", "b": "Kofi", "c": "Mary Ann", "d": "Kofi", "x": "1,200.5", "y": "twenty-one", "u": "km"}
+    rewritten = dict(a="Mary Ann", b="Kofi", c="Mary Ann", d="Kofi", x="1,200.5", y="twenty-one", u="km")
     cases = {
         among(ITEM): (True, 1, False),
         among(ITEM.upper().replace(" ", " \n ")): (True, 1, False),

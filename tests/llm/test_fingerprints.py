@@ -36,7 +36,8 @@ def test_roots_of_odd_rows(spark):
 
 
 def test_likeness_weighs_paragraphs_by_their_length(spark):
-    pairs = [("aaaa\nb", "aaaa\nb"), (None, ""), ("aaaa\nb\nb", "aaaa\ncc"), ("aaaa\nb", "b\naaaa"), ("a", "b"), ("", "b")]
+    pairs = [("aaaa\nb", "aaaa\nb"), (None, ""), ("aaaa\nb\nb", "aaaa\ncc"), ("aaaa\nb", "b\naaaa")]
+    pairs += [("a", "b"), ("", "b")]
     expected = [(1.0, []), (1.0, []), (8 / 13, [1, 2]), (10 / 12, []), (0.0, [0]), (0.0, [0])]
     assert [row[:2] for row in compare(spark, *pairs)] == expected
 

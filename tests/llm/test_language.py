@@ -77,7 +77,8 @@ def test_the_evidence_is_reported(model, verdicts):
 
 def test_a_language_that_every_page_declares_loses_against_the_host(spark, model):
     rows = [(None, f"http://{code}.com", page(text, "en")) for code, text in TEXTS.items()] * 40
-    (blank,) = (row for row in identify(spark, model, [*rows, ("blank", "http://de.com", page("", "en"))]) if row.page_id)
+    rows.append(("blank", "http://de.com", page("", "en")))
+    (blank,) = (row for row in identify(spark, model, rows) if row.page_id)
     assert blank.lang == "de"
 
 

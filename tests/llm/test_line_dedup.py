@@ -15,7 +15,8 @@ def test_keys_ignore_ascii_case_and_outer_white_space_only(spark):
 
 def test_odd_rows_keep_their_place_and_a_repeated_row_counts_once(spark):
     def expected(dropped):
-        return [(n, (text or "").count("\n") + 1, *((1, "") if text == dropped else (0, text or ""))) for n, text in ODD_ROWS]
+        rows = ((n, text or "") for n, text in ODD_ROWS)
+        return [(n, 1, 1, "") if text == dropped else (n, text.count("\n") + 1, 0, text) for n, text in rows]
 
     docs = documents(spark, ODD_ROWS)
     assert_same_rows(dedup_lines(docs, min_documents=3).collect(), expected("nothing"))

@@ -59,7 +59,8 @@ def test_classes_of_stars_chains_and_shared_passages(spark):
     texts += [" ".join(words(400, "chain")[start : start + 100]) for start in range(0, 300, 9)]
     texts += [f"{prose(90, 'passage')} {prose(rng.randrange(8, 40), n)}" for n in range(60)]
     # Exactly at the threshold and just below it; and equal sets of shingles in different amounts.
-    texts += [prose(44, "at"), prose(54, "at"), prose(43, "below"), prose(54, "below"), "la " * 30, "la " * 35, "la " * 90]
+    texts += [prose(44, "at"), prose(54, "at"), prose(43, "below"), prose(54, "below")]
+    texts += ["la " * 30, "la " * 35, "la " * 90]
     rng.shuffle(texts)
     rows = list(enumerate(texts))
     expected = classes_by_brute_force(rows)

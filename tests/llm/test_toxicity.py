@@ -39,13 +39,15 @@ def sentence(word, seed):
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(1)
-    rows = [(n, sentence(rng.choice(INSULTS if n % 3 == 0 else ["you", "student", "worthy", "idiom"]), n)) for n in range(600)]
+    harmless = ["you", "student", "worthy", "idiom"]
+    rows = [(n, sentence(rng.choice(INSULTS if n % 3 == 0 else harmless), n)) for n in range(600)]
     labels = [*((n, int(n % 3 == 0)) for n in range(600)), (0, 0), (None, 1), (1, None), (9999, 1)]
     return train_toxicity(documents(spark, [*rows, *rows[:9], (None, None)]), frame(spark, labels, LABEL_FIELDS))
 
 
 def scores(spark, model, texts):
-    return [row.score for row in score_toxicity(documents(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    return [score for _, score in sorted(scored.collect())]
 
 
 def test_the_kernel_and_its_nystrom_features():
