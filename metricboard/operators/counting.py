@@ -98,7 +98,8 @@ def _counts_per_window(
             f"IF({is_own_id}, mask, NULL) AS own_mask",
             f"{is_lookalike} AS lookalike",
         )
-        totals = [mask.union().alias("mask"), *map(F.expr, ("count(own_mask) AS own_ids", "bool_or(lookalike) AS lookalike"))]
+        lookalike = F.expr("bool_or(lookalike) AS lookalike")
+        totals = [mask.union().alias("mask"), F.expr("count(own_mask) AS own_ids"), lookalike]
         key = [*by, "shared_key", "own_mask"]
         keys = _per_identity_and_total(rows, key, *totals) if with_identities else rows.groupBy(*key).agg(*totals)
         keys = keys.withColumn("keys", F.expr("IF(shared_key IS NULL, own_ids, 1L)"))

@@ -94,7 +94,8 @@ def _rank(tally: Tally, deep: DataFrame) -> DataFrame:
         return number_rows(identities, context, board_order(), depth=SHALLOW_DEPTH)
     deep = with_known_size(deep)
     tops = number_rows(identities.join(deep, context, "left_anti"), context, board_order(), depth=SHALLOW_DEPTH)
-    return tops.unionByName(number_rows(checkpoint(identities.join(deep, context, "left_semi")), context, board_order()))
+    whole = number_rows(checkpoint(identities.join(deep, context, "left_semi")), context, board_order())
+    return tops.unionByName(whole)
 
 
 def resolve_deletions(requests: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def decimal_type(decimals: str) -> T.DecimalType:
     """The type that a setting such as ``38,12`` names: all digits, and those after the point."""
     digits = re.fullmatch(r" *([0-9]{1,2}) *, *([0-9]{1,2}) *", str(decimals))
     if not digits or not max(int(digits[2]), 1) <= int(digits[1]) <= 38:
-        raise SettingError(f"decimals need up to 38 digits and how many follow the point, as in 38,12, not {decimals!r}")
+        raise SettingError(f"decimals need a precision of up to 38 and a scale, as in 38,12, not {decimals!r}")
     return T.DecimalType(int(digits[1]), int(digits[2]))
 
 

@@ -153,7 +153,7 @@ class Refresh:
         )
 
     def attempt_log(self, outcomes: DataFrame, run_id: int) -> DataFrame:
-        """One row per attempt at each due task of ``outcomes``: a task log's columns, ``rows_written`` and ``error_text``.
+        """A task log's row, with ``rows_written`` and ``error_text``, for each attempt at a task of ``outcomes``.
 
         Tasks that ran together share their times. A skipped task has those of the search for stored rows.
         """
@@ -260,7 +260,8 @@ class Refresh:
         return floats_as_decimals(rows, entry.decimals) if entry.decimals else rows
 
     def _note_written(self, entry: Entry) -> None:
-        rows, amount = union_results(self._unstored[entry.name]), "0L" if entry.output is Output.SQL else "contributions"
+        rows = union_results(self._unstored[entry.name])
+        amount = "0L" if entry.output is Output.SQL else "contributions"
         named = F.lit(entry.name).alias("entry_name")
         self._written.append(rows.select(named, *CONTEXT, F.expr(f"{amount} AS contributions")))
         if entry.decimals and (lost := count_lost_decimals(rows, entry.decimals)):
@@ -310,7 +311,7 @@ def _consulted(warehouse: Warehouse, loads: Sequence[Workload]) -> DataFrame | N
 
 
 def _store_rows(table: Table, work: PendingWork, rows: DataFrame, now: datetime) -> None:
-    """Add the rows of the work's contexts and remove what they replace in one write, so nothing goes before they are in."""
+    """Add the work's rows and remove what they replace in one write, so nothing goes before they are in."""
     entry, contexts = work.entry, never_broadcast(work.tasks)
     if entry.lacks_tenant:
         # Its boards are empty for want of a setting and not of activities, so they replace nothing.

@@ -91,7 +91,7 @@ def run_sql_metric(
         span = contexts.agg(F.min("date_from").alias("date_from"), F.max("date_to").alias("date_to")).first()
         rows = sources.replace(contexts=contexts).query(sql, {**parameters, **_bounds(span)})
         if not set(_CONTEXT_NAME) <= set(rows.columns):
-            raise SchemaError(f"metric {metric.name} covers all contexts, so it must return {' and '.join(_CONTEXT_NAME)}")
+            raise SchemaError(f"metric {metric.name} must return {' and '.join(_CONTEXT_NAME)} to cover all contexts")
         rows = checkpoint(storable(rows, [name for name in RESULT_HEADER if name not in _CONTEXT_NAME]))
         numbered = number_rows(rows, _CONTEXT_NAME, ["_position"], depth=depth)
         numbered = numbered.drop("_position").join(contexts, _CONTEXT_NAME)

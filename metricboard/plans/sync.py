@@ -177,7 +177,7 @@ def _refuse_incomplete_rebuilds(workloads: Sequence[Workload]) -> None:
     incomplete = {load.entry.table: load.entry.name for load in workloads if load.problems}
     for load in workloads:
         if load.entry.table in incomplete:
-            load.refuse("table", f"it is not rebuilt while entry {incomplete[load.entry.table]} has an unusable setting")
+            load.refuse("table", f"not rebuilt while entry {incomplete[load.entry.table]} has an unusable setting")
             _log_problems(load.problems[-1:])
 
 

@@ -223,7 +223,8 @@ SYNC_PER_PROJECT_SQL = sql.statement(
         SELECT *, 'boards_' || replace(lower(project_slug), '-', '_') AS table_name,
             {sql.NOW_SQL} - to_days(IF(time_range = '7d', 0, 7)) AS last_calculated_at
         FROM boards)""",
-    f"""SELECT table_name, {sql.STORED}, bool_or(time_range IN ('7dp', '7d')) OVER (PARTITION BY table_name) AS rewritten
+    f"""SELECT table_name, {sql.STORED},
+        bool_or(time_range IN ('7dp', '7d')) OVER (PARTITION BY table_name) AS rewritten
     FROM synced QUALIFY time_range <> '7dp'""",
 )
 

@@ -50,7 +50,8 @@ def test_period_totals(week, facts):
     contexts = expand_contexts(["activities"], all_projects(week.subprojects), WEEKS)
     counts = ("contributions", "contributors", "prev_contributions", "prev_contributors", "change_from_previous")
     report = projects.period_totals(facts, WEEKS, contexts)
-    assert sorted(of_the_week(report, "project_slug", *counts)) == [("Beta-X", 0, 0, 0, 0, None), ("alpha", 6, 3, 4, 3, 50)]
+    rows = of_the_week(report, "project_slug", *counts)
+    assert sorted(rows) == [("Beta-X", 0, 0, 0, 0, None), ("alpha", 6, 3, 4, 3, 50)]
 
 
 def test_bot_shares(week):
@@ -67,7 +68,8 @@ def test_concentration(facts):
 
 def test_top_members_add_up_projects(week):
     report = contributors.top_members(contributions(week, [ACTIVITIES], Audience("t1")), WEEKS, 2)
-    rows = of_the_week(report, "row_number", "member_id", "contributions", "n_projects", "all_contributions", "all_members")
+    totals = ("all_contributions", "all_members")
+    rows = of_the_week(report, "row_number", "member_id", "contributions", "n_projects", *totals)
     assert sorted(rows) == [(1, "m1", 4, 2, 7, 3), (2, "m2", 3, 1, 7, 3)]
 
 
@@ -107,7 +109,7 @@ def test_scorecards(week):
 
 def test_cohorts(week):
     visits = [("m1", 1), ("m2", 3), ("m1", 8), ("m3", 9)]
-    rows = [activity(n, who, "ann", "issue-comment", ts=datetime(2023, month, 5)) for n, (who, month) in enumerate(visits)]
+    rows = [activity(month, who, "ann", "issue-comment", ts=datetime(2023, month, 5)) for who, month in visits]
     report = contributors.cohorts(contributions(with_activities(week, *rows), [ACTIVITIES], Audience("t1")))
     rows = report.selectExpr("month(cohort)", "quarters_since", "n_active", "cohort_size", "retention").collect()
     assert sorted(rows) == [(1, 0, 2, 2, 1.0), (1, 2, 1, 2, 0.5), (7, 0, 1, 1, 1.0)]
@@ -120,7 +122,8 @@ def test_daily_totals(facts):
 
 
 def test_merge_times(week):
-    events = [("opened", "a", 0), ("merged", "a", 2), ("merged", "b", 1), ("opened", "b", 3), ("merged", "b", 9), ("opened", "c", 4)]
+    events = [("opened", "a", 0), ("merged", "a", 2), ("opened", "c", 4)]
+    events += [("merged", "b", 1), ("opened", "b", 3), ("merged", "b", 9)]
     rows = [
         activity(n, "m1", "ann", f"pull_request-{kind}", url=f"{url}#{n}", ts=datetime(2023, 11, 7, hour))
         for n, (kind, url, hour) in enumerate(events)
@@ -156,7 +159,8 @@ def test_boards_are_outdated_by_rows_that_arrive_or_go_after_them(spark, week):
         activity(5, "m1", "ann", "issue-comment", created_at=after, deleted_at=after),
         activity(6, "m1", "ann", "issue-comment", deleted_at=after),
     )
-    boards = frame(spark, [*stored("alpha", (1, "m1", "ann", 2)), *stored("Beta-X", (1, "m1", "ann", 1))], schemas.STORED_BOARDS)
+    rows = [*stored("alpha", (1, "m1", "ann", 2)), *stored("Beta-X", (1, "m1", "ann", 1))]
+    boards = frame(spark, rows, schemas.STORED_BOARDS)
     report = health.outdated(sources, boards, Audience("t1"))
     assert of_the_week(report, "project_slug", "n_late", "n_deleted") == [("alpha", 2, 1)]
 

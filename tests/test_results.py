@@ -53,9 +53,11 @@ def test_other_types_need_guessing(spark, value):
 
 
 def test_floats_become_their_shortest_decimal_rounded_away_from_zero(spark):
-    expected = {0.1: "0.1", -66.66666666666666: "-66.666666666667", -5e-13: "-1e-12", 1e-300: "0", 2e23: "2e23", -0.0: "0"}
+    expected = {0.1: "0.1", -66.66666666666666: "-66.666666666667", -5e-13: "-1e-12"}
+    expected |= {1e-300: "0", 2e23: "2e23", -0.0: "0"}
     lost = [float("nan"), float("inf"), -1e26]
-    rows = frame(spark, [(value,) for value in (*expected, *lost, None)], "value double").selectExpr("*", "0.1F AS `a.b`")
+    rows = frame(spark, [(value,) for value in (*expected, *lost, None)], "value double")
+    rows = rows.selectExpr("*", "0.1F AS `a.b`")
     stored = floats_as_decimals(rows, "38,12")
     assert stored.dtypes == [("value", "decimal(38,12)"), ("a.b", "decimal(38,12)")]
     assert stored.collect() == [(value, Decimal("0.1")) for value in (*map(Decimal, expected.values()), *[None] * 4)]
@@ -83,8 +85,8 @@ def test_files_hold_separate_runs_of_projects_and_bloom_filters_for_extra_column
     table.overwrite(rows)
     chunks = f"parquet_metadata('{table.data_path}/**/*.parquet') WHERE path_in_schema ="
     bucket = "regexp_extract(file_name, 'hash_bucket=.')"
-    spans = sorted(duckdb.sql(f"SELECT {bucket}, stats_min_value, stats_max_value FROM {chunks} 'project_slug'").fetchall())
-    neighbours = [(earlier, later) for earlier, later in pairwise(spans) if earlier[0] == later[0]]
+    spans = duckdb.sql(f"SELECT {bucket}, stats_min_value, stats_max_value FROM {chunks} 'project_slug'").fetchall()
+    neighbours = [(earlier, later) for earlier, later in pairwise(sorted(spans)) if earlier[0] == later[0]]
     assert neighbours and all(earlier[2] <= later[1] for earlier, later in neighbours)
     assert all(offset for (offset,) in duckdb.sql(f"SELECT bloom_filter_offset FROM {chunks} 'member_id'").fetchall())
 

@@ -158,7 +158,8 @@ def test_only_touched_boards_are_recalculated_and_a_repeated_change_touches_none
 
 
 def test_a_batch_reads_neither_the_source_nor_untouched_buckets(spark, warehouse, tmp_path):
-    feed, entry = Feed(spark, tmp_path, "activity_changes", ONE_WEEK), Entry("live", "boards", ["activities"], "t1", "all", "7d")
+    feed = Feed(spark, tmp_path, "activity_changes", ONE_WEEK)
+    entry = Entry("live", "boards", ["activities"], "t1", time_ranges="7d")
     follow_changes(feed.sources, warehouse, entry, WEDNESDAY)
     copies = Path(warehouse.location).glob("live_facts_*/data/*/*.parquet")
     assert corrupt([file for file in copies if "a19" not in pq.ParquetFile(file).read()["id"].to_pylist()]) > 3

@@ -111,7 +111,8 @@ def test_failing_metrics_are_retried_alone_and_the_log_feeds_report_and_backlog(
         ("faulty", 1, 1, 0, True),
         ("faulty", 2, 1, 0, True),
     ]
-    report = run_summary(log).orderBy("metric_name").select("run_id", "n_calculated", "n_skipped", "n_failed", "n_retries")
+    counts = ("n_calculated", "n_skipped", "n_failed", "n_retries")
+    report = run_summary(log).orderBy("metric_name").select("run_id", *counts)
     assert report.collect() == [(7, 2, 0, 0, 0), (7, 1, 1, 0, 2), (7, 0, 0, 2, 2)]
     update_retry_backlog(week.replace(task_runs=task_log(warehouse).stream()), warehouse)
     backlog = retry_backlog(warehouse).read().select("metric_name", "n_bad_attempts")
