@@ -30,16 +30,21 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end on to that node's own least neighbour."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least")).withColumnRenamed("node", "root")
+    least = _least_neighbours(edges).withColumnRenamed("node", "root")
     return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lower neighbours to the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = _least_neighbours(edges)
     return edges.join(least, "node").selectExpr("IF(root = least, node, root) AS node", "least AS root").distinct()
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    """Kept as a table, because Spark does not split a hub's edges in a join that directly follows an aggregation."""
+    return with_known_size(edges.groupBy("node").agg(F.min("root").alias("least")))
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has two lower neighbours, or both a lower and a higher one."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (node, lower)")
