@@ -20,6 +20,7 @@ from xxhash import xxh3_128_digest
 
 from metricboard.errors import SettingError
 from metricboard.llm.bag_minhash import bag_signatures
+from metricboard.llm.bloom import selective_join
 from metricboard.llm.corpus import keyed_rows, keyed_texts, staged
 from metricboard.llm.ragged import Ragged
 from metricboard.llm.tasks import Columns, map_texts
@@ -76,9 +77,9 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, bands: int,
     distinct = staged(sketches.groupBy("bag").agg(F.min("doc").alias("doc"), F.first("buckets").alias("buckets")))
     members = _shared_buckets(distinct.select("doc", F.explode("buckets").alias("bucket")))
 
-    candidates = texts.join(staged(members.select("doc").distinct()), "doc", "semi").drop("doc_id").dropDuplicates(["doc"])
+    candidates = selective_join(texts.drop("doc_id"), staged(members.select("doc").distinct()), "doc", "semi")
     expand = partial(_numbered_shingles, shingle_words)
-    bags = staged(map_texts(candidates, lambda: expand, "shingles array<long>", keep=["doc"]))
+    bags = staged(map_texts(candidates.dropDuplicates(["doc"]), lambda: expand, "shingles array<long>", keep=["doc"]))
 
     others = members.where("doc != centre")
     stars = connected_groups(_verified(others.select("doc", F.col("centre").alias("other")), bags, threshold))
@@ -95,7 +96,7 @@ def _shared_buckets(members: DataFrame) -> DataFrame:
     The centre is the member whose buckets are fullest, as that is the one which most others resemble.
     """
     sizes = staged(members.groupBy("bucket").count().where("count > 1"))
-    shared = members.join(sizes, "bucket")
+    shared = selective_join(members, sizes, "bucket")
     shared = staged(shared.select("bucket", "doc", F.sum("count").over(Window.partitionBy("doc")).alias("company")))
     centres = shared.groupBy("bucket").agg(F.max(F.struct("company", "doc"))["doc"].alias("centre"))
     return staged(shared.join(staged(centres), "bucket").drop("company"))
