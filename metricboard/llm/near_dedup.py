@@ -51,7 +51,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, bands: int = 32, band_size: int = 5
 ) -> DataFrame:
-    """One row of each class of ``near_duplicate_classes``, with all columns: the original, or any one of its repeats."""
+    """One row of each class of ``near_duplicate_classes``, with all columns: the original, or one of its repeats."""
     originals = _classes(docs, shingle_words, threshold, bands, band_size).where("doc = root").select("doc").distinct()
     return keyed_rows(docs).join(staged(originals), "doc", "semi").dropDuplicates(["doc"]).select("row.*")
 
@@ -87,7 +87,8 @@ def _classes(docs: DataFrame, shingle_words: int, threshold: float, bands: int,
     bridges = _verified(_prefix_candidates(unsettled, threshold), unsettled.drop("root"), threshold)
     if not bridges.isEmpty():
         stars = connected_groups(stars.union(bridges))
-    return sketches.select("doc_id", "doc", "bag").join(_with_root(distinct.select("bag", "doc"), stars).drop("doc"), "bag")
+    roots = _with_root(distinct.select("bag", "doc"), stars).drop("doc")
+    return sketches.select("doc_id", "doc", "bag").join(roots, "bag")
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
