@@ -1,6 +1,7 @@
 """Fixtures that all tests share. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,14 @@ import pytest
 from metricboard import Sources, Warehouse, build_session
 from tests import samples
 
+# Tiny inputs do not repay the optimizing compiler, and Hadoop starts a process for every local file that it writes.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,9 +27,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
-        # Tiny inputs repay neither large memory pages nor the optimizing compiler.
         "spark.buffer.pageSize": "2m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     return build_session("local[*]", settings)
 
