@@ -34,6 +34,9 @@ _SENTENCE_WORDS = 24
 # A word marks the sentences that make a document toxic if its G statistic and its rate ratio reach these.
 _CUE_SIGNIFICANCE, _CUE_RATIO = 15.0, 10.0
 
+# A word that is too rare for that may borrow the significance of all words that share so many first letters with it.
+_STEM_LENGTHS = (4, 5, 6)
+
 # A cue of this significance is also taught in disguise, so many times, with one letter inserted.
 _CLEAR_CUE, _DISGUISES = 100.0, 24
 
@@ -168,9 +171,9 @@ def _sample(texts: DataFrame, marks: DataFrame, max_documents: int, max_chars: i
     toxic, clean = (drawn.where(side).orderBy("lot").limit(max_documents) for side in ("toxic", "NOT toxic"))
     # At most twice max_documents ids are broadcast.
     labelled = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
-    size = F.when(F.length("text") <= max_chars, F.length("text") + 1)
+    labelled = labelled.where(F.length("text").between(1, max_chars))
     so_far = Window.partitionBy("toxic").orderBy("lot", "text").rowsBetween(Window.unboundedPreceding, 0)
-    labelled = labelled.withColumn("chars", F.when(size > 1, F.sum(size).over(so_far) - 1))
+    labelled = labelled.withColumn("chars", F.sum(F.length("text")).over(so_far))
     chosen = labelled.where(F.col("chars") <= max_chars).select(_close_gaps("text").alias("text"), "toxic", "chars")
     return chosen.toArrow().sort_by([("toxic", "ascending"), ("chars", "ascending")])
 
@@ -185,7 +188,7 @@ def _fit(
     owners = sentences.texts.owners()
     vocabulary = np.array(as_list(sentences.vocabulary), object)
     in_toxic, in_clean = (_document_counts(sentences, is_original & side) for side in (toxic, ~toxic))
-    suspicion = _suspicion(in_toxic, in_clean)
+    suspicion = _suspicion(sentences.vocabulary, in_toxic, in_clean)
     cues = _top(suspicion, landmarks // 2)
     closeness = _closeness(vocabulary, cues, in_clean > 0)
     # The other landmarks let the machine excuse clean words: those most like a cue, and the most frequent.
@@ -233,7 +236,17 @@ def _document_counts(sentences: _Sentences, counted: np.ndarray) -> np.ndarray:
     return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size)
 
 
-def _suspicion(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+def _suspicion(vocabulary: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
+    """Each word's ``_significance``, which its stems can raise to that of a cue unless it is 0."""
+    suspicion = _significance(in_toxic, in_clean)
+    for length in _STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode().indices.to_numpy()
+        borrowed = _significance(np.bincount(stems, in_toxic), np.bincount(stems, in_clean))[stems]
+        suspicion = np.maximum(suspicion, np.minimum(borrowed, _CUE_SIGNIFICANCE) * (suspicion > 0))
+    return suspicion
+
+
+def _significance(in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
     """The G statistic of each word that is far more frequent in toxic texts than in clean ones, and else 0."""
     share, total = in_toxic.sum() / (in_toxic.sum() + in_clean.sum()), np.maximum(in_toxic + in_clean, 1)
     sides = ((in_toxic, share), (in_clean, 1 - share))

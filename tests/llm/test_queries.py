@@ -93,12 +93,13 @@ def test_exactly_the_documents_that_hold_a_benchmark_item_are_flagged(spark, dat
     assert flagged and flagged == {n for n, text in texts.items() if any(item in text for item in items)}
 
 
-def test_toxicity_on_held_out_documents(spark, test_data):
-    data_dir = str(test_data / "sf0.1")
+@pytest.mark.parametrize(("size", "least_precision_and_recall"), [("sf0.01", 0.75), ("sf0.1", 0.9)])
+def test_toxicity_on_held_out_documents(spark, test_data, size, least_precision_and_recall):
+    data_dir = str(test_data / size)
     labelled = queries.toxicity(spark, data_dir).join(queries.read_table(spark, data_dir, "labels"), "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in labelled)
     toxic, predicted = np.array([(row.toxic, row.predicted) for row in labelled if row.held_out]).T
-    assert (toxic & predicted).sum() > 0.9 * max(toxic.sum(), predicted.sum())
+    assert (toxic & predicted).sum() > least_precision_and_recall * max(toxic.sum(), predicted.sum())
 
 
 def test_page_languages_agree_with_the_paths_of_their_addresses(spark, data_dir):
