@@ -116,7 +116,7 @@ def _sections(paragraphs: Column) -> Column:
         return F.when((leaf["chars"] == 0) | (leaf["hash"] < "2") | (position + 1 == F.size(paragraphs)), position + 1)
 
     def section(first: Column, end: Column) -> Column:
-        leaves = F.slice(paragraphs, first + 1, end - first)["hash"]
+        leaves = _part(paragraphs, first, end)["hash"]
         return F.struct(_hash("S", leaves).alias("hash"), first.alias("first"), (end - first).alias("size"))
 
     return _runs(F.array_compact(F.transform(paragraphs, end)), section)
@@ -132,7 +132,7 @@ def _positions_missing(hashes: Column, others: Column) -> Column:
             return F.when(~item["hash"].eqNullSafe(F.get(merged, place + 1)["hash"]), place + 1)
 
         ends = F.array_compact(F.transform(merged, end))
-        runs = _runs(ends, lambda first, end: F.slice(merged, first + 1, end - first)["position"])
+        runs = _runs(ends, lambda first, end: _part(merged, first, end)["position"])
         return F.sort_array(F.flatten(F.filter(runs, lambda run: run[0] >= 0)))
 
     return _let(F.sort_array(F.concat(mine, theirs)), missing)
@@ -143,6 +143,11 @@ def _runs(ends: Column, build: Callable[[Column, Column], Column]) -> Column:
     return _let(ends, lambda stops: F.zip_with(F.slice(F.array_prepend(stops, 0), 1, F.size(stops)), stops, build))
 
 
+def _part(items: Column, first: Column, end: Column) -> Column:
+    """The items from ``first`` up to ``end``. Inside a lambda, Spark's ``slice`` would copy all of them each time."""
+    return F.transform(F.sequence(first, end - 1), lambda position: items[position])
+
+
 def _hash(level: str, content: Column) -> Column:
     return F.sha2(F.concat_ws("", F.lit(level), content), 256)
 

@@ -50,6 +50,12 @@ def test_edits_in_a_long_text_change_only_their_own_branches(spark):
     assert 0.999 < near < 1 and changed == [3, 1200] and 2 <= new_sections <= 4
 
 
+def test_texts_of_very_many_paragraphs_are_compared_whole(spark):
+    one, other = ("\n".join(map(str, range(start, start + 60_000))) for start in (0, 30_000))
+    ((_, changed, _),) = compare(spark, (one, other))
+    assert changed == list(range(30_000))
+
+
 def test_neighbours_follow_each_other_across_ranges_and_wrap_around(spark):
     rows = [(n * n - 50, f"text {n}") for n in range(200)]
     pairs = fingerprint_neighbours(documents(spark, rows)).select("doc_id", "next_text", "next_tree.root")
