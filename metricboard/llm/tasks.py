@@ -21,7 +21,7 @@ from metricboard.session import shared_folder
 from metricboard.sources.files import Folder
 
 # Working arrays are some tens of times as large as the text they describe.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 
 _ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -57,6 +57,8 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], s
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        # With one allocator, Arrow and NumPy reuse what the other has freed instead of each keeping a reserve.
+        pa.set_memory_pool(pa.system_memory_pool())
         for first in batches:
             for columns in work(chain([first], batches)):
                 yield pa.record_batch(list(columns), names=arrow_schema.names).cast(arrow_schema)

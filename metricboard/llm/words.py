@@ -95,23 +95,32 @@ class Lexicon:
     ``max_bytes`` of words the later half is forgotten; frequent words tend to be among the first.
     """
 
-    def __init__(self, describe: Callable[[pa.Array], Ragged], max_bytes: int = 12 << 20) -> None:
+    def __init__(self, describe: Callable[[pa.Array], Ragged], max_bytes: int = 10 << 20) -> None:
         self._describe, self._max_bytes = describe, max_bytes
         self._words = pa.array([], pa.large_string())
         self._entries = describe(self._words)
 
     def expand(self, words: Ragged) -> Ragged:
         """The same rows, with each word's numbers in its place."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.values.cast(pa.large_string())]).dictionary_encode()
-        old, new = self._entries, self._describe(coded.dictionary[known:])
-        bounds = np.concatenate([old.bounds, new.bounds[1:] + old.bounds[-1]])
-        self._words, self._entries = coded.dictionary, Ragged(np.concatenate([old.values, new.values]), bounds)
-        found = self._entries.take(coded.indices.to_numpy()[known:])
+        coded = words.values.cast(pa.large_string()).dictionary_encode()
+        # The hash table holds the batch's few distinct words, and the many known ones stream past it.
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        known, numbers = np.flatnonzero(places >= 0), np.full(len(coded.dictionary), -1)
+        numbers[places[known]] = known
+        fresh = np.flatnonzero(numbers < 0)
+        numbers[fresh] = len(self._words) + np.arange(len(fresh))
+        self._learn(coded.dictionary.take(fresh))
+        found = self._entries.take(numbers).take(coded.indices.to_numpy())
         while len(self._words) and self._words.nbytes > self._max_bytes:
             self._forget_half()
         return Ragged(found.values, found.bounds[words.bounds])
 
+    def _learn(self, words: pa.Array) -> None:
+        old, new = self._entries, self._describe(words)
+        bounds = np.concatenate([old.bounds, new.bounds[1:] + old.bounds[-1]])
+        self._words = pa.concat_arrays([self._words, words])
+        self._entries = Ragged(np.concatenate([old.values, new.values]), bounds)
+
     def _forget_half(self) -> None:
         kept = len(self._words) // 2
         bounds = self._entries.bounds[: kept + 1]
