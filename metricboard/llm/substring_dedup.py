@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricboard.errors import SettingError
+from metricboard.llm.bloom import selective_join
 from metricboard.llm.corpus import keyed_texts, staged
 from metricboard.llm.ragged import Ragged
 from metricboard.llm.tasks import Columns, map_texts
@@ -52,7 +53,7 @@ def dedup_substrings(docs: DataFrame, *, window: int = 50) -> DataFrame:
     # An exact copy walks its original's path from end to end, so it stays out of the graph and is one visit.
     copies = staged(_later_visits(sketches.selectExpr("doc", "0 AS start", "n_words AS end", "digest")))
     stretches = _shared_stretches(sketches.select("doc", "runs").join(copies, "doc", "anti"))
-    walks = staged(_map(texts.join(stretches, "doc"), partial(_walk, window), _WALK, "doc", "text"))
+    walks = staged(_map(selective_join(texts, stretches, "doc"), partial(_walk, window), _WALK, "doc", "text"))
 
     steps = walks.select("doc", F.inline("walk"))
     visitors = walks.select("doc", "text").join(_crossings(steps, _unitig_ends(_repeated_edges(steps))), "doc")
@@ -66,7 +67,7 @@ def _shared_stretches(sketches: DataFrame) -> DataFrame:
     """Each ``doc`` with the ``spans`` of its windows whose minimizer another document has; equal windows have one."""
     runs = staged(sketches).select("doc", F.inline("runs"))
     shared = runs.groupBy("minimizer").agg((F.min("doc.order") < F.max("doc.order")).alias("shared")).where("shared")
-    return _spans_by_document(runs.join(staged(shared.select("minimizer")), "minimizer", "semi"))
+    return _spans_by_document(selective_join(runs, staged(shared.select("minimizer")), "minimizer", "semi"))
 
 
 def _repeated_edges(steps: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def _unitig_ends(edges: DataFrame) -> DataFrame:
 def _crossings(steps: DataFrame, ends: DataFrame) -> DataFrame:
     """Each ``doc`` with the ascending positions at which it takes the ``first`` and the ``last`` edge of a unitig."""
     sides = (f"sort_array(collect_set(IF(side = '{side}', position, NULL))) AS {side}" for side in ("first", "last"))
-    return staged(steps.join(ends, "edge").groupBy("doc").agg(*map(F.expr, sides)))
+    return staged(selective_join(steps, ends, "edge").groupBy("doc").agg(*map(F.expr, sides)))
 
 
 def _spans_by_document(spans: DataFrame) -> DataFrame:
