@@ -1,4 +1,11 @@
-"""Detection of benchmark items in a corpus, also where their numbers, names and units have been changed."""
+"""Detection of benchmark items in a corpus, also where their numbers, names and units have been changed.
+
+1. One pass over the texts keeps the template windows that a Bloom filter of the items lets through.
+2. Windows that lie close enough to meet the same item form a passage. Equal passages go on as one, so a stock phrase,
+   a much-copied leak or a text that repeats itself costs the join no more than a single occurrence.
+3. The passages' windows are joined with the items', lined up, and checked for consistent slots.
+4. Each passage's best match goes back to the documents that hold it.
+"""
 
 from __future__ import annotations
 
@@ -10,12 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metricboard.errors import SettingError
 from metricboard.llm.bloom import BloomFilter
 from metricboard.llm.corpus import keyed_rows, keyed_texts, staged
+from metricboard.llm.ragged import Ragged
 from metricboard.llm.tasks import Columns, map_texts
-from metricboard.llm.templates import KIND_MASK, NAME, TemplateReader
+from metricboard.llm.templates import KIND_MASK, NAME, TemplateReader, Windows
 
-_WINDOWS = "n_tokens int, windows array<struct<position: int, template: long, slots: array<long>>>"
+_WINDOWS = "array<struct<position: int, template: long, slots: array<long>>>"
+_ITEM = f"n_tokens int, windows {_WINDOWS}"
+_PASSAGES = f"passages array<struct<is_first: boolean, windows: {_WINDOWS}>>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 8, min_tokens: int = 13) -> DataFrame:
@@ -32,8 +43,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 8
     once, and other columns of both tables are ignored.
     """
     screened, leaks = _screen(docs, benchmark, window, min_tokens)
-    best = leaks.groupBy("doc").agg(F.max(F.struct("matched_tokens", "unchanged", "item_id")).alias("best"))
-    return screened.join(staged(best), "doc", "left").select(
+    return screened.join(leaks, "doc", "left").select(
         "doc_id",
         F.isnotnull("best").alias("contaminated"),
         "best.item_id",
@@ -45,42 +55,93 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, *, window: int = 8
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, *, window: int = 8, min_tokens: int = 13) -> DataFrame:
     """The rows of ``docs``, with all columns, that ``find_contamination`` finds clean."""
     _, leaks = _screen(docs, benchmark, window, min_tokens)
-    return keyed_rows(docs).join(staged(leaks.select("doc").distinct()), "doc", "anti").select("row.*")
+    return keyed_rows(docs).join(leaks.select("doc"), "doc", "anti").select("row.*")
 
 
 def _screen(docs: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> tuple[DataFrame, DataFrame]:
-    """The ``doc_id`` and ``doc`` of all rows, and the matches that count. The texts are read once and stay put."""
+    """The ``doc_id`` and ``doc`` of all rows, and each ``doc`` that has a match with its ``best`` one."""
+    if window < 1:
+        raise SettingError(f"a window needs at least one token, not {window}")
     items = _item_windows(benchmark, window)
-    reader = partial(_window_reader, window, BloomFilter(items.select("template"), bits_each=256))
-    screened = staged(map_texts(keyed_texts(docs), reader, _WINDOWS, keep=["doc_id", "doc"]))
-    hits = screened.select("doc", F.inline("windows")).join(items, "template")
-    return screened.select("doc_id", "doc"), _consistent_matches(hits, window, min_tokens)
+    reach = (items.agg(F.max("item_position")).first()[0] or 0) + 1
+    reader = partial(_passage_reader, window, reach, BloomFilter(items.select("template"), bits_each=256))
+    screened = staged(map_texts(keyed_texts(docs), reader, _PASSAGES, keep=["doc_id", "doc"]))
+
+    digest = F.struct(*(F.xxhash64(F.lit(half), "is_first", "windows").alias(half) for half in ("high", "low")))
+    passages = screened.select("doc", F.inline("passages")).withColumn("passage", digest)
+    hits = _aligned_windows(passages.drop("doc").dropDuplicates(["passage"]), items, reach)
+    best = _best_by("passage", _consistent_matches(hits, window, min_tokens))
+    return screened.select("doc_id", "doc"), _best_by("doc", passages.select("doc", "passage").join(best, "passage"))
+
+
+def _best_by(key: str, matches: DataFrame) -> DataFrame:
+    return staged(matches.groupBy(key).agg(F.max("best").alias("best")))
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The windows of every item, as written and in lower case: a copy in one case shows no names."""
     forms = F.explode(F.array(F.col("text").cast("string"), F.lower(F.col("text").cast("string"))))
     items = keyed_texts(benchmark.select(F.col("item_id").alias("doc_id"), forms.alias("text")).distinct())
-    described = map_texts(items, partial(_window_reader, window, None), _WINDOWS, keep=["doc_id", "doc"])
+    described = map_texts(items, partial(_item_reader, window), _ITEM, keep=["doc_id", "doc"])
     windows = described.selectExpr("doc_id AS item_id", "doc AS item", "n_tokens AS item_tokens", "inline(windows)")
     return staged(windows.withColumnsRenamed({"position": "item_position", "slots": "item_slots"}))
 
 
-def _window_reader(window: int, wanted: BloomFilter | None) -> Callable[[pa.RecordBatch], Columns]:
-    """A function that lists the windows of a batch that pass the filter, or all if there is none."""
+def _item_reader(window: int) -> Callable[[pa.RecordBatch], Columns]:
     reader = TemplateReader(window)
 
     def read(batch: pa.RecordBatch) -> Columns:
         windows = reader.windows(batch["text"])
-        templates = windows.hashes.values.view(np.int64)
-        places = np.arange(len(templates)) if wanted is None else wanted.passing(templates)
-        return [windows.tokens.lengths(), windows.to_arrow(places)]
+        places = windows.hashes.holding(np.arange(len(windows.hashes.values)))
+        return [windows.tokens.lengths(), windows.to_arrow(places, places.bounds)]
 
     return read
 
 
+def _passage_reader(window: int, reach: int, wanted: BloomFilter) -> Callable[[pa.RecordBatch], Columns]:
+    reader = TemplateReader(window)
+
+    def read(batch: pa.RecordBatch) -> Columns:
+        windows = reader.windows(batch["text"])
+        return [_passages(windows, wanted.passing(windows.hashes.values.view(np.int64)), reach)]
+
+    return read
+
+
+def _passages(windows: Windows, places: np.ndarray, reach: int) -> pa.Array:
+    """Each text's windows at these places, as passages whose content does not depend on where they stand.
+
+    No item has more than ``reach`` windows, so a gap of that size ends a run. A passage starts every ``reach``
+    positions of a run and is twice as long: it holds the whole of each alignment that begins in its first half.
+    """
+    is_edge = np.ones(len(places) + 1, bool)
+    is_edge[1:-1] = np.diff(places) >= reach
+    is_edge[np.searchsorted(places, windows.hashes.bounds)] = True
+    edges = np.flatnonzero(is_edge)
+    firsts, lasts = places[edges[:-1]], places[edges[1:] - 1]
+
+    steps = Ragged.ranges(np.zeros(len(firsts), np.int64), (lasts - firsts) // reach + 1)
+    starts = firsts[steps.owners()] + steps.values * reach
+    ends = np.minimum(starts + 2 * reach, lasts[steps.owners()] + 1)
+    low, high = np.searchsorted(places, [starts, ends])
+    members = Ragged.ranges(low, high - low)
+    content = windows.to_arrow(members.holding(places[members.values]), starts)
+    by_text = Ragged(starts, np.searchsorted(starts, windows.hashes.bounds))
+    return by_text.to_structs(is_first=steps.values == 0, windows=content)
+
+
+def _aligned_windows(passages: DataFrame, items: DataFrame, reach: int) -> DataFrame:
+    """The windows that a passage and an item share, with the ``shift`` at which the item would begin.
+
+    Only the passage in whose first half an alignment begins keeps it, or else the first passage of the run.
+    """
+    hits = passages.select("passage", "is_first", F.inline("windows")).join(items, "template")
+    shift = F.col("position") - F.col("item_position")
+    return hits.where((shift < reach) & (F.col("is_first") | (shift >= 0))).withColumn("shift", shift)
+
+
 def _consistent_matches(hits: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """Gather the windows of each alignment of a document and an item, which are at most as many as the item has."""
+    """Gather the windows of each alignment of a passage and an item, which are at most as many as the item has."""
 
     def covered(starts: str) -> Column:
         spans = F.transform(starts, lambda start: F.sequence(start, start + (window - 1)))
@@ -89,8 +150,7 @@ def _consistent_matches(hits: DataFrame, window: int, min_tokens: int) -> DataFr
     def each_once(values: Column) -> Column:
         return F.size(values) == F.size(F.array_distinct(values))
 
-    shift = (F.col("position") - F.col("item_position")).alias("shift")
-    aligned = hits.groupBy("doc", "item", "item_id", "item_tokens", shift).agg(
+    aligned = hits.groupBy("passage", "item", "item_id", "item_tokens", "shift").agg(
         F.collect_set("item_position").alias("starts"),
         F.collect_set(F.when(F.col("slots") == F.col("item_slots"), F.col("item_position"))).alias("verbatim"),
         F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("bindings"),
@@ -100,4 +160,4 @@ def _consistent_matches(hits: DataFrame, window: int, min_tokens: int) -> DataFr
     matches = aligned.withColumn("matched_tokens", F.when(consistent, covered("starts")).otherwise(covered("verbatim")))
     matches = matches.where(F.col("matched_tokens") >= F.least(F.lit(min_tokens), "item_tokens"))
     unchanged = F.col("matched_tokens") == covered("verbatim")
-    return matches.select("doc", "item_id", "matched_tokens", unchanged.alias("unchanged"))
+    return matches.select("passage", F.struct("matched_tokens", unchanged.alias("unchanged"), "item_id").alias("best"))

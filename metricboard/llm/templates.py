@@ -58,15 +58,14 @@ class Windows:
     hashes: Ragged
     size: int
 
-    def to_arrow(self, places: np.ndarray) -> pa.Array:
-        """For each text, the ``position``, ``template`` and ``slots`` (tokens) of its windows at these places."""
-        chosen = Ragged(places, np.searchsorted(places, self.hashes.bounds))
-        owners = chosen.owners()
-        positions = places - self.hashes.bounds[owners]
-        content = _runs_at(self.tokens, self.tokens.bounds[owners] + positions, self.size)
+    def to_arrow(self, places: Ragged, origins: np.ndarray) -> pa.Array:
+        """For each row of places: its windows' ``position`` from the row's origin, ``template`` and ``slots``."""
+        texts = np.searchsorted(self.hashes.bounds, places.values, side="right") - 1
+        content = _runs_at(self.tokens, places.values + (self.tokens.bounds - self.hashes.bounds)[texts], self.size)
         slots = content.holding(content.values.view(np.int64)).where(content.values & KIND_MASK != WORD)
-        templates = self.hashes.values[places].view(np.int64)
-        return chosen.to_structs(position=positions, template=templates, slots=slots.to_arrow())
+        templates = self.hashes.values[places.values].view(np.int64)
+        positions = places.values - origins[places.owners()]
+        return places.to_structs(position=positions, template=templates, slots=slots.to_arrow())
 
 
 class TemplateReader:

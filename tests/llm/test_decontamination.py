@@ -1,8 +1,11 @@
 """Benchmark leaks. The questions are made up for the tests."""
 
+import random
+
 import pytest
 
-from metricboard.llm import bloom
+from metricboard.errors import SettingError
+from metricboard.llm import bloom, decontamination
 from metricboard.llm.decontamination import find_contamination
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, SAME_TEXT, documents, prose
@@ -54,3 +57,78 @@ def test_odd_rows_with_a_filter_so_full_that_every_window_passes(spark, benchmar
 def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
     assert not find_contamination(documents(spark, [(1, ITEM)]), benchmark.limit(0)).first().contaminated
+
+
+def test_an_empty_window_is_refused(spark, benchmark):
+    with pytest.raises(SettingError):
+        find_contamination(documents(spark, []), benchmark, window=0)
+
+
+# The commas keep neighbouring values from filling one slot.
+SLOT_KINDS = {"1,": "number", "2,": "number", "Ann,": "name", "Bob,": "name", "km,": "unit", "kg,": "unit"}
+
+
+def template(tokens):
+    plain = sum(token not in SLOT_KINDS for token in tokens)
+    return [SLOT_KINDS.get(token, token) for token in tokens] if plain >= 3 else tokens
+
+
+def matches_at_every_shift(text, item, window, min_tokens):
+    def covered(shift, view):
+        starts = range(max(-shift, 0), min(len(item), len(text) - shift) - window + 1)
+        equal = (at for at in starts if view(item[at : at + window]) == view(text[shift + at : shift + at + window]))
+        return {at + step for at in equal for step in range(window)}
+
+    for shift in range(-len(item), len(text)):
+        alike, verbatim = covered(shift, template), covered(shift, list)
+        bindings = {(item[at], text[shift + at]) for at in alike if item[at] in SLOT_KINDS}
+        names = [new for _, new in bindings if SLOT_KINDS[new] == "name"]
+        matched = alike if len(dict(bindings)) == len(bindings) and len(set(names)) == len(names) else verbatim
+        if len(matched) >= min(min_tokens, len(item)):
+            yield len(matched), matched == verbatim
+
+
+def test_dense_overlapping_matches_equal_brute_force(spark):
+    rng = random.Random(7)
+
+    def tokens(least, most, pool):
+        return rng.choices(pool, k=rng.randint(least, most))
+
+    def rewritten(item):
+        values = {kind: [value for value in SLOT_KINDS if SLOT_KINDS[value] == kind] for kind in SLOT_KINDS.values()}
+        return [rng.choice(values[SLOT_KINDS[token]]) if token in SLOT_KINDS else token for token in item]
+
+    pool = [*["red", "blue", "green"] * 7, *SLOT_KINDS]
+    items = [tokens(6, 16, pool) for _ in range(8)]
+    texts = [tokens(0, 90, pool + ["other"] * (number % 9)) for number in range(120)]
+    for text in texts[::2]:
+        at = rng.randint(0, len(text))
+        text[at:at] = rewritten(rng.choice(items))[rng.randint(0, 3) :]
+    forms = [(number, form) for number, item in enumerate(items) for form in (item, [word.lower() for word in item])]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        found = [(*match, number) for number, form in forms for match in matches_at_every_shift(text, form, 4, 7)]
+        matched, unchanged, item_id = max(found, default=(0, True, None))
+        expected.append((doc_id, bool(found), item_id, matched, not unchanged))
+    assert {(row[1], row[4]) for row in expected} == {(False, False), (True, False), (True, True)}
+
+    docs, questions = (documents(spark, list(enumerate(map(" ".join, rows)))) for rows in (texts, items))
+    found = find_contamination(docs, questions.withColumnRenamed("doc_id", "item_id"), window=4, min_tokens=7)
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_stock_phrase_and_a_repetitive_text_are_joined_once(spark, monkeypatch):
+    joined, judge = [], decontamination._consistent_matches
+
+    def counting(hits, *settings):
+        joined.append(hits.count())
+        return judge(hits, *settings)
+
+    monkeypatch.setattr(decontamination, "_consistent_matches", counting)
+    phrase = "which of the following statements best describes the"
+    items = [*((number, f"{phrase} {prose(12, number)}") for number in range(300)), (300, "echo " * 30)]
+    clean = [(number, f"{prose(number % 50, -number)} {phrase} {prose(9, -number)}") for number in range(2, 1000)]
+    docs = documents(spark, [(0, "echo " * 200_000), (1, among(items[17][1])), *clean])
+    found = find_contamination(docs, documents(spark, items).withColumnRenamed("doc_id", "item_id"))
+    assert_same_rows(found.where("contaminated").collect(), [(0, True, 300, 30, False), (1, True, 17, 20, False)])
+    assert joined[0] < 5000
