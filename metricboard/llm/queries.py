@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metricboard.errors import SettingError
 from metricboard.llm.decontamination import find_contamination
-from metricboard.llm.fingerprints import changed_paragraphs, fingerprint_neighbours, likeness, merkle_tree
+from metricboard.llm.fingerprints import fingerprint
 from metricboard.llm.language import identify_languages, train_language_model
 from metricboard.llm.line_dedup import dedup_lines
 from metricboard.llm.near_dedup import near_duplicate_classes
@@ -91,25 +91,13 @@ def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def merkle_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each document's fingerprint responds when the start of the next document replaces its last quarter.
-
-    ``near_edited`` is its likeness to the edited text, ``near_next`` that to the next document, and
-    ``edited_paragraphs`` is where the two trees locate the edit.
-    """
-    pairs = fingerprint_neighbours(read_table(spark, data_dir, "documents")).withColumn("n_chars", F.length("text"))
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = F.concat(F.left("text", F.col("n_chars") - quarter), F.left("next_text", quarter))
-    tree, edited_tree = F.col("tree"), F.col("edited_tree")
-    return pairs.withColumn("edited", edited).withColumn("edited_tree", merkle_tree(F.col("edited"))).select(
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Merkle root, which equal texts share, and its numbers of sections and paragraphs."""
+    return fingerprint(read_table(spark, data_dir, "documents")).select(
         "doc_id",
-        F.col("n_chars").cast("long"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        tree["root"].alias("fingerprint"),
-        edited_tree["root"].alias("edited_fingerprint"),
-        likeness(tree, edited_tree).alias("near_edited"),
-        likeness(tree, F.col("next_tree")).alias("near_next"),
-        changed_paragraphs(tree, edited_tree).alias("edited_paragraphs"),
+        F.col("tree.root").alias("fingerprint"),
+        F.size("tree.sections").alias("n_sections"),
+        F.size("tree.paragraphs").alias("n_paragraphs"),
     )
 
 

@@ -72,16 +72,14 @@ def test_the_sentencepiece_round_trip_agrees_with_the_library(spark, data_dir, t
     assert_same_rows(queries.sentencepiece_round_trip(spark, data_dir).collect(), expected)
 
 
-def test_fingerprints_stay_nearer_to_an_edit_than_to_the_next_document(spark, data_dir, texts):
-    rows, originals = queries.merkle_fingerprints(spark, data_dir).orderBy("doc_id").collect(), list(texts.values())
-    pairs = zip(originals, [*originals[1:], originals[0]])
-    edited = [text[: len(text) - len(text) // 4] + following[: len(text) // 4] for text, following in pairs]
-    assert [row.edited_sha256 for row in rows] == list(map(digest, edited))
-    assert len({row.fingerprint for row in rows}) == len(set(originals))
-    assert np.mean([row.near_edited for row in rows]) > 0.4 and np.mean([row.near_next for row in rows]) < 0.01
+def test_exactly_the_equal_texts_share_a_fingerprint(spark, data_dir, texts):
+    rows = queries.document_fingerprints(spark, data_dir).orderBy("doc_id").collect()
+    assert [row.n_paragraphs for row in rows] == [text.count("\n") + 1 for text in texts.values()]
+    roots = [row.fingerprint for row in rows]
+    assert len(set(roots)) == len(set(texts.values())) == len(set(zip(roots, texts.values())))
 
 
-@pytest.mark.parametrize("query", [queries.line_dedup, queries.merkle_fingerprints])
+@pytest.mark.parametrize("query", [queries.line_dedup, queries.document_fingerprints])
 def test_native_queries_need_no_python_and_no_single_task(spark, data_dir, query, capsys):
     query(spark, data_dir).explain()
     assert not re.search("Python|Arrow|Pandas|SinglePartition|Cartesian|NestedLoop", capsys.readouterr().out)
