@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricboard.llm.corpus import texts_of
+from metricboard.llm.corpus import staged, texts_of
 from metricboard.llm.linear_models import fit_logistic, fit_svm, sigmoid
 from metricboard.llm.ragged import Ragged
 from metricboard.llm.string_kernel import LandmarkKernel
@@ -166,16 +166,25 @@ def _close_gaps(text: str) -> Column:
 
 
 def _sample(texts: DataFrame, marks: DataFrame, max_documents: int, max_chars: int) -> pa.Table:
-    """``text`` and ``toxic`` of the training sample, in an order that does not depend on partitioning."""
-    drawn = marks.withColumn("lot", F.xxhash64("doc_id"))
-    toxic, clean = (drawn.where(side).orderBy("lot").limit(max_documents) for side in ("toxic", "NOT toxic"))
-    # At most twice max_documents ids are broadcast.
-    labelled = texts.join(F.broadcast(toxic.union(clean)), "doc_id")
-    labelled = labelled.where(F.length("text").between(1, max_chars))
-    so_far = Window.partitionBy("toxic").orderBy("lot", "text").rowsBetween(Window.unboundedPreceding, 0)
-    labelled = labelled.withColumn("chars", F.sum(F.length("text")).over(so_far))
-    chosen = labelled.where(F.col("chars") <= max_chars).select(_close_gaps("text").alias("text"), "toxic", "chars")
-    return chosen.toArrow().sort_by([("toxic", "ascending"), ("chars", "ascending")])
+    """``text`` and ``toxic`` of the training sample, in an order that does not depend on partitioning.
+
+    Ids are drawn first. As one id may have any number of rows, their distinct texts are drawn again, by length alone.
+    Each broadcast, like the running sum, thus has at most twice ``max_documents`` narrow rows.
+    """
+
+    def draw(rows: DataFrame, *order: str) -> DataFrame:
+        toxic, clean = (rows.where(side).orderBy(*order).limit(max_documents) for side in ("toxic", "NOT toxic"))
+        return toxic.union(clean)
+
+    labelled = texts.join(F.broadcast(draw(marks.withColumn("lot", F.xxhash64("doc_id")), "lot")), "doc_id")
+    labelled = labelled.withColumns({"text_hash": F.xxhash64("text"), "length": F.length("text")})
+    labelled, key = staged(labelled.where(F.col("length").between(1, max_chars))), ["lot", "text_hash"]
+    so_far = Window.partitionBy("toxic").orderBy(*key).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = draw(labelled.select("toxic", *key, "length").distinct(), *key)
+    fitting = sizes.select(*key, F.sum("length").over(so_far).alias("chars")).where(F.col("chars") <= max_chars)
+    chosen = labelled.join(F.broadcast(fitting), key).select("text", "toxic", "chars").distinct()
+    sample = chosen.withColumn("text", _close_gaps("text")).toArrow()
+    return sample.sort_by([("toxic", "ascending"), ("chars", "ascending")])
 
 
 def _fit(

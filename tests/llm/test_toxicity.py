@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from metricboard.llm.string_kernel import DECAY, MAX_GAPS, LandmarkKernel
-from metricboard.llm.toxicity import THRESHOLD, drop_toxic, score_toxicity, train_toxicity
+from metricboard.llm.toxicity import THRESHOLD, _sample, drop_toxic, score_toxicity, train_toxicity
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
 from tests.samples import frame
@@ -88,3 +88,13 @@ def test_without_both_classes_every_text_scores_the_same(spark, labels, score):
 def test_classes_that_cannot_be_told_apart_give_even_odds(spark):
     model = train_toxicity(documents(spark, [(1, "same"), (2, "same")]), frame(spark, [(1, 0), (2, 1)], LABEL_FIELDS))
     assert scores(spark, model, ["same"]) == [pytest.approx(0.5)]
+
+
+@pytest.mark.parametrize(("max_chars", "n_clean"), [(1000, 5), (20, 2)])
+def test_the_training_sample_keeps_its_bounds_when_one_id_has_many_rows(spark, max_chars, n_clean):
+    rows = [*[(1, "an idiot")] * 500, *((2, f"text {n:03}") for n in range(500))]
+    texts = documents(spark, rows).select("doc_id", "text")
+    marks = frame(spark, [(1, True), (2, False)], "doc_id bigint, toxic boolean")
+    sample = _sample(texts, marks, 5, max_chars)
+    assert sample["toxic"].to_pylist() == [*[False] * n_clean, True]
+    assert sample == _sample(texts.repartition(7), marks, 5, max_chars)
