@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from metricboard.columns import BOARD_VALUES, CONTEXT, COUNT_VALUES, IDENTITY, SCOPE
 from metricboard.functions.ratios import or_zero, percent_change, percent_of
 from metricboard.operators.calendar import Period
+from metricboard.operators.compact import MEMBER_NUMBER
 from metricboard.operators.counting import Tally, count_keys, tally_periods
 from metricboard.operators.ranking import number_rows, page_depth, take_page
 
@@ -85,8 +86,14 @@ def has_full_identity() -> Column:
 
 
 def with_member_details(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Add ``logo_url`` and ``is_bot``. This comes last, so that no count or ranking has to carry them."""
-    return rows.join(members.selectExpr("id AS member_id", "logo_url", "is_bot"), "member_id", "left")
+    """Add ``logo_url`` and ``is_bot``. This comes last, so that no count or ranking has to carry them.
+
+    With members from ``number_members``, the rows come with numbers as ``member_id`` and leave with ids.
+    """
+    if MEMBER_NUMBER not in members.columns:
+        return rows.join(members.selectExpr("id AS member_id", "logo_url", "is_bot"), "member_id", "left")
+    details = members.selectExpr(MEMBER_NUMBER, "id AS member_id", "logo_url", "is_bot")
+    return rows.withColumnRenamed("member_id", MEMBER_NUMBER).join(details, MEMBER_NUMBER, "left").drop(MEMBER_NUMBER)
 
 
 def _values_last(rows: DataFrame, values: Sequence[str]) -> DataFrame:

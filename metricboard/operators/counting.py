@@ -6,7 +6,7 @@ all tasks, and copies of one hot key collapse before they are shuffled. Later st
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from metricboard.columns import IDENTITY, PERIOD, SCOPE
 from metricboard.operators.calendar import Period, period_table
+from metricboard.operators.compact import key_parts
 from metricboard.operators.periods import PeriodIndex, PeriodMask
 from metricboard.session import checkpoint, with_known_size
 
-_KEY_LOOKS_LIKE_ID = "(octet_length(contribution_key) = 36 AND substr(contribution_key, 9, 1) = '-')"
-
 # Beyond this many periods, each identity is active in few of them, and a range join is cheaper than a sum for each.
 _FEW_PERIODS = 64
 
@@ -82,21 +81,16 @@ def with_previous_day(item_days: DataFrame, item: Sequence[str]) -> DataFrame:
 def _counts_per_window(
     contributions: DataFrame, mask: PeriodMask, by: Sequence[str], *, with_identities: bool
 ) -> DataFrame:
-    """Checkpointed ``counts``: each group's distinct keys by the mask's slot, null where it has no row.
-
-    Most keys are the activity's own UUID. No two rows share one, so these rows are simply counted before
-    the first shuffle, which halves it. That would be wrong if another row's key, say a commit hash, were
-    such an id. So a group that has both own ids and other keys that look like them is counted again, key by key.
-    """
+    """Checkpointed ``counts``: each group's distinct keys by the mask's slot, null where it has no row."""
     counted = (*by, "is_total", *IDENTITY) if with_identities else by
 
-    def count(facts: DataFrame, is_own_id: str, is_lookalike: str) -> DataFrame:
+    def count(facts: DataFrame) -> DataFrame:
         rows = mask.tag(facts).selectExpr(
             *(name for name in counted if name != "is_total"),
             "mask",
-            f"IF({is_own_id}, NULL, contribution_key) AS shared_key",
-            f"IF({is_own_id}, mask, NULL) AS own_mask",
-            f"{is_lookalike} AS lookalike",
+            "shared_key",
+            "IF(key_is_id, mask, NULL) AS own_mask",
+            "key_is_id <=> false AS lookalike",
         )
         lookalike = F.expr("bool_or(lookalike) AS lookalike")
         totals = [mask.union().alias("mask"), F.expr("count(own_mask) AS own_ids"), lookalike]
@@ -106,14 +100,34 @@ def _counts_per_window(
         doubtful = F.expr("bool_or(lookalike) AND max(own_ids) > 0 AS doubtful")
         return checkpoint(keys.groupBy(*counted).agg(mask.sums("keys").alias("counts"), doubtful))
 
+    return _count_own_ids_apart(contributions, by, count)
+
+
+def _count_own_ids_apart(
+    contributions: DataFrame, by: Sequence[str], count: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``count`` to contributions with ``key_parts``.
+
+    Most keys are the activity's own UUID. No two rows share one, so these rows are simply counted before
+    the first shuffle, which halves it. That would be wrong if another row's key, say a commit hash, were
+    such an id. So ``count`` calls a group ``doubtful`` if it has both own ids and other keys that look like
+    them, and that group is counted again, key by key.
+    """
+
+    def key_by_key(facts: DataFrame) -> DataFrame:
+        parts = {"key_is_id": F.lit(None).cast("boolean"), "shared_key": F.col("contribution_key")}
+        return count(facts.withColumns(parts))
+
     if "id" not in contributions.columns:
-        return count(contributions, "false", "false")
-    counts = count(contributions, *(f"contribution_key {test} id AND {_KEY_LOOKS_LIKE_ID}" for test in ("=", "!=")))
+        return key_by_key(contributions)
+    if "shared_key" not in contributions.columns:
+        contributions = contributions.select("*", *key_parts(F.col("contribution_key")))
+    counts = count(contributions)
     if not counts.where("doubtful").count():
         return counts
     groups = with_known_size(counts.where("doubtful").select(F.struct(*by).alias("group")).distinct())
     in_doubt = F.struct(*by) == F.col("group")
-    recounted = count(contributions.join(groups, in_doubt, "left_semi"), "false", "false")
+    recounted = key_by_key(contributions.join(groups, in_doubt, "left_semi"))
     return counts.join(groups, in_doubt, "left_anti").unionByName(recounted)
 
 

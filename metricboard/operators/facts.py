@@ -12,6 +12,7 @@ from metricboard.errors import SettingError
 from metricboard.functions.activity import activity_key, is_commit, on_main_branch, url_key
 from metricboard.functions.text import has_text
 from metricboard.metrics import Metric
+from metricboard.operators.compact import MEMBER_NUMBER, key_parts, with_whole_key
 from metricboard.operators.filters import Bots, filter_bots, filter_live, filter_projects, filter_tenant, filter_types
 from metricboard.operators.periods import reach_of
 from metricboard.session import with_known_size
@@ -28,8 +29,13 @@ class Audience:
 
 
 def join_members(activities: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
-    """Add each activity's ``is_bot``. An inner join drops activities without a known member."""
-    return activities.join(members.select(F.col("id").alias("member_id"), "is_bot"), "member_id", how)
+    """Add each activity's ``is_bot``. An inner join drops activities without a known member.
+
+    Members from ``number_members`` also put their number in place of ``member_id``.
+    """
+    number = [MEMBER_NUMBER] if MEMBER_NUMBER in members.columns else []
+    rows = activities.join(members.select(F.col("id").alias("member_id"), "is_bot", *number), "member_id", how)
+    return rows.drop("member_id").withColumnRenamed(MEMBER_NUMBER, "member_id") if number else rows
 
 
 def join_projects(activities: DataFrame, subprojects: DataFrame, how: str = "inner") -> DataFrame:
@@ -45,22 +51,29 @@ def contributions(
     *,
     projects: Iterable[str] | DataFrame | None = None,
     keep_deleted: bool = False,
+    compact: bool = False,
 ) -> DataFrame:
     """One row per eligible activity and per metric that counts it, from one scan of the fact table.
 
     The activity's columns come with ``project_slug``, ``is_bot``, ``metric`` and ``contribution_key``.
     Rows with a null key stay: they put a contributor on a board without adding to a count.
+    ``compact`` gives digests for keys, which is all that counting needs.
     """
-    keyed = key_activities(sources.activities, metrics, audience, keep_deleted=keep_deleted)
+    keyed = key_activities(sources.activities, metrics, audience, keep_deleted=keep_deleted, compact=compact)
     return credit_activities(keyed, sources, audience, projects=projects)
 
 
 def key_activities(
-    activities: DataFrame, metrics: Sequence[Metric], audience: Audience, *, keep_deleted: bool = False
+    activities: DataFrame,
+    metrics: Sequence[Metric],
+    audience: Audience,
+    *,
+    keep_deleted: bool = False,
+    compact: bool = False,
 ) -> DataFrame:
     """The part of ``contributions`` that needs no join, and so also suits a stream: filter, and add ``hits``.
 
-    Keys are worked out this early so that no long text is shuffled.
+    Keys are worked out this early so that no long text is shuffled. ``compact`` makes them digested ``key_parts``.
     """
     if len({metric.name for metric in metrics}) != len(metrics) or not metrics:
         raise SettingError("give one or more metrics, each with a name of its own")
@@ -68,7 +81,7 @@ def key_activities(
         activities = filter_tenant(activities, audience.tenant_id)
     if not keep_deleted:
         activities = filter_live(activities)
-    return _with_hits(activities, metrics)
+    return _with_hits(activities, metrics, compact=compact)
 
 
 def credit_activities(
@@ -91,9 +104,11 @@ def credit_within_reach(keyed: DataFrame, sources: Sources, audience: Audience,
     The first join both finds the project and drops all other rows, so few are left to meet the members.
     """
     segments = sources.subprojects.where(has_text("project_slug")).selectExpr("id AS segment_id", "project_slug")
-    reach = with_known_size(reach_of(contexts).join(segments, "project_slug"))
-    rows = _per_hit(keyed).join(reach, ["metric", "segment_id"]).where("ts >= _start AND ts < _end")
-    return join_members(rows.drop("_start", "_end"), filter_bots(sources.members, audience.bots))
+    by_metric = F.expr("map_from_entries(collect_list(struct(metric, struct(_start, _end)))) AS _reach")
+    reach = with_known_size(reach_of(contexts).groupBy("project_slug").agg(by_metric).join(segments, "project_slug"))
+    needed = F.expr("filter(hits, hit -> ts >= _reach[hit.metric]._start AND ts < _reach[hit.metric]._end)")
+    rows = keyed.join(reach, "segment_id").withColumn("hits", needed).where("size(hits) > 0").drop("_reach")
+    return _per_hit(join_members(rows, filter_bots(sources.members, audience.bots)))
 
 
 def filter_counted(activities: DataFrame, metric: Metric) -> DataFrame:
@@ -101,8 +116,8 @@ def filter_counted(activities: DataFrame, metric: Metric) -> DataFrame:
     return _with_hits(activities, [metric]).where(F.col("hits")[0].isNotNull()).drop("hits")
 
 
-def _with_hits(activities: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
-    """Add ``hits``: per metric, its name and the row's key if it counts the row, else null."""
+def _with_hits(activities: DataFrame, metrics: Sequence[Metric], *, compact: bool = False) -> DataFrame:
+    """Add ``hits``: per metric, its name and the row's key if it counts the row, else null or nothing."""
     if all(metric.types is not None for metric in metrics):
         activities = filter_types(activities, dict.fromkeys(name for metric in metrics for name in metric.types))
     helpers = {
@@ -111,17 +126,21 @@ def _with_hits(activities: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
         "activity_key": activity_key(),
         "url_key": url_key(),
     }
-    hits = F.array(*map(_hit, metrics))
+    hits = F.array(*(_hit(metric, compact) for metric in metrics))
+    if compact and len(metrics) > 1:
+        hits = F.array_compact(hits)
     return activities.withColumns(helpers).withColumn("hits", hits).drop(*helpers)
 
 
 def _per_hit(keyed: DataFrame) -> DataFrame:
     # The outer form keeps Spark from copying the whole expression behind ``hits`` into a filter.
-    return keyed.select("*", F.inline_outer("hits")).drop("hits").where("metric IS NOT NULL")
+    return with_whole_key(keyed.select("*", F.inline_outer("hits")).drop("hits").where("metric IS NOT NULL"))
 
 
-def _hit(metric: Metric) -> Column:
+def _hit(metric: Metric, compact: bool) -> Column:
     counted, key = (F.expr(part) if isinstance(part, str) else part for part in (metric.where, metric.key))
     if metric.types is not None:
         counted = F.col("type").isin(*metric.types) & counted
-    return F.when(counted, F.struct(F.lit(metric.name).alias("metric"), key.cast("string").alias("contribution_key")))
+    key = key.cast("string")
+    parts = key_parts(key, digested=True) if compact else [key.alias("contribution_key")]
+    return F.when(counted, F.struct(F.lit(metric.name).alias("metric"), *parts))

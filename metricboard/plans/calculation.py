@@ -13,6 +13,7 @@ from metricboard.columns import CONTEXT
 from metricboard.metrics import STANDARD_METRICS, Metric
 from metricboard.operators.boards import board_columns, contribution_totals, contributor_counts, rank_tally
 from metricboard.operators.calendar import Period
+from metricboard.operators.compact import number_members
 from metricboard.operators.counting import tally_periods
 from metricboard.operators.facts import Audience, credit_activities, credit_within_reach, key_activities
 from metricboard.operators.filters import filter_bots
@@ -79,7 +80,8 @@ def _counted_rows(sources: Sources, group: Sequence[PendingWork], keyed: DataFra
 
     shared = group[0].entry
     audience = Audience(shared.tenant_id, shared.bots)
-    keyed = key_activities(sources.activities, metrics, audience) if keyed is None else keyed
+    keyed = key_activities(sources.activities, metrics, audience, compact=True) if keyed is None else keyed
+    sources = number_members(sources)
     if all(work.is_sparse for work in group):
         facts = credit_within_reach(keyed, sources, audience, tasks)
     else:

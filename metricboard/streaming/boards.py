@@ -15,7 +15,7 @@ from metricboard.errors import SettingError
 from metricboard.functions.literals import as_utc
 from metricboard.metrics import Metric
 from metricboard.operators.calendar import Period
-from metricboard.operators.changes import invalid_changes, winning_changes
+from metricboard.operators.changes import invalid_changes, overlay_activities, winning_changes
 from metricboard.operators.facts import Audience, credit_activities, key_activities
 from metricboard.operators.filters import filter_projects
 from metricboard.operators.periods import PeriodMask
@@ -31,6 +31,9 @@ from metricboard.streaming.runner import catch_up
 _BY_SEGMENT = Layout(("id",), sort_by=("segment_id", "ts"), bucket_by="segment_id")
 _BY_ID = Layout(("id",), bucket_by="id")
 
+# Part of a copy's name, so that one with other columns is never read.
+_COPY_FORMAT = 2
+
 
 def touched_contexts(facts: DataFrame, periods: Sequence[Period]) -> DataFrame:
     """The contexts whose period or comparison window holds one of the contributions."""
@@ -75,12 +78,13 @@ def follow_changes(
         if news.isEmpty():
             return
         ids = news.select("id")
-        old_versions = copy.overlay(copy.by_id.read(near=ids), applied).join(ids, "id", "left_semi")
-        versions = credit_activities(old_versions.unionByName(copy.keyed(news)), sources, audience)
+        versions = copy.places(ids, applied).unionByName(_places(copy.keyed(news)))
+        versions = credit_activities(versions, sources, audience)
         touched = checkpoint(touched_contexts(versions, load.periods))
 
         segments = filter_projects(sources.subprojects, touched).selectExpr("id AS segment_id")
-        after = copy.overlay(copy.overlay(copy.by_segment.read(near=segments), applied), news)
+        latest = news if applied is None else overlay_activities(applied, news)
+        after = copy.overlay(copy.by_segment.read(near=segments), latest)
         forced = replace(entry, force=True, merge=False, delete_keys=None)
         refresh(sources, warehouse, forced, now, only=touched, keyed=after)
         changed.update(insert=news, delete=None if applied is None else applied.join(ids, "id", "left_semi"))
@@ -91,27 +95,43 @@ def follow_changes(
 
 
 class _KeyedCopy:
-    """The little that an entry's boards need of its activities, in buckets ``by_segment`` and again ``by_id``.
+    """The little that an entry's boards need of its activities, in buckets ``by_segment``, and their places ``by_id``.
 
     The tables are named after the tenant and the metrics, so an entry that changes either gets a new copy.
     """
 
     def __init__(self, warehouse: Warehouse, entry_name: str, metrics: Sequence[Metric], audience: Audience) -> None:
         self._metrics, self._audience = metrics, audience
-        name = f"{entry_name}_facts_{sha256(repr((audience.tenant_id, metrics)).encode()).hexdigest()[:12]}"
+        contents = repr((_COPY_FORMAT, audience.tenant_id, metrics))
+        name = f"{entry_name}_facts_{sha256(contents.encode()).hexdigest()[:12]}"
         self.by_segment = warehouse.table(f"{name}_by_segment", _BY_SEGMENT)
         self.by_id = warehouse.table(f"{name}_by_id", _BY_ID)
 
     def load(self, activities: DataFrame) -> None:
         self.by_segment.overwrite(checkpoint(self.keyed(activities)))
-        self.by_id.overwrite(self.by_segment.read())
+        self.by_id.overwrite(_places(self.by_segment.read()))
 
     def keyed(self, activities: DataFrame) -> DataFrame:
-        keyed = key_activities(activities.where("segment_id IS NOT NULL"), self._metrics, self._audience)
-        return keyed.select("id", "ts", "segment_id", *IDENTITY, F.array_compact("hits").alias("hits"))
+        keyed = key_activities(activities.where("segment_id IS NOT NULL"), self._metrics, self._audience, compact=True)
+        # Periods begin and end at midnight, so the time of day is left out.
+        day = F.to_date("ts").cast("timestamp_ntz").alias("ts")
+        return keyed.select("id", day, "segment_id", *IDENTITY, "hits")
+
+    def places(self, ids: DataFrame, changes: DataFrame | None) -> DataFrame:
+        """The places of some activities once ``changes``, one per id, are applied."""
+        copied = self.by_id.read(near=ids).join(ids, "id", "left_semi")
+        if changes is None:
+            return copied
+        changes = changes.join(ids, "id", "left_semi")
+        return copied.join(changes.select("id"), "id", "left_anti").unionByName(_places(self.keyed(changes)))
 
     def overlay(self, rows: DataFrame, changes: DataFrame | None) -> DataFrame:
         """Rows of the copy with ``changes``, one per id, in their place. One that no longer counts just goes."""
         if changes is None:
             return rows
         return rows.join(changes.select("id"), "id", "left_anti").unionByName(self.keyed(changes))
+
+
+def _places(keyed: DataFrame) -> DataFrame:
+    """Just what tells which contexts each activity counts in."""
+    return keyed.selectExpr("id", "ts", "segment_id", "member_id", "transform(hits, hit -> struct(hit.metric)) AS hits")
