@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricboard.columns import CONTEXT
@@ -14,14 +14,14 @@ from metricboard.metrics import STANDARD_METRICS, Metric
 from metricboard.operators.boards import board_columns, contribution_totals, contributor_counts, rank_tally
 from metricboard.operators.calendar import Period
 from metricboard.operators.compact import number_members
-from metricboard.operators.counting import tally_periods
+from metricboard.operators.counting import Tally, tally_periods
 from metricboard.operators.facts import Audience, credit_activities, credit_within_reach, key_activities
 from metricboard.operators.filters import filter_bots
 from metricboard.operators.ranking import page_depth, take_page
 from metricboard.operators.results import union_results
 from metricboard.plans.entry import Entry, Output
 from metricboard.plans.sql_metric import SqlMetric, run_sql_metric
-from metricboard.session import checkpoint, never_broadcast
+from metricboard.session import checkpoint, never_broadcast, with_known_size
 from metricboard.sources.inputs import Sources
 
 OWNER = "_entry_name"
@@ -89,7 +89,8 @@ def _counted_rows(sources: Sources, group: Sequence[PendingWork], keyed: DataFra
         facts = credit_activities(keyed, sources, audience, projects=projects)
     tasks = never_broadcast(tasks)
     if shared.output is Output.LEADERBOARD:
-        rows = board_columns(rank_tally(tally_periods(facts, periods), depth=depth, contexts=tasks), sources.members)
+        tally = _asked_for(tally_periods(facts, periods), group)
+        rows = board_columns(rank_tally(tally, depth=depth, contexts=tasks), sources.members)
     elif shared.output is Output.COUNTS:
         rows = contributor_counts(facts, sources.members, periods, depth=depth).join(tasks, list(CONTEXT))
     else:
@@ -97,6 +98,31 @@ def _counted_rows(sources: Sources, group: Sequence[PendingWork], keyed: DataFra
     return take_page(rows, F.col("row_limit"), F.col("row_offset")).drop("row_limit", "row_offset")
 
 
+def _asked_for(tally: Tally, group: Sequence[PendingWork]) -> Tally:
+    """Drop, before they are ranked, the boards that pair one entry's metric with another's period or project."""
+    if len(group) == 1:
+        return tally
+    everywhere = _listed_by(work for work in group if work.spans_all_projects)
+    rows = tally.rows.where(everywhere)
+    if selective := [work for work in group if not work.spans_all_projects]:
+        contexts = with_known_size(union_results(work.tasks for work in selective).select(*CONTEXT).distinct())
+        others = tally.rows.where(_listed_by(selective) & ~everywhere)
+        rows = rows.unionByName(others.join(contexts, list(CONTEXT), "left_semi"))
+    return replace(tally, rows=rows)
+
+
+def _listed_by(works: Iterable[PendingWork]) -> Column:
+    """Whether one of the works has both a row's metric and its period."""
+    listed = F.lit(False)
+    for work in works:
+        in_periods = F.lit(False)
+        for period in work.periods:
+            same_days = F.expr(f"date_from = DATE '{period.date_from}' AND date_to = DATE '{period.date_to}'")
+            in_periods |= same_days & (F.col("time_range") == period.time_range)
+        listed |= in_periods & F.col("metric").isin([metric.name for metric in work.metrics])
+    return listed
+
+
 def _with_page(work: PendingWork) -> DataFrame:
     page = {"row_limit": F.lit(work.entry.limit).cast("bigint"), "row_offset": F.lit(work.entry.offset)}
     return work.tasks.withColumns(page)
