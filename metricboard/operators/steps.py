@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from metricboard.columns import IDENTITY
 from metricboard.operators.counting import Tally
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, in_even_parts
 
 
 def count_by_identity(rows: DataFrame, context: Sequence[str]) -> DataFrame:
@@ -23,12 +23,13 @@ def count_by_identity(rows: DataFrame, context: Sequence[str]) -> DataFrame:
 
 def distinct_by_identity(rows: DataFrame, context: Sequence[str], key: Column | str = "contribution_key") -> DataFrame:
     """Each identity's distinct non-null keys, as ``contributions``."""
+    rows = in_even_parts(rows, [*context, *IDENTITY])
     return rows.groupBy(*context, *IDENTITY).agg(F.count_distinct(key).alias("contributions"))
 
 
 def total_contributions(rows: DataFrame, context: Sequence[str], key: Column | str = "contribution_key") -> DataFrame:
     """Each context's distinct non-null keys, as ``all_contributions``."""
-    return rows.groupBy(*context).agg(F.count_distinct(key).alias("all_contributions"))
+    return in_even_parts(rows, context).groupBy(*context).agg(F.count_distinct(key).alias("all_contributions"))
 
 
 def total_contributors(rows: DataFrame, context: Sequence[str]) -> DataFrame:
@@ -53,6 +54,7 @@ def join_totals(rows: DataFrame, context: Sequence[str], key: Column | str = "co
 
     Identities and totals are counted in one pass over ``rows``.
     """
+    rows = in_even_parts(rows, [*context, *IDENTITY])
     grouped = rows.groupingSets([[*context, *IDENTITY], [*context]], *context, *IDENTITY)
     counts = grouped.agg(F.expr("grouping(member_id) = 1 AS is_total"), F.count_distinct(key).alias("contributions"))
     tally = Tally(tuple(context), checkpoint(counts))

@@ -137,6 +137,15 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def in_even_parts(rows: DataFrame, together: Iterable[str]) -> DataFrame:
+    """Deal ``rows`` out in parts of Spark's advisory size, keeping groups ``together`` unless they are larger.
+
+    Spark sizes a task by what it reads. Where that is then repeated per period or metric, an aggregation in the
+    same task has to hold many times as much.
+    """
+    return rows.hint("rebalance", *together)
+
+
 def run_together(
     spark: SparkSession, job: Callable[[_Item], _Result], items: Iterable[_Item], *, at_once: int = 6
 ) -> list[_Result]:
