@@ -6,6 +6,7 @@ from metricboard.queries import board_steps
 
 QUERIES = [
     board_steps.number_rows,
+    board_steps.page_contributors,
 ]
 
 
