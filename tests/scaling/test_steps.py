@@ -8,6 +8,7 @@ QUERIES = [
     board_steps.number_rows,
     board_steps.page_contributors,
     board_steps.stamp_context,
+    board_steps.top_contributors,
 ]
 
 
