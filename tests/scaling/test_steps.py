@@ -9,6 +9,7 @@ QUERIES = [
     board_steps.page_contributors,
     board_steps.stamp_context,
     board_steps.top_contributors,
+    board_steps.distinct_by_identity,
 ]
 
 
