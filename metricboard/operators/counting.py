@@ -132,21 +132,44 @@ def _count_own_ids_apart(
 
 
 def _tally_by_day(contributions: DataFrame, index: PeriodIndex, by: Sequence[str], on: Sequence[str]) -> Tally:
+    """Count each key on its first day in a window, as ``with_previous_day`` explains.
+
+    A key's days, at most one per date, are gathered in the one shuffle that carries the key.
+    """
     counted = (*by, "is_total", *IDENTITY)
-    days = index.narrow(contributions).withColumn("day", F.to_date("ts"))
-    key_days = _per_identity_and_total(days, [*by, "contribution_key", "day"])
-    sightings = with_previous_day(key_days, [*counted, "contribution_key"]).groupBy(*counted, "day", "previous_day")
-    sightings = sightings.agg(F.count("contribution_key").alias("keys"))
-    new_keys = "IF(previous_day >= IF(is_current, date_from, prev_from), 0L, keys)"
-    counts = (
-        index.join(sightings, on, together=by)
-        .groupBy(*counted, *PERIOD)
-        .agg(
-            F.expr(f"sum(IF(is_current, {new_keys}, NULL)) AS contributions"),
-            F.expr(f"sum(IF(is_current, NULL, {new_keys})) AS prev_contributions"),
+
+    def count(facts: DataFrame) -> DataFrame:
+        rows = index.narrow(facts).withColumn("day", F.to_date("ts"))
+        rows = rows.withColumn("day", index.first_equivalent_day("day"))
+        own_day = F.expr("IF(key_is_id, day, NULL)")
+        rows = rows.withColumns({"contribution_key": F.col("shared_key"), "own_day": own_day})
+        keys = _per_identity_and_total(
+            rows,
+            [*by, "contribution_key", "own_day"],
+            F.expr("sort_array(collect_set(day)) AS days"),
+            F.expr("count(own_day) AS own_ids"),
+            F.expr("bool_or(key_is_id <=> false) AS lookalike"),
         )
-    )
-    return Tally((*by, *PERIOD), checkpoint(counts.where("contributions IS NOT NULL")))
+        key_days = keys.select("*", F.posexplode("days").alias("nth", "day"))
+        key_days = key_days.withColumn("previous_day", F.expr("get(days, nth - 1)"))
+        sightings = key_days.groupBy(*counted, "day", "previous_day").agg(
+            F.expr("count(contribution_key) + sum(own_ids) AS keys"),
+            F.expr("bool_or(own_ids > 0) AS has_own_ids"),
+            F.expr("bool_or(lookalike) AS lookalike"),
+        )
+        new_keys = "IF(previous_day >= IF(is_current, date_from, prev_from), 0L, keys)"
+        counts = (
+            index.join(sightings, on, together=by)
+            .groupBy(*counted, *PERIOD)
+            .agg(
+                F.expr(f"sum(IF(is_current, {new_keys}, NULL)) AS contributions"),
+                F.expr(f"sum(IF(is_current, NULL, {new_keys})) AS prev_contributions"),
+                F.expr("bool_or(lookalike) AND bool_or(has_own_ids) AS doubtful"),
+            )
+        )
+        return checkpoint(counts.where("contributions IS NOT NULL"))
+
+    return Tally((*by, *PERIOD), _count_own_ids_apart(contributions, by, count).drop("doubtful"))
 
 
 def _per_identity_and_total(rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -116,12 +116,17 @@ class PeriodIndex:
     slice, which also spreads a hot join key over many tasks. ``periods`` is read twice.
     """
 
+    # Up to this many distinct bounds, it pays to search them for every row.
+    FEW_BOUNDS = 128
+
     def __init__(self, periods: DataFrame, *, slices: int = 16) -> None:
         periods = with_comparison_window(periods.where("date_from < date_to"))
-        bounds = periods.select(F.explode(F.array("prev_from", "date_to")).alias("bound"))
+        bounds = periods.select(F.posexplode(F.array("prev_from", "date_to", "date_from")).alias("nth", "bound"))
         fractions = [step / slices for step in range(1, slices)] or [1.0]
         day = F.unix_date("bound")
-        first, last, cuts = bounds.agg(F.min(day), F.max(day), F.percentile_approx(day, fractions, 1000)).first()
+        outer_days = F.percentile_approx(F.when(F.col("nth") < 2, day), fractions, 1000)
+        few_days = F.when(F.size(F.collect_set(day)) <= self.FEW_BOUNDS, F.sort_array(F.collect_set(day), asc=False))
+        first, last, cuts, self._bounds = bounds.agg(F.min(day), F.max(day), outer_days, few_days).first()
         self._span = (_epoch_day(first or 0), _epoch_day(last or 0))
         self._cuts = sorted(set(cuts or [0]))
         reach = F.sequence(self._slice_of("prev_from"), self._slice_of("date_to - 1"))
@@ -131,6 +136,13 @@ class PeriodIndex:
         """Drop the rows whose ``ts`` is outside all periods and comparison windows, at the scan."""
         return filter_period(rows, *self._span)
 
+    def first_equivalent_day(self, day: str) -> Column:
+        """A day in exactly the same windows as ``day``: the last bound up to it or, among many bounds, itself."""
+        if not self._bounds:
+            return F.expr(day)
+        cases = (f"WHEN unix_date({day}) >= {bound} THEN {bound}" for bound in self._bounds)
+        return F.expr(f"date_from_unix_date(CASE {' '.join(cases)} ELSE unix_date({day}) END)")
+
     def join(self, rows: DataFrame, on: Sequence[str] = (), *, together: Sequence[str] = ()) -> DataFrame:
         """Pair each row with the periods that share its ``on`` columns and hold its ``day``.
 

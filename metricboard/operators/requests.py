@@ -12,6 +12,7 @@ from metricboard.functions.text import clean_items, has_text
 from metricboard.metrics import METRIC_NAMES, STANDARD_METRICS
 from metricboard.operators.boards import board_columns, board_order
 from metricboard.operators.calendar import CUSTOM_RANGE, KNOWN_RANGES, with_comparison_window, with_period
+from metricboard.operators.compact import number_members
 from metricboard.operators.counting import Tally, tally_contexts
 from metricboard.operators.facts import Audience, contributions
 from metricboard.operators.filters import Bots
@@ -65,11 +66,11 @@ def answer_requests(sources: Sources, resolved: DataFrame, tenant_id: str) -> Da
         or_zero("row_offset").alias("row_offset"),
     )
     wanted = checkpoint(wanted)
-    scope = ("with_bots", *SCOPE)
+    scope, sources = ("with_bots", *SCOPE), number_members(sources)
 
     # A person's activity goes on the boards with and without bots, if both are asked for.
     projects = wanted.select("project_slug").distinct()
-    facts = contributions(sources, STANDARD_METRICS, Audience(tenant_id, Bots.WITH), projects=projects)
+    facts = contributions(sources, STANDARD_METRICS, Audience(tenant_id, Bots.WITH), projects=projects, compact=True)
     facts = within_reach(facts, wanted, scope).where("with_bots OR NOT is_bot")
     tally = tally_contexts(facts, wanted.select("with_bots", *CONTEXT).distinct(), scope)
     return board_columns(_cut_pages(tally, wanted), sources.members).select("request_id", *RESULT_KEY, *BOARD_VALUES)
