@@ -316,8 +316,9 @@ def _store_rows(table: Table, work: PendingWork, rows: DataFrame, now: datetime)
     if entry.lacks_tenant:
         # Its boards are empty for want of a setting and not of activities, so they replace nothing.
         contexts = contexts.limit(0)
+    in_every_folder = entry.per_project and work.spans_all_projects
     stays_near = not entry.delete_keys or {"time_range", "project_slug"} <= set(delete_columns(entry.delete_keys))
-    stored = table.read_for_update(near=work.tasks if stays_near else None)
+    stored = table.read_for_update(near=work.tasks if stays_near and not in_every_folder else None)
     if stored is None:
         table.overwrite(rows)
         return

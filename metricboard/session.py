@@ -65,6 +65,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Give a session that was started elsewhere the defaults it does not set itself."""
     context, defaults = spark.sparkContext, dict(SESSION_DEFAULTS)
+    # Spark would start a task for every folder that it lists, and a table can have one folder per project.
+    defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(max(4 * context.defaultParallelism, 64))
     if context.master.startswith("local"):
         # A stream keeps one state store per partition and never merges them; 200 are too many for one machine.
         defaults["spark.sql.shuffle.partitions"] = str(max(context.defaultParallelism, 8))
