@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from metricboard.errors import SchemaError
-from metricboard.session import checkpoint, run_together
+from metricboard.session import checkpoint, run_together, with_known_size
 from metricboard.sources.files import Folder
 
 BUCKET_FOLDER = "hash_bucket"
@@ -154,7 +154,7 @@ class Table:
                 self._create(insert)
             return
         doomed = self._derive(self._no_rows() if delete is None else delete)
-        doomed = checkpoint(doomed.select(*dict.fromkeys((*self.layout.key, *self.layout.partition_by))))
+        doomed = with_known_size(doomed.select(*dict.fromkeys((*self.layout.key, *self.layout.partition_by))))
         self._exchange(self._no_rows() if insert is None else insert, doomed)
 
     def _exchange(self, insert: DataFrame, doomed: DataFrame) -> None:
