@@ -14,7 +14,7 @@ from metricboard.operators.calendar import Period, each_period
 from metricboard.operators.counting import count_keys
 from metricboard.operators.periods import PeriodMask, assign_periods
 from metricboard.operators.ranking import number_rows
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, in_even_parts
 
 
 def rank_changes(contributions: DataFrame, periods: Sequence[Period]) -> DataFrame:
@@ -80,7 +80,8 @@ def top_members(contributions: DataFrame, periods: Sequence[Period], limit: int
 def scorecards(contributions: DataFrame, periods: Sequence[Period], metric_names: Sequence[str]) -> DataFrame:
     """One row per project, range and member: a column per metric, and the first and last activity."""
     card = ("project_slug", "time_range", "member_id")
-    keys = assign_periods(contributions, periods).groupBy(*card, "metric", "contribution_key")
+    rows = in_even_parts(assign_periods(contributions, periods), [*card, "metric"])
+    keys = rows.groupBy(*card, "metric", "contribution_key")
     keys = keys.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
     counts = (
         F.count(F.when(F.col("metric") == name, F.col("contribution_key"))).alias(name.replace("-", "_"))

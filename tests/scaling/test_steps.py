@@ -2,7 +2,7 @@
 
 import pytest
 
-from metricboard.queries import board_steps
+from metricboard.queries import analytics, board_steps
 
 QUERIES = [
     board_steps.number_rows,
@@ -10,6 +10,7 @@ QUERIES = [
     board_steps.stamp_context,
     board_steps.top_contributors,
     board_steps.distinct_by_identity,
+    analytics.contributor_scorecard,
 ]
 
 
