@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -133,7 +134,7 @@ class Table:
             self._create(rows)
         else:
             self._check_fit(rows)
-            self._writer(rows.select(*map(_quoted, self._no_rows().columns))).mode("append").parquet(self.data_path)
+            self._add(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` in place of stored rows with the same key. A key must stay in its folder."""
@@ -146,8 +147,9 @@ class Table:
     def update(self, *, insert: DataFrame | None = None, delete: DataFrame | None = None) -> None:
         """Remove the rows of ``delete``, by key, and add those of ``insert``, in one write.
 
-        Only folders that lose or gain a row are listed and rewritten. ``delete`` may be a query on this table.
-        ``insert`` may not, and is read more than once, so checkpoint it unless it is a plain scan.
+        Only folders that lose or gain a row are listed and rewritten; with nothing to delete, they just gain files.
+        ``delete`` may be a query on this table. ``insert`` may not, and is read more than once, so checkpoint it
+        unless it is a plain scan.
         """
         if not self._is_ready():
             if insert is not None:
@@ -160,16 +162,23 @@ class Table:
     def _exchange(self, insert: DataFrame, doomed: DataFrame) -> None:
         self._check_fit(insert)
         same_key = F.expr(" AND ".join(f"old.{name} <=> doomed.{name}" for name in map(_quoted, self.layout.key)))
+        folder = _partition(self.layout.partition_by)
+        sides = doomed.select(folder, F.lit(False)).union(self._derive(insert).select(folder, F.lit(True)))
+        touched = [(tuple(values), gains) for values, gains in sides.distinct().collect()]
+        gaining, losing = ({partition for partition, gains in touched if gains == side} for side in (True, False))
+        partitions = gaining | losing if self.layout.partition_by else None
 
         def change(old: DataFrame) -> DataFrame:
             return old.alias("old").join(doomed.alias("doomed"), same_key, "left_anti").unionByName(insert)
 
-        folder = _partition(self.layout.partition_by)
-        sides = doomed.select(folder, F.lit(False)).union(self._derive(insert).select(folder, F.lit(True)))
-        touched = [(tuple(values), gains) for values, gains in sides.distinct().collect()]
-        if touched:
-            partitions = {partition for partition, _ in touched} if self.layout.partition_by else None
-            self._replace(partitions, change, filled={partition for partition, gains in touched if gains})
+        if losing:
+            self._replace(partitions, change, filled=gaining)
+        elif gaining:
+            with self._backed_up(partitions):
+                self._add(insert)
+
+    def _add(self, rows: DataFrame) -> None:
+        self._writer(rows.select(*map(_quoted, self._no_rows().columns))).mode("append").parquet(self.data_path)
 
     def _create(self, rows: DataFrame) -> None:
         """An empty description claims the folder, so that only an unfinished table is ever written over."""
@@ -189,17 +198,23 @@ class Table:
 
         Those known to be ``filled`` afterwards need no check whether they have lost all their rows.
         """
+        with self._backed_up(partitions) as old:
+            new = change(old)
+            emptied = partitions and partitions.difference(filled)
+            if emptied:
+                emptied -= _partitions_of(self._derive(new), self._description())
+            self._write(self._writer(new), self._describe(new), emptied)
+
+    @contextmanager
+    def _backed_up(self, partitions: set[Partition] | None) -> Iterator[DataFrame]:
+        """A copy of the rows of some folders, or of all for None, which stands in for them until the block succeeds."""
         description = self._description()
         old = self._scan(description, partitions)
         with self._folder.temporary_subfolder(_BACKUP_PREFIX, _BACKUP_NOTE) as backup:
             old.write.parquet(f"{backup.path}/rows")
             note = {"table": description, "partitions": partitions and sorted(partitions)}
             backup.write_text(_BACKUP_NOTE, json.dumps(note))
-            new = change(self.spark.read.schema(old.schema).parquet(f"{backup.path}/rows").drop(*self.layout.derived))
-            emptied = partitions and partitions.difference(filled)
-            if emptied:
-                emptied -= _partitions_of(self._derive(new), description)
-            self._write(self._writer(new), self._describe(new), emptied)
+            yield self.spark.read.schema(old.schema).parquet(f"{backup.path}/rows").drop(*self.layout.derived)
 
     def _is_ready(self) -> bool:
         """Undo a write that did not finish. Its backup is marked as restored and left for an operator."""
