@@ -12,6 +12,7 @@ from metricboard.functions.literals import as_utc
 from metricboard.metrics import Metric
 from metricboard.operators.boards import leaderboard
 from metricboard.operators.calendar import Period, past_periods, period_table
+from metricboard.operators.compact import number_members
 from metricboard.operators.facts import Audience, contributions
 from metricboard.operators.results import stamp
 from metricboard.session import checkpoint
@@ -68,7 +69,9 @@ def _store_boards(
     now: datetime,
     limit: int | None,
 ) -> None:
-    boards = leaderboard(contributions(sources, metrics, audience), sources.members, periods, limit=limit, by=by)
+    sources = number_members(sources)
+    facts = contributions(sources, metrics, audience, compact=True)
+    boards = leaderboard(facts, sources.members, periods, limit=limit, by=by)
     replaced = table.read_for_update()
     if replaced is not None:
         replaced = replaced.where(F.col("metric").isin([metric.name for metric in metrics]))
