@@ -12,6 +12,7 @@ from metricboard.functions.literals import time_literal
 from metricboard.metrics import STANDARD_METRICS, Metric
 from metricboard.operators.boards import rank_tally
 from metricboard.operators.calendar import Period
+from metricboard.operators.compact import MEMBER_NUMBER, member_numbers, number_members
 from metricboard.operators.contexts import stored_contexts
 from metricboard.operators.counting import tally_contexts, tally_periods
 from metricboard.operators.facts import Audience, contributions
@@ -86,12 +87,18 @@ def drift(
 
     An identity that is stored twice is judged by its first row. Nothing is written.
     """
-    contexts = checkpoint(results.select(*CONTEXT).distinct())
-    facts = within_reach(contributions(sources, metrics, audience), contexts)
+    contexts, sources = checkpoint(results.select(*CONTEXT).distinct()), number_members(sources)
+    facts = within_reach(contributions(sources, metrics, audience, compact=True), contexts)
     fresh = rank_tally(tally_contexts(facts, contexts), depth=limit)
+    # A stored member who is no longer known has no number, and is told from the others by their id.
+    stored = results.join(member_numbers(sources.members), "member_id", "left").withColumns(
+        {"member_id": F.col(MEMBER_NUMBER), "unknown_id": F.when(F.isnull(MEMBER_NUMBER), F.col("member_id"))}
+    )
     compared = (*CONTEXT, *IDENTITY, "row_number", "contributions", "all_contributions")
-    both = results.selectExpr(*compared, "true AS stored").union(fresh.selectExpr(*compared, "false AS stored"))
-    identities = both.groupBy(*CONTEXT, *IDENTITY).agg(
+    both = stored.selectExpr(*compared, "unknown_id", "true AS stored").union(
+        fresh.selectExpr(*compared, "NULL AS unknown_id", "false AS stored")
+    )
+    identities = both.groupBy(*CONTEXT, *IDENTITY, "unknown_id").agg(
         F.expr("count_if(stored) AS stored_rows"),
         F.expr("count_if(NOT stored) AS fresh_rows"),
         F.expr("min_by(contributions, IF(stored, row_number, NULL)) <=> max(IF(stored, NULL, contributions)) AS same"),
