@@ -12,7 +12,7 @@ from metricboard.functions.literals import time_literal
 from metricboard.metrics import STANDARD_METRICS, Metric
 from metricboard.operators.boards import rank_tally
 from metricboard.operators.calendar import Period
-from metricboard.operators.compact import MEMBER_NUMBER, member_numbers, number_members
+from metricboard.operators.compact import MEMBER_NUMBER, digest, member_numbers, number_members, with_whole_key
 from metricboard.operators.contexts import stored_contexts
 from metricboard.operators.counting import tally_contexts, tally_periods
 from metricboard.operators.facts import Audience, contributions
@@ -125,22 +125,23 @@ def reimport_effects(
     Activities with a ``source_id`` are copies if they differ in nothing but ``id`` and ``created_at``. They are
     matched by a digest, so no long text is shuffled, and both versions of every board come from one scan.
     """
-    content = F.sha2(F.to_json(F.array(*(F.col(name).cast("string") for name in _EVENT_COLUMNS))), 256)
-    event = F.when(F.col("source_id") != "", content).otherwise(F.col("id"))
-    facts = contributions(sources.replace(activities=sources.activities.withColumn("event", event)), metrics, audience)
-    described = (*SCOPE, "ts", *IDENTITY)
-    facts = checkpoint(facts.select(*described, "id", "contribution_key", "event"))
-    originals = facts.groupBy("event", *described).agg(F.min(F.struct("id", "contribution_key")).alias("least"))
-    both = facts.selectExpr(*described, "id", "contribution_key", "false AS corrected").union(
+    content = digest(F.to_json(F.array(*(F.col(name).cast("string") for name in _EVENT_COLUMNS))))
+    event = F.when(F.col("source_id") != "", content).otherwise(F.col("id").cast("binary"))
+    sources = number_members(sources.replace(activities=sources.activities.withColumn("event", event)))
+    described, counted = (*SCOPE, "ts", *IDENTITY), ("id", "key_is_id", "shared_key")
+    facts = checkpoint(contributions(sources, metrics, audience, compact=True).select(*described, *counted, "event"))
+    originals = facts.groupBy(*described, "event").agg(F.min(F.struct(*counted)).alias("least"))
+    both = facts.selectExpr(*described, *counted, "false AS corrected").union(
         originals.selectExpr(*described, "least.*", "true AS corrected")
     )
     values = ("row_number", "contributions", "all_contributions")
-    ranked = rank_tally(tally_periods(both, periods, ("corrected", *SCOPE)))
+    ranked = rank_tally(tally_periods(with_whole_key(both), periods, ("corrected", *SCOPE)))
     pairs = ranked.groupBy(*CONTEXT, *IDENTITY).agg(
         *(F.expr(f"max(IF(corrected, NULL, {name})) AS {name}") for name in values),
         *(F.expr(f"max(IF(corrected, {name}, NULL)) AS corrected_{name}") for name in values),
     )
     changed = pairs.where("row_number != corrected_row_number OR contributions != corrected_contributions")
+    changed = changed.withColumnRenamed("member_id", MEMBER_NUMBER).join(member_numbers(sources.members), MEMBER_NUMBER)
     return changed.select(*CONTEXT, values[0], *IDENTITY, *values[1:], *(f"corrected_{name}" for name in values))
 
 
