@@ -23,13 +23,14 @@ def count_by_identity(rows: DataFrame, context: Sequence[str]) -> DataFrame:
 
 def distinct_by_identity(rows: DataFrame, context: Sequence[str], key: Column | str = "contribution_key") -> DataFrame:
     """Each identity's distinct non-null keys, as ``contributions``."""
-    rows = in_even_parts(rows, [*context, *IDENTITY])
+    rows, key = _spread_by_key(rows, [*context, *IDENTITY], key)
     return rows.groupBy(*context, *IDENTITY).agg(F.count_distinct(key).alias("contributions"))
 
 
 def total_contributions(rows: DataFrame, context: Sequence[str], key: Column | str = "contribution_key") -> DataFrame:
     """Each context's distinct non-null keys, as ``all_contributions``."""
-    return in_even_parts(rows, context).groupBy(*context).agg(F.count_distinct(key).alias("all_contributions"))
+    rows, key = _spread_by_key(rows, context, key)
+    return rows.groupBy(*context).agg(F.count_distinct(key).alias("all_contributions"))
 
 
 def total_contributors(rows: DataFrame, context: Sequence[str]) -> DataFrame:
@@ -54,8 +55,16 @@ def join_totals(rows: DataFrame, context: Sequence[str], key: Column | str = "co
 
     Identities and totals are counted in one pass over ``rows``.
     """
-    rows = in_even_parts(rows, [*context, *IDENTITY])
-    grouped = rows.groupingSets([[*context, *IDENTITY], [*context]], *context, *IDENTITY)
-    counts = grouped.agg(F.expr("grouping(member_id) = 1 AS is_total"), F.count_distinct(key).alias("contributions"))
+    rows, key = _spread_by_key(rows, context, key)
+    # Unlike grouping sets, this keeps the rows in their parts, so the keys are not shuffled a second time.
+    rows = rows.withColumn("is_total", F.explode(F.lit([False, True])))
+    identity = (F.when(~F.col("is_total"), F.col(name)).alias(name) for name in IDENTITY if name not in context)
+    counts = rows.groupBy(*context, *identity, "is_total").agg(F.count_distinct(key).alias("contributions"))
     tally = Tally(tuple(context), checkpoint(counts))
     return tally.identities().join(tally.totals(), list(context))
+
+
+def _spread_by_key(rows: DataFrame, group: Sequence[str], key: Column | str) -> tuple[DataFrame, str]:
+    """The rows in even parts, with a large group's keys spread over all of them, and the name of the key's column."""
+    name = "_contribution_key"
+    return in_even_parts(rows.withColumn(name, F.col(key) if isinstance(key, str) else key), [*group, name]), name

@@ -16,7 +16,7 @@ from metricboard.operators.results import stamp, union_results
 from metricboard.queries import plain_sql as sql
 from metricboard.queries.deployment import BOARD_LIMIT, NOW, main_contributions, open_sources, periods_today
 from metricboard.queries.leaderboards import leaderboard_issues_closed, leaderboard_issues_opened
-from metricboard.session import checkpoint
+from metricboard.session import checkpoint, with_known_size
 
 _BOARD = ["project_slug", "time_range"]
 _RANKED = (*_BOARD, "row_number", *IDENTITY, "contributions")
@@ -103,7 +103,7 @@ SEMI_JOIN_CURRENT_SQL = sql.statement(_WINDOWS, f"SELECT id, ts, {_WHO} FROM com
 
 def join_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identity's count next to its earlier one, which is null if there is none."""
-    facts = checkpoint(_facts(spark, data_dir))
+    facts = with_known_size(_facts(spark, data_dir).drop("id"))
     current, previous = (steps.distinct_by_identity(rows, _BOARD) for rows in (_current(facts), _previous(facts)))
     return steps.join_previous(current, previous, _BOARD)
 
@@ -147,7 +147,7 @@ PERCENT_TOTAL_SQL = _from_boards(f"{_WHO}, percent_total")
 
 def project_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All columns of a board, before its rows are ranked."""
-    facts = checkpoint(_facts(spark, data_dir))
+    facts = with_known_size(_facts(spark, data_dir).drop("id"))
     earlier = steps.distinct_by_identity(_previous(facts), _BOARD)
     counts = steps.join_previous(steps.join_totals(_current(facts), _BOARD), earlier, _BOARD)
     rows = board_columns(counts, open_sources(spark, data_dir).members)

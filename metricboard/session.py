@@ -16,10 +16,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from metricboard.errors import SettingError
-from metricboard.sources.files import Folder
+from metricboard.sources.files import Folder, input_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The bytes of input files whose keys one task holds. In memory they take some twenty times as much.
+BYTES_PER_PART = 8 << 20
+
 # Settings that the jobs are designed for. A value that the session already has always wins.
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -140,11 +143,15 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
 
 
 def in_even_parts(rows: DataFrame, together: Iterable[str]) -> DataFrame:
-    """Deal ``rows`` out in parts of Spark's advisory size, keeping groups ``together`` unless they are larger.
+    """Deal ``rows`` out to an aggregation, in more parts the larger their files are.
 
-    Spark sizes a task by what it reads. Where that is then repeated per period or metric, an aggregation in the
-    same task has to hold many times as much.
+    Rows that agree in ``together`` share a part, so these columns must have many values. Spark merges the parts of
+    a shuffle, but never splits one that an aggregation relies on. So it only gets to choose their number where
+    the input is small or has no files to measure.
     """
+    spark, parts = rows.sparkSession, input_bytes(rows) // BYTES_PER_PART
+    if parts > min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return rows.repartition(parts, *together)
     return rows.hint("rebalance", *together)
 
 

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -67,3 +67,11 @@ class Folder:
 
     def _resolve(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from. A checkpoint has none."""
+    spark = rows.sparkSession
+    hadoop_path, uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    settings, paths = spark._jsc.hadoopConfiguration(), (hadoop_path(uri(name)) for name in rows.inputFiles())
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
