@@ -2,37 +2,43 @@
 
 from __future__ import annotations
 
+import threading
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricboard.columns import CONTEXT
+from metricboard.columns import CONTEXT, IDENTITY, SCOPE
 from metricboard.metrics import STANDARD_METRICS, Metric
 from metricboard.operators.boards import board_columns, contribution_totals, contributor_counts, rank_tally
-from metricboard.operators.calendar import Period
-from metricboard.operators.compact import number_members
+from metricboard.operators.calendar import ALL_TIME, Period
+from metricboard.operators.compact import number_members, with_whole_key
 from metricboard.operators.counting import Tally, tally_periods
-from metricboard.operators.facts import Audience, credit_activities, credit_within_reach, key_activities
-from metricboard.operators.filters import filter_bots
+from metricboard.operators.facts import Audience, contributions, credit_activities, credit_within_reach, key_activities
+from metricboard.operators.filters import filter_bots, filter_live
 from metricboard.operators.ranking import page_depth, take_page
 from metricboard.operators.results import union_results
 from metricboard.plans.entry import Entry, Output
 from metricboard.plans.sql_metric import SqlMetric, run_sql_metric
 from metricboard.session import checkpoint, never_broadcast, with_known_size
-from metricboard.sources.inputs import Sources
+from metricboard.sources.inputs import Sources, activities_as_of
 
 OWNER = "_entry_name"
 
+# Gives every project's compact contributions for some metrics and an audience, and the numbered members behind them.
+Credited = Callable[[Sequence[Metric], Audience], tuple[DataFrame, DataFrame]]
+
 
 @dataclass(frozen=True, eq=False)
 class PendingWork:
     """One entry's pending ``tasks``, and the metrics and periods that occur among them.
 
     Unless the work ``spans_all_projects``, and where it ``is_sparse``, most activities belong to no pending
-    task, and it pays to drop them before they meet the members.
+    task, and it pays to drop them before they meet the members. Where it ``has_gaps``, some boards of its
+    periods are stored already.
     """
 
     entry: Entry
@@ -41,6 +47,7 @@ class PendingWork:
     periods: Sequence[Period]
     spans_all_projects: bool = False
     is_sparse: bool = False
+    has_gaps: bool = False
 
     def narrowed(self, metrics: Sequence[Metric | SqlMetric]) -> PendingWork:
         """The part of the work that belongs to some of its metrics."""
@@ -50,6 +57,38 @@ class PendingWork:
         return replace(self, tasks=tasks, metrics=metrics)
 
 
+class ContributionHistory:
+    """Contributions with their times of arrival and deletion, for runs at several clocks over the same sources.
+
+    An activity's key, project and member are the same at every clock. So they are worked out once, when a run
+    first asks for them. That holds for the standard metrics only: a user's own may look at ``deleted_at``.
+    """
+
+    _COLUMNS = (*SCOPE, *IDENTITY, "id", "ts", "key_is_id", "shared_key", "created_at", "deleted_at")
+
+    def __init__(self, sources: Sources) -> None:
+        self._sources, self._lock = sources, threading.Lock()
+        self._numbered: Sources | None = None
+        self._kept: dict[tuple[frozenset[Metric], Audience], DataFrame] = {}
+
+    def as_of(self, clock: datetime, metrics: Sequence[Metric], audience: Audience) -> tuple[DataFrame, DataFrame]:
+        """The compact contributions that a run at ``clock`` counts, and the numbered members behind them."""
+        with self._lock:
+            self._numbered = self._numbered or number_members(self._sources)
+            rows = self._covering(metrics, audience)
+        rows = rows.where(F.col("metric").isin([metric.name for metric in metrics]))
+        return with_whole_key(filter_live(activities_as_of(rows, clock))), self._numbered.members
+
+    def _covering(self, metrics: Sequence[Metric], audience: Audience) -> DataFrame:
+        for (kept_metrics, kept_audience), rows in self._kept.items():
+            if kept_audience == audience and kept_metrics.issuperset(metrics):
+                return rows
+        rows = contributions(self._numbered, metrics, audience, keep_deleted=True, compact=True)
+        # An id is only needed where it is the key.
+        rows = rows.withColumn("id", F.when(F.col("key_is_id"), F.col("id"))).select(*self._COLUMNS)
+        return self._kept.setdefault((frozenset(metrics), audience), with_known_size(rows))
+
+
 def group_by_scan(works: Iterable[PendingWork]) -> list[list[PendingWork]]:
     """The groups that can be calculated together. A user's own metrics never share a scan."""
     groups = defaultdict(list)
@@ -60,17 +99,22 @@ def group_by_scan(works: Iterable[PendingWork]) -> list[list[PendingWork]]:
     return list(groups.values())
 
 
-def calculate(sources: Sources, group: Sequence[PendingWork], keyed: DataFrame | None = None) -> DataFrame:
+def calculate(
+    sources: Sources, group: Sequence[PendingWork], keyed: DataFrame | None = None, credited: Credited | None = None
+) -> DataFrame:
     """The checkpointed rows of one group from ``group_by_scan``, each with its entry's name in ``OWNER``.
 
-    ``keyed`` stands in for the ``key_activities`` of the source's activities.
+    ``keyed`` stands in for the ``key_activities`` of the source's activities. ``credited`` saves their scan and
+    joins where the group needs those of all projects and all time.
     """
     if group[0].entry.output is Output.SQL:
         return checkpoint(union_results(_sql_rows(sources, work) for work in group))
-    return checkpoint(_counted_rows(sources, group, keyed).withColumnRenamed("entry_name", OWNER))
+    return checkpoint(_counted_rows(sources, group, keyed, credited).withColumnRenamed("entry_name", OWNER))
 
 
-def _counted_rows(sources: Sources, group: Sequence[PendingWork], keyed: DataFrame | None) -> DataFrame:
+def _counted_rows(
+    sources: Sources, group: Sequence[PendingWork], keyed: DataFrame | None, credited: Credited | None
+) -> DataFrame:
     """Count once for all the group's metrics and periods, and give every task its own page of the result."""
     metrics = list(dict.fromkeys(metric for work in group for metric in work.metrics))
     periods = sorted({period for work in group for period in work.periods})
@@ -80,28 +124,37 @@ def _counted_rows(sources: Sources, group: Sequence[PendingWork], keyed: DataFra
 
     shared = group[0].entry
     audience = Audience(shared.tenant_id, shared.bots)
-    keyed = key_activities(sources.activities, metrics, audience, compact=True) if keyed is None else keyed
-    sources = number_members(sources)
-    if all(work.is_sparse for work in group):
-        facts = credit_within_reach(keyed, sources, audience, tasks)
+    is_sparse, everywhere = all(work.is_sparse for work in group), any(work.spans_all_projects for work in group)
+    needs_all = everywhere and not is_sparse and any(period.time_range == ALL_TIME for period in periods)
+    if credited and needs_all and all(metric in STANDARD_METRICS for metric in metrics):
+        facts, members = credited(metrics, audience)
     else:
-        projects = None if any(work.spans_all_projects for work in group) else tasks.select("project_slug").distinct()
-        facts = credit_activities(keyed, sources, audience, projects=projects)
+        keyed = key_activities(sources.activities, metrics, audience, compact=True) if keyed is None else keyed
+        sources = number_members(sources)
+        members = sources.members
+        if is_sparse:
+            facts = credit_within_reach(keyed, sources, audience, tasks)
+        else:
+            projects = None if everywhere else tasks.select("project_slug").distinct()
+            facts = credit_activities(keyed, sources, audience, projects=projects)
     tasks = never_broadcast(tasks)
     if shared.output is Output.LEADERBOARD:
         tally = _asked_for(tally_periods(facts, periods), group)
-        rows = board_columns(rank_tally(tally, depth=depth, contexts=tasks), sources.members)
+        rows = board_columns(rank_tally(tally, depth=depth, contexts=tasks), members)
     elif shared.output is Output.COUNTS:
-        rows = contributor_counts(facts, sources.members, periods, depth=depth).join(tasks, list(CONTEXT))
+        rows = contributor_counts(facts, members, periods, depth=depth).join(tasks, list(CONTEXT))
     else:
         rows = contribution_totals(facts, periods, tasks)
     return take_page(rows, F.col("row_limit"), F.col("row_offset")).drop("row_limit", "row_offset")
 
 
 def _asked_for(tally: Tally, group: Sequence[PendingWork]) -> Tally:
-    """Drop, before they are ranked, the boards that pair one entry's metric with another's period or project."""
+    """Drop, before they are ranked, the boards that pair one entry's metric with another's period or project.
+
+    A single entry has no such boards, but may have stored ones.
+    """
     if len(group) == 1:
-        return tally
+        return _in_pending_ranges(tally, group[0].tasks) if group[0].has_gaps else tally
     everywhere = _listed_by(work for work in group if work.spans_all_projects)
     rows = tally.rows.where(everywhere)
     if selective := [work for work in group if not work.spans_all_projects]:
@@ -111,6 +164,13 @@ def _asked_for(tally: Tally, group: Sequence[PendingWork]) -> Tally:
     return replace(tally, rows=rows)
 
 
+def _in_pending_ranges(tally: Tally, tasks: DataFrame) -> Tally:
+    """Keep each project's own pending ranges. One empty board keeps a range pending, though all others are stored."""
+    pending = with_known_size(tasks.groupBy(*SCOPE).agg(F.collect_set("time_range").alias("_pending")))
+    rows = tally.rows.join(pending, list(SCOPE)).where("array_contains(_pending, time_range)")
+    return replace(tally, rows=rows.select(*tally.rows.columns))
+
+
 def _listed_by(works: Iterable[PendingWork]) -> Column:
     """Whether one of the works has both a row's metric and its period."""
     listed = F.lit(False)

@@ -30,7 +30,7 @@ from metricboard.operators.results import (
     superseded_rows,
     union_results,
 )
-from metricboard.plans.calculation import OWNER, PendingWork, calculate, group_by_scan
+from metricboard.plans.calculation import OWNER, Credited, PendingWork, calculate, group_by_scan
 from metricboard.plans.entry import Entry, Output, Workload
 from metricboard.plans.tasks import TASK, plan_tasks
 from metricboard.session import checkpoint, never_broadcast, run_together
@@ -93,9 +93,10 @@ class Refresh:
         rebuild: bool = False,
         only: DataFrame | None = None,
         keyed: DataFrame | None = None,
+        credited: Credited | None = None,
     ) -> None:
         self._sources, self._warehouse, self._workloads, self._now = sources, warehouse, workloads, now
-        self._rebuild, self._narrowed, self._keyed = rebuild, only is not None, keyed
+        self._rebuild, self._narrowed, self._keyed, self._credited = rebuild, only is not None, keyed, credited
         self._unstored: dict[str, list[DataFrame]] = {}
         self._written: list[DataFrame] = []
         self._attempts: list[dict] = []
@@ -193,6 +194,7 @@ class Refresh:
             periods=periods,
             spans_all_projects=entry.projects == ALL_PROJECTS and not self._narrowed,
             is_sparse=self._narrowed or counts[longest, "pending"] < counts[longest, "skipped"],
+            has_gaps=any(counts[period.time_range, "skipped"] for period in periods),
         )
 
     def _attempt(self, works: Sequence[PendingWork], number: int, precheck: Precheck | None) -> None:
@@ -223,7 +225,7 @@ class Refresh:
     def _calculate(self, group: Sequence[PendingWork]) -> None:
         """Keep each entry's rows for storing. If a shared scan fails, every metric gets one of its own."""
         try:
-            rows = calculate(self._sources, group, self._keyed)
+            rows = calculate(self._sources, group, self._keyed, self._credited)
         except Exception as error:
             if len(_pairs(group)) == 1:
                 self._fail(group, error)
@@ -322,7 +324,11 @@ def _store_rows(table: Table, work: PendingWork, rows: DataFrame, now: datetime)
     if stored is None:
         table.overwrite(rows)
         return
-    doomed = []
+    doomed, key = [], RESULT_KEY
+    if not entry.merge:
+        # The rows that one calculation left in a context all stay or all go, so one of them stands for the rest.
+        key = (*CONTEXT, "last_calculated_at")
+        stored = stored.select(*key).distinct()
     if entry.delete_keys:
         doomed.append(matching_rows(stored, contexts, entry.delete_keys))
     elif entry.merge:
@@ -333,4 +339,4 @@ def _store_rows(table: Table, work: PendingWork, rows: DataFrame, now: datetime)
         doomed.append(superseded_rows(stored, contexts, now, with_own=replaces_contexts))
     elif replaces_contexts:
         doomed.append(matching_rows(stored, contexts))
-    table.update(insert=rows, delete=union_results(part.select(*RESULT_KEY) for part in doomed))
+    table.update(insert=rows, delete=union_results(part.select(*key) for part in doomed), delete_by=key)

@@ -11,6 +11,7 @@ import time
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ from metricboard.operators.calendar import KNOWN_RANGES, range_codes
 from metricboard.operators.ledger import LOGGED_TASK, ledger_name
 from metricboard.operators.projects import ProjectSelector
 from metricboard.operators.results import union_results
+from metricboard.plans.calculation import ContributionHistory, Credited
 from metricboard.plans.entry import Entry, Problem, Workload
 from metricboard.plans.refresh import Precheck, Refresh
 from metricboard.plans.tasks import TASK, count_tasks, due_metrics, plan_tasks
@@ -60,6 +62,7 @@ def sync(
     retries: int = 0,
     precheck: Precheck | None = None,
     run_id: int | None = None,
+    credited: Credited | None = None,
 ) -> SyncReport:
     """Run ``entries`` at ``now``. Unusable settings are reported, and the usable rest still runs.
 
@@ -71,6 +74,8 @@ def sync(
     A metric that fails is tried again up to ``retries`` times. The others are stored and recorded all the same,
     and a ``SyncError`` ends the run. ``precheck`` can fail an attempt before it costs a scan, say while a feed
     is late. Every attempt goes to the ``task_log`` under ``run_id``, by default the real time in microseconds.
+
+    ``credited`` supplies the sources' contributions at ``now`` ready-made, as ``replay`` does for its runs.
     """
     now = as_utc(now)
     if metrics_per_pass is not None and (rebuild or metrics_per_pass < 1):
@@ -88,7 +93,7 @@ def sync(
         return SyncReport(problems, sizes=sizes)
 
     due = due_metrics(workloads, None if rebuild else ledger.read_for_update(), now)
-    run = Refresh(sources, warehouse, workloads, now, due=due, rebuild=rebuild)
+    run = Refresh(sources, warehouse, workloads, now, due=due, rebuild=rebuild, credited=credited)
     names = sorted({metric for _, metric in due})
     for one_pass in batched(names, metrics_per_pass or len(names) or 1):
         run.execute(one_pass, retries=retries, precheck=precheck)
@@ -116,12 +121,14 @@ def size_up(
 def replay(sources: Sources, warehouse: Warehouse, entries: Sequence[Entry], clocks: Iterable[datetime]) -> None:
     """Catch up on scheduled syncs of the past, each seeing the activities as they were at its clock.
 
-    A clock at which no metric is due is passed over.
+    A clock at which no metric is due is passed over. Runs over all projects and all time share one scan.
     """
-    for clock in sorted(map(as_utc, clocks)):
+    clocks = sorted(map(as_utc, clocks))
+    history = ContributionHistory(sources.as_of(clocks[-1])) if len(clocks) > 1 else None
+    for clock in clocks:
         then = sources.as_of(clock)
         if due_metrics(resolve_entries(then, entries, clock), warehouse.ledger().read_for_update(), clock):
-            sync(then, warehouse, entries, clock)
+            sync(then, warehouse, entries, clock, credited=history and partial(history.as_of, clock))
 
 
 def outcome_log(warehouse: Warehouse) -> Table:

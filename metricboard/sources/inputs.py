@@ -67,10 +67,7 @@ class Sources:
 
     def as_of(self, clock: datetime) -> Sources:
         """The sources as a run at ``clock`` found them, before later arrivals and later deletions."""
-        moment = time_literal(clock)
-        arrived = self.activities.where(F.col("created_at") < moment)
-        deleted_by_then = F.when(F.col("deleted_at") < moment, F.col("deleted_at"))
-        return self.replace(activities=arrived.withColumn("deleted_at", deleted_by_then))
+        return self.replace(activities=activities_as_of(self.activities, clock))
 
     def query(self, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
         """Run a caller's query over the input tables, binding ``:name`` markers to ``parameters``.
@@ -113,3 +110,10 @@ class Sources:
         if self._location is None:
             raise SettingError(f"no location was given to read {name} from")
         return f"{self._location}/{name}.parquet"
+
+
+def activities_as_of(activities: DataFrame, clock: datetime) -> DataFrame:
+    """The rows that had arrived before ``clock``, with ``deleted_at`` only if they were deleted by then."""
+    moment = time_literal(clock)
+    deleted_by_then = F.when(F.col("deleted_at") < moment, F.col("deleted_at"))
+    return activities.where(F.col("created_at") < moment).withColumn("deleted_at", deleted_by_then)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -142,26 +142,31 @@ class Table:
             self._create(rows)
         else:
             rows = checkpoint(rows)
-            self._exchange(rows, self._derive(rows))
+            self._exchange(rows, self._derive(rows), self.layout.key)
 
-    def update(self, *, insert: DataFrame | None = None, delete: DataFrame | None = None) -> None:
+    def update(
+        self, *, insert: DataFrame | None = None, delete: DataFrame | None = None, delete_by: Sequence[str] = ()
+    ) -> None:
         """Remove the rows of ``delete``, by key, and add those of ``insert``, in one write.
 
         Only folders that lose or gain a row are listed and rewritten; with nothing to delete, they just gain files.
         ``delete`` may be a query on this table. ``insert`` may not, and is read more than once, so checkpoint it
         unless it is a plain scan.
+
+        ``delete_by`` names columns to match in place of the key, so that one row of ``delete`` can stand for many.
+        They must tell a row's folder.
         """
         if not self._is_ready():
             if insert is not None:
                 self._create(insert)
             return
-        doomed = self._derive(self._no_rows() if delete is None else delete)
-        doomed = with_known_size(doomed.select(*dict.fromkeys((*self.layout.key, *self.layout.partition_by))))
-        self._exchange(self._no_rows() if insert is None else insert, doomed)
+        doomed, key = self._derive(self._no_rows() if delete is None else delete), delete_by or self.layout.key
+        doomed = with_known_size(doomed.select(*dict.fromkeys((*key, *self.layout.partition_by))))
+        self._exchange(self._no_rows() if insert is None else insert, doomed, key)
 
-    def _exchange(self, insert: DataFrame, doomed: DataFrame) -> None:
+    def _exchange(self, insert: DataFrame, doomed: DataFrame, key: Sequence[str]) -> None:
         self._check_fit(insert)
-        same_key = F.expr(" AND ".join(f"old.{name} <=> doomed.{name}" for name in map(_quoted, self.layout.key)))
+        same_key = F.expr(" AND ".join(f"old.{name} <=> doomed.{name}" for name in map(_quoted, key)))
         folder = _partition(self.layout.partition_by)
         sides = doomed.select(folder, F.lit(False)).union(self._derive(insert).select(folder, F.lit(True)))
         touched = [(tuple(values), gains) for values, gains in sides.distinct().collect()]
