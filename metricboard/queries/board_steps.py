@@ -28,7 +28,7 @@ _WINDOWS = f"""{sql.counted()}, {sql.periods()}, {sql.in_period()}, compared AS
 
 
 def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    facts = main_contributions(open_sources(spark, data_dir))
+    facts = main_contributions(open_sources(spark, data_dir).sized())
     return facts.select("id", "ts", "project_slug", *IDENTITY, "contribution_key")
 
 

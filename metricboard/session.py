@@ -83,6 +83,24 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def sized_session(spark: SparkSession, file_bytes: int) -> SparkSession:
+    """A session whose shuffles have enough parts for ``file_bytes`` of input files: ``spark``, or a copy of it.
+
+    With a fixed number of parts, the rows that a task of a join or a ranking sorts grow with the input. Unlike
+    repartitioning by hand, a higher setting leaves Spark free to broadcast a small table and to split a hot key.
+    """
+    parts = file_bytes // BYTES_PER_PART
+    if parts <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return spark
+    # newSession() would lose every setting that was made after the start.
+    sized = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    sized.conf.set("spark.sql.shuffle.partitions", parts)
+    # By default Spark would merge the parts again, up to 64 MB.
+    merged_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    sized.conf.set(merged_size, spark.conf.get(merged_size, None) or 2 * BYTES_PER_PART)
+    return sized
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

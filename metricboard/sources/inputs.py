@@ -16,7 +16,9 @@ from pyspark.sql.types import StructType
 from metricboard.errors import DataError, SchemaError, SettingError
 from metricboard.functions.literals import time_literal
 from metricboard.functions.text import sql_code
+from metricboard.session import sized_session
 from metricboard.sources import schemas
+from metricboard.sources.files import input_bytes
 
 # The fact table and its two dimensions.
 CORE_TABLES = ("activities", "members", "subprojects")
@@ -65,6 +67,14 @@ class Sources:
         """The same sources with some tables swapped for others."""
         return Sources(self.spark, self._location, **{**self._given, **tables})
 
+    def sized(self) -> Sources:
+        """The same sources, read so that jobs on them shuffle into more parts the larger the core tables' files are.
+
+        Large ones get a copy of the session, as ``spark``. Tables that were given as DataFrames stay in their own.
+        """
+        file_bytes = sum(input_bytes(self.table(name)) for name in CORE_TABLES)
+        return Sources(sized_session(self.spark, file_bytes), self._location, **self._given)
+
     def as_of(self, clock: datetime) -> Sources:
         """The sources as a run at ``clock`` found them, before later arrivals and later deletions."""
         return self.replace(activities=activities_as_of(self.activities, clock))
