@@ -89,12 +89,13 @@ def sized_session(spark: SparkSession, file_bytes: int) -> SparkSession:
     With a fixed number of parts, the rows that a task of a join or a ranking sorts grow with the input. Unlike
     repartitioning by hand, a higher setting leaves Spark free to broadcast a small table and to split a hot key.
     """
-    parts = file_bytes // BYTES_PER_PART
-    if parts <= int(spark.conf.get("spark.sql.shuffle.partitions")):
+    parts, own_parts = file_bytes // BYTES_PER_PART, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # A high setting alone is not enough: Spark merges the parts until there is about one per core.
+    if parts <= min(own_parts, max(spark.sparkContext.defaultParallelism, 8)):
         return spark
     # newSession() would lose every setting that was made after the start.
     sized = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    sized.conf.set("spark.sql.shuffle.partitions", parts)
+    sized.conf.set("spark.sql.shuffle.partitions", max(parts, own_parts))
     # By default Spark would merge the parts again, up to 64 MB.
     merged_size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     sized.conf.set(merged_size, spark.conf.get(merged_size, None) or 2 * BYTES_PER_PART)

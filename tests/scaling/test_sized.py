@@ -50,6 +50,26 @@ def test_every_shuffle_gets_more_parts_as_the_input_grows(spark, tmp_path, shuff
     assert assert_matches_sql(query(spark, large), large, QUERIES[query])
 
 
+def small_projects(folder, n_projects: int) -> str:
+    """Tables in which each project has one comment by a person of its own, all made up for the test."""
+    shared = {"tenant_id": MAIN_TENANT, "ts": NOW - timedelta(days=8)}
+    names = [sha256(b"%d" % n).hexdigest() for n in range(n_projects)]
+    activities = [activity(n, name, name, "issue-comment", segment_id=name, **shared) for n, name in enumerate(names)]
+    members, subprojects = [(name, None, False) for name in names], [(name, name) for name in names]
+    return write_tables(folder / str(n_projects), activities=activities, members=members, subprojects=subprojects)
+
+
+def test_the_many_parts_of_a_cluster_are_not_merged_to_one_per_core(spark, tmp_path):
+    cluster, cores = spark.newSession(), max(spark.sparkContext.defaultParallelism, 8)
+    cluster.conf.set(PARTS, 25 * cores)
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    small, large = small_projects(tmp_path, 20 * cores), small_projects(tmp_path, 80 * cores)
+    few, many = (board_steps.top_contributors(cluster, data_dir) for data_dir in (small, large))
+    assert many.rdd.getNumPartitions() > 3 * few.rdd.getNumPartitions()
+    assert many.sparkSession.conf.get(PARTS) == cluster.conf.get(PARTS)
+    assert assert_matches_sql(many, large, board_steps.TOP_CONTRIBUTORS_SQL)
+
+
 def test_a_session_with_enough_parts_is_used_as_it_is(spark):
     assert session.sized_session(spark, int(spark.conf.get(PARTS)) * session.BYTES_PER_PART) is spark
 
