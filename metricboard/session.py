@@ -161,6 +161,16 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Have the next join hold one part of ``rows`` per task and stream the other side, unless it can broadcast them.
+
+    By default Spark sorts both sides, so a task holds the many rows of a hot key. A part of ``rows`` cannot
+    spill, so they must have few rows per key and be joined in a ``sized_session``.
+    """
+    fits_a_broadcast = input_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows if fits_a_broadcast else rows.hint("shuffle_hash")
+
+
 def in_even_parts(rows: DataFrame, together: Iterable[str]) -> DataFrame:
     """Deal ``rows`` out to an aggregation, in more parts the larger their files are.
 

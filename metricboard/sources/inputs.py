@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from metricboard.errors import DataError, SchemaError, SettingError
 from metricboard.functions.literals import time_literal
 from metricboard.functions.text import sql_code
-from metricboard.session import sized_session
+from metricboard.session import as_lookup, sized_session
 from metricboard.sources import schemas
 from metricboard.sources.files import input_bytes
 
@@ -71,9 +71,11 @@ class Sources:
         """The same sources, read so that jobs on them shuffle into more parts the larger the core tables' files are.
 
         Large ones get a copy of the session, as ``spark``. Tables that were given as DataFrames stay in their own.
+        If none was given, joins look activities up in ``members`` and ``subprojects`` instead of sorting them.
         """
         file_bytes = sum(input_bytes(self.table(name)) for name in CORE_TABLES)
-        return Sources(sized_session(self.spark, file_bytes), self._location, **self._given)
+        kind = Sources if self._given else _SizedSources
+        return kind(sized_session(self.spark, file_bytes), self._location, **self._given)
 
     def as_of(self, clock: datetime) -> Sources:
         """The sources as a run at ``clock`` found them, before later arrivals and later deletions."""
@@ -122,6 +124,18 @@ class Sources:
         return f"{self._location}/{name}.parquet"
 
 
+class _SizedSources(Sources):
+    """Files in a session with enough parts that a task can hold its share of a dimension."""
+
+    @property
+    def members(self) -> DataFrame:
+        return as_lookup(super().members)
+
+    @property
+    def subprojects(self) -> DataFrame:
+        return as_lookup(super().subprojects)
+
+
 def activities_as_of(activities: DataFrame, clock: datetime) -> DataFrame:
     """The rows that had arrived before ``clock``, with ``deleted_at`` only if they were deleted by then."""
     moment = time_literal(clock)

@@ -70,6 +70,18 @@ def test_the_many_parts_of_a_cluster_are_not_merged_to_one_per_core(spark, tmp_p
     assert assert_matches_sql(many, large, board_steps.TOP_CONTRIBUTORS_SQL)
 
 
+@pytest.mark.parametrize(("threshold", "join"), [("1b", "ShuffledHashJoin"), ("10m", "BroadcastHashJoin")])
+def test_joins_hold_the_dimensions_and_not_the_activities_of_a_busy_segment(spark, tmp_path, capsys, threshold, join):
+    own, data_dir = spark.newSession(), busy_project(tmp_path, 600)
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    counts = board_steps.distinct_by_identity(own, data_dir)
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"(\w+Join) \[(\w+)#.*BuildRight", plan) == [(join, "member_id"), (join, "segment_id")]
+    assert "Sort" not in plan
+    assert assert_matches_sql(counts, data_dir, board_steps.DISTINCT_BY_IDENTITY_SQL)
+
+
 def test_a_session_with_enough_parts_is_used_as_it_is(spark):
     assert session.sized_session(spark, int(spark.conf.get(PARTS)) * session.BYTES_PER_PART) is spark
 
